@@ -1,0 +1,68 @@
+"""Measures how fast batches of messages are decoded and delivered to each kind of store."""
+
+import time
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pulseward.operators.frames import literal_rows, stacked
+from pulseward.operators.messages import valid_readings
+from pulseward.operators.routing import Target
+from pulseward.sinks.stores import native_folders, read_all
+
+_TIMINGS = "n_batches int, target_name string, target_kind string, offered bigint, decode_s double, write_s double"
+
+
+def _seconds(action: Callable[[], object]) -> float:
+    started = time.perf_counter()
+    action()
+    return time.perf_counter() - started
+
+
+def _batches(messages: DataFrame, first_seq: int, last_seq: int, count: int) -> Iterator[DataFrame]:
+    bounds = (first_seq + (last_seq + 1 - first_seq) * index // count for index in range(count + 1))
+    return (messages.where(F.col("seq").between(start, end - 1)) for start, end in pairwise(bounds))
+
+
+def sweep(messages: DataFrame, targets: Sequence[Target], root: str, steps: Sequence[int] = (4, 2, 1)) -> DataFrame:
+    """Replay the whole topic once per step, in that many batches, so fewer batches offer a higher load.
+
+    Stores are written one after another, so that each time is its own. Returns one row per step and
+    target, with the readings `delivered` as counted in the store.
+    """
+    spark = messages.sparkSession
+    first_seq, last_seq = (seq or 0 for seq in messages.agg(F.min("seq"), F.max("seq")).first())
+    kinds = {target.target_name: target.target_kind for target in targets}
+    timings, contents = [], []
+    for n_batches in steps:
+        stores = native_folders(spark, f"{root}/in_{n_batches}_batches", targets)
+        for batch_id, batch in enumerate(_batches(messages, first_seq, last_seq, n_batches)):
+            readings = valid_readings(batch).persist()
+            started = time.perf_counter()
+            offered, decode_s = readings.count(), time.perf_counter() - started
+            for name, store in stores.items():
+                write_s = _seconds(partial(store.append, readings, batch_id))
+                timings.append((n_batches, name, kinds[name], offered, decode_s, write_s))
+            readings.unpersist()
+        contents.append(read_all(spark, stores).withColumn("n_batches", F.lit(n_batches)))
+
+    step = ["n_batches", "target_name"]
+    delivered = stacked(contents).groupBy(*step).agg(F.count("*").alias("delivered"))
+    batch_s = F.col("decode_s") + F.col("write_s")
+    return (
+        literal_rows(spark, _TIMINGS, timings)
+        .groupBy(*step, "target_kind")
+        .agg(
+            F.sum("offered").alias("offered"),
+            F.avg("offered").alias("rows_per_batch"),
+            F.sum("decode_s").alias("decode_s"),
+            F.sum("write_s").alias("write_s"),
+            F.max(batch_s).alias("slowest_batch_s"),
+            (F.sum("offered") / F.sum(batch_s)).alias("rows_per_sec"),
+        )
+        .join(delivered, step, "left")
+        .fillna(0, ["delivered"])
+    )
