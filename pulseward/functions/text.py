@@ -1,4 +1,8 @@
-"""Strict readers for text fields. Spark's casts alone would accept `nan`, `1e3` or `+7`."""
+"""Strict readers for text fields.
+
+Spark's casts alone would accept `nan`, `1e3` or `+7`. A `try_cast` that fails also costs an exception
+inside the JVM, so text is checked against a pattern before it is cast.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,7 +48,7 @@ def parse_integer(text: ColumnOrName) -> Column:
 
 def leading_number(text: ColumnOrName) -> Column:
     """The number made by the leading digits of the trimmed text, or null if there is none."""
-    return F.regexp_extract(trimmed(text), r"\A[0-9]*", 0).try_cast("bigint")
+    return non_empty(F.regexp_extract(text, r"\A[ \t\r\n]*([0-9]*)", 1)).try_cast("bigint")
 
 
 def number_text(value: ColumnOrName) -> Column:

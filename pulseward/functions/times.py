@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pulseward.functions import ColumnOrName, as_column
-from pulseward.functions.text import whole
+from pulseward.functions.text import non_empty, whole
 
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
@@ -24,11 +24,9 @@ _WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _YEAR = r"(?!0000)[0-9]{4}"
 _HOURS = r"(?:[01][0-9]|2[0-3])"
 _SIXTY = r"[0-5][0-9]"
-ISO_TIME = (
-    rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}[T ]{_HOURS}:{_SIXTY}:{_SIXTY}"
-    rf"(?:\.[0-9]{{1,9}})?(?:Z|[+-]{_HOURS}:{_SIXTY})?"
-)
-STAMP = rf"{_YEAR}[0-9]{{4}}T{_HOURS}{_SIXTY}{_SIXTY}"
+_CLOCK = rf"{_YEAR}-[0-9][0-9]-[0-9][0-9][T ]{_HOURS}:{_SIXTY}:{_SIXTY}(?:\.[0-9]{{1,9}})?"
+_ISO_TIME = whole(rf"({_CLOCK})(?:Z|[+-]{_HOURS}:{_SIXTY})?")
+_STAMP = whole(rf"{_YEAR}[0-9]{{4}}T{_HOURS}{_SIXTY}{_SIXTY}")
 
 
 def in_utc(moment: datetime) -> datetime:
@@ -86,20 +84,18 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 def parse_iso(text: ColumnOrName) -> Column:
     """An ISO date and time as an instant cut to microseconds, or null. No offset means UTC."""
     text = as_column(text)
-    sign = F.substring(text, -6, 1)
-    has_offset = sign.isin("+", "-")
-    minutes = F.substring(text, -5, 2).try_cast("bigint") * 60 + F.substring(text, -2, 2).try_cast("bigint")
-    offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0) * span_micros(MINUTE)
-    clock_text = F.when(has_offset, F.left(text, F.length(text) - 6)).otherwise(F.rtrim(text, F.lit("Z")))
-    clock = F.timestamp_diff("MICROSECOND", F.expr(_WALL_CLOCK_EPOCH), clock_text.try_cast("timestamp_ntz"))
-    return F.when(text.rlike(whole(ISO_TIME)), F.timestamp_micros(clock - offset))
+    clock = non_empty(F.regexp_extract(text, _ISO_TIME, 1)).try_cast("timestamp_ntz")
+    has_offset = ~text.endswith("+00:00") & F.substring(text, -6, 1).isin("+", "-")
+    offset_minutes = F.when(has_offset, F.substring(text, -6, 6)).try_cast("interval hour to minute").cast("bigint")
+    micros = F.timestamp_diff("MICROSECOND", F.expr(_WALL_CLOCK_EPOCH), clock)
+    return F.timestamp_micros(micros - F.zeroifnull(offset_minutes) * span_micros(MINUTE))
 
 
 def parse_stamp(text: ColumnOrName) -> Column:
     """A compact UTC time such as `20250605T120000` as an instant, or null if it is no real time."""
     text = as_column(text)
     spelled_out = F.regexp_replace(text, "(....)(..)(..)T(..)(..)(..)", "$1-$2-$3 $4:$5:$6Z")
-    return F.when(text.rlike(whole(STAMP)), spelled_out).try_cast("timestamp")
+    return F.when(text.rlike(_STAMP), spelled_out).try_cast("timestamp")
 
 
 def _clock_text(time: ColumnOrName) -> Column:

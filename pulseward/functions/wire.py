@@ -1,18 +1,16 @@
 """The text forms in which a reading (`bed_number`, `ts`, `heart_rate`) leaves the system."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pulseward.functions import ColumnOrName, as_column
-from pulseward.functions.text import whole
 from pulseward.functions.times import iso_micros, iso_millis
 
 _TO_EPOCH = {"s": F.unix_seconds, "ms": F.unix_millis}
 _FROM_EPOCH = {"s": F.timestamp_seconds, "ms": F.timestamp_millis}
 
-_POINT_LINE = whole(r"(?s)heart_rate(?:,bed_number=(.*))? heart_rate=(-?[0-9]+)i (-?[0-9]+?)(?:000)?")
-_METRIC_LINE = whole(r'(?s)heart_rate\{bed="(.*)"\} (-?[0-9]+) (-?[0-9]+)')
-
 
 def _escaped(text: ColumnOrName, characters: str) -> Column:
     for character in characters:
@@ -32,8 +30,17 @@ def _checked_unit(unit: str) -> str:
     return unit
 
 
-def _reading(bed: Column, time: Column, rate: Column) -> Column:
-    return F.struct(_unescaped(bed).alias("bed_number"), time.alias("ts"), rate.try_cast("int").alias("heart_rate"))
+def _parsed(line: ColumnOrName, before_bed: str, after_bed: str, time: Callable[[Column], Column]) -> list[Column]:
+    """Both line formats are `<before_bed><bed><after_bed> <rate field> <time>`, so they split from the end."""
+    line = as_column(line)
+    rate_and_time = F.substring_index(line, " ", -2)
+    bed_length = F.length(line) - F.length(rate_and_time) - len(f"{before_bed}{after_bed} ")
+    rate = F.btrim(F.substring_index(rate_and_time, " ", 1), F.lit("heart_rate=i"))
+    return [
+        _unescaped(line.substr(F.lit(len(before_bed) + 1), bed_length)).alias("bed_number"),
+        time(F.substring_index(rate_and_time, " ", -1)).alias("ts"),
+        rate.cast("int").alias("heart_rate"),
+    ]
 
 
 def message_payload() -> Column:
@@ -56,10 +63,13 @@ def point_line(escape_backslash: bool = False) -> Column:
     return F.concat(F.lit("heart_rate"), tag, F.lit(" heart_rate="), rate, F.lit("i "), nanos)
 
 
-def parse_point_line(line: ColumnOrName) -> Column:
-    """The reading in a line made by `point_line(escape_backslash=True)`, as a struct."""
-    bed, rate, micros = (F.regexp_extract(line, _POINT_LINE, group) for group in (1, 2, 3))
-    return _reading(bed, F.timestamp_micros(micros.try_cast("bigint")), rate)
+def parse_point_line(line: ColumnOrName) -> list[Column]:
+    """The columns of the reading in a line made by `point_line(escape_backslash=True)`."""
+
+    def time(nanos: Column) -> Column:
+        return F.timestamp_micros(F.left(nanos, F.greatest(F.length(nanos) - 3, F.lit(1))).cast("bigint"))
+
+    return _parsed(line, "heart_rate,bed_number=", "", time)
 
 
 def metric_line(unit: str = "s") -> Column:
@@ -69,10 +79,10 @@ def metric_line(unit: str = "s") -> Column:
     return F.concat_ws(" ", series, F.col("heart_rate").cast("string"), epoch.cast("string"))
 
 
-def parse_metric_line(line: ColumnOrName, unit: str = "s") -> Column:
-    """The reading in a line made by `metric_line`, as a struct."""
-    bed, rate, epoch = (F.regexp_extract(line, _METRIC_LINE, group) for group in (1, 2, 3))
-    return _reading(bed, _FROM_EPOCH[_checked_unit(unit)](epoch.try_cast("bigint")), rate)
+def parse_metric_line(line: ColumnOrName, unit: str = "s") -> list[Column]:
+    """The columns of the reading in a line made by `metric_line`."""
+    from_epoch = _FROM_EPOCH[_checked_unit(unit)]
+    return _parsed(line, 'heart_rate{bed="', '"}', lambda epoch: from_epoch(epoch.cast("bigint")))
 
 
 def audit_line(processed_at: ColumnOrName) -> Column:

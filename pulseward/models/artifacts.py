@@ -6,13 +6,14 @@ of half-normal noise and evenly spread faults, in units of each bed's own jitter
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseward.functions.times import HOUR, MINUTE, seconds_between
+from pulseward.functions.times import HOUR, MINUTE, micros_between, span_micros
 from pulseward.operators.frames import lookup
 from pulseward.operators.trailing import OverlappingSlices
 
@@ -20,7 +21,6 @@ from pulseward.operators.trailing import OverlappingSlices
 PLAUSIBLE_RATES = (20, 235)
 
 NEIGHBOUR_REACH = 20 * MINUTE
-_NEIGHBOURS_PER_SIDE = 3
 
 # Larger steps are faults or true changes, and would inflate a bed's jitter.
 _MAX_JITTER_STEP = 20
@@ -51,25 +51,27 @@ class FaultModel:
         return score * score / (2 * self.noise_spread**2) + self._log_odds_at_zero()
 
 
-def _side_level(window: WindowSpec, direction: int) -> Column:
-    """The median of the plausible rates among the nearest points on one side."""
-    rates = []
-    for distance in range(1, _NEIGHBOURS_PER_SIDE + 1):
-        time, rate = (F.lead(name, direction * distance).over(window) for name in ("ts", "_rate"))
-        rates.append(F.when(F.abs(seconds_between("ts", time)) <= NEIGHBOUR_REACH.total_seconds(), rate))
-    low, high = F.least(*rates), F.greatest(*rates)
-    return F.coalesce(sum(rates) - low - high, (low + high) / 2)
+def _median(names: Sequence[str]) -> Column:
+    """The median of three columns, or of those among them that are not null."""
+    low, high = F.least(*names), F.greatest(*names)
+    return F.coalesce(F.expr(" + ".join(names)) - low - high, (low + high) / 2)
 
 
 def with_expected_rate(points: DataFrame) -> DataFrame:
     """Add `expected_hr`, the nearest rate that a point's neighbours support, and its `step` from the last."""
-    slices = OverlappingSlices(["bed_number"], "ts", 2 * HOUR, NEIGHBOUR_REACH, NEIGHBOUR_REACH)
-    sides = slices.spread(points.withColumn("_rate", plausible_rate())).withColumns(
-        {
-            "_before": _side_level(slices.window, -1),
-            "_after": _side_level(slices.window, 1),
-            "step": F.abs(F.col("_rate") - F.lag("_rate").over(slices.window)),
-        }
+    slices = OverlappingSlices(["bed_number"], "ts", 3 * HOUR, NEIGHBOUR_REACH, NEIGHBOUR_REACH)
+
+    def neighbour(offset: int) -> Column:
+        time, rate = (F.lead(name, offset).over(slices.window) for name in ("ts", "_rate"))
+        return F.when(F.abs(micros_between("ts", time)) <= span_micros(NEIGHBOUR_REACH), rate)
+
+    before = {f"_before_{distance}": neighbour(-distance) for distance in (1, 2, 3)}
+    after = {f"_after_{distance}": neighbour(distance) for distance in (1, 2, 3)}
+    sides = (
+        slices.spread(points.withColumn("_rate", plausible_rate()))
+        .withColumns(before | after)
+        .withColumns({"_before": _median(list(before)), "_after": _median(list(after))})
+        .withColumn("step", F.expr("abs(_rate - _before_1)"))
     )
     low, high = F.least("_before", "_after"), F.greatest("_before", "_after")
     expected = F.when(low.isNotNull(), F.least(F.greatest("heart_rate", low), high))

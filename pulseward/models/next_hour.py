@@ -71,7 +71,9 @@ def _periods(cases: DataFrame, learn_before: datetime) -> tuple[DataFrame, DataF
     return cases.where(shifted("hour_start", HOUR) <= cut), cases.where(F.col("hour_start") >= cut)
 
 
-def _fit(estimator: LinearRegression | LogisticRegression, cases: DataFrame, label: Column, inputs: list[str]) -> LinearScore:
+def _fit(
+    estimator: LinearRegression | LogisticRegression, cases: DataFrame, label: Column, inputs: list[str]
+) -> LinearScore:
     examples = VectorAssembler(inputCols=inputs, outputCol="features").transform(cases)
     model = estimator.fit(examples.select("features", label.cast("double").alias("label")))
     return LinearScore(dict(zip(inputs, model.coefficients.toArray().tolist(), strict=True)), model.intercept)

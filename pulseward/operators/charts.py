@@ -23,7 +23,7 @@ from pulseward.operators.frames import lookup
 from pulseward.operators.ordered import with_preceding
 from pulseward.operators.points import latest_points, recent_points
 from pulseward.operators.selection import typed_bed
-from pulseward.rules import RANGE_HOURS, REAL_TIME_SPAN, range_span
+from pulseward.rules import LONGEST_RANGE, REAL_TIME_SPAN, range_span
 
 ORIGINS = ("historical", "real_time")
 
@@ -41,7 +41,7 @@ def typed_histories(readings: DataFrame, requests: DataFrame, as_of: datetime) -
         requests.groupBy(typed_bed().alias("bed_number"))
         .agg(F.sort_array(F.collect_set(range_hours("range_label"))).alias("ranges"))
     )
-    in_reach = readings.where(in_trailing("ts", max(RANGE_HOURS.values()) * HOUR, as_of))
+    in_reach = readings.where(in_trailing("ts", LONGEST_RANGE, as_of))
     age_in_hours = micros_between("ts", instant(as_of)) / span_micros(HOUR)
     return (
         latest_points(lookup(in_reach, asked, ["bed_number"]), carry=["ranges"])

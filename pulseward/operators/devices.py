@@ -49,7 +49,10 @@ def read_sheet_lines(lines: DataFrame) -> DataFrame:
     is_first = F.col("line_no") == 1
     headed = lines.where(is_first & F.col("line_text").isin(SHEET_HEADER, SHEET_HEADER + "\r"))
     fields = lines.withColumns(
-        {name: F.regexp_extract("line_text", _SHEET_RECORD, index) for index, name in enumerate(SHEET_COLUMNS.values(), 1)}
+        {
+            name: F.regexp_extract("line_text", _SHEET_RECORD, index)
+            for index, name in enumerate(SHEET_COLUMNS.values(), 1)
+        }
     )
     parsed = computed_once(
         fields,
@@ -69,7 +72,8 @@ def read_sheet_lines(lines: DataFrame) -> DataFrame:
 def refused_sheets(sheet_lines: DataFrame) -> DataFrame:
     """The files without any record among `read_sheet_lines`, each with its `error`."""
     status = F.col("status")
-    error = F.when(F.bool_or(status == "wrong_header"), "wrong header").when(F.bool_and(status != "record"), "no record")
+    wrong_header, no_record = F.bool_or(status == "wrong_header"), F.bool_and(status != "record")
+    error = F.when(wrong_header, "wrong header").when(no_record, "no record")
     return sheet_lines.groupBy("file_path").agg(error.alias("error")).where(F.isnotnull("error"))
 
 
@@ -78,6 +82,8 @@ def schedule(sheet_lines: DataFrame, start: datetime, per_minute: int) -> DataFr
     if per_minute <= 0:
         raise ValueError("messages per minute must be positive")
     records = sheet_lines.where(F.col("status") == "record").select("file_path", "line_no", *SHEET_COLUMNS.values())
-    in_order = numbered(records, ["file_path"], ["line_no"], "_place", slice_by=F.shiftright("line_no", _LINE_SLICE_BITS))
+    in_order = numbered(
+        records, ["file_path"], ["line_no"], "_place", slice_by=F.shiftright("line_no", _LINE_SLICE_BITS)
+    )
     offset_us = F.expr(f"(_place - 1) * {span_micros(MINUTE)} div {per_minute:d}")
     return in_order.withColumn("ts", F.timestamp_micros(F.unix_micros(instant(start)) + offset_us)).drop("_place")

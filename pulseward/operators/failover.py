@@ -52,7 +52,11 @@ def joint_outages(beats: DataFrame, clusters: DataFrame, locks: DataFrame, as_of
     not listen for beats in between, so a `resumed_at` before `escalate_at` shows a false alarm.
     """
     outages = silences(beats, clusters, ALL_SILENT, as_of).select(
-        "cluster_id", "last_seen", "detected_at", shifted("detected_at", ESCALATION_WAIT).alias("escalate_at"), "resumed_at"
+        "cluster_id",
+        "last_seen",
+        "detected_at",
+        shifted("detected_at", ESCALATION_WAIT).alias("escalate_at"),
+        "resumed_at",
     )
     looks = outages.withColumn("looked_at", F.explode(F.array("detected_at", "escalate_at")))
     seen = with_lock_holder(looks, locks.where(F.col("ts") <= instant(as_of)), "looked_at")

@@ -29,13 +29,14 @@ def _plain_pattern(layout: Mapping[str, str]) -> str:
     return whole(rf"\{{{members}\}}")
 
 
-def _plain_values(text: Column, layout: Mapping[str, str]) -> dict[str, Column]:
-    """Cut the values out of a plain object by counting its quotes."""
+def _plain_values(pieces: Column, layout: Mapping[str, str]) -> dict[str, Column]:
+    """Pick the values of a plain object from the pieces between its quotes."""
     values, quotes = {}, 0
     for key, kind in layout.items():
-        quotes += 4 if kind == STRING else 2
-        piece = F.substring_index(F.substring_index(text, '"', quotes + (kind != STRING)), '"', -1)
-        values[key] = piece if kind == STRING else F.btrim(piece, F.lit(":, }"))
+        if kind == STRING:
+            values[key], quotes = pieces[quotes + 3], quotes + 4
+        else:
+            values[key], quotes = F.btrim(pieces[quotes + 2], F.lit(":, }")), quotes + 2
     return values
 
 
@@ -46,26 +47,25 @@ def with_members(rows: DataFrame, text: Column, layout: Mapping[str, str]) -> Da
     type. Of a repeated key the last counts. The members mean nothing unless `is_object` is true.
 
     `layout` lists the keys in the order and with the kinds that senders normally use. Text in exactly
-    that form and without escapes skips the JSON parser, which costs about ten times as much.
+    that form and without escapes skips the JSON parser, which costs several times as much.
     """
-    source, parsed = F.col("_json"), F.col("_parsed")
+    source, plain, pieces, parsed = map(F.col, ("_json", "_plain", "_pieces", "_parsed"))
     # The parser stops after the first value. Parsing `[<text>, <end mark>]` proves that nothing followed,
     # and as the mark is a hash of the text, the text cannot forge it.
     end_mark = F.xxhash64(source)
     framed = F.concat(F.lit("["), source, F.lit(f',{{"{_END}":'), end_mark.cast("string"), F.lit("}]"))
     fields = ", ".join(f"`{key}`: variant" for key in layout)
     elements = F.from_json(framed, f"array<struct<{fields}, {_END}: bigint>>", _STRICT)
-    is_plain = F.coalesce(source.rlike(_plain_pattern(layout)), F.lit(False))
 
-    took_shortcut, found = parsed.isNull(), F.get(parsed, 0)
+    is_plain, found = pieces.isNotNull(), F.get(parsed, 0)
     stands_alone = (F.size(parsed) == 2) & found.isNotNull() & F.get(parsed, 1)[_END].eqNullSafe(end_mark)
-    members = {"is_object": took_shortcut | stands_alone}
-    for key, plain_value in _plain_values(source, layout).items():
-        members[f"{key}_kind"] = F.when(took_shortcut, layout[key]).otherwise(F.schema_of_variant(found[key]))
-        members[f"{key}_text"] = F.when(took_shortcut, plain_value).otherwise(found[key].try_cast("string"))
+    members = {"is_object": is_plain | stands_alone}
+    for key, plain_value in _plain_values(pieces, layout).items():
+        members[f"{key}_kind"] = F.when(is_plain, layout[key]).otherwise(F.schema_of_variant(found[key]))
+        members[f"{key}_text"] = F.when(is_plain, plain_value).otherwise(found[key].try_cast("string"))
     return (
         rows.withColumn("_json", text)
-        .withColumn("_parsed", F.when(~is_plain, F.coalesce(elements, F.array())))
-        .withColumns(members)
-        .drop("_json", "_parsed")
+        .withColumn("_plain", source.rlike(_plain_pattern(layout)))
+        .withColumns({"_pieces": F.when(plain, F.split(source, '"')), "_parsed": F.when(~plain, elements)})
+        .select(*rows.columns, *(member.alias(name) for name, member in members.items()))
     )

@@ -96,7 +96,8 @@ def as_of_join(
     with `strict` an event at the very same instant does not count. Facts without an event get nulls.
     """
     values = [name for name in events.columns if name not in (*keys, "ts", tie_break)]
-    position = ["_at", "_tie"] if tie_break else ["_at"]
+    if not values:
+        return facts
     events = events.select(
         *keys,
         *values,
@@ -110,7 +111,7 @@ def as_of_join(
         return {name: F.last(name, ignorenulls=True).over(window) for name in values}
 
     closest = F.min_by if forward else F.max_by
-    rank = F.struct(*position) if tie_break else F.col("_at")
+    rank = F.struct("_at", "_tie") if tie_break else F.col("_at")
     passed_on = events.groupBy(*keys, "_slice").agg(
         *(closest(name, F.when(F.isnotnull(name), rank)).alias(name) for name in values)
     )

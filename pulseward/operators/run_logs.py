@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseward.functions.text import NUMBER, parse_number, trimmed, whole, without
+from pulseward.functions.text import NUMBER, WHITE_SPACE, parse_number, trimmed, whole, without
 from pulseward.functions.times import iso_seconds, parse_iso, parse_stamp, span_micros
 from pulseward.operators.frames import computed_once, lookup, stacked
 
@@ -85,18 +85,13 @@ def with_run_identity(rows: DataFrame, families: Sequence[Family] = FAMILIES) ->
     )
 
 
-def may_belong_to(*families: Family) -> Column:
-    """A cheap test of `file_path` that every run file of these families passes. It reaches the scan."""
-    path = F.col("file_path")
-    return reduce(or_, (path.contains(family.prefix) & path.endswith(family.ending) for family in families))
-
-
 def candidates(lines: DataFrame, *families: Family) -> DataFrame:
-    """A first cut to the lines that may belong to these families.
+    """A cheap first cut, applied at the scan, to the lines that may belong to these families.
 
     Summaries aggregate these lines first and then apply `run_files`, so that a name is parsed once a file.
     """
-    return lines.where(may_belong_to(*families))
+    path = F.col("file_path")
+    return lines.where(reduce(or_, (path.endswith(each.ending) & path.contains(each.prefix) for each in families)))
 
 
 def run_files(rows: DataFrame, *families: Family) -> DataFrame:
@@ -104,11 +99,24 @@ def run_files(rows: DataFrame, *families: Family) -> DataFrame:
     return with_run_identity(candidates(rows, *families), families).where(F.isnotnull("family"))
 
 
+def with_identity_of_file(rows: DataFrame, lines: DataFrame, *families: Family) -> DataFrame:
+    """Like `run_files`, for many `rows` a file: the names in `lines` are parsed once and joined to them."""
+    files = run_files(lines.select("file_path").distinct(), *families)
+    return lookup(rows, files, ["file_path"])
+
+
 def catalog(lines: DataFrame) -> DataFrame:
     """One row per file, run file or not, with its number of lines and the identity in its name."""
     files = with_run_identity(lines.groupBy("file_path").agg(F.count("*").alias("n_lines")))
     return files.select(
-        "file_path", suite().alias("suite"), "n_lines", F.isnotnull("family").alias("fits"), "family", "db", "rate", "run_ts"
+        "file_path",
+        suite().alias("suite"),
+        "n_lines",
+        F.isnotnull("family").alias("fits"),
+        "family",
+        "db",
+        "rate",
+        "run_ts",
     )
 
 
@@ -126,24 +134,17 @@ def with_sample(lines: DataFrame) -> DataFrame:
     return computed_once(parsed.drop("_fields"), **values)
 
 
-def _first_samples(sampled: DataFrame) -> DataFrame:
-    return sampled.where(F.isnotnull("ts")).groupBy("file_path").agg(F.min("line_no").alias("_first_line"))
-
+def samples(lines: DataFrame) -> DataFrame:
+    """The lines that are resource samples, typed. Headers, `ERROR` rows and broken lines fall away."""
+    return with_sample(lines).where(F.isnotnull("ts")).drop("line_text")
 
-def _is_first() -> Column:
-    return F.col("line_no").eqNullSafe(F.col("_first_line")).alias("is_first")
 
-
-def with_warm_up_flag(sampled: DataFrame) -> DataFrame:
-    """Add `is_first`, true for the first sample of each file, which catches the process starting up."""
-    return lookup(sampled, _first_samples(sampled), ["file_path"], "left").select(*sampled.columns, _is_first())
-
-
-def samples(lines: DataFrame, *families: Family) -> DataFrame:
-    """The typed samples in these families' files, with `is_first`. Headers, `ERROR` and broken lines fall away."""
-    sampled = with_sample(candidates(lines, *families)).where(F.isnotnull("ts"))
-    flagged = lookup(sampled, run_files(_first_samples(sampled), *families), ["file_path"])
-    return flagged.select("file_path", "line_no", "family", "ts", "cpu_pct", "mem_mb", _is_first())
+def with_warm_up_flag(sampled: DataFrame, *families: Family) -> DataFrame:
+    """The `samples` of these families' files, with `is_first` for the one that caught the process starting up."""
+    first_lines = sampled.groupBy("file_path").agg(F.min("line_no").alias("first_line"))
+    return lookup(sampled, run_files(first_lines, *families), ["file_path"]).select(
+        "file_path", "line_no", "family", "ts", "cpu_pct", "mem_mb", F.expr("line_no = first_line").alias("is_first")
+    )
 
 
 def with_write_time(lines: DataFrame) -> DataFrame:
@@ -160,23 +161,23 @@ def writes(lines: DataFrame) -> DataFrame:
 def inventory(lines: DataFrame, families: Sequence[Family] = FAMILIES) -> DataFrame:
     """Per run file: its non-blank lines, and how many of them are records of its family."""
     text = F.col("line_text")
+    is_write = F.isnotnull("written_at")
+    is_sample = is_write & text.rlike(whole(rf"[^,]*+(?:,[{WHITE_SPACE}]*+{NUMBER}[{WHITE_SPACE}]*+){{2}}"))
     is_record = {
-        STORE_LOG.name: F.isnotnull("ts"),
-        SENDER_LOG.name: F.isnotnull("ts"),
-        WRITE_LOG.name: F.isnotnull("written_at"),
+        STORE_LOG.name: is_sample,
+        SENDER_LOG.name: is_sample,
+        WRITE_LOG.name: is_write,
         HOST_SNAPSHOT.name: text.contains(":"),
-        CONTAINER_STATS.name: F.size(F.split(text, ",", 3)) == 2,
+        CONTAINER_STATS.name: text.contains(",") & (F.substring_index(text, ",", 2) == text),
     }
-    counts = (
-        with_write_time(with_sample(candidates(lines, *families)))
-        .groupBy("file_path")
-        .agg(
-            F.count_if(trimmed(text) != "").alias("n_lines"),
-            F.create_map(*(item for name, test in is_record.items() for item in (F.lit(name), F.count_if(test)))).alias("records"),
-        )
+    counts = with_write_time(candidates(lines, *families)).groupBy("file_path").agg(
+        F.count_if(trimmed(text) != "").alias("n_lines"),
+        *(F.count_if(test).alias(name) for name, test in is_record.items()),
+    )
+    n_records = F.coalesce(*(F.when(F.col("family") == name, F.col(name)) for name in is_record))
+    return run_files(counts, *families).select(
+        "file_path", "family", "db", "rate", "n_lines", n_records.alias("n_records")
     )
-    n_records = F.col("records")[F.col("family")].alias("n_records")
-    return run_files(counts, *families).select("file_path", "family", "db", "rate", "n_lines", n_records)
 
 
 def container_samples(lines: DataFrame) -> DataFrame:
@@ -186,7 +187,7 @@ def container_samples(lines: DataFrame) -> DataFrame:
     factor = F.coalesce(*(F.when(used.endswith(unit), megabytes) for unit, megabytes in MEMORY_UNITS.items()))
     elapsed_us = (F.col("line_no") - 1) * span_micros(STATS_INTERVAL)
     return (
-        run_files(lines, CONTAINER_STATS)
+        with_identity_of_file(candidates(lines, CONTAINER_STATS), lines, CONTAINER_STATS)
         .withColumn("_fields", F.split("line_text", ",", 3))
         .withColumn("_used", F.when(F.size(fields) == 2, trimmed(F.substring_index(F.get(fields, 1), "/", 1))))
         .withColumn("mem_mb", F.bround(amount * factor, 2))
@@ -212,5 +213,7 @@ def as_resource_logs(converted: DataFrame) -> DataFrame:
     path = F.regexp_replace("file_path", source_name, f"{STORE_LOG.prefix}$1{STORE_LOG.ending}").alias("file_path")
     record = F.concat_ws(",", F.coalesce(iso_seconds("ts"), F.lit("")), cell("cpu_pct"), cell("mem_mb"))
     records = converted.select(path, (F.col("line_no") + 1).alias("line_no"), record.alias("line_text"))
-    headers = converted.groupBy(path).agg(F.min("line_no").alias("line_no"), F.lit(RESOURCE_LOG_HEADER).alias("line_text"))
+    headers = converted.groupBy(path).agg(
+        F.min("line_no").alias("line_no"), F.lit(RESOURCE_LOG_HEADER).alias("line_text")
+    )
     return stacked([headers, records])

@@ -7,21 +7,12 @@ from pyspark.sql import functions as F
 
 from pulseward.functions.times import HOUR, micros_between, seconds_between, shifted
 from pulseward.operators import run_logs
-from pulseward.operators.frames import stacked
+from pulseward.operators.frames import lookup, stacked
 from pulseward.operators.ordered import as_of_join, numbered, with_preceding
 from pulseward.operators.run_logs import SENDER_LOG, STORE_LOG, WRITE_LOG, Family, candidates, run_files
 from pulseward.rules import LOW_SHARE, RUN_SECONDS
 
 
-def _resource_use(cpu: Column, memory: Column) -> list[Column]:
-    return [
-        F.avg(cpu).alias("avg_cpu"),
-        F.max(cpu).alias("max_cpu"),
-        F.avg(memory).alias("avg_mem"),
-        F.max(memory).alias("max_mem"),
-    ]
-
-
 def _per_second(count: Column, seconds: Column) -> Column:
     return F.when(seconds == 0, 0.0).otherwise(F.try_divide(count, seconds))
 
@@ -34,26 +25,40 @@ def resource_summary(lines: DataFrame, family: Family = STORE_LOG) -> DataFrame:
         .agg(
             F.count("ts").alias("n_samples"),
             F.min("ts").alias("first_sample_at"),
-            *_resource_use(F.col("cpu_pct"), F.col("mem_mb")),
+            F.avg("cpu_pct").alias("avg_cpu"),
+            F.max("cpu_pct").alias("max_cpu"),
+            F.avg("mem_mb").alias("avg_mem"),
+            F.max("mem_mb").alias("max_mem"),
         )
     )
     return run_files(per_file, family)
 
 
 def sender_summary(lines: DataFrame) -> DataFrame:
-    """Per sender log: the start-up sample, mean and peak use after it, and the messages `logged`."""
-    first, cpu, memory = F.col("is_first"), F.col("cpu_pct"), F.col("mem_mb")
-    per_file = (
-        run_logs.with_warm_up_flag(run_logs.with_sample(candidates(lines, SENDER_LOG)))
-        .groupBy("file_path")
-        .agg(
-            F.max(F.when(first, cpu)).alias("first_cpu"),
-            F.max(F.when(first, memory)).alias("first_mem"),
-            *_resource_use(F.when(~first, cpu), F.when(~first, memory)),
-            F.count("ts").alias("logged"),
-        )
+    """Per sender log: the start-up sample, mean and peak use after it, and the messages `logged`.
+
+    The first sample is known only once a file has been read. So that the lines are parsed once, they
+    are first reduced to a count of each pair of values, and the first sample is taken out of its count.
+    """
+    tallies = (
+        run_logs.with_sample(candidates(lines, SENDER_LOG))
+        .groupBy("file_path", "cpu_pct", "mem_mb")
+        .agg(F.count("ts").alias("n"), F.min(F.when(F.isnotnull("ts"), F.col("line_no"))).alias("line_no"))
     )
-    return run_files(per_file, SENDER_LOG)
+    files = tallies.groupBy("file_path").agg(F.sum("n").alias("logged"), F.min("line_no").alias("first_line"))
+    has_first = F.col("line_no") == F.col("first_line")
+    n_later = F.col("n") - has_first.cast("int")
+
+    def use(name: str, value: Column) -> list[Column]:
+        later = F.when(n_later > 0, value)
+        return [
+            F.max(F.when(has_first, value)).alias(f"first_{name}"),
+            F.try_divide(F.sum(later * n_later), F.sum(n_later)).alias(f"avg_{name}"),
+            F.max(later).alias(f"max_{name}"),
+        ]
+
+    per_file = lookup(tallies, files, ["file_path"]).groupBy("file_path", "logged")
+    return run_files(per_file.agg(*use("cpu", F.col("cpu_pct")), *use("mem", F.col("mem_mb"))), SENDER_LOG)
 
 
 def with_completeness(senders: DataFrame, run_seconds: int = RUN_SECONDS) -> DataFrame:
@@ -63,7 +68,9 @@ def with_completeness(senders: DataFrame, run_seconds: int = RUN_SECONDS) -> Dat
     """
     expected = F.floor(F.col("rate") / 60 * run_seconds)
     logged = F.col("logged")
-    return senders.withColumns({"expected": expected, "gap": expected - logged, "is_low": logged < LOW_SHARE * expected})
+    return senders.withColumns(
+        {"expected": expected, "gap": expected - logged, "is_low": logged < LOW_SHARE * expected}
+    )
 
 
 def write_summary(lines: DataFrame) -> DataFrame:
@@ -89,16 +96,16 @@ def write_summary(lines: DataFrame) -> DataFrame:
 
 def write_gaps(lines: DataFrame) -> DataFrame:
     """Every write with its run's `db` and `rate`, and `gap_us` since the file's previous write in time."""
-    timed = run_logs.with_write_time(run_files(lines, WRITE_LOG)).where(F.isnotnull("written_at"))
     # A run lasts minutes and its writes may share an instant, so the clock cannot slice it evenly.
     ordered = with_preceding(
-        timed.select("file_path", "db", "rate", "line_no", "written_at"),
+        run_logs.writes(candidates(lines, WRITE_LOG)),
         ["file_path"],
         ["written_at", "line_no"],
         slice_by=None,
         previous=(F.max, "written_at"),
     )
-    return ordered.withColumn("gap_us", micros_between("previous", "written_at")).drop("previous")
+    gaps = ordered.withColumn("gap_us", micros_between("previous", "written_at")).drop("previous")
+    return run_logs.with_identity_of_file(gaps, lines, WRITE_LOG)
 
 
 def backend_series(lines: DataFrame) -> DataFrame:
@@ -112,7 +119,9 @@ def backend_series(lines: DataFrame) -> DataFrame:
         [
             series(resource_summary(lines), store_cpu="avg_cpu", store_mem="avg_mem"),
             series(sender_summary(lines).where("logged >= 2"), producer_cpu="avg_cpu", producer_mem="avg_mem"),
-            series(write_summary(lines).where("written >= 2"), writes_per_sec="writes_per_sec", avg_gap_ms="avg_gap_ms"),
+            series(
+                write_summary(lines).where("written >= 2"), writes_per_sec="writes_per_sec", avg_gap_ms="avg_gap_ms"
+            ),
         ]
     )
     in_order = numbered(values, ["metric", "db"], ["rate", "file_path"], "point_no", slice_by=None)

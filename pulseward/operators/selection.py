@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from pulseward.functions.levels import range_hours
 from pulseward.functions.text import non_empty, trimmed
+from pulseward.functions.times import shifted
 from pulseward.operators.frames import lookup, stacked
 from pulseward.operators.zones import zone_beds
+from pulseward.rules import LONGEST_RANGE
 
 
 def typed_bed() -> Column:
@@ -47,6 +49,13 @@ def with_position(selection: DataFrame) -> DataFrame:
     return selection.withColumn("bed_position", F.row_number().over(in_request))
 
 
+def within_reach(requests: DataFrame) -> Column:
+    """A filter on `ts`, fit for the scan, that keeps every time which some request's range can cover."""
+    first, last = requests.agg(F.unix_micros(F.min("requested_at")), F.unix_micros(F.max("requested_at"))).first()
+    start, end = shifted(F.timestamp_micros(F.lit(first)), -LONGEST_RANGE), F.timestamp_micros(F.lit(last))
+    return (F.col("ts") >= start) & (F.col("ts") < end)
+
+
 def empty_requests(requests: DataFrame, zones: DataFrame) -> DataFrame:
     """The `request_id` of every request that selects no bed. No zone is expanded to find them."""
     ticks_a_bed = F.coalesce(F.array_max("beds") != "", F.lit(False))

@@ -8,21 +8,26 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from pulseward.functions.times import instant, seconds_between
 from pulseward.operators import kernels
-from pulseward.operators.stretches import at_end, sessions
-from pulseward.operators.trailing import OverlappingSlices
+from pulseward.operators.points import is_complete
+from pulseward.operators.stretches import highest, sessions
+from pulseward.operators.trailing import SPANS_PER_SLICE, OverlappingSlices
 
 # After this many time constants a weight is 1e-26, too small to change a double at any 32-bit rate.
 _TIME_CONSTANTS_REMEMBERED = 60
 
 
-def silences(points: DataFrame, longer_than: timedelta, as_of: datetime) -> DataFrame:
-    """The pauses after a bed's point that outlast a limit, those still going on at `as_of` included."""
+def silences(readings: DataFrame, longer_than: timedelta, as_of: datetime) -> DataFrame:
+    """The pauses after a bed's point that outlast a limit, those still going on at `as_of` included.
+
+    Only a spell's last point matters, so the readings are reduced without first merging their versions.
+    """
     now = instant(as_of)
-    spells = sessions(points.where(F.col("ts") < now), ["bed_number"], longer_than, last_hr=at_end("heart_rate"))
+    past = readings.where(is_complete() & (F.col("ts") < now))
+    spells = sessions(past, ["bed_number"], longer_than, last=highest(F.struct("ts", "seq", "heart_rate")))
     return spells.select(
         "bed_number",
         F.col("last_ts").alias("last_seen"),
-        "last_hr",
+        F.col("last.heart_rate").alias("last_hr"),
         F.col("next_ts").alias("resumed_at"),
         seconds_between("last_ts", F.coalesce("next_ts", now)).alias("gap_s"),
     ).where(F.col("gap_s") > longer_than.total_seconds())
@@ -37,7 +42,7 @@ def smooth(points: DataFrame, time_constant: timedelta) -> DataFrame:
     slice sees every earlier point that can still change a double.
     """
     memory = time_constant * _TIME_CONSTANTS_REMEMBERED
-    slices = OverlappingSlices(["bed_number"], "ts", width=memory, behind=memory)
+    slices = OverlappingSlices(["bed_number"], "ts", width=SPANS_PER_SLICE * memory, behind=memory)
     so_far = slices.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     constant_s = time_constant.total_seconds()
 

@@ -40,11 +40,6 @@ def at_start(value: ColumnOrName) -> Measure:
     return Measure(value, F.min_by)
 
 
-def at_end(value: ColumnOrName) -> Measure:
-    """The value at the last row of a stretch."""
-    return Measure(value, F.max_by)
-
-
 def _combined(measures: dict[str, Measure], position: str) -> list[Column]:
     return [measure.combine(name, position).alias(name) for name, measure in measures.items()]
 

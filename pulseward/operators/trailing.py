@@ -10,6 +10,9 @@ from pulseward.functions.times import span_micros
 
 _NONE = timedelta(0)
 
+# Wider slices lend fewer rows, a third of them at this width, but make a hot key's tasks larger.
+SPANS_PER_SLICE = 3
+
 
 class OverlappingSlices:
     """Cuts each key into slices of time and lends rows near an edge to the neighbouring slice.
@@ -49,7 +52,7 @@ def with_trailing_sums(
     Spark recomputes a sliding frame for every row, but extends a growing one. Each sum is therefore
     taken as the difference of two growing frames, which keeps the work linear in dense series.
     """
-    slices = OverlappingSlices(keys, time, width=max(spans), behind=max(spans))
+    slices = OverlappingSlices(keys, time, width=SPANS_PER_SLICE * max(spans), behind=max(spans))
 
     def up_to(name: str, age: timedelta) -> Column:
         frame = slices.window.rangeBetween(Window.unboundedPreceding, -span_micros(age))

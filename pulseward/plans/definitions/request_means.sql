@@ -4,7 +4,7 @@ WITH asked AS (SELECT * FROM selections JOIN requests USING (request_id)),
 totals AS (
     SELECT request_id, bed_number, sum(weight) AS n, sum(weight * heart_rate) / sum(weight) AS avg_hr
     FROM (
-        SELECT request_id, bed_number, heart_rate, if(ts >= requested_at - INTERVAL 1 MINUTE, 2, 1) AS weight
+        SELECT request_id, bed_number, heart_rate, if(ts >= requested_at - INTERVAL 1 MINUTE, 2, 1)::BIGINT AS weight
         FROM asked JOIN points USING (bed_number)
         WHERE ts >= requested_at - to_hours(range_hours) AND ts < requested_at
     )

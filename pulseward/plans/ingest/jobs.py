@@ -103,7 +103,9 @@ def publish_rate_sheets(
     return messages.select("file_path", "line_no", "msg_key", "bed_number", time_text, "heart_rate")
 
 
-def publish_readings(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: str | None = None) -> DataFrame:
+def publish_readings(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: str | None = None
+) -> DataFrame:
     """Publish the stored readings as messages keyed by bed, to refill a topic."""
     destination = topic_at(topic or f"{output_folder(spark, out_dir, 'publish_readings')}/topic")
     readings = read_table(spark, data_dir, "readings")
@@ -146,12 +148,17 @@ def fan_out_outcomes(spark: SparkSession, data_dir: str, *, out_dir: str | None
     out = output_folder(spark, out_dir, "fan_out_outcomes")
     stores = mirror_folders(spark, f"{out}/stores", _targets(spark, data_dir, DEFAULT_PROFILE))
     readings = valid_readings(read_table(spark, data_dir, "reading_messages"), "cluster_id", "received_at")
-    attempts = materialize(routing.with_down_targets(readings, read_table(spark, data_dir, "service_probes"), list(stores)))
+    attempts = materialize(
+        routing.with_down_targets(readings, read_table(spark, data_dir, "service_probes"), list(stores))
+    )
     failed = attempts.select(*readings.columns, F.explode("down_targets").alias("target_name"))
     concurrently(
         spark,
         partial(set_aside, failed, f"{out}/failed_writes", "failed writes"),
-        *(partial(store.append, attempts.where(~F.array_contains("down_targets", name)), 0) for name, store in stores.items()),
+        *(
+            partial(store.append, attempts.where(~F.array_contains("down_targets", name)), 0)
+            for name, store in stores.items()
+        ),
     )
     return routing.write_outcomes(attempts, list(stores))
 
@@ -160,11 +167,18 @@ def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each cluster's received, processed and failed counters, as its consumer would report them."""
     names = sorted({target.target_name for target in _targets(spark, data_dir, None)})
     decoded = decode_messages(read_table(spark, data_dir, "reading_messages"))
-    return routing.consumer_counters(decoded, _routes(spark, data_dir), read_table(spark, data_dir, "service_probes"), names)
+    return routing.consumer_counters(
+        decoded, _routes(spark, data_dir), read_table(spark, data_dir, "service_probes"), names
+    )
 
 
 def write_audit_log(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, rate: int = DEFAULT_RATE, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    rate: int = DEFAULT_RATE,
+    as_of: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """Append to two audit logs: `message`, the master's line per reading, and `target`, a standby's per store."""
     out = output_folder(spark, out_dir, "write_audit_log")
@@ -233,7 +247,12 @@ def ingest_four_stores(
 
 
 def standby_takeover_ingest(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: str | None = None, follow_every_s: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    topic: str | None = None,
+    follow_every_s: int | None = None,
 ) -> DataFrame:
     """The promoted standby's job: mirror the readings that arrive while it holds its cluster's lock."""
     out = output_folder(spark, out_dir, "standby_takeover_ingest")
@@ -243,7 +262,9 @@ def standby_takeover_ingest(
     return job.consumed.read()
 
 
-def subscribe_from_latest(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: str | None = None) -> DataFrame:
+def subscribe_from_latest(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: str | None = None
+) -> DataFrame:
     """Subscribe each cluster at its launch, and show what it consumed and what it skipped."""
     clusters = read_table(spark, data_dir, "consumer_clusters")
     job = Subscriptions(spark, output_folder(spark, out_dir, "subscribe_from_latest"), clusters)
@@ -251,14 +272,18 @@ def subscribe_from_latest(spark: SparkSession, data_dir: str, *, out_dir: str |
     return job.read()
 
 
-def latest_reading_stream(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: str | None = None) -> DataFrame:
+def latest_reading_stream(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: str | None = None
+) -> DataFrame:
     """Keep a table with the newest heart rate of every bed, straight from the topic."""
     job = LatestReadings(spark, output_folder(spark, out_dir, "latest_reading_stream"))
     _consume(job, data_dir, topic)
     return job.table.read()
 
 
-def dedupe_readings_stream(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: str | None = None) -> DataFrame:
+def dedupe_readings_stream(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: str | None = None
+) -> DataFrame:
     """Pass each reading on exactly once, although senders retry and the broker delivers twice."""
     job = DistinctReadings(spark, output_folder(spark, out_dir, "dedupe_readings_stream"))
     _consume(job, data_dir, topic)
@@ -268,4 +293,6 @@ def dedupe_readings_stream(spark: SparkSession, data_dir: str, *, out_dir: str |
 def ingest_throughput_sweep(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Measure how fast the whole topic reaches each of the four kinds of store as its batches grow."""
     out = output_folder(spark, out_dir, "ingest_throughput_sweep")
-    return load_test.sweep(read_table(spark, data_dir, "reading_messages"), _targets(spark, data_dir, TEST_PROFILE), out)
+    return load_test.sweep(
+        read_table(spark, data_dir, "reading_messages"), _targets(spark, data_dir, TEST_PROFILE), out
+    )

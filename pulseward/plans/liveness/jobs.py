@@ -87,7 +87,9 @@ def service_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     return probes.down_periods(_probes(spark, data_dir))
 
 
-def manager_status(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def manager_status(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Build the operations page of every cluster, and write it to `documents` as one JSON document a line."""
     out, clusters = output_folder(spark, out_dir, "manager_status"), _clusters(spark, data_dir)
     consumers = status.consumer_status(clusters, _beats(spark, data_dir), _locks(spark, data_dir), as_of)
@@ -97,7 +99,9 @@ def manager_status(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     return page
 
 
-def watch_heartbeats_stream(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def watch_heartbeats_stream(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Watch the liveness topic up to `as_of`, and raise events for silent masters, silent pairs and recoveries."""
     out = output_folder(spark, out_dir, "watch_heartbeats_stream")
     watch = HeartbeatWatch(spark, out, _clusters(spark, data_dir), until=as_of)

@@ -67,7 +67,7 @@ HOST_REPORT = {
 
 def _lines(spark: SparkSession, data_dir: str, logs: str | None, *families: Family) -> DataFrame:
     if logs:
-        return read_lines(spark, logs, run_logs.may_belong_to(*families) if families else None)
+        return read_lines(spark, logs, [family.prefix for family in families])
     return read_table(spark, data_dir, "run_log_lines")
 
 
@@ -78,11 +78,14 @@ def run_catalog(spark: SparkSession, data_dir: str, *, logs: str | None = None)
 
 def clean_resource_samples(spark: SparkSession, data_dir: str, *, logs: str | None = None) -> DataFrame:
     """Turn the stores' and the senders' resource logs into one typed table, marking each run's warm-up sample."""
-    lines = _lines(spark, data_dir, logs, STORE_LOG, SENDER_LOG)
-    return run_logs.samples(lines, STORE_LOG, SENDER_LOG)
+    families = (STORE_LOG, SENDER_LOG)
+    lines = run_logs.candidates(_lines(spark, data_dir, logs, *families), *families)
+    return run_logs.with_warm_up_flag(materialize(run_logs.samples(lines)), *families)
 
 
-def global_resource_report(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, logs: str | None = None) -> DataFrame:
+def global_resource_report(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, logs: str | None = None
+) -> DataFrame:
     """Summarise the store's CPU and memory use in every run, into `global_summary.csv`."""
     out = output_folder(spark, out_dir, "global_resource_report")
     summary = run_summaries.resource_summary(_lines(spark, data_dir, logs, STORE_LOG))
@@ -93,7 +96,12 @@ def global_resource_report(spark: SparkSession, data_dir: str, *, out_dir: str |
 
 
 def producer_resource_report(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, logs: str | None = None, run_seconds: int = RUN_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    logs: str | None = None,
+    run_seconds: int = RUN_SECONDS,
 ) -> DataFrame:
     """Summarise the sender's resource use and completeness in every run, into `per_message_summary.csv`.
 
@@ -113,7 +121,9 @@ def producer_resource_report(
     return runs
 
 
-def write_throughput_report(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, logs: str | None = None) -> DataFrame:
+def write_throughput_report(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, logs: str | None = None
+) -> DataFrame:
     """Summarise the count, duration and throughput of every run's writes, into `write_summary.csv`.
 
     Files with fewer than two writes are listed in `skipped`.
@@ -130,7 +140,9 @@ def write_throughput_report(spark: SparkSession, data_dir: str, *, out_dir: str
     return runs
 
 
-def host_conditions_report(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, logs: str | None = None) -> DataFrame:
+def host_conditions_report(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, logs: str | None = None
+) -> DataFrame:
     """Turn the free-text host snapshots into one typed table, `system_info_summary.csv`.
 
     Text files whose name is not that of a snapshot are listed in `skipped`.
@@ -149,7 +161,9 @@ def host_conditions_report(spark: SparkSession, data_dir: str, *, out_dir: str |
     return runs
 
 
-def normalize_container_stats(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, logs: str | None = None) -> DataFrame:
+def normalize_container_stats(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, logs: str | None = None
+) -> DataFrame:
     """Convert container statistics into `resource_logs`, a tree that `global_resource_report` can read."""
     converted = run_logs.container_samples(_lines(spark, data_dir, logs, CONTAINER_STATS))
     out = output_folder(spark, out_dir, "normalize_container_stats")

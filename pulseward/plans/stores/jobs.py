@@ -55,12 +55,16 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_writes(read_table(spark, data_dir, "readings"))
 
 
-def scan_points(spark: SparkSession, data_dir: str, *, measurement: str = "heart_rate", field: str = "heart_rate") -> DataFrame:
+def scan_points(
+    spark: SparkSession, data_dir: str, *, measurement: str = "heart_rate", field: str = "heart_rate"
+) -> DataFrame:
     """Flatten one series of the time-series store into plain rows."""
     return replicas.scan_points(read_table(spark, data_dir, "store_points"), measurement, field)
 
 
-def write_line_protocol(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, url: str | None = None) -> DataFrame:
+def write_line_protocol(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, url: str | None = None
+) -> DataFrame:
     """Export the readings as point lines for the time-series store, to `lines` or by POST to `url`."""
     out = output_folder(spark, out_dir, "write_line_protocol")
     return _export_lines(read_table(spark, data_dir, "readings"), wire.point_line(), out, url)
@@ -115,7 +119,12 @@ def write_daily_store(spark: SparkSession, data_dir: str, *, out_dir: str | None
 
 
 def store_retention(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = SNAPSHOT_TIME, days: int = BACKUP_RANGE.days
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    as_of: datetime = SNAPSHOT_TIME,
+    days: int = BACKUP_RANGE.days,
 ) -> DataFrame:
     """Compact the daily `store`, loading it first if it is new, and move rows older than `days` to `archive`."""
     out = output_folder(spark, out_dir, "store_retention")
@@ -135,7 +144,9 @@ def upsert_reading_store(spark: SparkSession, data_dir: str, *, out_dir: str | N
         partial(store.start_from, read_table(spark, data_dir, "readings")),
     )
     concurrently(
-        spark, partial(store.merge, decoded.where(is_valid())), partial(rejects.upsert, dead_letters(decoded).distinct())
+        spark,
+        partial(store.merge, decoded.where(is_valid())),
+        partial(rejects.upsert, dead_letters(decoded).distinct()),
     )
     return store.read()
 
@@ -144,14 +155,19 @@ def hourly_rollup_refresh(spark: SparkSession, data_dir: str, *, out_dir: str |
     """Keep an hourly summary per bed, building it first if it is new, up to date with the topic."""
     rollup = HourlyRollup(spark, f"{output_folder(spark, out_dir, 'hourly_rollup_refresh')}/hourly")
     readings = read_table(spark, data_dir, "readings")
-    if rollup.table.version() < 0:
-        rollup.build(readings)
-    rollup.refresh(readings, valid_readings(read_table(spark, data_dir, "reading_messages")))
+    incoming = valid_readings(read_table(spark, data_dir, "reading_messages"))
+    incoming, _ = concurrently(spark, partial(materialize, incoming), partial(rollup.start_from, readings))
+    rollup.refresh(readings, incoming)
     return rollup.table.read()
 
 
 def export_readings_backup(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = SNAPSHOT_TIME, days: int = BACKUP_RANGE.days
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    as_of: datetime = SNAPSHOT_TIME,
+    days: int = BACKUP_RANGE.days,
 ) -> DataFrame:
     """Back up the master replica's last `days` as CSV, named by `as_of`, and return the backup as read back."""
     out = output_folder(spark, out_dir, "export_readings_backup")

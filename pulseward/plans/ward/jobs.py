@@ -12,7 +12,7 @@ from pulseward.operators.frames import stacked
 from pulseward.operators.points import latest_points, recent_points, recent_points_of_all_beds
 from pulseward.operators.zones import with_zone, zone_beds
 from pulseward.plans.common import SNAPSHOT_TIME, output_folder
-from pulseward.rules import RANGE_HOURS, range_span
+from pulseward.rules import LONGEST_RANGE, range_span
 from pulseward.sinks.files import set_aside
 from pulseward.sources.tables import read_table, stream_table
 from pulseward.storage.folders import materialize
@@ -33,13 +33,24 @@ def _selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.selected_beds(read_table(spark, data_dir, "ward_requests"), read_table(spark, data_dir, "zones"))
 
 
+def _request_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    asked_about = selection.within_reach(read_table(spark, data_dir, "ward_requests"))
+    points = latest_points(read_table(spark, data_dir, "readings").where(asked_about))
+    return alerts.request_levels(_selection(spark, data_dir), points)
+
+
 def _report_empty_requests(spark: SparkSession, data_dir: str, out: str) -> None:
     empty = selection.empty_requests(read_table(spark, data_dir, "ward_requests"), read_table(spark, data_dir, "zones"))
     set_aside(empty.withColumn("error", F.lit("no bed selected")), f"{out}/errors", "requests that select no bed")
 
 
 def bed_alerts(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME, range_label: str = "24h", overlap: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = SNAPSHOT_TIME,
+    range_label: str = "24h",
+    overlap: bool = True,
 ) -> DataFrame:
     """Tell which beds are critical or elevated, and in which zone.
 
@@ -53,8 +64,7 @@ def bed_alerts(
 
 def alerts_all_ranges(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Show every bed's level for all five ranges, with and without the double count of the last minute."""
-    longest = max(RANGE_HOURS.values()) * HOUR
-    points = recent_points_of_all_beds(read_table(spark, data_dir, "readings"), longest, as_of)
+    points = recent_points_of_all_beds(read_table(spark, data_dir, "readings"), LONGEST_RANGE, as_of)
     return alerts.levels_for_all_ranges(points, as_of)
 
 
@@ -86,13 +96,13 @@ def readings_for_beds(spark: SparkSession, data_dir: str) -> DataFrame:
 def ward_dashboard_alerts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Answer every request with the level of each bed that it selects. Empty requests go to `errors`."""
     _report_empty_requests(spark, data_dir, output_folder(spark, out_dir, "ward_dashboard_alerts"))
-    levels = alerts.request_levels(_selection(spark, data_dir), _points(spark, data_dir))
+    levels = _request_levels(spark, data_dir)
     return levels.select("request_id", "bed_number", "range_hours", "n", "avg_hr", "level")
 
 
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each request's alert banner: its critical and its elevated beds, in selection order."""
-    return alerts.banners(alerts.request_levels(_selection(spark, data_dir), _points(spark, data_dir)))
+    return alerts.banners(_request_levels(spark, data_dir))
 
 
 def bed_history(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -108,7 +118,12 @@ def bed_realtime(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSH
 
 
 def bed_series_response(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = SNAPSHOT_TIME, range_label: str = "1h"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    as_of: datetime = SNAPSHOT_TIME,
+    range_label: str = "1h",
 ) -> DataFrame:
     """Build every bed's series response, and write it to `responses` as one JSON document a line."""
     out = output_folder(spark, out_dir, "bed_series_response")
@@ -118,18 +133,24 @@ def bed_series_response(
     return responses
 
 
-def chart_series(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME, range_label: str = "24h") -> DataFrame:
+def chart_series(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME, range_label: str = "24h"
+) -> DataFrame:
     """Merge each bed's historical and real-time points into the numbered series that its chart draws."""
     points = recent_points(read_table(spark, data_dir, "readings"), range_span(range_label), as_of)
     return charts.merged_series(points, as_of)
 
 
-def chart_downsample(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME, step_minutes: int = 5) -> DataFrame:
+def chart_downsample(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME, step_minutes: int = 5
+) -> DataFrame:
     """Shrink each bed's 24-hour chart to steps that keep its peaks and troughs."""
     return charts.downsample(recent_points(read_table(spark, data_dir, "readings"), DAY, as_of), step_minutes * MINUTE)
 
 
-def chart_simplify(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME, tolerance: int = 5) -> DataFrame:
+def chart_simplify(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME, tolerance: int = 5
+) -> DataFrame:
     """Thin each bed's 24-hour chart while its line stays within `tolerance` beats of every reading."""
     return charts.simplify(recent_points(read_table(spark, data_dir, "readings"), DAY, as_of), tolerance)
 
@@ -146,7 +167,7 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Find the silences of over an hour, in which a bed read as normal only for lack of data."""
-    return series.silences(_points(spark, data_dir), HOUR, as_of)
+    return series.silences(read_table(spark, data_dir, "readings"), HOUR, as_of)
 
 
 def smoothed_heart_rate(spark: SparkSession, data_dir: str, *, time_constant_s: int = 60) -> DataFrame:
@@ -155,7 +176,12 @@ def smoothed_heart_rate(spark: SparkSession, data_dir: str, *, time_constant_s:
 
 
 def topic_to_ward_alerts(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = SNAPSHOT_TIME, range_label: str = "1h"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    as_of: datetime = SNAPSHOT_TIME,
+    range_label: str = "1h",
 ) -> DataFrame:
     """Run the whole system: ingest the topic into a point store, then write every bed's level and zone.
 
@@ -170,7 +196,9 @@ def topic_to_ward_alerts(
     return table.read()
 
 
-def live_alerts_stream(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, range_label: str = "24h") -> DataFrame:
+def live_alerts_stream(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, range_label: str = "24h"
+) -> DataFrame:
     """Keep every bed's level current at the dashboard's five-second refresh."""
     job = LiveAlerts(spark, output_folder(spark, out_dir, "live_alerts_stream"), range_span(range_label))
     job.catch_up(stream_table(spark, data_dir, "readings"))

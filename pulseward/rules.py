@@ -10,6 +10,7 @@ CRITICAL_ABOVE = 120
 # The trailing ranges that the ward dashboard offers, in hours. Any other label means the default.
 RANGE_HOURS = {"1h": 1, "2h": 2, "6h": 6, "12h": 12, "24h": 24}
 DEFAULT_RANGE_HOURS = 1
+LONGEST_RANGE = timedelta(hours=max(RANGE_HOURS.values()))
 
 # The dashboard adds a real-time series to the historical one, so this span counts twice in its mean.
 REAL_TIME_SPAN = timedelta(minutes=1)

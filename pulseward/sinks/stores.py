@@ -32,7 +32,7 @@ class Store(Protocol):
 class LineFolder:
     """A folder of text lines in a store's import format."""
 
-    def __init__(self, spark: SparkSession, root: str, line: Column, parse: Callable[[str], Column]) -> None:
+    def __init__(self, spark: SparkSession, root: str, line: Column, parse: Callable[[str], list[Column]]) -> None:
         self.lines = TextLog(spark, root)
         self._line, self._parse = line, parse
 
@@ -42,7 +42,7 @@ class LineFolder:
 
     def read(self) -> DataFrame:
         """The readings in the lines, at the format's precision."""
-        return self.lines.read().select(F.inline(F.array(self._parse("value"))))
+        return self.lines.read().select(*self._parse("value"))
 
 
 class TableFolder:

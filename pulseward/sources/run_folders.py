@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseward.operators.run_logs import FAMILIES, Family, inventory, may_belong_to
+from pulseward.operators.run_logs import FAMILIES, Family, inventory
 from pulseward.sources.text_files import read_lines
 
 
@@ -13,4 +13,4 @@ def scan_run_files(spark: SparkSession, root: str, families: Sequence[Family] =
 
     For logs that go by other names, pass families with another prefix or ending.
     """
-    return inventory(read_lines(spark, root, may_belong_to(*families)), families)
+    return inventory(read_lines(spark, root, [family.prefix for family in families]), families)

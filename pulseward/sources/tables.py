@@ -5,14 +5,35 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.schemas import TABLES
+from pulseward.storage.folders import size_in_bytes
 
 # A backlog is worked off in batches of about this many bytes for each core, so a restart repeats little.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
+# The tables whose rows cost far more to parse than to move, each with a key that spreads them evenly.
+_SPREAD_KEYS = {
+    "reading_messages": ["seq"],
+    "heartbeat_messages": ["seq"],
+    "run_log_lines": ["file_path", "line_no"],
+}
+
+# Spark does not cut a scan into tasks of less than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
+
+def _on_all_cores(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Spread a table that is so small that its scan would leave most cores idle. Larger ones stay as they are."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if name in _SPREAD_KEYS and size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES / 2:
+        return rows.repartition(cores, *_SPREAD_KEYS[name])
+    return rows
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table, under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    return _on_all_cores(spark.read.schema(TABLES[name]).parquet(path), path, name)
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,4 +49,5 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream, under its declared schema."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+    path = f"{data_dir}/{name}.parquet"
+    return _on_all_cores(stream_files(spark, path, TABLES[name]), path, name)

@@ -1,35 +1,49 @@
 """Reads a folder tree of text files as numbered lines."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseward.operators.frames import computed_once
 from pulseward.operators.ordered import numbered
 from pulseward.storage.folders import qualified
 
-# Spark writes a file as a folder of parts, and a stream adds one folder of parts for each batch.
-_PART_OF_FILE = r"(?:/batch-[0-9]+)?/part-[0-9][^/]*\z"
+
+def _url_decoded(path: Column) -> Column:
+    # Decoding would turn a plus sign into a space.
+    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
+
+
+def _owning_file(path: Column, name: Column) -> Column:
+    """Spark writes a file as a folder of parts, and a stream adds one folder of parts for each batch."""
+    folder = F.left(path, F.length(path) - F.length(name) - 1)
+    unbatched = F.when(path.contains("/batch-"), F.regexp_replace(folder, r"/batch-[0-9]{10}\z", "")).otherwise(folder)
+    return F.when(name.rlike(r"\Apart-[0-9]{5}") & path.contains("/"), unbatched).otherwise(path)
 
 
-def read_lines(spark: SparkSession, root: str, only: Column | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, containing: Sequence[str] = ()) -> DataFrame:
     """The lines below `root`: `file_path` (relative to it), `line_no` (from 1) and `line_text`.
 
     Lines end at LF and keep a CR, which the parsers trim. A folder of part files counts as one file.
-    `only` tests `file_path`, and files that fail it are never opened. A file that cannot be read is
-    skipped. Large files are split over tasks, and numbering costs nothing unless `line_no` is used.
+    With `containing`, only files whose path holds one of those texts are opened. A file that cannot be
+    read is skipped. Large files are split over tasks, and numbering costs nothing unless it is used.
     """
     text = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True).text(
         root, lineSep="\n", recursiveFileLookup=True
     )
-    below_root = F.substr("_metadata.file_path", F.lit(len(qualified(spark, root).rstrip("/")) + 2))
-    # URL decoding would turn a plus sign into a space.
-    decoded = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    if containing:
+        text = text.where(reduce(or_, (_url_decoded(uri).contains(part) for part in containing)))
     lines = text.select(
-        F.regexp_replace(decoded, _PART_OF_FILE, "").alias("file_path"),
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
+        _url_decoded(F.substr(uri, F.lit(len(qualified(spark, root).rstrip("/")) + 2))).alias("file_path"),
+        "_metadata.file_name",
+        F.struct(uri, "_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_place"),
         F.make_valid_utf8("value").alias("line_text"),
     )
-    if only is not None:
-        lines = lines.where(only)
-    placed = lines.withColumn("_place", F.monotonically_increasing_id())
-    in_order = numbered(placed, ["file_path"], ["_place"], "line_no", slice_by=F.col("_split"))
+    owned = computed_once(lines, file_path=_owning_file(F.col("file_path"), F.col("file_name")))
+    in_order = numbered(owned, ["file_path"], ["_place"], "line_no", slice_by=F.col("_split"))
     return in_order.select("file_path", "line_no", "line_text")

@@ -22,10 +22,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _hadoop_path(spark, file_system.makeQualified(location).toString()).toUri().toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    return file_system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

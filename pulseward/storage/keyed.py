@@ -26,7 +26,9 @@ class KeyedTable:
     A stream passes its batch id as the `version` of a change, so a batch delivered again is ignored.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], time: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], time: str | None = None
+    ) -> None:
         self.spark, self.root, self.schema, self.keys, self.time = spark, root, schema, list(keys), time
         self.columns = empty(spark, schema).columns
         self.values = [name for name in self.columns if name not in keys]

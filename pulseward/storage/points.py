@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulseward.functions.times import HOUR, floor_time
 from pulseward.operators.frames import lookup, stacked
-from pulseward.operators.points import POINT_KEY, latest_points, latest_writes
+from pulseward.operators.points import POINT_KEY, is_complete, latest_points, latest_writes
 from pulseward.storage.keyed import KeyedTable
 
 
@@ -47,7 +47,10 @@ class HourlyRollup:
     _KEY = ("bed_number", "hour_start")
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        schema = "bed_number string, hour_start timestamp, n bigint, rate_sum bigint, min_hr int, max_hr int, refreshed boolean"
+        schema = (
+            "bed_number string, hour_start timestamp, n bigint, rate_sum bigint, min_hr int, max_hr int, "
+            "refreshed boolean"
+        )
         self.table = KeyedTable(spark, root, schema, self._KEY)
 
     @staticmethod
@@ -60,9 +63,10 @@ class HourlyRollup:
             F.lit(refreshed).alias("refreshed"),
         )
 
-    def build(self, readings: DataFrame) -> None:
-        """Summarise all readings from scratch."""
-        self.table.replace(self._summary(latest_points(readings), refreshed=False))
+    def start_from(self, readings: DataFrame) -> None:
+        """Summarise all readings into a new table. One that was started before is left alone."""
+        if self.table.version() < 0:
+            self.table.replace(self._summary(latest_points(readings), refreshed=False))
 
     def refresh(self, readings: DataFrame, incoming: DataFrame) -> None:
         """Recompute the hours in which `incoming`, the messages not yet in `readings`, add or replace points.
@@ -71,10 +75,8 @@ class HourlyRollup:
         """
         hour = floor_time("ts", HOUR).alias("hour_start")
         touched = incoming.select("bed_number", hour).distinct()
-        stored = latest_points(lookup(readings.select("*", hour), touched, self._KEY, "left_semi"))
-        points = (
-            stacked([stored, latest_points(incoming).withColumnRenamed("heart_rate", "new_rate")])
-            .groupBy(*POINT_KEY)
-            .agg(F.coalesce(F.max("new_rate"), F.max("heart_rate")).alias("heart_rate"))
-        )
+        stored = lookup(readings.where(is_complete()).select("*", hour), touched, self._KEY, "left_semi")
+        writes = stacked([stored, incoming.withColumnRenamed("seq", "message_seq")])
+        rate = F.coalesce(F.max_by("heart_rate", "message_seq"), F.max_by("heart_rate", "seq"))
+        points = writes.groupBy(*POINT_KEY).agg(rate.alias("heart_rate"))
         self.table.upsert(self._summary(points, refreshed=True))

@@ -27,7 +27,9 @@ class ReplicaSet:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.tables = {name: KeyedTable(spark, f"{root}/{name}", replicas.REPLICA_POINTS, POINT_KEY) for name in REPLICAS}
+        self.tables = {
+            name: KeyedTable(spark, f"{root}/{name}", replicas.REPLICA_POINTS, POINT_KEY) for name in REPLICAS
+        }
 
     def start_from(self, dump: DataFrame) -> None:
         """Fill each new table with its replica's points from a dump. One that was started before is left alone."""

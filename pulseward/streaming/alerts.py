@@ -57,7 +57,9 @@ class LiveAlerts(StreamJob):
         )
         nearby = self.panes.read(on_days_of(reach, F.col("day"))).withColumn("day", utc_date("tick_ts"))
         sums = {"n": F.col("n"), "rate_sum": F.col("rate_sum")}
-        ticks = with_trailing_sums(lookup(nearby, reach, ["bed_number", "day"]), ["bed_number"], "tick_ts", self._spans, sums)
+        ticks = with_trailing_sums(
+            lookup(nearby, reach, ["bed_number", "day"]), ["bed_number"], "tick_ts", self._spans, sums
+        )
         revised = ticks.where("tick_ts >= revise_from").select("bed_number", "tick_ts", *verdict("n", "rate_sum"))
         self.alerts.upsert(revised, batch_id)
 
@@ -110,8 +112,12 @@ class AlertChanges(StreamJob):
             slice_by=floor_time("minute_start", DAY),
             previous=(F.max, F.struct("minute_start", "avg_hr")),
         )
-        levels = in_order.withColumns({"previous_level": alert_level("previous.avg_hr"), "level": alert_level("avg_hr")})
-        self.changes.revise(notices.where(is_revised), levels.where(is_revised & F.expr("level != previous_level")), batch_id)
+        levels = in_order.withColumns(
+            {"previous_level": alert_level("previous.avg_hr"), "level": alert_level("avg_hr")}
+        )
+        self.changes.revise(
+            notices.where(is_revised), levels.where(is_revised & F.expr("level != previous_level")), batch_id
+        )
 
 
 class ZoneMinutes(StreamJob):

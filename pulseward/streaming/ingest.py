@@ -34,7 +34,9 @@ class AllStoresFailed(RuntimeError):
     """No store took a batch. The job stops without saving progress, so a restart delivers the batch again."""
 
 
-def audit_log_name(rate: int = DEFAULT_RATE, active_db: str = DEFAULT_ACTIVE_DB, started: datetime | None = None) -> str:
+def audit_log_name(
+    rate: int = DEFAULT_RATE, active_db: str = DEFAULT_ACTIVE_DB, started: datetime | None = None
+) -> str:
     """The name of an audit log, by which the throughput report knows the run that it belongs to."""
     return run_file_name(WRITE_LOG, rate, active_db, stamp(started or datetime.now(UTC)))
 
@@ -105,7 +107,9 @@ class Ingest(StreamJob):
 class StandbyIngest(Ingest):
     """The standby consumers. One takes a message only if it held its cluster's lock when that arrived."""
 
-    def __init__(self, spark: SparkSession, root: str, stores: Mapping[str, Store], locks: DataFrame, **options) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, stores: Mapping[str, Store], locks: DataFrame, **options
+    ) -> None:
         super().__init__(spark, root, stores, **options)
         self.consumed = BatchLog(spark, f"{root}/consumed", _CONSUMED)
         self._locks = locks

@@ -1,5 +1,6 @@
 """What all streaming jobs share: saved progress, triggers and the handling of a micro-batch."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,19 +20,25 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are needed only for that moment."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, _STATE_ON_DISK[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
+def _interval(span: timedelta) -> str:
+    return f"{span // MILLISECOND} milliseconds"
 
 
 def first_deliveries(messages: DataFrame, horizon: timedelta | None) -> DataFrame:
@@ -42,8 +49,7 @@ def first_deliveries(messages: DataFrame, horizon: timedelta | None) -> DataFram
     """
     if horizon is None:
         return messages.dropDuplicates(["seq"])
-    watermarked = messages.withWatermark("received_at", f"{horizon // MILLISECOND} milliseconds")
-    return watermarked.dropDuplicatesWithinWatermark(["seq"])
+    return messages.withWatermark("received_at", _interval(horizon)).dropDuplicatesWithinWatermark(["seq"])
 
 
 class StreamJob(ABC):
@@ -78,7 +84,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow the stream at an interval or, without one, work off what has arrived and stop."""
-        trigger = {"availableNow": True} if every is None else {"processingTime": f"{every // MILLISECOND} milliseconds"}
+        trigger = {"availableNow": True} if every is None else {"processingTime": _interval(every)}
         writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch).trigger(**trigger)
         with _state_on_disk(self.spark):
             return writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.root}/progress")

@@ -41,7 +41,11 @@ class SessionTable:
             spans.withColumn("opens", shifted(reached, self._max_gap) < F.col("first_ts"))
             .withColumn("session", F.count_if("opens").over(in_order))
             .groupBy(*self.keys, "session")
-            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n_beats").alias("n_beats"))
+            .agg(
+                F.min("first_ts").alias("first_ts"),
+                F.max("last_ts").alias("last_ts"),
+                F.sum("n_beats").alias("n_beats"),
+            )
         )
 
     def add(self, new: DataFrame, batch_id: int) -> None:
@@ -90,7 +94,12 @@ class HeartbeatWatch(StreamJob):
     RULES = (MASTER_SILENT, ALL_SILENT)
 
     def __init__(
-        self, spark: SparkSession, root: str, clusters: DataFrame, until: datetime | None = None, lateness: timedelta = 2 * SECOND
+        self,
+        spark: SparkSession,
+        root: str,
+        clusters: DataFrame,
+        until: datetime | None = None,
+        lateness: timedelta = 2 * SECOND,
     ) -> None:
         super().__init__(spark, root)
         shortest_limit = min(rule.after_beat for rule in self.RULES)
@@ -116,7 +125,9 @@ class HeartbeatWatch(StreamJob):
     def _events_of(self, rule: SilenceRule, activity: DataFrame, now: datetime) -> DataFrame:
         found = silences_between(activity.where(F.col("rule") == rule.name), self._clusters, rule, now)
         times = {rule.name: "detected_at", **({"recovered": "resumed_at"} if rule is MASTER_SILENT else {})}
-        events = found.unpivot("cluster_id", [F.col(time).alias(name) for name, time in times.items()], "event_name", "event_ts")
+        events = found.unpivot(
+            "cluster_id", [F.col(time).alias(name) for name, time in times.items()], "event_name", "event_ts"
+        )
         return events.where(F.col("event_ts") <= instant(now))
 
     def tick(self, now: datetime) -> None:

@@ -22,7 +22,10 @@ class Subscriptions(StreamJob):
         self, spark: SparkSession, root: str, clusters: DataFrame, redelivery_horizon: timedelta | None = None
     ) -> None:
         super().__init__(spark, root)
-        schema = "cluster_id bigint, skipped bigint, consumed bigint, payload_bytes bigint, first_seq bigint, last_seq bigint"
+        schema = (
+            "cluster_id bigint, skipped bigint, consumed bigint, payload_bytes bigint, "
+            "first_seq bigint, last_seq bigint"
+        )
         self.table = KeyedTable(spark, f"{root}/subscriptions", schema, ["cluster_id"])
         self._launches = clusters.select("cluster_id", "started_at")
         self._redelivery_horizon = redelivery_horizon

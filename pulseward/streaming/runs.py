@@ -17,7 +17,9 @@ class WriteRates(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        schema = "file_path string, minute_start timestamp, db string, rate int, written bigint, gap bigint, is_low boolean"
+        schema = (
+            "file_path string, minute_start timestamp, db string, rate int, written bigint, gap bigint, is_low boolean"
+        )
         self.table = KeyedTable(spark, f"{root}/write_rates", schema, ["file_path", "minute_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
