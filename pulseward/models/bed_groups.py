@@ -17,9 +17,16 @@ SETTLED_WITHIN = 0.04
 
 
 def bed_profiles(points: DataFrame) -> DataFrame:
-    """The mean `mean_hr` and population deviation `sd_hr` of each bed's points."""
+    """The mean `mean_hr` and population deviation `sd_hr` of each bed's points.
+
+    The last digits of Spark's own deviation depend on the row order, which would tell equal profiles
+    apart. Whole-number sums do not, so it serves only where those overflow.
+    """
+    rate = F.col("heart_rate").cast("bigint")
+    n, total, squares = (value.cast("decimal(19,0)") for value in (F.count("*"), F.sum(rate), F.try_sum(rate * rate)))
+    variance = (n * squares - total * total).cast("double") / (n * n).cast("double")
     return points.groupBy("bed_number").agg(
-        F.avg("heart_rate").alias("mean_hr"), F.stddev_pop("heart_rate").alias("sd_hr")
+        F.avg(rate).alias("mean_hr"), F.coalesce(F.sqrt(variance), F.stddev_pop(rate)).alias("sd_hr")
     )
 
 

@@ -21,7 +21,7 @@ from pulseward.functions.times import (
 from pulseward.operators import kernels
 from pulseward.operators.frames import lookup
 from pulseward.operators.ordered import with_preceding
-from pulseward.operators.points import latest_points, recent_points
+from pulseward.operators.points import is_complete, latest_points, recent_points
 from pulseward.operators.selection import typed_bed
 from pulseward.rules import LONGEST_RANGE, REAL_TIME_SPAN, range_span
 
@@ -59,6 +59,8 @@ def real_time_points(readings: DataFrame, as_of: datetime) -> DataFrame:
 def merged_series(points: DataFrame, as_of: datetime) -> DataFrame:
     """A bed's points in drawing order, those of the last minute a second time with origin `real_time`."""
     copies = F.when(in_trailing("ts", REAL_TIME_SPAN, as_of), 2).otherwise(1)
+    # Testing every column makes both passes over the points ask for the same ones, so they share a shuffle.
+    points = points.where(is_complete())
     counted = with_preceding(
         points, ["bed_number"], ["ts"], slice_by=floor_time("ts", HOUR), drawn_before=(F.sum, copies)
     )

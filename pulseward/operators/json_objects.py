@@ -49,23 +49,27 @@ def with_members(rows: DataFrame, text: Column, layout: Mapping[str, str]) -> Da
     `layout` lists the keys in the order and with the kinds that senders normally use. Text in exactly
     that form and without escapes skips the JSON parser, which costs several times as much.
     """
-    source, plain, pieces, parsed = map(F.col, ("_json", "_plain", "_pieces", "_parsed"))
-    # The parser stops after the first value. Parsing `[<text>, <end mark>]` proves that nothing followed,
+    source, plain, pieces, parsed, keys = map(F.col, ("_json", "_plain", "_pieces", "_parsed", "_keys"))
+    # Spark stops reading after the first value. Parsing `[<text>, <end mark>]` proves that nothing followed,
     # and as the mark is a hash of the text, the text cannot forge it.
     end_mark = F.xxhash64(source)
     framed = F.concat(F.lit("["), source, F.lit(f',{{"{_END}":'), end_mark.cast("string"), F.lit("}]"))
     fields = ", ".join(f"`{key}`: variant" for key in layout)
-    elements = F.from_json(framed, f"array<struct<{fields}, {_END}: bigint>>", _STRICT)
-
-    is_plain, found = pieces.isNotNull(), F.get(parsed, 0)
-    stands_alone = (F.size(parsed) == 2) & found.isNotNull() & F.get(parsed, 1)[_END].eqNullSafe(end_mark)
-    members = {"is_object": is_plain | stands_alone}
+    parses = {
+        "_pieces": F.when(plain, F.split(source, '"')),
+        "_parsed": F.when(~plain, F.from_json(framed, f"array<struct<{fields}, {_END}: bigint>>", _STRICT)),
+        # `from_json` passes over a value that it cannot read, whereas listing the keys then fails.
+        "_keys": F.when(~plain, F.json_object_keys(source)),
+    }
+
+    is_plain = pieces.isNotNull()
+    stands_alone = (F.size(parsed) == 2) & F.get(parsed, 1)[_END].eqNullSafe(end_mark)
+    members = [(is_plain | (keys.isNotNull() & stands_alone)).alias("is_object")]
     for key, plain_value in _plain_values(pieces, layout).items():
-        members[f"{key}_kind"] = F.when(is_plain, layout[key]).otherwise(F.schema_of_variant(found[key]))
-        members[f"{key}_text"] = F.when(is_plain, plain_value).otherwise(found[key].try_cast("string"))
-    return (
-        rows.withColumn("_json", text)
-        .withColumn("_plain", source.rlike(_plain_pattern(layout)))
-        .withColumns({"_pieces": F.when(plain, F.split(source, '"')), "_parsed": F.when(~plain, elements)})
-        .select(*rows.columns, *(member.alias(name) for name, member in members.items()))
-    )
+        value = F.get(parsed, 0)[key]
+        # The one sound value that a variant cannot hold is an object with a repeated key.
+        kind = F.coalesce(F.schema_of_variant(value), F.when(F.array_contains(keys, key), "OBJECT"))
+        members.append(F.when(is_plain, layout[key]).otherwise(kind).alias(f"{key}_kind"))
+        members.append(F.when(is_plain, plain_value).otherwise(value.try_cast("string")).alias(f"{key}_text"))
+    marked = rows.withColumn("_json", text).withColumn("_plain", source.rlike(_plain_pattern(layout)))
+    return marked.withColumns(parses).select(*rows.columns, *members)

@@ -24,7 +24,7 @@ from pulseward.sinks.http import http_sender, send_lines
 from pulseward.sources.tables import read_table
 from pulseward.storage import backups, retention
 from pulseward.storage.daily import DailyStore, daily_contents
-from pulseward.storage.folders import materialize
+from pulseward.storage.folders import materialize, new_folder
 from pulseward.storage.keyed import KeyedTable
 from pulseward.storage.points import HourlyRollup, PointStore
 from pulseward.storage.replicas import ReplicaSet
@@ -186,10 +186,10 @@ def restore_from_backup(
 ) -> DataFrame:
     """Load a CSV `backup`, by default a new one of the master, into a replica that has fallen behind."""
     out, dump = output_folder(spark, out_dir, "restore_from_backup"), read_table(spark, data_dir, "store_points")
-    saved = backups.read_backup(spark, backup or _back_up_master(dump, out, as_of, BACKUP_RANGE.days))
+    backup = backup or _back_up_master(dump, new_folder(spark, "backup"), as_of, BACKUP_RANGE.days)
     store = KeyedTable(spark, f"{out}/{replica}", f"{replicas.REPLICA_POINTS}, change_kind string", POINT_KEY)
     held = store.read() if store.version() >= 0 else replicas.current_points(replicas.of_replica(dump, replica))
-    store.replace(replicas.restored(held, saved))
+    store.replace(replicas.restored(held, backups.read_backup(spark, backup)))
     return store.read()
 
 

@@ -12,7 +12,6 @@ log = logging.getLogger(__name__)
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -34,6 +34,8 @@ def read_backup(spark: SparkSession, path: str) -> DataFrame:
         enforceSchema=False,
         multiLine=True,
         mode="FAILFAST",
+        # By default this is the NUL character, which the parser would then drop from quoted ids.
+        charToEscapeQuoteEscaping='"',
     )
     damaged = F.raise_error(F.lit(f"the backup at {path} has a row without a readable time or rate"))
     return rows.select(
