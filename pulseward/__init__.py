@@ -1,3 +1 @@
 """Spark jobs for bedside heart-rate telemetry and for the services that carry it."""
-
-__version__ = "0.1.0"

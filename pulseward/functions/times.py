@@ -3,7 +3,7 @@
 Everything goes through epoch microseconds, so no result depends on the session's time zone.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +39,12 @@ def span_micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def days_touched(span: timedelta, as_of: datetime) -> list[date]:
+    """The UTC days that `[as_of - span, as_of)` reaches into."""
+    first, last = (in_utc(as_of) - span).date(), (in_utc(as_of) - MICROSECOND).date()
+    return [first + number * DAY for number in range((last - first).days + 1)]
+
+
 def stamp(moment: datetime) -> str:
     """The compact UTC time that file names carry, such as `20250605T120000`."""
     return in_utc(moment).strftime("%Y%m%dT%H%M%S")

@@ -5,6 +5,7 @@ fault stands out from both. How far a sound point may stand out is learned from
 of half-normal noise and evenly spread faults, in units of each bed's own jitter.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from pulseward.functions.times import HOUR, MINUTE, micros_between, span_micros
 from pulseward.operators.frames import lookup
 from pulseward.operators.trailing import OverlappingSlices
+from pulseward.storage.folders import materialize
+
+log = logging.getLogger(__name__)
 
 # No heart sustains a rate outside these bounds, so such a value never serves as evidence about others.
 PLAUSIBLE_RATES = (20, 235)
@@ -119,3 +123,11 @@ def classify(scored: DataFrame, model: FaultModel) -> DataFrame:
         is_artifact.alias("is_artifact"),
         F.when(is_artifact, F.col("expected_hr")).otherwise(F.col("heart_rate")).alias("clean_hr"),
     )
+
+
+def detect(points: DataFrame) -> DataFrame:
+    """Learn a model from the points and `classify` them with it."""
+    scored = with_score(materialize(with_expected_rate(points)))
+    model = fit(scored)
+    log.info("learned %s", model)
+    return classify(scored, model)

@@ -14,8 +14,8 @@ from pulseward.functions.times import HOUR, floor_time, instant, seconds_between
 from pulseward.models.artifacts import plausible_rate
 from pulseward.rules import ELEVATED_ABOVE
 
-# Each feature is a level of the heart rate, less the plain mean of the hour that has just ended.
-FEATURES = ("without_faults", "last_minutes", "last_quarter", "hour_before", "usual")
+# Each feature is an average of plausible rates, less `level`, their mean in the hour that has just ended.
+FEATURES = ("last_minutes", "last_quarter", "hour_before", "usual")
 
 # Just enough to keep the fit unique when features coincide or the outcomes can be told apart perfectly.
 _RIDGE = 1e-3
@@ -26,7 +26,7 @@ class LinearScore:
     """Fitted weights by column. Applying them is a plain column expression."""
 
     weights: dict[str, float]
-    intercept: float = 0.0
+    intercept: float
 
     def column(self) -> Column:
         """The intercept plus the weighted columns."""
@@ -36,8 +36,9 @@ class LinearScore:
 def hourly_cases(points: DataFrame) -> DataFrame:
     """One row per bed and hour that directly follows another with points.
 
-    Columns: `bed_number`, `hour_start`, `previous_hr`, `actual_hr` and the `FEATURES`. Only `actual_hr`
-    depends on points at or after `hour_start`. The window sees a bed as at most 24 rows a day.
+    What is known at `hour_start` is `previous_hr`, `level` and the `FEATURES`; what follows is `actual_hr`
+    and the `change` of the level. Models use only plausible rates, so one wild glitch cannot bend a fit.
+    The window sees a bed as at most 24 rows a day.
     """
     hour, rate = floor_time("ts", HOUR), plausible_rate()
 
@@ -47,22 +48,23 @@ def hourly_cases(points: DataFrame) -> DataFrame:
 
     hours = points.groupBy("bed_number", hour.alias("hour")).agg(
         F.avg("heart_rate").alias("previous_hr"),
-        F.avg(rate).alias("without_faults"),
+        F.avg(rate).alias("level"),
         towards_the_end(120).alias("last_minutes"),
         towards_the_end(600).alias("last_quarter"),
     )
     in_order = Window.partitionBy("bed_number").orderBy("hour")
     linked = hours.withColumns(
         {
-            "hour_before": F.lag("without_faults").over(in_order),
-            "usual": F.avg("without_faults").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+            "hour_before": F.lag("level").over(in_order),
+            "usual": F.avg("level").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
             "hour_start": F.lead("hour").over(in_order),
             "actual_hr": F.lead("previous_hr").over(in_order),
+            "change": F.lead("level").over(in_order) - F.col("level"),
         }
     )
-    features = (F.coalesce(F.col(name) - F.col("previous_hr"), F.lit(0.0)).alias(name) for name in FEATURES)
+    features = (F.coalesce(F.col(name) - F.col("level"), F.lit(0.0)).alias(name) for name in FEATURES)
     adjacent = linked.where(F.col("hour_start") == shifted("hour", HOUR))
-    return adjacent.select("bed_number", "hour_start", "previous_hr", "actual_hr", *features)
+    return adjacent.select("bed_number", "hour_start", "previous_hr", "actual_hr", "level", "change", *features)
 
 
 def _periods(cases: DataFrame, learn_before: datetime) -> tuple[DataFrame, DataFrame]:
@@ -85,12 +87,11 @@ def forecast(cases: DataFrame, learn_before: datetime) -> DataFrame:
     With too few cases to fit its weights, the forecast is the previous hour's mean.
     """
     earlier, later = _periods(cases, learn_before)
-    change = LinearScore({})
-    if earlier.count() > 10 * len(FEATURES):
-        estimator = LinearRegression(solver="normal", regParam=_RIDGE)
-        change = _fit(estimator, earlier, F.expr("actual_hr - previous_hr"), list(FEATURES))
-    predicted = (F.col("previous_hr") + change.column()).alias("predicted_hr")
-    return later.select("bed_number", "hour_start", "previous_hr", "actual_hr", predicted)
+    examples, predicted = earlier.where(F.isnotnull("change")), F.col("previous_hr")
+    if examples.count() > 10 * len(FEATURES):
+        change = _fit(LinearRegression(solver="normal", regParam=_RIDGE), examples, F.col("change"), list(FEATURES))
+        predicted = F.coalesce(F.col("level") + change.column(), predicted)
+    return later.select("bed_number", "hour_start", "previous_hr", "actual_hr", predicted.alias("predicted_hr"))
 
 
 def forecast_errors(forecasts: DataFrame) -> Row:
@@ -113,12 +114,13 @@ def alert_risk(cases: DataFrame, learn_before: datetime) -> DataFrame:
     """
     at_risk = cases.where(F.col("previous_hr") <= ELEVATED_ABOVE)
     earlier, later = _periods(at_risk.withColumn("alerted", F.col("actual_hr") > ELEVATED_ABOVE), learn_before)
-    share = _alerted_share(earlier)
+    examples = earlier.where(F.isnotnull("level"))
+    share = _alerted_share(examples)
     risk = F.lit(share)
     if 0 < share < 1:
         estimator = LogisticRegression(regParam=_RIDGE, maxIter=25, tol=1e-4)
-        log_odds = _fit(estimator, earlier, F.col("alerted"), ["previous_hr", *FEATURES])
-        risk = 1 / (1 + F.exp(-log_odds.column()))
+        log_odds = _fit(estimator, examples, F.col("alerted"), ["level", *FEATURES])
+        risk = F.coalesce(1 / (1 + F.exp(-log_odds.column())), risk)
     return later.select("bed_number", "hour_start", "previous_hr", "alerted", risk.alias("risk"))
 
 

@@ -3,6 +3,7 @@
 That series is the trailing range plus the trailing minute, so the last minute counts twice.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -22,10 +23,10 @@ def _amounts() -> dict[str, Column]:
     return {"n": F.lit(1), "rate_sum": F.col("heart_rate")}
 
 
-def _trailing_totals(span: timedelta, as_of: datetime) -> tuple[Column, Column]:
-    """Aggregates: the number of points in a trailing range and the sum of their rates."""
-    inside = in_trailing("ts", span, as_of)
-    return F.count_if(inside), F.sum(F.when(inside, F.col("heart_rate")).otherwise(0))
+def _trailing_totals(spans: Sequence[timedelta], as_of: datetime, rate: str = "heart_rate") -> tuple[Column, Column]:
+    """Aggregates: the number and the sum of the rates, each counted once for every trailing span that holds it."""
+    weight = sum(in_trailing("ts", span, as_of).cast("bigint") for span in spans)
+    return F.sum(F.when(F.isnotnull(rate), weight)), F.sum(weight * F.col(rate))
 
 
 def bed_levels(points: DataFrame, span: timedelta, as_of: datetime, *, overlap: bool = True) -> DataFrame:
@@ -33,18 +34,30 @@ def bed_levels(points: DataFrame, span: timedelta, as_of: datetime, *, overlap:
 
     With `overlap` off, the last minute counts only once and the mean is the plain one.
     """
-    count, rate_sum = _trailing_totals(span, as_of)
-    if overlap:
-        live_count, live_sum = _trailing_totals(REAL_TIME_SPAN, as_of)
-        count, rate_sum = count + live_count, rate_sum + live_sum
-    return points.groupBy("bed_number").agg(*verdict(count, rate_sum))
+    spans = [span, REAL_TIME_SPAN] if overlap else [span]
+    return points.groupBy("bed_number").agg(*verdict(*_trailing_totals(spans, as_of)))
+
+
+def levels_without_faults(points: DataFrame, span: timedelta, as_of: datetime) -> DataFrame:
+    """The verdict of each bed with points in range, and its `clean_` one without those marked `is_artifact`."""
+    spans = [span, REAL_TIME_SPAN]
+    return (
+        points.where(in_trailing("ts", span, as_of))
+        .withColumn("sound_rate", F.expr("if(is_artifact, NULL, heart_rate)"))
+        .groupBy("bed_number")
+        .agg(
+            F.count_if("is_artifact").alias("n_artifacts"),
+            *verdict(*_trailing_totals(spans, as_of)),
+            *verdict(*_trailing_totals(spans, as_of, "sound_rate"), ("clean_n", "clean_avg", "clean_level")),
+        )
+    )
 
 
 def levels_for_all_ranges(points: DataFrame, as_of: datetime) -> DataFrame:
     """Every bed's verdict for each dashboard range, with and without the overlap, from one aggregation."""
 
     def totals(span: timedelta, hours: int) -> Column:
-        count, rate_sum = _trailing_totals(span, as_of)
+        count, rate_sum = _trailing_totals([span], as_of)
         return F.struct(F.lit(hours).alias("range_hours"), count.alias("points"), rate_sum.alias("rate_sum"))
 
     per_bed = points.groupBy("bed_number").agg(

@@ -20,7 +20,7 @@ from pulseward.functions.times import (
 )
 from pulseward.operators import kernels
 from pulseward.operators.frames import lookup
-from pulseward.operators.ordered import with_preceding
+from pulseward.operators.ordered import time_slice, with_preceding
 from pulseward.operators.points import is_complete, latest_points, recent_points
 from pulseward.operators.selection import typed_bed
 from pulseward.rules import LONGEST_RANGE, REAL_TIME_SPAN, range_span
@@ -62,7 +62,7 @@ def merged_series(points: DataFrame, as_of: datetime) -> DataFrame:
     # Testing every column makes both passes over the points ask for the same ones, so they share a shuffle.
     points = points.where(is_complete())
     counted = with_preceding(
-        points, ["bed_number"], ["ts"], slice_by=floor_time("ts", HOUR), drawn_before=(F.sum, copies)
+        points, ["bed_number"], ["ts"], slice_by=time_slice(points, "ts", HOUR), drawn_before=(F.sum, copies)
     )
     origins = F.posexplode(F.slice(F.lit(list(ORIGINS)), 1, copies)).alias("copy", "origin")
     return counted.select("*", origins).select(

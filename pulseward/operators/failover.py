@@ -1,17 +1,19 @@
 """What happened when a master fell silent: who held the promotion lock, and what was missed."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.functions.text import trimmed
-from pulseward.functions.times import MICROSECOND, MINUTE, floor_time, instant, seconds_between, shifted
+from pulseward.functions.times import MICROSECOND, MINUTE, SECOND, instant, seconds_between, shifted
 from pulseward.operators.frames import stacked
 from pulseward.operators.heartbeats import silences
-from pulseward.operators.ordered import as_of_join, with_preceding
+from pulseward.operators.ordered import as_of_join, time_slice, with_preceding
 from pulseward.operators.stretches import at_start, stretches
-from pulseward.rules import ALL_SILENT, ESCALATION_WAIT, MASTER, MASTER_SILENT, STANDBYS
+from pulseward.rules import ALIVE_FOR, ALL_SILENT, ESCALATION_WAIT, MASTER, MASTER_SILENT, STANDBYS
 
 CLUSTER = ["cluster_id"]
 _LOCK_SLICE = 5 * MINUTE
@@ -45,6 +47,27 @@ def interruptions(beats: DataFrame, clusters: DataFrame, as_of: datetime) -> Dat
     return outages.select("cluster_id", "last_seen", "resumed_at")
 
 
+def limit_trade_off(beats: DataFrame, clusters: DataFrame, limits_s: Sequence[int], as_of: datetime) -> DataFrame:
+    """What each candidate limit on a running master's silence would have meant for a cluster.
+
+    `takeovers` counts the silences that outlast the limit, and `false_alarms` those among them that ended
+    within `ALIVE_FOR` after it. `waited_s` is the time spent waiting in silences longer than the lowest limit.
+    """
+    rule = replace(MASTER_SILENT, after_beat=min(limits_s) * SECOND)
+    pauses = silences(beats, clusters, rule, as_of).where(F.isnotnull("last_seen"))
+    length, limit = seconds_between("last_seen", _outage_end(as_of)), F.col("limit_s")
+    soon_back = F.isnotnull("resumed_at") & (length <= limit + ALIVE_FOR.total_seconds())
+    return (
+        pauses.withColumn("limit_s", F.explode(F.lit(list(limits_s))))
+        .groupBy("cluster_id", "limit_s")
+        .agg(
+            F.count_if(length > limit).alias("takeovers"),
+            F.count_if((length > limit) & soon_back).alias("false_alarms"),
+            F.sum(F.least(length, limit)).alias("waited_s"),
+        )
+    )
+
+
 def joint_outages(beats: DataFrame, clusters: DataFrame, locks: DataFrame, as_of: datetime) -> DataFrame:
     """The silences of master and first standby together, and whether the lock `blocked` the second standby.
 
@@ -91,7 +114,7 @@ def timeline(outages: DataFrame, locks: DataFrame, as_of: datetime) -> DataFrame
         locks.where(F.col("ts") <= instant(as_of)),
         CLUSTER,
         ["ts", "lock_seq"],
-        slice_by=floor_time("ts", _LOCK_SLICE),
+        slice_by=time_slice(locks, "ts", _LOCK_SLICE),
         descending=True,
         released_at=(F.min, F.when(F.isnull("holder"), F.col("ts"))),
     )

@@ -14,6 +14,7 @@ from pulseward.functions.times import (
     parse_iso,
     seconds_between,
     shifted,
+    span_micros,
 )
 from pulseward.operators.frames import computed_once, lookup, stacked
 from pulseward.operators.json_objects import STRING, utf8_text, with_members
@@ -47,44 +48,46 @@ def with_clock_skew(beats: DataFrame) -> DataFrame:
 
 def since_launch(beats: DataFrame, clusters: DataFrame) -> DataFrame:
     """The beats of known clusters that came at or after the cluster's launch."""
-    launches = clusters.select("cluster_id", "started_at")
-    return lookup(beats, launches, ["cluster_id"]).where("ts >= started_at").drop("started_at")
+    started = clusters.select("cluster_id", "started_at")
+    return lookup(beats, started, ["cluster_id"]).where("ts >= started_at").drop("started_at")
 
 
-def silences_between(activity: DataFrame, clusters: DataFrame, rule: SilenceRule, as_of: datetime) -> DataFrame:
-    """The silences that break a rule, given disjoint spans (`first_ts`, `last_ts`) of activity since launch.
+def launches(clusters: DataFrame) -> DataFrame:
+    """Each cluster's launch as a span without length, so that a cluster which never beats has a silence too."""
+    return clusters.selectExpr("cluster_id", "started_at AS first_ts", "started_at AS last_ts", "false AS is_beat")
+
+
+def silences_after(spans: DataFrame, limit_us: Column, as_of: datetime) -> DataFrame:
+    """The spans (`last_ts`, `next_ts`) whose following silence outlasts a limit, with when that was `detected_at`."""
+    timed = spans.withColumn("detected_at", F.timestamp_micros(F.unix_micros("last_ts") + limit_us))
+    return timed.where(F.coalesce("next_ts", instant(as_of)) > F.col("detected_at"))
+
+
+def silence_limit(rule: SilenceRule, is_beat: str = "is_beat") -> Column:
+    """How many microseconds of silence a rule allows after a span of beats, or after a launch."""
+    return F.when(F.col(is_beat), span_micros(rule.after_beat)).otherwise(span_micros(rule.after_launch))
+
+
+def silences(beats: DataFrame, clusters: DataFrame, rule: SilenceRule, as_of: datetime) -> DataFrame:
+    """Every silence of a rule's consumers that breaks it, from each cluster's launch up to `as_of`.
 
     Columns: `cluster_id`, `last_seen` (null if the silence began at the launch), `detected_at` (when the
-    limit ran out) and `resumed_at` (null while it lasts). The launch enters as a stretch of its own, so a
-    cluster that never beats is found too.
+    limit ran out) and `resumed_at` (null while it lasts).
     """
-    launched = F.col("started_at")
-    launches = clusters.select("cluster_id", launched.alias("first_ts"), launched.alias("last_ts"))
-    timeline = stacked([launches.withColumn("beat", F.lit(False)), activity.withColumn("beat", F.lit(True))])
-    found = stretches(
-        timeline,
+    watched = beats.where(F.col("consumer_id").isin(*rule.consumers) & (F.col("ts") <= instant(as_of)))
+    activity = cells(since_launch(watched, clusters), ["cluster_id"], rule.after_beat)
+    spans = stretches(
+        stacked([launches(clusters), activity.withColumn("is_beat", F.lit(True))]),
         ["cluster_id"],
         span=("first_ts", "last_ts"),
-        state="beat",
-        tie_break="beat",
+        state="is_beat",
+        tie_break="is_beat",
         max_gap=rule.after_beat,
         slice_width=rule.after_beat * CELLS_PER_SLICE,
     )
-    after_beat = F.col("state")
-    deadline = F.when(after_beat, shifted("last_ts", rule.after_beat)).otherwise(shifted("last_ts", rule.after_launch))
-    return found.select(
-        "cluster_id",
-        F.when(after_beat, F.col("last_ts")).alias("last_seen"),
-        deadline.alias("detected_at"),
-        F.col("next_ts").alias("resumed_at"),
-    ).where(F.coalesce("resumed_at", instant(as_of)) > F.col("detected_at"))
-
-
-def silences(beats: DataFrame, clusters: DataFrame, rule: SilenceRule, as_of: datetime) -> DataFrame:
-    """Every silence of the rule's consumers from each cluster's launch up to `as_of`."""
-    watched = beats.where(F.col("consumer_id").isin(*rule.consumers) & (F.col("ts") <= instant(as_of)))
-    activity = cells(since_launch(watched, clusters), ["cluster_id"], rule.after_beat)
-    return silences_between(activity, clusters, rule, as_of)
+    return silences_after(spans, silence_limit(rule, "state"), as_of).selectExpr(
+        "cluster_id", "if(state, last_ts, NULL) AS last_seen", "detected_at", "next_ts AS resumed_at"
+    )
 
 
 def availability(beats: DataFrame, clusters: DataFrame, as_of: datetime) -> DataFrame:

@@ -14,9 +14,8 @@ from pulseward.functions.text import whole
 # The kinds of value that callers ask for, under the names that `schema_of_variant` gives them.
 STRING, INTEGER = "STRING", "BIGINT"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _PLAIN_VALUE = {STRING: r'"[^"\\\x00-\x1f]*+"', INTEGER: r"(?:0|-?[1-9][0-9]{0,17}+)"}
-_END = "_end_of_text"
 
 
 def utf8_text(payload: str) -> Column:
@@ -29,14 +28,14 @@ def _plain_pattern(layout: Mapping[str, str]) -> str:
     return whole(rf"\{{{members}\}}")
 
 
-def _plain_values(pieces: Column, layout: Mapping[str, str]) -> dict[str, Column]:
-    """Pick the values of a plain object from the pieces between its quotes."""
+def _plain_values(layout: Mapping[str, str]) -> dict[str, str]:
+    """SQL that picks each value of a plain object from the `_pieces` between its quotes."""
     values, quotes = {}, 0
     for key, kind in layout.items():
         if kind == STRING:
-            values[key], quotes = pieces[quotes + 3], quotes + 4
+            values[key], quotes = f"_pieces[{quotes + 3}]", quotes + 4
         else:
-            values[key], quotes = F.btrim(pieces[quotes + 2], F.lit(":, }")), quotes + 2
+            values[key], quotes = f"btrim(_pieces[{quotes + 2}], ':, }}')", quotes + 2
     return values
 
 
@@ -49,27 +48,25 @@ def with_members(rows: DataFrame, text: Column, layout: Mapping[str, str]) -> Da
     `layout` lists the keys in the order and with the kinds that senders normally use. Text in exactly
     that form and without escapes skips the JSON parser, which costs several times as much.
     """
-    source, plain, pieces, parsed, keys = map(F.col, ("_json", "_plain", "_pieces", "_parsed", "_keys"))
     # Spark stops reading after the first value. Parsing `[<text>, <end mark>]` proves that nothing followed,
     # and as the mark is a hash of the text, the text cannot forge it.
-    end_mark = F.xxhash64(source)
-    framed = F.concat(F.lit("["), source, F.lit(f',{{"{_END}":'), end_mark.cast("string"), F.lit("}]"))
-    fields = ", ".join(f"`{key}`: variant" for key in layout)
-    parses = {
-        "_pieces": F.when(plain, F.split(source, '"')),
-        "_parsed": F.when(~plain, F.from_json(framed, f"array<struct<{fields}, {_END}: bigint>>", _STRICT)),
+    framed = """concat('[', _json, ',{"_end":', string(xxhash64(_json)), '}]')"""
+    stands_alone = "size(_parsed) = 2 AND get(_parsed, 1)._end <=> xxhash64(_json)"
+    fields = ", ".join(f"{key}: variant" for key in layout)
+    parses = [
+        """if(_plain, split(_json, '"'), NULL) AS _pieces""",
+        f"if(_plain, NULL, from_json({framed}, 'array<struct<{fields}, _end: bigint>>', {_STRICT})) AS _parsed",
         # `from_json` passes over a value that it cannot read, whereas listing the keys then fails.
-        "_keys": F.when(~plain, F.json_object_keys(source)),
-    }
-
-    is_plain = pieces.isNotNull()
-    stands_alone = (F.size(parsed) == 2) & F.get(parsed, 1)[_END].eqNullSafe(end_mark)
-    members = [(is_plain | (keys.isNotNull() & stands_alone)).alias("is_object")]
-    for key, plain_value in _plain_values(pieces, layout).items():
-        value = F.get(parsed, 0)[key]
+        "if(_plain, NULL, json_object_keys(_json)) AS _keys",
+    ]
+
+    members = [f"_pieces IS NOT NULL OR (_keys IS NOT NULL AND {stands_alone}) AS is_object"]
+    for key, plain_value in _plain_values(layout).items():
+        value = f"get(_parsed, 0).{key}"
         # The one sound value that a variant cannot hold is an object with a repeated key.
-        kind = F.coalesce(F.schema_of_variant(value), F.when(F.array_contains(keys, key), "OBJECT"))
-        members.append(F.when(is_plain, layout[key]).otherwise(kind).alias(f"{key}_kind"))
-        members.append(F.when(is_plain, plain_value).otherwise(value.try_cast("string")).alias(f"{key}_text"))
-    marked = rows.withColumn("_json", text).withColumn("_plain", source.rlike(_plain_pattern(layout)))
-    return marked.withColumns(parses).select(*rows.columns, *members)
+        kind = f"coalesce(schema_of_variant({value}), if(array_contains(_keys, '{key}'), 'OBJECT', NULL))"
+        members.append(f"if(_pieces IS NULL, {kind}, '{layout[key]}') AS {key}_kind")
+        members.append(f"if(_pieces IS NULL, try_cast({value} AS string), {plain_value}) AS {key}_text")
+
+    marked = rows.withColumn("_json", text).withColumn("_plain", F.rlike("_json", F.lit(_plain_pattern(layout))))
+    return marked.selectExpr("*", *parses).selectExpr(*(f"`{name}`" for name in rows.columns), *members)

@@ -1,6 +1,6 @@
 """The readings topic: making its messages, validating them, and measuring how late they arrive."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseward.functions.times import MILLISECOND, MINUTE, floor_time, micros_between, parse_iso, span_micros
@@ -9,11 +9,24 @@ from pulseward.operators.frames import computed_once
 from pulseward.operators.json_objects import INTEGER, STRING, utf8_text, with_members
 from pulseward.operators.ordered import with_preceding
 from pulseward.rules import REAL_TIME_SPAN
+from pulseward.schemas import READING_COLUMNS
 
 READING_LAYOUT = {"bed_number": STRING, "timestamp": STRING, "heart_rate": INTEGER}
-READING_COLUMNS = ("seq", "bed_number", "ts", "heart_rate")
 DEAD_LETTERS = "seq bigint, cluster_id bigint, received_at timestamp, payload binary, reject_reason string"
 
+_BED = f"""
+    CASE bed_number_kind WHEN '{STRING}' THEN bed_number_text
+                         WHEN '{INTEGER}' THEN string(try_cast(bed_number_text AS int)) END
+"""
+_REJECT_REASON = """
+    CASE WHEN NOT is_object AND NOT is_valid_utf8(string(payload)) THEN 'bad_encoding'
+         WHEN NOT is_object THEN 'bad_json'
+         WHEN bed_number_kind IS NULL OR timestamp_kind IS NULL OR heart_rate_kind IS NULL THEN 'missing_key'
+         WHEN bed_number IS NULL THEN 'bad_bed'
+         WHEN heart_rate IS NULL THEN 'bad_rate'
+         WHEN ts IS NULL THEN 'bad_time' END
+"""
+
 # Offsets are unique, so a slice of 2 ** 16 of them cannot hold more messages than that.
 _OFFSET_SLICE_BITS = 16
 
@@ -34,36 +47,22 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     A message has either a reason, the first check that it fails, or the three values. Only rejects keep
     their `payload`. Works on batches and streams alike, and drops no row.
     """
-
-    def string(key: str) -> Column:
-        return F.when(F.col(f"{key}_kind") == STRING, F.col(f"{key}_text"))
-
-    def integer(key: str) -> Column:
-        return F.when(F.col(f"{key}_kind") == INTEGER, F.col(f"{key}_text")).try_cast("int")
-
     typed = with_members(messages, utf8_text("payload"), READING_LAYOUT).withColumns(
         {
-            "bed_number": F.coalesce(string("bed_number"), integer("bed_number").cast("string")),
-            "ts": parse_iso(string("timestamp")),
-            "heart_rate": integer("heart_rate"),
+            "bed_number": F.expr(_BED),
+            "ts": parse_iso("timestamp_text"),
+            "heart_rate": F.expr(f"try_cast(if(heart_rate_kind = '{INTEGER}', heart_rate_text, NULL) AS int)"),
         }
     )
-    unreadable = F.when(~F.is_valid_utf8(F.col("payload").cast("string")), "bad_encoding").otherwise("bad_json")
-    reason = (
-        F.when(~F.col("is_object"), unreadable)
-        .when(F.expr(" OR ".join(f"{key}_kind IS NULL" for key in READING_LAYOUT)), "missing_key")
-        .when(F.isnull("bed_number"), "bad_bed")
-        .when(F.isnull("heart_rate"), "bad_rate")
-        .when(F.isnull("ts"), "bad_time")
-    )
+    valid = is_valid()
     outcome = {
-        "bed_number": F.when(is_valid(), F.col("bed_number")),
-        "ts": F.when(is_valid(), floor_time("ts", MILLISECOND)),
-        "heart_rate": F.when(is_valid(), F.col("heart_rate")),
+        "bed_number": F.when(valid, F.col("bed_number")),
+        "ts": F.when(valid, floor_time("ts", MILLISECOND)),
+        "heart_rate": F.when(valid, F.col("heart_rate")),
         "reject_reason": F.col("reject_reason"),
     }
-    decoded = computed_once(typed.withColumn("reject_reason", reason), **outcome)
-    return decoded.select(*messages.columns, *outcome).withColumn("payload", F.when(~is_valid(), F.col("payload")))
+    decoded = computed_once(typed.withColumn("reject_reason", F.expr(_REJECT_REASON)), **outcome)
+    return decoded.select(*messages.columns, *outcome).withColumn("payload", F.when(~valid, F.col("payload")))
 
 
 def valid_readings(messages: DataFrame, *also: str) -> DataFrame:
@@ -76,6 +75,22 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
     return decoded.where(~is_valid()).select("seq", "cluster_id", "received_at", "payload", "reject_reason")
 
 
+def reject_summary(messages: DataFrame) -> DataFrame:
+    """Per cluster and reason: how many messages were rejected, their `share` of all, and when."""
+    outcomes = decode_messages(messages).select("seq", "cluster_id", "received_at", "reject_reason").distinct()
+    return (
+        outcomes.groupBy("cluster_id", "reject_reason")
+        .agg(
+            F.count("*").alias("n"),
+            F.min("seq").alias("first_seq"),
+            F.min("received_at").alias("first_at"),
+            F.max("received_at").alias("last_at"),
+        )
+        .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("cluster_id")))
+        .where(~is_valid())
+    )
+
+
 def arrival_lag(messages: DataFrame) -> DataFrame:
     """Per cluster and minute of receipt: how late readings came, and how many after a newer one of their bed."""
     readings = with_preceding(

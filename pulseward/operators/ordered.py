@@ -14,14 +14,23 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pulseward.functions import ColumnOrName, as_column
-from pulseward.functions.times import MINUTE, floor_time
+from pulseward.functions.times import MICROSECOND, MINUTE, floor_time
 from pulseward.operators.frames import stacked
 from pulseward.storage.folders import materialize
 
+# Raise this session setting if even one slice of a hot key, such as an hour of a bed, is too much for a task.
+SLICE_FACTOR = "spark.pulseward.sliceFactor"
+
 # An aggregate that can be applied again to its own results (`F.sum`, `F.min` or `F.max`) and its input.
 Fold = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
 
+def time_slice(rows: DataFrame, time: ColumnOrName, width: timedelta) -> Column:
+    """The slice that a time falls in: `width`, divided by the session's `SLICE_FACTOR` if it sets one."""
+    factor = int(rows.sparkSession.conf.get(SLICE_FACTOR, "1"))
+    return floor_time(time, max(width // factor, MICROSECOND))
+
+
 def _rows_before(partition: Sequence[str], *order: ColumnOrName) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -101,11 +110,11 @@ def as_of_join(
     events = events.select(
         *keys,
         *values,
-        floor_time("ts", slice_width).alias("_slice"),
+        time_slice(facts, "ts", slice_width).alias("_slice"),
         F.col("ts").alias("_at"),
         (F.col(tie_break) if tie_break else F.lit(0)).alias("_tie"),
     )
-    asked = facts.withColumns({"_slice": floor_time(at, slice_width), "_at": F.col(at), "_fact": F.lit(True)})
+    asked = facts.withColumns({"_slice": time_slice(facts, at, slice_width), "_at": F.col(at), "_fact": F.lit(True)})
 
     def carried(window: WindowSpec) -> dict[str, Column]:
         return {name: F.last(name, ignorenulls=True).over(window) for name in values}
@@ -155,7 +164,7 @@ def sum_over_ranges(
         timeline,
         keys,
         ["_at", "_event"],
-        slice_by=floor_time("_at", slice_width),
+        slice_by=time_slice(timeline, "_at", slice_width),
         **{name: (F.sum, name) for name in amounts},
     )
     return (

@@ -24,6 +24,11 @@ def _reading_date() -> Column:
     return utc_date("ts").alias("reading_date")
 
 
+def _distinct_count(sketch: Column) -> Column:
+    # A sketch that was never merged estimates from the order of its inputs, a union from their set alone.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def rate_percentiles(zoned_readings: DataFrame) -> DataFrame:
     """The low, middle and high rate of every zone and day."""
     return zoned_readings.groupBy("zone_name", _reading_date()).agg(
@@ -57,8 +62,8 @@ def active_beds(readings: DataFrame, days: int = 30) -> DataFrame:
         .groupBy(F.date_add("reading_date", "age").alias("reading_date"))
         .agg(
             F.max(F.when(same_day, F.col("n_readings"))).alias("n_readings"),
-            F.max(F.when(same_day, F.hll_sketch_estimate("beds"))).alias("beds_day"),
-            F.hll_sketch_estimate(F.hll_union_agg("beds")).alias(f"beds_{days}d"),
+            F.max(F.when(same_day, _distinct_count(F.col("beds")))).alias("beds_day"),
+            _distinct_count(F.hll_union_agg("beds")).alias(f"beds_{days}d"),
         )
         .where(F.isnotnull("n_readings"))
     )

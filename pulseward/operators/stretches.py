@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pulseward.functions import ColumnOrName, as_column
 from pulseward.functions.times import floor_time, micros_between, span_micros
+from pulseward.operators.ordered import time_slice
 
 CELLS_PER_SLICE = 360
 
@@ -92,7 +93,7 @@ def stretches(
     """
     sliced = rows.select(
         *keys,
-        floor_time(span[0], slice_width).alias("_slice"),
+        time_slice(rows, span[0], slice_width).alias("_slice"),
         (F.lit(True) if state is None else as_column(state)).alias("state"),
         F.col(span[0]).alias("first_ts"),
         F.col(span[1]).alias("last_ts"),

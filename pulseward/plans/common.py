@@ -3,8 +3,10 @@
 import logging
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from pulseward.sources.tables import stream_table
+from pulseward.sources.topics import topic_at
 from pulseward.storage.folders import new_folder
 
 log = logging.getLogger(__name__)
@@ -18,3 +20,10 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     folder = out_dir or new_folder(spark, job)
     log.info("%s writes to %s", job, folder)
     return folder
+
+
+def message_stream(spark: SparkSession, data_dir: str, table: str, topic: str | None) -> DataFrame:
+    """The messages of a `topic`, which is `kafka://<servers>/<name>` or a folder, or else those of a table."""
+    if topic:
+        return topic_at(topic).subscribe(spark)
+    return stream_table(spark, data_dir, table, spread=True)

@@ -1,6 +1,7 @@
 """Jobs that bring readings in: from bedside files to the topic, and from the topic to the stores.
 
 A `topic` is `kafka://<servers>/<name>` or a folder. Jobs that consume one default to `reading_messages`.
+They work off its backlog and stop or, with `follow_every_s`, keep following it.
 """
 
 import logging
@@ -11,24 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.concurrency import concurrently
-from pulseward.functions.times import SECOND, iso_millis
+from pulseward.functions.times import HOUR, iso_millis
 from pulseward.functions.wire import audit_line
 from pulseward.operators import devices, routing
 from pulseward.operators.frames import stacked
 from pulseward.operators.messages import (
-    READING_COLUMNS,
     arrival_lag,
     decode_messages,
     encode_messages,
     is_valid,
+    reject_summary,
     valid_readings,
 )
 from pulseward.operators.points import is_complete
-from pulseward.plans.common import SNAPSHOT_TIME, output_folder
+from pulseward.plans.common import SNAPSHOT_TIME, message_stream, output_folder
 from pulseward.rules import DEFAULT_PROFILE
+from pulseward.schemas import READING_COLUMNS
 from pulseward.sinks.files import set_aside, write_csv, write_unless
 from pulseward.sinks.stores import mirror_folders, native_folders, read_all
-from pulseward.sources.tables import read_table, stream_table
+from pulseward.sources.tables import read_messages, read_table
 from pulseward.sources.text_files import read_lines
 from pulseward.sources.topics import topic_at
 from pulseward.storage.folders import materialize
@@ -57,11 +59,8 @@ def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.cluster_routes(clusters, targets)
 
 
-def _consume(job: StreamJob, data_dir: str, topic: str | None, follow_every_s: int | None = None) -> None:
-    """Work off the topic's backlog and stop or, with an interval, keep following it."""
-    spark = job.spark
-    messages = topic_at(topic).subscribe(spark) if topic else stream_table(spark, data_dir, "reading_messages")
-    job.start(messages, follow_every_s * SECOND if follow_every_s else None).awaitTermination()
+def _consume(job: StreamJob, data_dir: str, topic: str | None, follow_every_s: int | None) -> None:
+    job.run(message_stream(job.spark, data_dir, "reading_messages", topic), follow_every_s)
 
 
 def extract_device_exports(
@@ -108,7 +107,7 @@ def publish_readings(
 ) -> DataFrame:
     """Publish the stored readings as messages keyed by bed, to refill a topic."""
     destination = topic_at(topic or f"{output_folder(spark, out_dir, 'publish_readings')}/topic")
-    readings = read_table(spark, data_dir, "readings")
+    readings = read_table(spark, data_dir, "readings", spread=True)
     skipped = write_unless(readings, ~is_complete(), lambda rows: destination.publish(encode_messages(rows)))
     log.info("readings skipped for nulls: %d", skipped)
     messages = encode_messages(readings.where(is_complete()))
@@ -118,15 +117,20 @@ def publish_readings(
 def decode_readings(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Validate every message into `decoded`, whose part `outcome=dead_letter` keeps rejects with their payload."""
     path = f"{output_folder(spark, out_dir, 'decode_readings')}/decoded"
-    decoded = decode_messages(read_table(spark, data_dir, "reading_messages").select("seq", "payload")).distinct()
+    decoded = decode_messages(read_messages(spark, data_dir).select("seq", "payload")).distinct()
     outcome = F.when(is_valid(), "reading").otherwise("dead_letter")
     decoded.withColumn("outcome", outcome).write.parquet(path, partitionBy="outcome")
     return spark.read.schema(decoded.schema).parquet(path).select(*READING_COLUMNS, "reject_reason")
 
 
+def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each cluster why, how often and since when its messages are rejected."""
+    return reject_summary(read_messages(spark, data_dir))
+
+
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per cluster and minute how late readings reach the broker, and how many come out of order."""
-    return arrival_lag(read_table(spark, data_dir, "reading_messages"))
+    return arrival_lag(read_messages(spark, data_dir))
 
 
 def route_targets(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -134,7 +138,7 @@ def route_targets(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
     routes = _routes(spark, data_dir)
     errors = f"{output_folder(spark, out_dir, 'route_targets')}/errors"
     set_aside(routing.refused_clusters(routes), errors, "wrongly configured clusters")
-    readings = valid_readings(read_table(spark, data_dir, "reading_messages"), "cluster_id")
+    readings = valid_readings(read_messages(spark, data_dir), "cluster_id")
     return routing.deliveries(readings, routes).select(
         "seq", "target_name", "cluster_id", "target_kind", "write_order", "bed_number", "ts", "heart_rate"
     )
@@ -147,7 +151,7 @@ def fan_out_outcomes(spark: SparkSession, data_dir: str, *, out_dir: str | None
     """
     out = output_folder(spark, out_dir, "fan_out_outcomes")
     stores = mirror_folders(spark, f"{out}/stores", _targets(spark, data_dir, DEFAULT_PROFILE))
-    readings = valid_readings(read_table(spark, data_dir, "reading_messages"), "cluster_id", "received_at")
+    readings = valid_readings(read_messages(spark, data_dir), "cluster_id", "received_at")
     attempts = materialize(
         routing.with_down_targets(readings, read_table(spark, data_dir, "service_probes"), list(stores))
     )
@@ -166,7 +170,7 @@ def fan_out_outcomes(spark: SparkSession, data_dir: str, *, out_dir: str | None
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each cluster's received, processed and failed counters, as its consumer would report them."""
     names = sorted({target.target_name for target in _targets(spark, data_dir, None)})
-    decoded = decode_messages(read_table(spark, data_dir, "reading_messages"))
+    decoded = decode_messages(read_messages(spark, data_dir))
     return routing.consumer_counters(
         decoded, _routes(spark, data_dir), read_table(spark, data_dir, "service_probes"), names
     )
@@ -182,7 +186,7 @@ def write_audit_log(
 ) -> DataFrame:
     """Append to two audit logs: `message`, the master's line per reading, and `target`, a standby's per store."""
     out = output_folder(spark, out_dir, "write_audit_log")
-    readings = valid_readings(read_table(spark, data_dir, "reading_messages"), "received_at")
+    readings = valid_readings(read_messages(spark, data_dir), "received_at")
     lines = materialize(readings.select("seq", audit_line("received_at").alias("line_text")))
     forms = {"message": 1, "target": len(_targets(spark, data_dir, DEFAULT_PROFILE))}
 
@@ -207,15 +211,19 @@ def ingest_readings_stream(
     active_db: str | None = None,
     rate: int = DEFAULT_RATE,
     follow_every_s: int | None = None,
+    redelivery_hours: int | None = None,
 ) -> DataFrame:
     """The main consumer: validate the topic and mirror every reading to the live stores.
 
     It also keeps dead letters, an audit log and counters. An `active_db` outside the profile is refused.
+    Give `redelivery_hours` to remember a message only that long, instead of for good.
     """
     out, targets = output_folder(spark, out_dir, "ingest_readings_stream"), _targets(spark, data_dir, DEFAULT_PROFILE)
     audit_name = audit_log_name(rate, routing.check_active_db(targets, active_db))
     stores = mirror_folders(spark, f"{out}/stores", targets)
-    _consume(Ingest(spark, out, stores, audit_name=audit_name), data_dir, topic, follow_every_s)
+    horizon = redelivery_hours * HOUR if redelivery_hours else None
+    job = Ingest(spark, out, stores, audit_name=audit_name, redelivery_horizon=horizon)
+    _consume(job, data_dir, topic, follow_every_s)
     return read_all(spark, stores)
 
 
@@ -263,30 +271,45 @@ def standby_takeover_ingest(
 
 
 def subscribe_from_latest(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    topic: str | None = None,
+    follow_every_s: int | None = None,
 ) -> DataFrame:
     """Subscribe each cluster at its launch, and show what it consumed and what it skipped."""
     clusters = read_table(spark, data_dir, "consumer_clusters")
     job = Subscriptions(spark, output_folder(spark, out_dir, "subscribe_from_latest"), clusters)
-    _consume(job, data_dir, topic)
+    _consume(job, data_dir, topic, follow_every_s)
     return job.read()
 
 
 def latest_reading_stream(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    topic: str | None = None,
+    follow_every_s: int | None = None,
 ) -> DataFrame:
     """Keep a table with the newest heart rate of every bed, straight from the topic."""
     job = LatestReadings(spark, output_folder(spark, out_dir, "latest_reading_stream"))
-    _consume(job, data_dir, topic)
+    _consume(job, data_dir, topic, follow_every_s)
     return job.table.read()
 
 
 def dedupe_readings_stream(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    topic: str | None = None,
+    follow_every_s: int | None = None,
 ) -> DataFrame:
     """Pass each reading on exactly once, although senders retry and the broker delivers twice."""
     job = DistinctReadings(spark, output_folder(spark, out_dir, "dedupe_readings_stream"))
-    _consume(job, data_dir, topic)
+    _consume(job, data_dir, topic, follow_every_s)
     return job.output.read()
 
 
@@ -294,5 +317,5 @@ def ingest_throughput_sweep(spark: SparkSession, data_dir: str, *, out_dir: str
     """Measure how fast the whole topic reaches each of the four kinds of store as its batches grow."""
     out = output_folder(spark, out_dir, "ingest_throughput_sweep")
     return load_test.sweep(
-        read_table(spark, data_dir, "reading_messages"), _targets(spark, data_dir, TEST_PROFILE), out
+        read_messages(spark, data_dir), _targets(spark, data_dir, TEST_PROFILE), out
     )

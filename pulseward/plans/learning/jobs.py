@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.models import artifacts, bed_groups, next_hour, store_cost
-from pulseward.operators import run_summaries, series, sketches
-from pulseward.operators.points import is_complete, latest_points
+from pulseward.operators import alerts, run_summaries, series, sketches
+from pulseward.operators.points import is_complete, latest_points, recent_points
 from pulseward.operators.zones import with_zone
 from pulseward.plans.common import SNAPSHOT_TIME
+from pulseward.rules import LONGEST_RANGE, range_span
 from pulseward.sources.tables import read_table
 from pulseward.storage.folders import materialize
 
@@ -76,7 +77,12 @@ def bed_profile_clusters(spark: SparkSession, data_dir: str, *, groups: int = 3)
 
 def detect_sensor_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to tell sensor faults from true changes, and give every point a rate that alerts can trust."""
-    scored = artifacts.with_score(materialize(artifacts.with_expected_rate(_points(spark, data_dir))))
-    model = artifacts.fit(scored)
-    log.info("learned %s", model)
-    return artifacts.classify(scored, model)
+    return artifacts.detect(_points(spark, data_dir))
+
+
+def artifact_free_alerts(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME, range_label: str = "1h"
+) -> DataFrame:
+    """Show each bed's alert level with and without its sensor faults, to find alerts that those raise or hide."""
+    classified = artifacts.detect(recent_points(read_table(spark, data_dir, "readings"), LONGEST_RANGE, as_of))
+    return alerts.levels_without_faults(classified, range_span(range_label), as_of)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.operators import failover, heartbeats, probes, status
 from pulseward.operators.messages import valid_readings
-from pulseward.plans.common import SNAPSHOT_TIME, output_folder
-from pulseward.sources.tables import read_table, stream_table
+from pulseward.plans.common import SNAPSHOT_TIME, message_stream, output_folder
+from pulseward.sources.tables import read_messages, read_table, stream_table
 from pulseward.storage.folders import materialize
 from pulseward.streaming.liveness import BeatSessions, HeartbeatWatch, UncoveredMessages
 
@@ -57,10 +57,15 @@ def failover_timeline(spark: SparkSession, data_dir: str, *, as_of: datetime = S
 def failover_missed_readings(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Count for each master outage the readings that arrived while no standby had taken over."""
     outages = failover.interruptions(_beats(spark, data_dir), _clusters(spark, data_dir), as_of)
-    readings = valid_readings(read_table(spark, data_dir, "reading_messages"), "cluster_id", "received_at")
+    readings = valid_readings(read_messages(spark, data_dir), "cluster_id", "received_at")
     return failover.missed_readings(outages, readings, _locks(spark, data_dir), as_of)
 
 
+def failover_limit_sweep(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Weigh takeovers, false alarms and waiting time for several limits on a master's silence."""
+    return failover.limit_trade_off(_beats(spark, data_dir), _clusters(spark, data_dir), (5, 10, 15, 30, 60), as_of)
+
+
 def dual_active_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when two consumers of a cluster were active at once, and how many messages both then consumed."""
     periods = heartbeats.overlapping_sessions(_beats(spark, data_dir))
@@ -100,26 +105,41 @@ def manager_status(
 
 
 def watch_heartbeats_stream(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    as_of: datetime = SNAPSHOT_TIME,
+    topic: str | None = None,
+    follow_every_s: int | None = None,
 ) -> DataFrame:
     """Watch the liveness topic up to `as_of`, and raise events for silent masters, silent pairs and recoveries."""
     out = output_folder(spark, out_dir, "watch_heartbeats_stream")
     watch = HeartbeatWatch(spark, out, _clusters(spark, data_dir), until=as_of)
-    watch.catch_up(stream_table(spark, data_dir, "heartbeat_messages"))
+    watch.run(message_stream(spark, data_dir, "heartbeat_messages", topic), follow_every_s)
     watch.tick(as_of)
     return watch.events.read()
 
 
-def heartbeat_sessions_stream(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def heartbeat_sessions_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    topic: str | None = None,
+    follow_every_s: int | None = None,
+) -> DataFrame:
     """Group each consumer's beats into periods of unbroken activity as they arrive."""
     job = BeatSessions(spark, output_folder(spark, out_dir, "heartbeat_sessions_stream"))
-    job.catch_up(stream_table(spark, data_dir, "heartbeat_messages"))
+    job.run(message_stream(spark, data_dir, "heartbeat_messages", topic), follow_every_s)
     return job.read()
 
 
-def uncovered_messages_stream(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def uncovered_messages_stream(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, follow_every_s: int | None = None
+) -> DataFrame:
     """Follow both topics, and flag the messages that arrived while no consumer of their cluster was alive."""
     job = UncoveredMessages(spark, output_folder(spark, out_dir, "uncovered_messages_stream"))
     messages, beats = (stream_table(spark, data_dir, name) for name in ("reading_messages", "heartbeat_messages"))
-    job.catch_up(job.both_topics(messages, beats))
+    job.run(job.both_topics(messages, beats), follow_every_s)
     return job.uncovered.read()

@@ -197,8 +197,10 @@ def sent_versus_written(spark: SparkSession, data_dir: str, *, logs: str | None
     return run_summaries.reconcile(_lines(spark, data_dir, logs, SENDER_LOG, WRITE_LOG))
 
 
-def write_rate_stream(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def write_rate_stream(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, follow_every_s: int | None = None
+) -> DataFrame:
     """Follow the audit logs as they grow, and compare each run's writes per minute with its configured rate."""
     job = WriteRates(spark, output_folder(spark, out_dir, "write_rate_stream"))
-    job.catch_up(stream_table(spark, data_dir, "run_log_lines"))
+    job.run(stream_table(spark, data_dir, "run_log_lines"), follow_every_s)
     return job.table.read()

@@ -21,7 +21,7 @@ from pulseward.schemas import READINGS
 from pulseward.sinks import sql
 from pulseward.sinks.files import set_aside, write_unless
 from pulseward.sinks.http import http_sender, send_lines
-from pulseward.sources.tables import read_table
+from pulseward.sources.tables import read_messages, read_table
 from pulseward.storage import backups, retention
 from pulseward.storage.daily import DailyStore, daily_contents
 from pulseward.storage.folders import materialize, new_folder
@@ -140,7 +140,7 @@ def upsert_reading_store(spark: SparkSession, data_dir: str, *, out_dir: str | N
     store, rejects = PointStore(spark, f"{out}/points"), KeyedTable(spark, f"{out}/dead_letters", DEAD_LETTERS, ["seq"])
     decoded, _ = concurrently(
         spark,
-        partial(materialize, decode_messages(read_table(spark, data_dir, "reading_messages").drop("msg_key"))),
+        partial(materialize, decode_messages(read_messages(spark, data_dir).drop("msg_key"))),
         partial(store.start_from, read_table(spark, data_dir, "readings")),
     )
     concurrently(
@@ -155,7 +155,7 @@ def hourly_rollup_refresh(spark: SparkSession, data_dir: str, *, out_dir: str |
     """Keep an hourly summary per bed, building it first if it is new, up to date with the topic."""
     rollup = HourlyRollup(spark, f"{output_folder(spark, out_dir, 'hourly_rollup_refresh')}/hourly")
     readings = read_table(spark, data_dir, "readings")
-    incoming = valid_readings(read_table(spark, data_dir, "reading_messages"))
+    incoming = valid_readings(read_messages(spark, data_dir))
     incoming, _ = concurrently(spark, partial(materialize, incoming), partial(rollup.start_from, readings))
     rollup.refresh(readings, incoming)
     return rollup.table.read()
@@ -188,7 +188,7 @@ def restore_from_backup(
     out, dump = output_folder(spark, out_dir, "restore_from_backup"), read_table(spark, data_dir, "store_points")
     backup = backup or _back_up_master(dump, new_folder(spark, "backup"), as_of, BACKUP_RANGE.days)
     store = KeyedTable(spark, f"{out}/{replica}", f"{replicas.REPLICA_POINTS}, change_kind string", POINT_KEY)
-    held = store.read() if store.version() >= 0 else replicas.current_points(replicas.of_replica(dump, replica))
+    held = replicas.current_points(replicas.of_replica(dump, replica)) if store.is_new() else store.read()
     store.replace(replicas.restored(held, backups.read_backup(spark, backup)))
     return store.read()
 

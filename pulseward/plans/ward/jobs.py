@@ -11,7 +11,7 @@ from pulseward.operators import alerts, charts, selection, series
 from pulseward.operators.frames import stacked
 from pulseward.operators.points import latest_points, recent_points, recent_points_of_all_beds
 from pulseward.operators.zones import with_zone, zone_beds
-from pulseward.plans.common import SNAPSHOT_TIME, output_folder
+from pulseward.plans.common import SNAPSHOT_TIME, message_stream, output_folder
 from pulseward.rules import LONGEST_RANGE, range_span
 from pulseward.sinks.files import set_aside
 from pulseward.sources.tables import read_table, stream_table
@@ -182,6 +182,7 @@ def topic_to_ward_alerts(
     out_dir: str | None = None,
     as_of: datetime = SNAPSHOT_TIME,
     range_label: str = "1h",
+    topic: str | None = None,
 ) -> DataFrame:
     """Run the whole system: ingest the topic into a point store, then write every bed's level and zone.
 
@@ -189,7 +190,7 @@ def topic_to_ward_alerts(
     """
     out = output_folder(spark, out_dir, "topic_to_ward_alerts")
     ingest = PointIngest(spark, out)
-    ingest.catch_up(stream_table(spark, data_dir, "reading_messages"))
+    ingest.run(message_stream(spark, data_dir, "reading_messages", topic))
     levels = alerts.bed_levels(ingest.points.read(), range_span(range_label), as_of)
     table = KeyedTable(spark, f"{out}/alerts", ZONED_LEVELS, ["bed_number"])
     table.replace(with_zone(levels, read_table(spark, data_dir, "zones")))
@@ -197,23 +198,36 @@ def topic_to_ward_alerts(
 
 
 def live_alerts_stream(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, range_label: str = "24h"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    range_label: str = "24h",
+    follow_every_s: int | None = None,
+    board_at: datetime | None = None,
 ) -> DataFrame:
-    """Keep every bed's level current at the dashboard's five-second refresh."""
+    """Keep every bed's level current at the dashboard's five-second refresh.
+
+    Returns the level after each refresh with new readings or, with `board_at`, every bed's level at that tick.
+    """
     job = LiveAlerts(spark, output_folder(spark, out_dir, "live_alerts_stream"), range_span(range_label))
-    job.catch_up(stream_table(spark, data_dir, "readings"))
-    return job.alerts.read()
+    job.run(stream_table(spark, data_dir, "readings"), follow_every_s)
+    return job.board(board_at) if board_at else job.alerts.read()
 
 
-def alert_changes_stream(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def alert_changes_stream(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, follow_every_s: int | None = None
+) -> DataFrame:
     """Keep a notice for every minute in which a bed's level differs from its previous one."""
     job = AlertChanges(spark, output_folder(spark, out_dir, "alert_changes_stream"))
-    job.catch_up(stream_table(spark, data_dir, "readings"))
+    job.run(stream_table(spark, data_dir, "readings"), follow_every_s)
     return job.changes.read()
 
 
-def zone_minute_stream(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def zone_minute_stream(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, follow_every_s: int | None = None
+) -> DataFrame:
     """Keep per-minute figures for every zone as readings stream in."""
     job = ZoneMinutes(spark, output_folder(spark, out_dir, "zone_minute_stream"), read_table(spark, data_dir, "zones"))
-    job.catch_up(stream_table(spark, data_dir, "readings"))
+    job.run(stream_table(spark, data_dir, "readings"), follow_every_s)
     return job.read()

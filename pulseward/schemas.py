@@ -1,6 +1,13 @@
 """Declared schemas of the input tables. Nothing in the library infers a schema."""
 
+
+def column_names(schema: str) -> list[str]:
+    """The names in a flat schema such as `seq bigint, ts timestamp`."""
+    return [column.split()[0] for column in schema.split(",")]
+
+
 READINGS = "seq bigint, bed_number string, ts timestamp, heart_rate int"
+READING_COLUMNS = column_names(READINGS)
 TEXT_LINES = "file_path string, line_no bigint, line_text string"
 STORE_POINTS = (
     "point_id bigint, replica_name string, measurement string, tags map<string,string>, "

@@ -1,75 +1,44 @@
 """The store of raw readings, divided by UTC day."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseward.functions.times import MICROSECOND, in_trailing, in_utc, utc_date
-from pulseward.operators.frames import empty
-from pulseward.schemas import READINGS
-from pulseward.storage.folders import children, make_folder, write_once
-
-_DAY_PREFIX = "reading_date="
+from pulseward.functions.times import days_touched, in_trailing, utc_date
+from pulseward.schemas import READING_COLUMNS, READINGS
+from pulseward.storage.days import DayFolders
+from pulseward.storage.folders import children
 
 
 class DailyStore:
-    """Each write is a folder `<number>-<reason>` of whole days, and a day's newest folder is the one read.
-
-    Days are replaced together or not at all, so a repeated or interrupted write neither loses nor doubles rows.
-    """
+    """Readings as they came, repeats and all, laid out so that a time range reads only its days."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root
+        self._folders = DayFolders(spark, root, READINGS, "ts", order=["bed_number", "ts", "seq"])
 
     def days(self) -> dict[date, str]:
-        """Every stored day, with the name of the write that holds its current rows."""
-        return {
-            date.fromisoformat(name.removeprefix(_DAY_PREFIX)): write
-            for write in children(self.spark, self.root)
-            for name in children(self.spark, f"{self.root}/{write}")
-        }
+        """Every stored day, with the write that holds its rows, named `<number>-<reason>`."""
+        return self._folders.current()
 
     def replace_days(self, readings: DataFrame, reason: str = "load", also_clear: Iterable[date] = ()) -> None:
-        """Make `readings`, which all need a `ts`, the content of their days and of those in `also_clear`.
-
-        Ranges of day, bed and time fill the files evenly, however many rows one day or bed holds.
-        """
-        layout = ["reading_date", "bed_number", "ts", "seq"]
-        dated = readings.select("seq", "bed_number", "ts", "heart_rate", utc_date("ts").alias("reading_date"))
-
-        def write(path: str) -> None:
-            dated.repartitionByRange(*layout).sortWithinPartitions(*layout).write.parquet(path, partitionBy=layout[0])
-            for day in also_clear:
-                make_folder(self.spark, f"{path}/{_DAY_PREFIX}{day}")
-
-        number = max((int(name.partition("-")[0]) for name in children(self.spark, self.root)), default=-1) + 1
-        write_once(self.spark, f"{self.root}/{number:010d}-{reason}", write)
+        """Make `readings`, which all need a `ts`, the content of their days and of those in `also_clear`."""
+        writes = children(self._folders.spark, self._folders.root)
+        number = int(writes[-1].partition("-")[0]) + 1 if writes else 0
+        self._folders.write(f"{number:010d}-{reason}", readings.select(*READING_COLUMNS), also_clear)
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The readings of the given days, or of all, each with its `reading_date`. No other day is opened."""
-        stored = self.days()
-        wanted = stored if days is None else stored.keys() & set(days)
-        folders = [f"{self.root}/{stored[day]}/{_DAY_PREFIX}{day}" for day in sorted(wanted)]
-        rows = self.spark.read.schema(READINGS).parquet(*folders) if folders else empty(self.spark, READINGS)
-        return rows.withColumn("reading_date", utc_date("ts"))
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The readings of the given days, or of all, each with its `reading_date`."""
+        return self._folders.read(days).withColumn("reading_date", utc_date("ts"))
 
     def read_trailing(self, span: timedelta, as_of: datetime) -> DataFrame:
         """The readings in `[as_of - span, as_of)`, from only the days that the range touches."""
-        first, last = (in_utc(as_of) - span).date(), (in_utc(as_of) - MICROSECOND).date()
-        touched = (day for day in self.days() if first <= day <= last)
-        return self.read(touched).where(in_trailing("ts", span, as_of))
+        return self.read(days_touched(span, as_of)).where(in_trailing("ts", span, as_of))
 
     def superseded(self) -> list[str]:
         """The folders that no new read needs. Their owner may purge them once running reads have ended."""
-        current = {f"{write}/{_DAY_PREFIX}{day}" for day, write in self.days().items()}
-        return [
-            f"{self.root}/{write}/{name}"
-            for write in children(self.spark, self.root)
-            for name in children(self.spark, f"{self.root}/{write}")
-            if f"{write}/{name}" not in current
-        ]
+        return self._folders.superseded()
 
 
 def daily_contents(stored: DataFrame) -> DataFrame:

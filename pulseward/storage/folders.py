@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseward.operators.frames import empty
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -43,6 +45,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """The rows of some Parquet folders, of which there may be none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else empty(spark, schema)
+
+
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
     """Have `write` fill a hidden folder, then rename that to `path`. Does nothing if `path` exists.
 

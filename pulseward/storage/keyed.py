@@ -1,86 +1,66 @@
-"""A table with one row per key that takes upserts at a cost set by the change, not by the table."""
+"""Tables with one row per key that take upserts at a cost set by the change, not by the table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.functions.times import utc_date
-from pulseward.operators.frames import empty, stacked
-from pulseward.storage.folders import children, write_once
+from pulseward.operators.frames import stacked
+from pulseward.schemas import column_names
+from pulseward.storage.days import DayFolders
+from pulseward.storage.folders import children, read_folders, write_once
 
 COMPACT_AFTER_CHANGES = 64
-MAX_PRUNING_DAYS = 1000
+MAX_LISTED_DAYS = 1000
 
 
-def on_days_of(rows: DataFrame, day: Column) -> Column:
-    """A filter for `KeyedTable.read` that keeps the days found in `rows`, or all days if they are very many."""
-    days = rows.select(day).distinct().take(MAX_PRUNING_DAYS + 1)
-    return F.col("day").isin([row[0] for row in days]) if len(days) <= MAX_PRUNING_DAYS else F.lit(True)
+def days_in(rows: DataFrame, day: Column) -> set[date] | None:
+    """The distinct days of some rows, or None, which stands for all days, if they are too many to list."""
+    days = rows.select(day).distinct().take(MAX_LISTED_DAYS + 1)
+    return {row[0] for row in days} if len(days) <= MAX_LISTED_DAYS else None
 
 
 class KeyedTable:
-    """A snapshot folder plus the numbered folders of changes since; a read lays the changes over it.
+    """A snapshot plus the numbered folders of changes since then; a read lays the changes over it.
 
-    Keys must not be null. If one of them is named as `time`, the snapshot is divided by its UTC `day`.
-    A stream passes its batch id as the `version` of a change, so a batch delivered again is ignored.
+    Keys must not be null. A stream passes its batch id as the `version` of a change, so a batch that is
+    delivered again is ignored.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], time: str | None = None
-    ) -> None:
-        self.spark, self.root, self.schema, self.keys, self.time = spark, root, schema, list(keys), time
-        self.columns = empty(spark, schema).columns
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]) -> None:
+        self.spark, self.root, self.schema, self.keys = spark, root, schema, list(keys)
+        self.columns = column_names(schema)
         self.values = [name for name in self.columns if name not in keys]
 
     def _folder(self, kind: str, version: int) -> str:
-        return f"{self.root}/{kind}-{version:010d}"
-
-    def _versions(self) -> tuple[int, list[int]]:
-        """The version of the newest snapshot, or -1, and those of the changes after it."""
-        found = [name.split("-") for name in children(self.spark, self.root)]
-        snapshot = max((int(version) for kind, version in found if kind == "snapshot"), default=-1)
-        return snapshot, [int(version) for kind, version in found if kind == "changes" and int(version) > snapshot]
-
-    def version(self) -> int:
-        """The number of the latest write, or -1 before the first."""
-        snapshot, changes = self._versions()
-        return max([snapshot, *changes])
-
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("day", utc_date(self.time)) if self.time else rows
-
-    def _scan(self, folders: list[str], only: Column | None, extra: str = "") -> DataFrame:
-        schema = self.schema + extra + (", day date" if self.time else "")
-        rows = self.spark.read.schema(schema).parquet(*folders) if folders else empty(self.spark, schema)
-        return (rows if only is None else rows.where(only)).drop("day")
-
-    def read(self, only: Column | None = None) -> DataFrame:
-        """The current rows. `only` may test the keys and `day`, and is applied at the scans."""
-        snapshot, versions = self._versions()
-        base = self._scan([self._folder("snapshot", snapshot)] if snapshot >= 0 else [], only)
-        if not versions:
-            return base
-        folders = [self._folder("changes", version) for version in versions]
-        changes = self._scan(folders, only, ", _removed boolean, _version bigint")
-        untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
-        if len(versions) > 1:
+        return f"{self.root}/{kind}/{version:010d}"
+
+    def _versions(self, kind: str) -> list[int]:
+        return [int(name) for name in children(self.spark, f"{self.root}/{kind}")]
+
+    def _pending(self) -> list[str]:
+        """The folders of the changes that no snapshot includes yet."""
+        included = max(self._versions("snapshots"), default=-1)
+        return [self._folder("changes", version) for version in self._versions("changes") if version > included]
+
+    def _changes(self, folders: list[str]) -> DataFrame:
+        return read_folders(self.spark, folders, f"{self.schema}, _removed boolean, _version bigint")
+
+    def _overlaid(self, snapshot: DataFrame, wanted: Column) -> DataFrame:
+        folders = self._pending()
+        if not folders:
+            return snapshot
+        changes = self._changes(folders).where(wanted)
+        untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
+        if len(folders) > 1:
             newest = F.max_by(F.struct(*self.values, "_removed"), "_version").alias("newest")
             changes = changes.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
-        return stacked([untouched, changes.where(~F.col("_removed"))]).select(*self.columns)
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The part of the table that can hold the keys of `rows`: the days that they touch."""
-        can_prune = self.time is not None and self.version() >= 0
-        return self.read(on_days_of(rows, utc_date(self.time)) if can_prune else None)
+        return stacked([untouched, changes.where("NOT _removed")]).select(*self.columns)
 
     def _write_snapshot(self, rows: DataFrame, version: int) -> None:
-        rows = self._with_day(rows.select(*self.columns))
-        writer = rows.write
-        if self.time:
-            layout = ["day", *self.keys]
-            writer = rows.repartitionByRange(*layout).sortWithinPartitions(*layout).write.partitionBy("day")
-        write_once(self.spark, self._folder("snapshot", version), writer.parquet)
+        write_once(self.spark, self._folder("snapshots", version), rows.write.parquet)
 
     def _write_changes(self, changes: DataFrame, version: int | None) -> None:
         latest = self.version()
@@ -88,18 +68,30 @@ class KeyedTable:
         if version <= latest:
             return
         stamped = changes.select(*self.columns, "_removed", F.lit(version).cast("bigint").alias("_version"))
-        write_once(self.spark, self._folder("changes", version), self._with_day(stamped).write.parquet)
-        if len(self._versions()[1]) >= COMPACT_AFTER_CHANGES:
+        write_once(self.spark, self._folder("changes", version), stamped.write.parquet)
+        if len(self._pending()) >= COMPACT_AFTER_CHANGES:
             self.compact()
 
+    def version(self) -> int:
+        """The number of the latest write, or -1 before the first."""
+        return max([-1, *self._versions("snapshots"), *self._versions("changes")])
+
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return self.version() < 0
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        newest = [self._folder("snapshots", version) for version in self._versions("snapshots")[-1:]]
+        return self._overlaid(read_folders(self.spark, newest, self.schema), F.lit(True))
+
+    def read_near(self, _rows: DataFrame, /) -> DataFrame:
+        """The part of the table that can hold the keys of the given rows, which here is all of it."""
+        return self.read()
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._write_snapshot(rows, self.version() + 1)
-
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot. The content and the version stay as they are."""
-        if self._versions()[1]:
-            self._write_snapshot(self.read(), self.version())
+        self._write_snapshot(rows.select(*self.columns), self.version() + 1)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert rows with distinct keys, replacing any stored under the same key."""
@@ -116,14 +108,53 @@ class KeyedTable:
 
     def accumulate(self, amounts: DataFrame, version: int, **folds: Callable[[str], Column]) -> None:
         """Fold a batch's partial aggregates, one row per key, into the stored ones. Values add up by default."""
-        if self.version() >= 0:
+        if not self.is_new():
             stored = self.read_near(amounts).join(amounts.select(*self.keys), self.keys, "left_semi")
             totals = (folds.get(name, F.sum)(name).alias(name) for name in self.values)
             amounts = stacked([stored, amounts]).groupBy(*self.keys).agg(*totals)
         self.upsert(amounts, version)
 
+    def compact(self) -> None:
+        """Fold the pending changes into a snapshot. The content and the version stay as they are."""
+        if self._pending():
+            self._write_snapshot(self.read(), self.version())
+
+    def _superseded_snapshots(self) -> list[str]:
+        return [self._folder("snapshots", version) for version in self._versions("snapshots")[:-1]]
+
     def superseded(self) -> list[str]:
         """The folders that no new read needs. Their owner may purge them once running reads have ended."""
-        snapshot, changes = self._versions()
-        needed = {self._folder("snapshot", snapshot), *(self._folder("changes", version) for version in changes)}
-        return [path for name in children(self.spark, self.root) if (path := f"{self.root}/{name}") not in needed]
+        changes = {self._folder("changes", version) for version in self._versions("changes")}
+        return sorted(changes.difference(self._pending())) + self._superseded_snapshots()
+
+
+class DatedTable(KeyedTable):
+    """A keyed table with a `time` among its keys. Reads and compaction touch only the days concerned."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], time: str) -> None:
+        super().__init__(spark, root, schema, keys)
+        self._snapshots = DayFolders(spark, f"{root}/snapshots", schema, time, keys)
+        self._day = utc_date(time)
+
+    def _write_snapshot(self, rows: DataFrame, version: int, days: Collection[date] | None = None) -> None:
+        self._snapshots.write(f"{version:010d}", rows, also_clear=self._snapshots.current() if days is None else days)
+
+    def _superseded_snapshots(self) -> list[str]:
+        return self._snapshots.superseded()
+
+    def read(self, days: Collection[date] | None = None, since: date = date.min) -> DataFrame:
+        """The current rows of the given `days`, or of all, from `since` on."""
+        wanted = F.lit(True) if days is None else self._day.isin(list(days))
+        if since > date.min:
+            wanted &= self._day >= since
+        return self._overlaid(self._snapshots.read(days, since), wanted)
+
+    def read_near(self, rows: DataFrame, /) -> DataFrame:
+        """The part of the table that can hold the keys of the given rows: the days that they touch."""
+        return self.read(None if self.is_new() else days_in(rows, self._day))
+
+    def compact(self) -> None:
+        """Rewrite the days that have pending changes. The content and the version stay as they are."""
+        if pending := self._pending():
+            days = days_in(self._changes(pending), self._day)
+            self._write_snapshot(self.read(days), self.version(), days)

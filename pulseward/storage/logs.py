@@ -1,42 +1,47 @@
-"""Append-only tables that take each numbered batch exactly once."""
+"""Append-only logs that take each numbered batch exactly once: a batch delivered again adds nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.operators.frames import empty
-from pulseward.storage.folders import children, write_once
+from pulseward.schemas import column_names
+from pulseward.storage.folders import children, read_folders, write_once
 
 
-class BatchLog:
-    """Rows in one Parquet folder per batch. A batch that is delivered again adds nothing."""
+def _batch_folder(root: str, batch_id: int) -> str:
+    return f"{root}/batch-{batch_id:010d}"
+
+
+def _batch_folders(spark: SparkSession, root: str) -> list[str]:
+    return [f"{root}/{name}" for name in children(spark, root)]
 
-    file_format = "parquet"
+
+class BatchLog:
+    """Rows, in one Parquet folder per batch."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
         self.spark, self.root, self.schema = spark, root, schema
 
-    def _stored_form(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*empty(self.spark, self.schema).columns)
-
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Add the batch unless it is there already, and return whether it was added."""
-        writer = self._stored_form(rows).write.format(self.file_format)
-        return write_once(self.spark, f"{self.root}/batch-{batch_id:010d}", writer.save)
+        writer = rows.select(*column_names(self.schema)).write
+        return write_once(self.spark, _batch_folder(self.root, batch_id), writer.parquet)
 
     def read(self) -> DataFrame:
         """All rows of all complete batches."""
-        batches = [f"{self.root}/{name}" for name in children(self.spark, self.root)]
-        if not batches:
-            return empty(self.spark, self.schema)
-        return self.spark.read.load(batches, self.file_format, self.schema, lineSep="\n")
-
+        return read_folders(self.spark, _batch_folders(self.spark, self.root), self.schema)
 
-class TextLog(BatchLog):
-    """A batch log of headerless UTF-8 lines. It takes any single text column and returns `value`."""
 
-    file_format = "text"
+class TextLog:
+    """Headerless UTF-8 lines, in one folder per batch."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, "value string")
+        self.spark, self.root = spark, root
 
-    def _stored_form(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def append(self, lines: DataFrame, batch_id: int) -> bool:
+        """Add a single column of text unless the batch is there already, and return whether it was added."""
+        return write_once(self.spark, _batch_folder(self.root, batch_id), lines.write.text)
+
+    def read(self) -> DataFrame:
+        """All lines of all complete batches, as `value`."""
+        folders = _batch_folders(self.spark, self.root)
+        return self.spark.read.text(folders, lineSep="\n") if folders else empty(self.spark, "value string")

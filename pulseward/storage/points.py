@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pulseward.functions.times import HOUR, floor_time
 from pulseward.operators.frames import lookup, stacked
 from pulseward.operators.points import POINT_KEY, is_complete, latest_points, latest_writes
-from pulseward.storage.keyed import KeyedTable
+from pulseward.storage.keyed import DatedTable, KeyedTable
 
 
 class PointStore:
@@ -17,11 +17,11 @@ class PointStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         schema = "bed_number string, ts timestamp, heart_rate int, change_kind string, message_seq bigint"
-        self.table = KeyedTable(spark, root, schema, POINT_KEY, time="ts")
+        self.table = DatedTable(spark, root, schema, POINT_KEY, time="ts")
 
     def start_from(self, readings: DataFrame) -> None:
         """Fill a new store with the points of `readings`. A store that was started before is left alone."""
-        if self.table.version() < 0:
+        if self.table.is_new():
             untouched = {"change_kind": F.lit("untouched"), "message_seq": F.lit(None).cast("bigint")}
             self.table.replace(latest_points(readings).withColumns(untouched))
 
@@ -65,7 +65,7 @@ class HourlyRollup:
 
     def start_from(self, readings: DataFrame) -> None:
         """Summarise all readings into a new table. One that was started before is left alone."""
-        if self.table.version() < 0:
+        if self.table.is_new():
             self.table.replace(self._summary(latest_points(readings), refreshed=False))
 
     def refresh(self, readings: DataFrame, incoming: DataFrame) -> None:

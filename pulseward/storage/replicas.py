@@ -36,7 +36,7 @@ class ReplicaSet:
         loads = (
             partial(table.replace, replicas.current_points(replicas.of_replica(dump, name)))
             for name, table in self.tables.items()
-            if table.version() < 0
+            if table.is_new()
         )
         concurrently(self.spark, *loads)
 

@@ -10,17 +10,17 @@ from pulseward.operators.frames import stacked
 from pulseward.operators.points import is_complete, latest_writes
 from pulseward.schemas import READINGS
 from pulseward.storage.daily import DailyStore
-from pulseward.storage.keyed import KeyedTable
+from pulseward.storage.keyed import DatedTable
 
 _TIDY = "tidy"
 
 
-def reading_archive(spark: SparkSession, root: str) -> KeyedTable:
+def reading_archive(spark: SparkSession, root: str) -> DatedTable:
     """The archive. As it is keyed by `seq`, archiving a row again does not double it."""
-    return KeyedTable(spark, root, READINGS, ["seq", "ts"], time="ts")
+    return DatedTable(spark, root, READINGS, ["seq", "ts"], time="ts")
 
 
-def tidy(store: DailyStore, archive: KeyedTable, keep_from: datetime) -> DataFrame:
+def tidy(store: DailyStore, archive: DatedTable, keep_from: datetime) -> DataFrame:
     """Move rows before `keep_from` to the archive, and drop incomplete and superseded ones from the rest.
 
     The archive is written first, so an interrupted run loses nothing. Days that were tidied before and
@@ -31,7 +31,7 @@ def tidy(store: DailyStore, archive: KeyedTable, keep_from: datetime) -> DataFra
     due = [day for day, write in store.days().items() if day <= last_expiring or not write.endswith(_TIDY)]
     before, untidy = store.read(), store.read(due)
 
-    archive.upsert(store.read(day for day in due if day <= last_expiring).where(expired))
+    archive.upsert(store.read([day for day in due if day <= last_expiring]).where(expired))
     store.replace_days(latest_writes(untidy.where(~expired)), _TIDY, also_clear=due)
 
     stayed = F.col("stayed")

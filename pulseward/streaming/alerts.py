@@ -17,7 +17,7 @@ from pulseward.operators.points import is_complete
 from pulseward.operators.trailing import with_trailing_sums
 from pulseward.operators.zones import with_zone
 from pulseward.rules import DASHBOARD_REFRESH, REAL_TIME_SPAN
-from pulseward.storage.keyed import KeyedTable, on_days_of
+from pulseward.storage.keyed import DatedTable, days_in
 from pulseward.streaming.job import StreamJob
 
 
@@ -38,8 +38,8 @@ class LiveAlerts(StreamJob):
         if not REAL_TIME_SPAN <= span <= DAY or span % DASHBOARD_REFRESH:
             raise ValueError("the range must be a whole number of refreshes between a minute and a day")
         key, columns = ["bed_number", "tick_ts"], "bed_number string, tick_ts timestamp, n bigint"
-        self.panes = KeyedTable(spark, f"{root}/panes", f"{columns}, rate_sum bigint", key, "tick_ts")
-        self.alerts = KeyedTable(spark, f"{root}/alerts", f"{columns}, avg_hr double, level string", key, "tick_ts")
+        self.panes = DatedTable(spark, f"{root}/panes", f"{columns}, rate_sum bigint", key, "tick_ts")
+        self.alerts = DatedTable(spark, f"{root}/alerts", f"{columns}, avg_hr double, level string", key, "tick_ts")
         self._spans = [span, REAL_TIME_SPAN]
 
     def condense(self, batch: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ class LiveAlerts(StreamJob):
             .groupBy("bed_number", F.date_add("day", "step").alias("day"))
             .agg(F.min(F.when(F.col("step") >= 0, F.col("first_change"))).alias("revise_from"))
         )
-        nearby = self.panes.read(on_days_of(reach, F.col("day"))).withColumn("day", utc_date("tick_ts"))
+        nearby = self.panes.read(days_in(reach, F.col("day"))).withColumn("day", utc_date("tick_ts"))
         sums = {"n": F.col("n"), "rate_sum": F.col("rate_sum")}
         ticks = with_trailing_sums(
             lookup(nearby, reach, ["bed_number", "day"]), ["bed_number"], "tick_ts", self._spans, sums
@@ -69,10 +69,10 @@ class LiveAlerts(StreamJob):
         if (tick - EPOCH) % DASHBOARD_REFRESH:
             raise ValueError(f"{tick} is not a multiple of the refresh interval")
         in_range, in_last_minute = (F.col("tick_ts") > instant(tick - span) for span in self._spans)
-        days = F.col("day").between((tick - DAY).date(), tick.date())
         weight = F.when(in_last_minute, 2).otherwise(1)
         return (
-            self.panes.read(days & in_range & (F.col("tick_ts") <= instant(tick)))
+            self.panes.read([tick.date() - DAY, tick.date()])
+            .where(in_range & (F.col("tick_ts") <= instant(tick)))
             .groupBy("bed_number")
             .agg(*verdict(F.sum(F.col("n") * weight), F.sum(F.col("rate_sum") * weight)))
         )
@@ -85,8 +85,8 @@ class AlertChanges(StreamJob):
         super().__init__(spark, root)
         key, columns = ["bed_number", "minute_start"], "bed_number string, minute_start timestamp"
         notices = f"{columns}, avg_hr double, previous_level string, level string"
-        self.minutes = KeyedTable(spark, f"{root}/minutes", f"{columns}, n bigint, rate_sum bigint", key, key[1])
-        self.changes = KeyedTable(spark, f"{root}/changes", notices, key, key[1])
+        self.minutes = DatedTable(spark, f"{root}/minutes", f"{columns}, n bigint, rate_sum bigint", key, key[1])
+        self.changes = DatedTable(spark, f"{root}/changes", notices, key, key[1])
 
     def condense(self, batch: DataFrame) -> DataFrame:
         return _bed_totals(batch, floor_time("ts", MINUTE).alias("minute_start"))
@@ -97,7 +97,7 @@ class AlertChanges(StreamJob):
         first_day = batch.agg(utc_date(F.min("minute_start"))).first()[0]
         is_revised = F.col("minute_start") >= F.col("revise_from")
         notices = lookup(self.changes.read(), touched, ["bed_number"])
-        minutes = lookup(self.minutes.read(F.col("day") >= first_day), touched, ["bed_number"]).where(is_revised)
+        minutes = lookup(self.minutes.read(since=first_day), touched, ["bed_number"]).where(is_revised)
 
         # A level holds until the next notice, so the last earlier notice stands in for all older minutes.
         level_before = (
@@ -129,7 +129,7 @@ class ZoneMinutes(StreamJob):
             "zone_name string, minute_start timestamp, n bigint, rate_sum bigint, max_hr int, "
             "n_critical bigint, n_elevated bigint"
         )
-        self.table = KeyedTable(spark, f"{root}/zone_minutes", schema, ["zone_name", "minute_start"], "minute_start")
+        self.table = DatedTable(spark, f"{root}/zone_minutes", schema, ["zone_name", "minute_start"], "minute_start")
         self._zones = zones
 
     def condense(self, batch: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseward.functions.times import MILLISECOND
+from pulseward.functions.times import MILLISECOND, SECOND
 from pulseward.operators.frames import empty
 
 # State that remembers every message outgrows the heap, so it goes to disk unless the session says otherwise.
@@ -89,6 +89,6 @@ class StreamJob(ABC):
         with _state_on_disk(self.spark):
             return writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.root}/progress")
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that arrived since the last run, and return when that is done."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, follow_every_s: float | None = None) -> None:
+        """Process everything that arrived since the last run and return or, with an interval, keep following."""
+        self.start(stream, follow_every_s * SECOND if follow_every_s else None).awaitTermination()

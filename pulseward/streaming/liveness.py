@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from pulseward.functions.times import EPOCH, MICROSECOND, SECOND, in_utc, instant, shifted
 from pulseward.operators.frames import lookup, stacked
-from pulseward.operators.heartbeats import decode_beats, silences_between, since_launch
+from pulseward.operators.heartbeats import decode_beats, launches, silence_limit, silences_after, since_launch
 from pulseward.operators.ordered import as_of_join
 from pulseward.operators.stretches import sessions, total
-from pulseward.rules import ALIVE_FOR, ALL_SILENT, MASTER_SILENT, SilenceRule
+from pulseward.rules import ALIVE_FOR, ALL_SILENT, MASTER_SILENT
 from pulseward.storage.keyed import KeyedTable
 from pulseward.streaming.job import StreamJob, first_deliveries
 
@@ -50,7 +50,7 @@ class SessionTable:
 
     def add(self, new: DataFrame, batch_id: int) -> None:
         """Unite a batch's `sessions_of` with the stored sessions that they reach."""
-        if self.table.version() < 0:
+        if self.table.is_new():
             self.table.upsert(new, batch_id)
             return
         reach = new.groupBy(*self.keys).agg(
@@ -122,21 +122,27 @@ class HeartbeatWatch(StreamJob):
         self.activity.add(batch, batch_id)
         self.tick(_newest(batch, "last_ts") - self._lateness)
 
-    def _events_of(self, rule: SilenceRule, activity: DataFrame, now: datetime) -> DataFrame:
-        found = silences_between(activity.where(F.col("rule") == rule.name), self._clusters, rule, now)
-        times = {rule.name: "detected_at", **({"recovered": "resumed_at"} if rule is MASTER_SILENT else {})}
-        events = found.unpivot(
-            "cluster_id", [F.col(time).alias(name) for name, time in times.items()], "event_name", "event_ts"
+    def _events_until(self, now: datetime) -> DataFrame:
+        rule_name = F.col("rule")
+        starts = launches(self._clusters).withColumn("rule", F.explode(F.lit([rule.name for rule in self.RULES])))
+        # The window sees sessions, not beats, and pauses of several seconds lie between those.
+        in_order = Window.partitionBy("cluster_id", "rule").orderBy("first_ts", "is_beat")
+        spans = stacked([starts, self.activity.table.read().withColumn("is_beat", F.lit(True))])
+        limit = F.coalesce(*(F.when(rule_name == rule.name, silence_limit(rule)) for rule in self.RULES))
+        recovered_at = F.when(rule_name == MASTER_SILENT.name, F.col("next_ts"))
+        events = F.explode(F.create_map(rule_name, "detected_at", F.lit("recovered"), recovered_at))
+        return (
+            silences_after(spans.withColumn("next_ts", F.lead("first_ts").over(in_order)), limit, now)
+            .select("cluster_id", events.alias("event_name", "event_ts"))
+            .where(F.col("event_ts") <= instant(now))
         )
-        return events.where(F.col("event_ts") <= instant(now))
 
     def tick(self, now: datetime) -> None:
         """Write the events that are due by `now` and not yet written. Call it between batches only."""
-        if self.events.version() >= 0:
+        if not self.events.is_new():
             # The clock never runs back behind what was reported.
             now = max(in_utc(now), _newest(self.events.read(), "event_ts") + MICROSECOND)
-        now, activity = min(in_utc(now), self._until), self.activity.table.read()
-        self.events.revise(self.events.read(), stacked(self._events_of(rule, activity, now) for rule in self.RULES))
+        self.events.revise(self.events.read(), self._events_until(min(in_utc(now), self._until)))
 
 
 def _newest(rows: DataFrame, time: str) -> datetime:

@@ -58,7 +58,7 @@ def stores(spark, tmp_path) -> dict:
 def test_a_failing_store_is_counted_and_the_others_stay_complete(spark, tmp_path, topic, stores):
     settings = spark.conf.getAll
     ingest = Ingest(spark, str(tmp_path), stores, audit_name=audit_log_name(40, "baseline", at(0)))
-    ingest.catch_up(topic.add(MESSAGES))
+    ingest.run(topic.add(MESSAGES))
     assert ingest.counters().asDict() == {"received": 2, "processed": 2, "invalid": 1, "failed_writes": 2, "failed": 3}
     assert rows_of(stores["a"].read(), "seq") == rows_of(stores["b"].read(), "seq") == [(1,), (2,)]
     assert rows_of(ingest.dead_letters.read(), "seq", "reject_reason") == [(3, "bad_json")]
@@ -69,9 +69,9 @@ def test_a_failing_store_is_counted_and_the_others_stay_complete(spark, tmp_path
 
 def test_a_batch_that_reached_no_store_is_delivered_again_after_a_restart(spark, tmp_path, topic, stores):
     with pytest.raises(StreamingQueryException, match="reached no store"):
-        Ingest(spark, str(tmp_path), {"a": DownStore()}).catch_up(topic.add(MESSAGES))
+        Ingest(spark, str(tmp_path), {"a": DownStore()}).run(topic.add(MESSAGES))
     restarted = Ingest(spark, str(tmp_path), {"a": stores["a"]})
-    restarted.catch_up(topic.add(MESSAGES))
+    restarted.run(topic.add(MESSAGES))
     assert rows_of(restarted.account(stores["a"].read()), "seq", "outcome") == [
         (1, "stored"), (2, "stored"), (3, "rejected")
     ]
@@ -91,7 +91,7 @@ def test_a_running_ingest_with_a_horizon_drops_copies_within_it(spark, tmp_path,
 
 def test_a_standby_skips_what_came_before_its_takeover_and_logs_each_successful_write(spark, tmp_path, topic, stores):
     standby = StandbyIngest(spark, str(tmp_path), stores, frame(spark, "lock_events", [(1, 1, at(2), "standby2 ")]))
-    standby.catch_up(topic.add(MESSAGES))
+    standby.run(topic.add(MESSAGES))
     assert rows_of(stores["b"].read()) == [(2, "502", at(0), 75)]
     assert text_below(tmp_path / "audit/standby2") == ["2025-06-05T12:00:02+00:00, 502, 75"] * 2
     assert text_below(tmp_path / "audit/standby1") == []
@@ -124,18 +124,18 @@ def test_a_silence_is_reported_once_without_waiting_for_the_clusters_next_beat(s
     watch = HeartbeatWatch(spark, str(tmp_path), clusters)
 
     def events_after(*times: tuple[int, int]) -> list[tuple]:
-        watch.catch_up(beats.add([(second, cluster, beat_payload("master"), at(second)) for cluster, second in times]))
+        watch.run(beats.add([(second, cluster, beat_payload("master"), at(second)) for cluster, second in times]))
         return rows_of(watch.events.read())
 
     silent = [(1, "all_silent", at(11)), (1, "master_silent", at(16))]
     assert events_after((1, 1), (2, 2), (2, 11), (2, 20)) == silent
     assert events_after((1, 22), (2, 28)) == [*silent, (1, "recovered", at(22))]
-    assert spark.read.parquet(f"{tmp_path}/events/*").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/events/changes/*").count() == 3
 
 
 def test_the_board_can_be_read_at_any_tick_while_the_stream_is_idle(spark, tmp_path):
     alerts = LiveAlerts(spark, str(tmp_path), HOUR)
-    alerts.catch_up(Feed(spark, tmp_path / "in", "readings").add([(1, "501", at(-1800), 70), (2, "501", at(-10), 130)]))
+    alerts.run(Feed(spark, tmp_path / "in", "readings").add([(1, "501", at(-1800), 70), (2, "501", at(-10), 130)]))
     assert rows_of(alerts.board(at(50))) == [("501", 3, 110.0, "elevated")]
     assert rows_of(alerts.board(at(55))) == [("501", 2, 100.0, "normal")]
     assert rows_of(alerts.board(at(1805))) == [("501", 1, 130.0, "critical")]
@@ -145,7 +145,7 @@ def test_the_board_can_be_read_at_any_tick_while_the_stream_is_idle(spark, tmp_p
 
 def test_a_late_reading_withdraws_the_notices_that_it_disproves(spark, tmp_path):
     feed, job = Feed(spark, tmp_path / "in", "readings"), AlertChanges(spark, str(tmp_path))
-    job.catch_up(feed.add([(1, "501", at(0), 110), (2, "501", at(0) + MINUTE, 80)]))
+    job.run(feed.add([(1, "501", at(0), 110), (2, "501", at(0) + MINUTE, 80)]))
     assert rows_of(job.changes.read(), "minute_start", "level") == [(at(0), "elevated"), (at(60), "normal")]
-    job.catch_up(feed.add([(3, "501", at(5), 60)]))
+    job.run(feed.add([(3, "501", at(5), 60)]))
     assert job.changes.read().isEmpty()

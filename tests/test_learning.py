@@ -79,6 +79,17 @@ def test_active_beds(request, spark, folder):
         )
 
 
+def test_repeating_and_reordering_many_beds_changes_no_estimate(spark, tmp_path):
+    beds = [str(bed) for bed in range(20_000)]
+    once, twice = (
+        write_tables(tmp_path / str(len(ids)), readings=[(seq, bed, at(0), 80) for seq, bed in enumerate(ids)])
+        for ids in (beds, beds[::-1] * 2)
+    )
+    (estimates,) = rows_of(jobs.approx_active_beds(spark, once), "beds_day", "beds_30d")
+    assert estimates == pytest.approx((20_000, 20_000), rel=0.02)
+    assert rows_of(jobs.approx_active_beds(spark, twice), "beds_day", "beds_30d") == [estimates]
+
+
 def test_busiest_beds_are_found_among_more_beds_than_the_sketch_tracks(spark, tmp_path):
     counts = Counter(
         {"flood": 30_000, "": 2_000, "just under one in a hundred": 990, **{str(bed): 1 for bed in range(67_010)}}
@@ -172,6 +183,7 @@ def drifting_beds(random: Random, n_beds: int, hours: int, step_s: int) -> list[
 def wards(tmp_path_factory) -> dict[str, str]:
     """The same readings twice, but for the last hour, in which the second has every bed race."""
     rows = drifting_beds(Random(3), n_beds=120, hours=30, step_s=300)
+    rows[30][3], rows[90][3] = 2**31 - 1, -(2**31)
     altered = [[*row[:3], 190 if row[2] >= at(-3600) else row[3]] for row in rows]
     return {
         name: write_tables(tmp_path_factory.mktemp(name), readings=data)
@@ -222,3 +234,16 @@ def test_planted_sensor_faults_are_found_and_true_jumps_are_not(spark, tmp_path)
     assert outcomes[True, True] >= 190
     assert outcomes[False, True] <= 10
     assert fmean(abs(clean - truth[bed, time]) for bed, time, *_, flagged, clean in found if flagged) < 6
+
+
+def test_faults_that_raise_or_hide_an_alert_are_exposed(spark, tmp_path):
+    rates = {"raised": [98] * 9 + [300] + [98] * 10, "hidden": [103] * 9 + [0] + [103] * 10, "true": [130] * 20}
+    rows = [(bed, at(60 * minute - 1800), rate) for bed in rates for minute, rate in enumerate(rates[bed])]
+    levels = jobs.artifact_free_alerts(
+        spark, write_tables(tmp_path, readings=[(seq, *row) for seq, row in enumerate(rows)])
+    )
+    assert rows_of(levels, "bed_number", "n_artifacts", "level", "clean_n", "clean_avg", "clean_level") == [
+        ("hidden", 1, "normal", 19, 103.0, "elevated"),
+        ("raised", 1, "elevated", 19, 98.0, "normal"),
+        ("true", 0, "critical", 20, 130.0, "critical"),
+    ]

@@ -1,6 +1,7 @@
 """The tables survive repeated and interrupted writes, and read only what they need."""
 
 from datetime import date
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from pulseward.functions.times import DAY, HOUR
 from pulseward.plans.stores import jobs
 from pulseward.storage import folders, keyed, retention
 from pulseward.storage.daily import DailyStore
-from pulseward.storage.keyed import KeyedTable
+from pulseward.storage.keyed import DatedTable, KeyedTable
 from pulseward.storage.logs import BatchLog
 from pulseward.storage.points import PointStore
 from tests.support import at, frame, rows_of
@@ -38,9 +39,10 @@ def test_scratch_space_is_the_folder_that_the_session_names(spark, tmp_path):
         folders.shared_root(session("yarn", None))
 
 
-def test_a_keyed_table_keeps_its_content_through_replays_and_compaction(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("kind", [KeyedTable, partial(DatedTable, time="ts")])
+def test_a_keyed_table_keeps_its_content_through_replays_and_compaction(spark, tmp_path, monkeypatch, kind):
     monkeypatch.setattr(keyed, "COMPACT_AFTER_CHANGES", 3)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["bed", "ts"], time="ts")
+    table = kind(spark, str(tmp_path), SCHEMA, ["bed", "ts"])
     today, yesterday = at(0), at(-DAY_S)
     batches = [[("a", today, 1), ("b", yesterday, 2)], [("a", today, 10)], [("c", today, 3)], [("b", yesterday, 20)]]
     for version, batch in enumerate(batches):
@@ -50,18 +52,31 @@ def test_a_keyed_table_keeps_its_content_through_replays_and_compaction(spark, t
 
     table.revise(table.read().where("bed != 'b'"), frame(spark, SCHEMA, [("c", today, 3), ("d", today, None)]))
     assert rows_of(table.read(), "bed", "n") == [("b", 22), ("c", 3), ("d", None)]
-    assert rows_of(table.read(F.col("day") == yesterday.date()), "bed") == [("b",)]
     assert len(table.superseded()) == 3
     assert not any(folder in path for folder in table.superseded() for path in table.read().inputFiles())
 
 
+def test_a_dated_table_reads_and_compacts_only_the_days_concerned(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path), SCHEMA, ["bed", "ts"], "ts")
+    table.replace(frame(spark, SCHEMA, [("a", at(-days * DAY_S), days) for days in range(3)]))
+    table.revise(table.read(since=date(2025, 6, 4)), frame(spark, SCHEMA, [("a", at(0), 9)]))
+    assert rows_of(table.read([date(2025, 6, 3)]), "n") == [(2,)]
+
+    table.compact()
+    assert rows_of(table.read(), "n") == [(2,), (9,)]
+    replaced_days = [f"{tmp_path}/snapshots/0000000000/day=2025-06-0{day}" for day in (4, 5)]
+    assert table.superseded() == [f"{tmp_path}/changes/0000000001", *replaced_days]
+    table.replace(frame(spark, SCHEMA, [("b", at(DAY_S), 7)]))
+    assert rows_of(table.read(), "n") == [(7,)]
+
+
 def test_a_trailing_range_opens_only_its_days(spark, tmp_path):
     store = DailyStore(spark, str(tmp_path))
     store.replace_days(frame(spark, "readings", [(days, "501", at(-days * DAY_S - 1), 80) for days in range(5)]))
     recent = store.read_trailing(25 * HOUR, at(0))
     assert rows_of(recent, "seq") == [(0,), (1,)]
     assert {path.split("/")[-2] for path in recent.inputFiles()} == {
-        "reading_date=2025-06-04", "reading_date=2025-06-05"
+        "day=2025-06-04", "day=2025-06-05"
     }
 
 
@@ -69,7 +84,7 @@ def test_writing_the_daily_store_again_doubles_nothing(spark, odd_dir, tmp_path)
     first, second = (rows_of(jobs.write_daily_store(spark, odd_dir, out_dir=str(tmp_path))) for _ in range(2))
     assert first == second
     store = DailyStore(spark, str(tmp_path / "store"))
-    set_aside = spark.read.parquet(str(max((tmp_path / "set_aside").iterdir())))
+    set_aside = spark.read.parquet(str(max((tmp_path / "set_aside/snapshots").iterdir())))
     assert rows_of(store.read().drop("reading_date").union(set_aside)) == rows_of(
         spark.read.parquet(f"{odd_dir}/readings.parquet")
     )

@@ -55,10 +55,10 @@ class Trial:
                 assert batch_id == 0, "crash"
 
         with pytest.raises(StreamingQueryException, match="AssertionError: crash"):
-            Crashing(self.spark, self.root, *arguments).catch_up(stream)
+            Crashing(self.spark, self.root, *arguments).run(stream)
         restarted = kind(self.spark, self.root, *arguments)
         for _ in range(2):
-            restarted.catch_up(stream)
+            restarted.run(stream)
         return restarted
 
 
