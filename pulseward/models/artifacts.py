@@ -87,7 +87,8 @@ def with_score(expected: DataFrame) -> DataFrame:
     usual_step = F.avg(F.when(F.col("step") <= _MAX_JITTER_STEP, F.col("step")))
     jitter = expected.groupBy("bed_number").agg(F.greatest(usual_step, F.lit(1.0)).alias("jitter"))
     score = F.coalesce(F.abs(F.col("heart_rate") - F.col("expected_hr")) / F.col("jitter"), F.lit(0.0))
-    return lookup(expected, jitter, ["bed_number"]).withColumn("score", F.least(score, F.lit(_MAX_SCORE)))
+    scaled = lookup(expected, materialize(jitter), ["bed_number"], salt="ts")
+    return scaled.withColumn("score", F.least(score, F.lit(_MAX_SCORE)))
 
 
 def fit(scored: DataFrame, max_steps: int = 200) -> FaultModel:

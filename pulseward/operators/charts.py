@@ -44,7 +44,7 @@ def typed_histories(readings: DataFrame, requests: DataFrame, as_of: datetime) -
     in_reach = readings.where(in_trailing("ts", LONGEST_RANGE, as_of))
     age_in_hours = micros_between("ts", instant(as_of)) / span_micros(HOUR)
     return (
-        latest_points(lookup(in_reach, asked, ["bed_number"]), carry=["ranges"])
+        latest_points(lookup(in_reach, asked, ["bed_number"], salt="seq"), carry=["ranges"])
         .select("bed_number", F.explode("ranges").alias("range_hours"), "ts", "heart_rate")
         .where(age_in_hours <= F.col("range_hours"))
     )

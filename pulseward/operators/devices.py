@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulseward.functions.text import non_empty, parse_integer, trimmed, whole
 from pulseward.functions.times import MINUTE, instant, span_micros
 from pulseward.operators.frames import computed_once, lookup
-from pulseward.operators.ordered import numbered
+from pulseward.operators.ordered import number_slice, numbered
 
 SHEET_COLUMNS = {"Bed Number": "bed_number", "Heart Rate": "heart_rate"}
 SHEET_HEADER = ",".join(SHEET_COLUMNS)
@@ -21,9 +21,6 @@ DUMP_RATE = r'"HR";"([0-9]+)"'
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _SHEET_RECORD = whole(rf"{_CSV_FIELD},{_CSV_FIELD}\r?")
 
-# Line numbers are unique in a file, so a slice of 2 ** 14 of them cannot hold more records than that.
-_LINE_SLICE_BITS = 14
-
 
 def extract_rates(lines: DataFrame) -> DataFrame:
     """The first bed and first heart rate of every dump line that has both."""
@@ -48,14 +45,9 @@ def read_sheet_lines(lines: DataFrame) -> DataFrame:
     """
     is_first = F.col("line_no") == 1
     headed = lines.where(is_first & F.col("line_text").isin(SHEET_HEADER, SHEET_HEADER + "\r"))
-    fields = lines.withColumns(
-        {
-            name: F.regexp_extract("line_text", _SHEET_RECORD, index)
-            for index, name in enumerate(SHEET_COLUMNS.values(), 1)
-        }
-    )
+    bed, rate = (F.regexp_extract("line_text", _SHEET_RECORD, group) for group in (1, 2))
     parsed = computed_once(
-        fields,
+        lines.withColumns({"bed_number": bed, "heart_rate": rate}),
         bed_number=non_empty(_unquoted(F.col("bed_number"))),
         heart_rate=parse_integer(trimmed(_unquoted(F.col("heart_rate")))),
     )
@@ -65,7 +57,7 @@ def read_sheet_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnull("bed_number") | F.isnull("heart_rate"), "bad_line")
         .otherwise("record")
     )
-    checked = lookup(parsed, headed.select("file_path", F.lit(True).alias("_headed")), ["file_path"], "left")
+    checked = lookup(parsed, headed.selectExpr("file_path", "true AS _headed"), ["file_path"], "left", salt="line_no")
     return checked.withColumn("status", status).drop("_headed")
 
 
@@ -82,8 +74,6 @@ def schedule(sheet_lines: DataFrame, start: datetime, per_minute: int) -> DataFr
     if per_minute <= 0:
         raise ValueError("messages per minute must be positive")
     records = sheet_lines.where(F.col("status") == "record").select("file_path", "line_no", *SHEET_COLUMNS.values())
-    in_order = numbered(
-        records, ["file_path"], ["line_no"], "_place", slice_by=F.shiftright("line_no", _LINE_SLICE_BITS)
-    )
+    in_order = numbered(records, ["file_path"], ["line_no"], "_place", slice_by=number_slice("line_no"))
     offset_us = F.expr(f"(_place - 1) * {span_micros(MINUTE)} div {per_minute:d}")
     return in_order.withColumn("ts", F.timestamp_micros(F.unix_micros(instant(start)) + offset_us)).drop("_place")

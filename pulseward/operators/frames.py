@@ -1,11 +1,15 @@
 """Small DataFrame idioms shared by the operators."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+SALT_LANES = 16
+
 _RANGE_BLOCK = 4096
 
 
@@ -36,17 +40,35 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(record)))
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join facts that may have a hot key to a dimension of unknown size.
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """The rows, computed now and cached for the length of a block, and their number. Lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows, rows.count()
+    finally:
+        rows.unpersist()
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    """About how much memory the rows take in a hash table: their text, plus a slot and a pointer per value."""
+    row_bytes = F.expr(f"octet_length(string(struct(*))) + {16 * len(rows.columns)}")
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", *, salt: str) -> DataFrame:
+    """Join facts that may have a hot key to a dimension that may grow with the data.
 
-    Adaptive execution broadcasts the dimension if it measures small, and otherwise splits a hot key's
-    facts over many tasks. It splits only joins whose sides come straight from a shuffle and whose
-    layout nothing later relies on. Joining on a hash of the keys as well ensures both, also when the
-    dimension was just grouped by those keys.
+    The dimension is measured first, and broadcast only if it is small. Otherwise each key's facts are
+    dealt into lanes by the column `salt`, and each lane gets a copy of the key's dimension rows. Adaptive
+    execution splits a lane that is still too large.
     """
-    key_hash = {"_key_hash": F.xxhash64(*keys)}
-    joined = facts.withColumns(key_hash).join(dimension.withColumns(key_hash), [*keys, *key_hash], how)
-    return joined.drop(*key_hash)
+    if _measured_bytes(dimension) <= MAX_BROADCAST_BYTES:
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    salted = facts.withColumn("_lane", F.pmod(F.xxhash64(salt), SALT_LANES).cast("int"))
+    copies = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(SALT_LANES - 1))))
+    # The hint keeps Spark from broadcasting the copies, whose number its own estimate overlooks.
+    return salted.join(copies.hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 
 def expand_range(rows: DataFrame, low: str, high: str, name: str) -> DataFrame:

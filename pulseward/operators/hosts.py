@@ -57,7 +57,7 @@ def processes(lines: DataFrame) -> DataFrame:
     )
     listed = split.where((F.col("command") != "") & F.isnotnull("cpu_pct"))
     return (
-        lookup(listed, run_files(blanks, HOST_SNAPSHOT), ["file_path"])
+        lookup(listed, run_files(blanks, HOST_SNAPSHOT), ["file_path"], salt="line_no")
         .where("line_no > blank_line")
         .select("file_path", "line_no", "command", "cpu_pct")
     )

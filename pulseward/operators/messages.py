@@ -7,7 +7,7 @@ from pulseward.functions.times import MILLISECOND, MINUTE, floor_time, micros_be
 from pulseward.functions.wire import message_payload
 from pulseward.operators.frames import computed_once
 from pulseward.operators.json_objects import INTEGER, STRING, utf8_text, with_members
-from pulseward.operators.ordered import with_preceding
+from pulseward.operators.ordered import number_slice, with_preceding
 from pulseward.rules import REAL_TIME_SPAN
 from pulseward.schemas import READING_COLUMNS
 
@@ -27,9 +27,6 @@ _REJECT_REASON = """
          WHEN ts IS NULL THEN 'bad_time' END
 """
 
-# Offsets are unique, so a slice of 2 ** 16 of them cannot hold more messages than that.
-_OFFSET_SLICE_BITS = 16
-
 
 def encode_messages(readings: DataFrame) -> DataFrame:
     """Add the `msg_key` and JSON `payload` under which a reading is published."""
@@ -97,7 +94,7 @@ def arrival_lag(messages: DataFrame) -> DataFrame:
         valid_readings(messages, "cluster_id", "received_at"),
         ["bed_number"],
         ["seq"],
-        slice_by=F.shiftright("seq", _OFFSET_SLICE_BITS),
+        slice_by=number_slice("seq"),
         newest_before=(F.max, "ts"),
     )
     lag_us = micros_between("ts", "received_at")

@@ -31,6 +31,11 @@ def time_slice(rows: DataFrame, time: ColumnOrName, width: timedelta) -> Column:
     return floor_time(time, max(width // factor, MICROSECOND))
 
 
+def number_slice(number: str) -> Column:
+    """The slice that an offset or line number falls in. As those are unique, it holds at most 65,536 rows."""
+    return F.shiftright(number, 16)
+
+
 def _rows_before(partition: Sequence[str], *order: ColumnOrName) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -13,9 +13,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseward.functions.text import NUMBER, WHITE_SPACE, parse_number, trimmed, whole, without
+from pulseward.functions.text import NUMBER, WHITE_SPACE, non_empty, parse_number, trimmed, whole, without
 from pulseward.functions.times import iso_seconds, parse_iso, parse_stamp, span_micros
 from pulseward.operators.frames import computed_once, lookup, stacked
+from pulseward.storage.folders import materialize
 
 
 @dataclass(frozen=True)
@@ -101,8 +102,8 @@ def run_files(rows: DataFrame, *families: Family) -> DataFrame:
 
 def with_identity_of_file(rows: DataFrame, lines: DataFrame, *families: Family) -> DataFrame:
     """Like `run_files`, for many `rows` a file: the names in `lines` are parsed once and joined to them."""
-    files = run_files(lines.select("file_path").distinct(), *families)
-    return lookup(rows, files, ["file_path"])
+    files = materialize(run_files(lines.select("file_path").distinct(), *families))
+    return lookup(rows, files, ["file_path"], salt="line_no")
 
 
 def catalog(lines: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ def samples(lines: DataFrame) -> DataFrame:
 def with_warm_up_flag(sampled: DataFrame, *families: Family) -> DataFrame:
     """The `samples` of these families' files, with `is_first` for the one that caught the process starting up."""
     first_lines = sampled.groupBy("file_path").agg(F.min("line_no").alias("first_line"))
-    return lookup(sampled, run_files(first_lines, *families), ["file_path"]).select(
+    return lookup(sampled, run_files(first_lines, *families), ["file_path"], salt="line_no").select(
         "file_path", "line_no", "family", "ts", "cpu_pct", "mem_mb", F.expr("line_no = first_line").alias("is_first")
     )
 
@@ -183,7 +184,7 @@ def inventory(lines: DataFrame, families: Sequence[Family] = FAMILIES) -> DataFr
 def container_samples(lines: DataFrame) -> DataFrame:
     """Every line of container statistics, `<cpu>%,<used> / <limit>`, as CPU percent and megabytes."""
     fields, used = F.col("_fields"), F.col("_used")
-    amount = F.regexp_extract(used, whole(rf"({NUMBER}) *(?:{'|'.join(MEMORY_UNITS)})"), 1).try_cast("double")
+    amount = non_empty(F.regexp_extract(used, whole(rf"({NUMBER}) *(?:{'|'.join(MEMORY_UNITS)})"), 1)).cast("double")
     factor = F.coalesce(*(F.when(used.endswith(unit), megabytes) for unit, megabytes in MEMORY_UNITS.items()))
     elapsed_us = (F.col("line_no") - 1) * span_micros(STATS_INTERVAL)
     return (

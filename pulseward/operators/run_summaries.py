@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pulseward.functions.times import HOUR, micros_between, seconds_between, shifted
 from pulseward.operators import run_logs
-from pulseward.operators.frames import lookup, stacked
-from pulseward.operators.ordered import as_of_join, numbered, with_preceding
+from pulseward.operators.frames import stacked
+from pulseward.operators.ordered import as_of_join, number_slice, numbered, with_preceding
 from pulseward.operators.run_logs import SENDER_LOG, STORE_LOG, WRITE_LOG, Family, candidates, run_files
 from pulseward.rules import LOW_SHARE, RUN_SECONDS
 
@@ -45,8 +45,10 @@ def sender_summary(lines: DataFrame) -> DataFrame:
         .groupBy("file_path", "cpu_pct", "mem_mb")
         .agg(F.count("ts").alias("n"), F.min(F.when(F.isnotnull("ts"), F.col("line_no"))).alias("line_no"))
     )
-    files = tallies.groupBy("file_path").agg(F.sum("n").alias("logged"), F.min("line_no").alias("first_line"))
-    has_first = F.col("line_no") == F.col("first_line")
+    in_order = with_preceding(
+        tallies, ["file_path"], ["line_no"], slice_by=number_slice("line_no"), before=(F.sum, "n")
+    )
+    has_first = F.expr("n > 0 AND zeroifnull(before) = 0")
     n_later = F.col("n") - has_first.cast("int")
 
     def use(name: str, value: Column) -> list[Column]:
@@ -57,8 +59,10 @@ def sender_summary(lines: DataFrame) -> DataFrame:
             F.max(later).alias(f"max_{name}"),
         ]
 
-    per_file = lookup(tallies, files, ["file_path"]).groupBy("file_path", "logged")
-    return run_files(per_file.agg(*use("cpu", F.col("cpu_pct")), *use("mem", F.col("mem_mb"))), SENDER_LOG)
+    per_file = in_order.groupBy("file_path").agg(
+        *use("cpu", F.col("cpu_pct")), *use("mem", F.col("mem_mb")), F.sum("n").alias("logged")
+    )
+    return run_files(per_file, SENDER_LOG)
 
 
 def with_completeness(senders: DataFrame, run_seconds: int = RUN_SECONDS) -> DataFrame:

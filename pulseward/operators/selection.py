@@ -30,7 +30,8 @@ def selected_beds(requests: DataFrame, zones: DataFrame) -> DataFrame:
     request = ("request_id", "requested_at", "range_hours")
     requests = requests.withColumn("range_hours", range_hours("range_label"))
     ticked_zones = requests.select(*request, F.explode(F.array_distinct("zone_names")).alias("zone_name"))
-    through_zones = lookup(ticked_zones, zone_beds(zones), ["zone_name"]).withColumn("typed", F.lit(False))
+    ranges = lookup(ticked_zones, zones, ["zone_name"], salt="request_id")
+    through_zones = zone_beds(ranges).withColumn("typed", F.lit(False))
     return (
         stacked([through_zones, _named_beds(requests, *request)])
         .groupBy(*request, "bed_number")
@@ -62,7 +63,7 @@ def empty_requests(requests: DataFrame, zones: DataFrame) -> DataFrame:
     zones_only = requests.where(typed_bed().isNull() & ~ticks_a_bed)
     ticked = zones_only.select("request_id", F.explode_outer("zone_names").alias("zone_name"))
     return (
-        lookup(ticked, zones.where("lo <= hi"), ["zone_name"], "left")
+        lookup(ticked, zones.where("lo <= hi"), ["zone_name"], "left", salt="request_id")
         .groupBy("request_id")
         .agg(F.count("lo").alias("known_zones"))
         .where("known_zones = 0")
@@ -74,5 +75,5 @@ def only_selected(readings: DataFrame, requests: DataFrame, zones: DataFrame) ->
     """The readings of the beds that any request selects. A popular zone is expanded only once."""
     ticked = requests.select(F.explode("zone_names").alias("zone_name")).distinct()
     beds = stacked([zone_beds(zones.join(ticked, "zone_name", "left_semi")), _named_beds(requests)])
-    kept = lookup(readings, beds.select("bed_number").distinct(), ["bed_number"], "left_semi")
+    kept = lookup(readings, beds.select("bed_number").distinct(), ["bed_number"], "left_semi", salt="seq")
     return kept.select(*readings.columns)

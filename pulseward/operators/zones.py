@@ -9,21 +9,22 @@ from pulseward.rules import OTHER_ZONE
 
 
 def zone_beds(zones: DataFrame) -> DataFrame:
-    """One row (`zone_name`, `bed_number`) for every bed of every zone."""
-    beds = expand_range(zones, "lo", "hi", "_number")
-    return beds.select("zone_name", F.col("_number").cast("string").alias("bed_number"))
+    """Each row with a zone's range once for every `bed_number` from its `lo` to its `hi`."""
+    beds = expand_range(zones, "lo", "hi", "bed_number").drop("lo", "hi")
+    return beds.withColumn("bed_number", F.col("bed_number").cast("string"))
 
 
-def with_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
+def with_zone(rows: DataFrame, zones: DataFrame, salt: str = "bed_number") -> DataFrame:
     """Add the `zone_name` that holds the leading digits of `bed_number`, or `Other`.
 
     Of overlapping zones the one that starts lowest wins, then the lowest name. Settling that per bed
-    number first turns the range lookup into an equi-join, which needs no broadcast of the zones.
+    number first turns the range lookup into an equi-join. If a bed has many rows, name as `salt` a
+    column that tells them apart.
     """
     owners = (
         expand_range(zones, "lo", "hi", "_number")
         .groupBy("_number")
         .agg(F.min(F.struct("lo", "zone_name"))["zone_name"].alias("zone_name"))
     )
-    labelled = lookup(rows.withColumn("_number", leading_number("bed_number")), owners, ["_number"], "left")
+    labelled = lookup(rows.withColumn("_number", leading_number("bed_number")), owners, ["_number"], "left", salt=salt)
     return labelled.select(*rows.columns, F.coalesce("zone_name", F.lit(OTHER_ZONE)).alias("zone_name"))

@@ -34,7 +34,7 @@ from pulseward.sources.tables import read_messages, read_table
 from pulseward.sources.text_files import read_lines
 from pulseward.sources.topics import topic_at
 from pulseward.storage.folders import materialize
-from pulseward.streaming import load_test
+from pulseward.streaming import throughput
 from pulseward.streaming.ingest import DEFAULT_RATE, Ingest, StandbyIngest, audit_log_name
 from pulseward.streaming.job import StreamJob
 from pulseward.streaming.readings import DistinctReadings, LatestReadings, Subscriptions
@@ -316,6 +316,6 @@ def dedupe_readings_stream(
 def ingest_throughput_sweep(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Measure how fast the whole topic reaches each of the four kinds of store as its batches grow."""
     out = output_folder(spark, out_dir, "ingest_throughput_sweep")
-    return load_test.sweep(
+    return throughput.sweep(
         read_messages(spark, data_dir), _targets(spark, data_dir, TEST_PROFILE), out
     )

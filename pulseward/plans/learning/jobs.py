@@ -27,7 +27,7 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the low, middle and high heart rate of every zone and day."""
     readings = read_table(spark, data_dir, "readings").where(is_complete())
-    return sketches.rate_percentiles(with_zone(readings, read_table(spark, data_dir, "zones")))
+    return sketches.rate_percentiles(with_zone(readings, read_table(spark, data_dir, "zones"), salt="seq"))
 
 
 def approx_active_beds(spark: SparkSession, data_dir: str) -> DataFrame:

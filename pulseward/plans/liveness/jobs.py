@@ -113,9 +113,12 @@ def watch_heartbeats_stream(
     topic: str | None = None,
     follow_every_s: int | None = None,
 ) -> DataFrame:
-    """Watch the liveness topic up to `as_of`, and raise events for silent masters, silent pairs and recoveries."""
+    """Watch the liveness topic, and raise events for silent masters, silent pairs and recoveries.
+
+    It replays the topic up to `as_of` or, with `follow_every_s`, follows it in real time.
+    """
     out = output_folder(spark, out_dir, "watch_heartbeats_stream")
-    watch = HeartbeatWatch(spark, out, _clusters(spark, data_dir), until=as_of)
+    watch = HeartbeatWatch(spark, out, _clusters(spark, data_dir), until=None if follow_every_s else as_of)
     watch.run(message_stream(spark, data_dir, "heartbeat_messages", topic), follow_every_s)
     watch.tick(as_of)
     return watch.events.read()

@@ -77,7 +77,7 @@ def zone_alert_rollup(spark: SparkSession, data_dir: str, *, as_of: datetime = S
 def assign_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every reading with the zone of its bed."""
     readings = read_table(spark, data_dir, "readings").select("seq", "bed_number")
-    return with_zone(readings, read_table(spark, data_dir, "zones"))
+    return with_zone(readings, read_table(spark, data_dir, "zones"), salt="seq")
 
 
 def select_beds(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

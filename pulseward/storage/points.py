@@ -75,7 +75,7 @@ class HourlyRollup:
         """
         hour = floor_time("ts", HOUR).alias("hour_start")
         touched = incoming.select("bed_number", hour).distinct()
-        stored = lookup(readings.where(is_complete()).select("*", hour), touched, self._KEY, "left_semi")
+        stored = lookup(readings.where(is_complete()).select("*", hour), touched, self._KEY, "left_semi", salt="seq")
         writes = stacked([stored, incoming.withColumnRenamed("seq", "message_seq")])
         rate = F.coalesce(F.max_by("heart_rate", "message_seq"), F.max_by("heart_rate", "seq"))
         points = writes.groupBy(*POINT_KEY).agg(rate.alias("heart_rate"))

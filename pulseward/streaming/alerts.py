@@ -58,7 +58,7 @@ class LiveAlerts(StreamJob):
         nearby = self.panes.read(days_in(reach, F.col("day"))).withColumn("day", utc_date("tick_ts"))
         sums = {"n": F.col("n"), "rate_sum": F.col("rate_sum")}
         ticks = with_trailing_sums(
-            lookup(nearby, reach, ["bed_number", "day"]), ["bed_number"], "tick_ts", self._spans, sums
+            nearby.join(reach, ["bed_number", "day"]), ["bed_number"], "tick_ts", self._spans, sums
         )
         revised = ticks.where("tick_ts >= revise_from").select("bed_number", "tick_ts", *verdict("n", "rate_sum"))
         self.alerts.upsert(revised, batch_id)
@@ -96,8 +96,10 @@ class AlertChanges(StreamJob):
         touched = batch.groupBy("bed_number").agg(F.min("minute_start").alias("revise_from"))
         first_day = batch.agg(utc_date(F.min("minute_start"))).first()[0]
         is_revised = F.col("minute_start") >= F.col("revise_from")
-        notices = lookup(self.changes.read(), touched, ["bed_number"])
-        minutes = lookup(self.minutes.read(since=first_day), touched, ["bed_number"]).where(is_revised)
+        notices = lookup(self.changes.read(), touched, ["bed_number"], salt="minute_start")
+        minutes = lookup(self.minutes.read(since=first_day), touched, ["bed_number"], salt="minute_start").where(
+            is_revised
+        )
 
         # A level holds until the next notice, so the last earlier notice stands in for all older minutes.
         level_before = (
@@ -141,7 +143,8 @@ class ZoneMinutes(StreamJob):
             *(F.count_if(alert_level("heart_rate") == level).alias(f"n_{level}") for level in (CRITICAL, ELEVATED)),
         )
         sums = (F.sum(name).alias(name) for name in self.table.values if name != "max_hr")
-        return with_zone(beds, self._zones).groupBy(*self.table.keys).agg(F.max("max_hr").alias("max_hr"), *sums)
+        zoned = with_zone(beds, self._zones, salt="minute_start")
+        return zoned.groupBy(*self.table.keys).agg(F.max("max_hr").alias("max_hr"), *sums)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.table.accumulate(batch, batch_id, max_hr=F.max)

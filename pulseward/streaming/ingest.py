@@ -12,7 +12,7 @@ from pulseward.concurrency import concurrently
 from pulseward.functions.times import stamp
 from pulseward.functions.wire import audit_line
 from pulseward.operators.failover import with_lock_holder
-from pulseward.operators.frames import literal_rows, stacked
+from pulseward.operators.frames import cached, literal_rows, stacked
 from pulseward.operators.messages import DEAD_LETTERS, dead_letters, decode_messages, is_valid
 from pulseward.operators.run_logs import WRITE_LOG, run_file_name
 from pulseward.rules import DEFAULT_ACTIVE_DB, MASTER, STANDBYS
@@ -114,9 +114,11 @@ class StandbyIngest(Ingest):
         self.consumed = BatchLog(spark, f"{root}/consumed", _CONSUMED)
         self._locks = locks
 
-    def condense(self, batch: DataFrame) -> DataFrame:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         held = with_lock_holder(batch, self._locks, "received_at").withColumnRenamed("holder", "consumer_id")
-        return held.where(F.col("consumer_id").isin(*STANDBYS))
+        with cached(held.where(F.col("consumer_id").isin(*STANDBYS))) as (taken, count):
+            if count:
+                super().process(taken, batch_id)
 
     def _deliver(self, readings: DataFrame, batch_id: int) -> dict[str, Exception]:
         """A standby logs a reading after each store that took it."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseward.functions.times import MILLISECOND, SECOND
-from pulseward.operators.frames import empty
+from pulseward.operators.frames import cached, empty
 
 # State that remembers every message outgrows the heap, so it goes to disk unless the session says otherwise.
 _STATE_ON_DISK = {
@@ -59,28 +59,33 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root
+        self._writing = threading.Lock()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any operator that keeps state."""
         return stream
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        """Reduce a micro-batch to what `process` needs. The result is computed once and cached."""
+        """Reduce a micro-batch to what `process` needs. The result is cached.
+
+        If `prepare` keeps state, this must read the batch exactly once, which a join does not promise.
+        """
         return batch
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Update the job's tables. After a stop, the same batch may come again under the same id."""
 
+    def on_idle(self) -> None:
+        """Called once an interval while a followed stream brings nothing. Spark runs no batch then."""
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful query's own session has adaptive execution off. A union takes on its left side's session.
-        rows = self.condense(empty(self.spark, batch.schema.toDDL()).union(batch)).persist()
-        try:
-            # Spark saves a batch's state only if all of it is read, even when no table needs it again.
-            if rows.count():
+        adaptive = empty(self.spark, batch.schema.toDDL()).union(batch)
+        # Spark saves a batch's state only if all of it is read, even when no table needs it again.
+        with cached(self.condense(adaptive)) as (rows, count), self._writing:
+            if count:
                 self.process(rows, batch_id)
-        finally:
-            rows.unpersist()
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow the stream at an interval or, without one, work off what has arrived and stop."""
@@ -91,4 +96,14 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame, follow_every_s: float | None = None) -> None:
         """Process everything that arrived since the last run and return or, with an interval, keep following."""
-        self.start(stream, follow_every_s * SECOND if follow_every_s else None).awaitTermination()
+        if not follow_every_s:
+            self.start(stream).awaitTermination()
+            return
+        query = self.start(stream, follow_every_s * SECOND)
+        try:
+            while not query.awaitTermination(follow_every_s):
+                if query.lastProgress and not query.status["isDataAvailable"]:
+                    with self._writing:
+                        self.on_idle()
+        finally:
+            query.stop()

@@ -5,7 +5,7 @@ extends or unites sessions, and whatever it disproves is withdrawn from the job'
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -88,7 +88,7 @@ class HeartbeatWatch(StreamJob):
     """Reports `master_silent`, `all_silent` and `recovered` events. It starts and stops no process.
 
     Its clock is the newest beat of any cluster less `lateness`, so a silent cluster is reported without
-    waiting for its own next beat. When the whole topic is silent, `tick` moves the clock on.
+    waiting for its own next beat. While the whole topic is silent, the wall clock takes over.
     """
 
     RULES = (MASTER_SILENT, ALL_SILENT)
@@ -122,6 +122,9 @@ class HeartbeatWatch(StreamJob):
         self.activity.add(batch, batch_id)
         self.tick(_newest(batch, "last_ts") - self._lateness)
 
+    def on_idle(self) -> None:
+        self.tick(datetime.now(UTC) - self._lateness)
+
     def _events_until(self, now: datetime) -> DataFrame:
         rule_name = F.col("rule")
         starts = launches(self._clusters).withColumn("rule", F.explode(F.lit([rule.name for rule in self.RULES])))
@@ -138,7 +141,7 @@ class HeartbeatWatch(StreamJob):
         )
 
     def tick(self, now: datetime) -> None:
-        """Write the events that are due by `now` and not yet written. Call it between batches only."""
+        """Write the events that are due by `now` and not yet written. Do not call it while the job runs."""
         if not self.events.is_new():
             # The clock never runs back behind what was reported.
             now = max(in_utc(now), _newest(self.events.read(), "event_ts") + MICROSECOND)
@@ -175,7 +178,7 @@ class UncoveredMessages(StreamJob):
         self.coverage.add(self.coverage.sessions_of(beats), batch_id)
 
         reach = batch.groupBy("cluster_id").agg(F.min("received_at").alias("reach_from"))
-        flagged = lookup(self.uncovered.read(), reach, ["cluster_id"]).where("received_at >= reach_from")
+        flagged = lookup(self.uncovered.read(), reach, ["cluster_id"], salt="seq").where("received_at >= reach_from")
         fresh = batch.where(F.isnotnull("seq")).join(flagged, "seq", "left_anti")
         covered_until = shifted("last_ts", ALIVE_FOR).alias("covered_until")
         alive = self.coverage.table.read().select("cluster_id", F.col("first_ts").alias("ts"), covered_until)

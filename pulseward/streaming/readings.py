@@ -34,10 +34,10 @@ class Subscriptions(StreamJob):
         sizes = stream.select("seq", "cluster_id", "received_at", F.octet_length("payload").alias("size"))
         return first_deliveries(sizes, self._redelivery_horizon)
 
-    def condense(self, batch: DataFrame) -> DataFrame:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         consumed = F.col("received_at") >= F.col("started_at")
-        return (
-            lookup(batch, self._launches, ["cluster_id"])
+        amounts = (
+            lookup(batch, self._launches, ["cluster_id"], salt="seq")
             .groupBy("cluster_id")
             .agg(
                 F.count_if(~consumed).alias("skipped"),
@@ -47,9 +47,7 @@ class Subscriptions(StreamJob):
                 F.max(F.when(consumed, F.col("seq"))).alias("last_seq"),
             )
         )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.accumulate(batch, batch_id, first_seq=F.min, last_seq=F.max)
+        self.table.accumulate(amounts, batch_id, first_seq=F.min, last_seq=F.max)
 
     def read(self) -> DataFrame:
         """One row per known cluster, with zeros for those that have had no message."""

@@ -1,14 +1,13 @@
 """Measures how fast batches of messages are decoded and delivered to each kind of store."""
 
 import time
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseward.operators.frames import literal_rows, stacked
+from pulseward.operators.frames import cached, literal_rows, stacked
 from pulseward.operators.messages import valid_readings
 from pulseward.operators.routing import Target
 from pulseward.sinks.stores import native_folders, read_all
@@ -16,12 +15,6 @@ from pulseward.sinks.stores import native_folders, read_all
 _TIMINGS = "n_batches int, target_name string, target_kind string, offered bigint, decode_s double, write_s double"
 
 
-def _seconds(action: Callable[[], object]) -> float:
-    started = time.perf_counter()
-    action()
-    return time.perf_counter() - started
-
-
 def _batches(messages: DataFrame, first_seq: int, last_seq: int, count: int) -> Iterator[DataFrame]:
     bounds = (first_seq + (last_seq + 1 - first_seq) * index // count for index in range(count + 1))
     return (messages.where(F.col("seq").between(start, end - 1)) for start, end in pairwise(bounds))
@@ -40,13 +33,13 @@ def sweep(messages: DataFrame, targets: Sequence[Target], root: str, steps: Sequ
     for n_batches in steps:
         stores = native_folders(spark, f"{root}/in_{n_batches}_batches", targets)
         for batch_id, batch in enumerate(_batches(messages, first_seq, last_seq, n_batches)):
-            readings = valid_readings(batch).persist()
             started = time.perf_counter()
-            offered, decode_s = readings.count(), time.perf_counter() - started
-            for name, store in stores.items():
-                write_s = _seconds(partial(store.append, readings, batch_id))
-                timings.append((n_batches, name, kinds[name], offered, decode_s, write_s))
-            readings.unpersist()
+            with cached(valid_readings(batch)) as (readings, offered):
+                decode_s = time.perf_counter() - started
+                for name, store in stores.items():
+                    started = time.perf_counter()
+                    store.append(readings, batch_id)
+                    timings.append((n_batches, name, kinds[name], offered, decode_s, time.perf_counter() - started))
         contents.append(read_all(spark, stores).withColumn("n_batches", F.lit(n_batches)))
 
     step = ["n_batches", "target_name"]

@@ -67,6 +67,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    """A result's physical plan: the final one if it has run, otherwise the one that it would start with."""
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def text_below(folder: Path) -> list[str]:
     """The lines of all part files below a folder, in name order."""
     return [line for part in sorted(folder.rglob("part-*")) for line in part.read_bytes().decode().split("\n")[:-1]]

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseward.functions.times import DAY, SECOND, floor_time
+from pulseward.operators import frames
 from pulseward.operators.frames import collect_settings, expand_range, lookup
 from pulseward.operators.ordered import as_of_join, sum_over_ranges, with_preceding
 from pulseward.operators.stretches import at_start, highest, sessions, stretches, total
 from pulseward.operators.trailing import with_trailing_sums
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, plan_of, rows_of
 
 SCHEMA = "key string, ts timestamp, id bigint, value int"
 WIDTHS = [SECOND, 17 * SECOND, DAY]
@@ -163,14 +164,25 @@ def test_a_large_table_is_not_taken_for_settings(spark):
         collect_settings(spark.range(4), at_most=3)
 
 
-def test_lookup_lets_spark_split_a_hot_key_when_it_cannot_broadcast(spark):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_lookup_gives_the_rows_of_a_plain_join_whether_it_broadcasts_or_salts(spark, monkeypatch, how):
+    facts = frame(spark, SCHEMA, [*events(9), (None, at(0), -1, 0), ("h", at(0), None, 0)])
+    dimension = frame(spark, "key string, label string", [("h", "x" * 500), ("h", "twice"), ("a", None), (None, "")])
+    for limit, strategy in [(1000, "BroadcastHashJoin"), (500, "SortMergeJoin")]:
+        monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
+        joined = lookup(facts, dimension, ["key"], how, salt="id")
+        assert strategy in plan_of(joined)
+        assert rows_of(joined) == rows_of(facts.join(dimension, "key", how))
+
+
+def test_spark_splits_the_lanes_of_a_key_that_is_too_hot_for_the_salt_alone(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.shuffle.partitions", 400)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    facts = session.range(90_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id % 997)"))
-    per_key = lookup(facts, facts.groupBy("key").agg(F.min("id").alias("first")), ["key"]).groupBy("key")
-    result = per_key.agg(F.sum(F.expr("id - first")))
+    facts = session.range(600_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id % 997)"))
+    joined = lookup(facts, facts.groupBy("key").agg(F.min("id").alias("first")), ["key"], salt="id")
+    result = joined.groupBy("key").agg(F.sum(F.expr("id - first")))
     assert len(result.collect()) == 997
-    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(result)

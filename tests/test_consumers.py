@@ -133,6 +133,21 @@ def test_a_silence_is_reported_once_without_waiting_for_the_clusters_next_beat(s
     assert spark.read.parquet(f"{tmp_path}/events/changes/*").count() == 3
 
 
+def test_a_following_watch_reports_by_the_wall_clock_when_the_whole_topic_is_silent(spark, tmp_path):
+    stream = Feed(spark, tmp_path / "beats", "heartbeat_messages").add([(1, 1, beat_payload("master"), at(1))])
+
+    class StopsWhenIdle(HeartbeatWatch):
+        def on_idle(self) -> None:
+            super().on_idle()
+            raise InterruptedError
+
+    watch = StopsWhenIdle(spark, str(tmp_path), frame(spark, "consumer_clusters", [(1, at(0), None, None)]))
+    with pytest.raises(InterruptedError):
+        watch.run(stream, follow_every_s=1)
+    assert rows_of(watch.events.read()) == [(1, "all_silent", at(11)), (1, "master_silent", at(16))]
+    assert not spark.streams.active
+
+
 def test_the_board_can_be_read_at_any_tick_while_the_stream_is_idle(spark, tmp_path):
     alerts = LiveAlerts(spark, str(tmp_path), HOUR)
     alerts.run(Feed(spark, tmp_path / "in", "readings").add([(1, "501", at(-1800), 70), (2, "501", at(-10), 130)]))

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from pulseward.cli import all_jobs
+from pulseward.operators import frames
 from pulseward.operators.charts import history_of_bed
 from pulseward.sources import tables
-from tests.support import at
+from tests.support import at, plan_of
 
 JOBS = all_jobs()
 
@@ -25,16 +26,13 @@ DECLARATIVE = (
 def large(spark, monkeypatch):
     """A session that plans as if no table were small."""
     monkeypatch.setattr(tables, "_SMALLEST_SPLIT_BYTES", 0)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
     return session
 
 
-def plan_of(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize("job", DECLARATIVE)
 def test_no_plan_pairs_all_rows_funnels_them_through_one_task_or_calls_python(large, odd_dir, job):
     assert not re.findall(
