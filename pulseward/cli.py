@@ -48,7 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds <table>.parquet")
+        command.add_argument("data_dir", nargs="?", default=".", help="the folder that holds <table>.parquet")
         command.add_argument("--save", help="write the result as Parquet to this new folder instead of showing it")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pulseward.operators.frames import stacked
 from pulseward.operators.heartbeats import silences
 from pulseward.operators.ordered import as_of_join, time_slice, with_preceding
 from pulseward.operators.stretches import at_start, stretches
-from pulseward.rules import ALIVE_FOR, ALL_SILENT, ESCALATION_WAIT, MASTER, MASTER_SILENT, STANDBYS
+from pulseward.rules import ALIVE_FOR, ALL_SILENT, ESCALATION_WAIT, MASTER, MASTER_SILENT, STANDBYS, SilenceRule
 
 CLUSTER = ["cluster_id"]
 _LOCK_SLICE = 5 * MINUTE
@@ -34,10 +34,12 @@ def with_lock_holder(rows: DataFrame, locks: DataFrame, at: str) -> DataFrame:
     return found.select(*rows.columns, "lock.holder")
 
 
-def master_outages(beats: DataFrame, clusters: DataFrame, as_of: datetime) -> DataFrame:
+def master_outages(
+    beats: DataFrame, clusters: DataFrame, as_of: datetime, rule: SilenceRule = MASTER_SILENT
+) -> DataFrame:
     """The silences after which the first standby takes over, of `kind` `lag` or, before any beat, `startup`."""
     kind = F.when(F.isnull("last_seen"), "startup").otherwise("lag").alias("kind")
-    found = silences(beats, clusters, MASTER_SILENT, as_of)
+    found = silences(beats, clusters, rule, as_of)
     return found.select("cluster_id", kind, "last_seen", "detected_at", "resumed_at")
 
 
@@ -68,17 +70,24 @@ def limit_trade_off(beats: DataFrame, clusters: DataFrame, limits_s: Sequence[in
     )
 
 
-def joint_outages(beats: DataFrame, clusters: DataFrame, locks: DataFrame, as_of: datetime) -> DataFrame:
+def joint_outages(
+    beats: DataFrame,
+    clusters: DataFrame,
+    locks: DataFrame,
+    as_of: datetime,
+    rule: SilenceRule = ALL_SILENT,
+    wait: timedelta = ESCALATION_WAIT,
+) -> DataFrame:
     """The silences of master and first standby together, and whether the lock `blocked` the second standby.
 
     The second standby looks at the lock when it notices the silence and again after its wait. It does
     not listen for beats in between, so a `resumed_at` before `escalate_at` shows a false alarm.
     """
-    outages = silences(beats, clusters, ALL_SILENT, as_of).select(
+    outages = silences(beats, clusters, rule, as_of).select(
         "cluster_id",
         "last_seen",
         "detected_at",
-        shifted("detected_at", ESCALATION_WAIT).alias("escalate_at"),
+        shifted("detected_at", wait).alias("escalate_at"),
         "resumed_at",
     )
     looks = outages.withColumn("looked_at", F.explode(F.array("detected_at", "escalate_at")))

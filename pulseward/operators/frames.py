@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 SALT_LANES = 16
 
+_MIN_ROWS_PER_TASK = 20_000
 _RANGE_BLOCK = 4096
 
 
@@ -42,10 +43,15 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """The rows, computed now and cached for the length of a block, and their number. Lost parts are recomputed."""
+    """The rows, computed now and cached for the length of a block, and their number.
+
+    Few rows come in few partitions, so that writing them does not scatter tiny files. What a lost
+    executor held is computed again.
+    """
     rows.persist()
     try:
-        yield rows, rows.count()
+        count = rows.count()
+        yield rows.coalesce(count // _MIN_ROWS_PER_TASK + 1), count
     finally:
         rows.unpersist()
 

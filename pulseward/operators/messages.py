@@ -24,7 +24,8 @@ _REJECT_REASON = """
          WHEN bed_number_kind IS NULL OR timestamp_kind IS NULL OR heart_rate_kind IS NULL THEN 'missing_key'
          WHEN bed_number IS NULL THEN 'bad_bed'
          WHEN heart_rate IS NULL THEN 'bad_rate'
-         WHEN ts IS NULL THEN 'bad_time' END
+         WHEN ts IS NULL THEN 'bad_time'
+         WHEN ts NOT BETWEEN '0001-01-01T00:00:00Z' AND '9999-12-31T23:59:59.999999Z' THEN 'bad_time' END
 """
 
 

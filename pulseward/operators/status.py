@@ -1,6 +1,6 @@
 """The operations page of every cluster."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,9 @@ SECTIONS = ("consumer", "store", "container")
 STORE_PREFIX = "influxdb"
 
 
-def consumer_status(clusters: DataFrame, beats: DataFrame, locks: DataFrame, as_of: datetime) -> DataFrame:
+def consumer_status(
+    clusters: DataFrame, beats: DataFrame, locks: DataFrame, as_of: datetime, max_age: timedelta = ALIVE_FOR
+) -> DataFrame:
     """Three rows per cluster: each consumer's role, latest beat and whether it is `active` or `down`."""
     known = F.col("ts") <= instant(as_of)
     last_beats = beats.where(known).groupBy("cluster_id").agg(
@@ -36,7 +38,7 @@ def consumer_status(clusters: DataFrame, beats: DataFrame, locks: DataFrame, as_
             F.concat(F.lit("consumer_"), "consumer_id").alias("name"),
             F.when(leads, "master").otherwise("standby").alias("role"),
             "last_seen",
-            F.when(shifted("last_seen", ALIVE_FOR) >= instant(as_of), "active").otherwise("down").alias("status"),
+            F.when(shifted("last_seen", max_age) >= instant(as_of), "active").otherwise("down").alias("status"),
         )
     )
 

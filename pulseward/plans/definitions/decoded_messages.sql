@@ -34,5 +34,5 @@ SELECT seq, cluster_id, received_at, bed_number, heart_rate,
             WHEN coalesce(n_keys, 0) < 3 THEN 'missing_key'
             WHEN bed_number IS NULL THEN 'bad_bed'
             WHEN heart_rate IS NULL THEN 'bad_rate'
-            WHEN ts IS NULL THEN 'bad_time' END AS reject_reason
+            WHEN ts IS NULL OR year(ts) NOT BETWEEN 1 AND 9999 THEN 'bad_time' END AS reject_reason
 FROM texts LEFT JOIN objects USING (seq) LEFT JOIN typed USING (seq)

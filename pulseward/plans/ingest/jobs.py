@@ -46,7 +46,7 @@ TEST_PROFILE = "test"
 
 def _device_lines(spark: SparkSession, data_dir: str, folder: str | None, prefix: str) -> DataFrame:
     if folder:
-        return read_lines(spark, folder)
+        return read_lines(spark, folder, strict=True)
     return read_table(spark, data_dir, "device_lines").where(F.col("file_path").startswith(prefix))
 
 

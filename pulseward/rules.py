@@ -1,4 +1,4 @@
-"""The clinical and operational limits that decide results. Operators take them as defaults."""
+"""The clinical and operational limits that decide results."""
 
 from dataclasses import dataclass
 from datetime import timedelta

@@ -24,14 +24,15 @@ def _owning_file(path: Column, name: Column) -> Column:
     return F.when(name.rlike(r"\Apart-[0-9]{5}") & path.contains("/"), unbatched).otherwise(path)
 
 
-def read_lines(spark: SparkSession, root: str, containing: Sequence[str] = ()) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, containing: Sequence[str] = (), *, strict: bool = False) -> DataFrame:
     """The lines below `root`: `file_path` (relative to it), `line_no` (from 1) and `line_text`.
 
     Lines end at LF and keep a CR, which the parsers trim. A folder of part files counts as one file.
     With `containing`, only files whose path holds one of those texts are opened. A file that cannot be
-    read is skipped. Large files are split over tasks, and numbering costs nothing unless it is used.
+    read is skipped, or with `strict` an error. Large files are split over tasks, and numbering costs
+    nothing unless it is used.
     """
-    text = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True).text(
+    text = spark.read.options(ignoreCorruptFiles=not strict, ignoreMissingFiles=not strict).text(
         root, lineSep="\n", recursiveFileLookup=True
     )
     uri = F.col("_metadata.file_path")

@@ -25,6 +25,7 @@ def test_each_reject_gets_the_first_reason_that_applies(spark):
     cases = {
         message(): None,
         message(bed="501"): None,
+        message(time='"0001-01-01T00:00:00"'): None,
         message(bed='""', rate="-2147483648"): None,
         message(extra=', "note": {"a": 1, "a": 2}'): None,
         message(rate='"x"', extra=', "heart_rate": 81'): None,
@@ -50,6 +51,7 @@ def test_each_reject_gets_the_first_reason_that_applies(spark):
         message(extra=', "heart_rate": null'): "bad_rate",
         message(time='"12:00"'): "bad_time",
         message(time="1749118028131"): "bad_time",
+        message(time='"9999-12-31T23:00:00-01:00"'): "bad_time",
     }
     reasons = rows_of(decode_messages(as_messages(spark, cases)), "seq", "reject_reason")
     assert dict(zip(cases, (reason for _, reason in reasons), strict=True)) == cases

@@ -7,7 +7,10 @@ import pytest
 from pulseward.cli import all_jobs
 from pulseward.operators import frames
 from pulseward.operators.charts import history_of_bed
+from pulseward.operators.ordered import SLICE_FACTOR
+from pulseward.plans.sql import result_statements
 from pulseward.sources import tables
+from tests.comparison import assert_same_rows, run_sql
 from tests.support import at, plan_of
 
 JOBS = all_jobs()
@@ -62,6 +65,15 @@ def test_a_large_table_is_read_and_parsed_once(large, odd_dir, job, table):
     assert plan_of(result).count(f"/{table}.parquet") == 1
 
 
+@pytest.mark.parametrize(
+    "job",
+    ["assign_zone", "alert_summary", "bed_history", "chart_series", "failover_missed_readings", "route_targets"],
+)
+def test_salted_joins_and_finer_slices_change_no_result(large, odd_dir, job):
+    large.conf.set(SLICE_FACTOR, 777)
+    assert_same_rows(JOBS[job](large, odd_dir), run_sql(result_statements()[job], odd_dir))
+
+
 def test_payloads_are_parsed_in_one_place_however_many_filters_follow(large, odd_dir):
     assert plan_of(JOBS["decode_heartbeats"](large, odd_dir).where("consumer_id = 'master'")).count("from_json") == 1
 
