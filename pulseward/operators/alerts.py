@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from pulseward.functions.levels import CRITICAL, ELEVATED, NORMAL, alert_level, verdict
 from pulseward.functions.text import joined_in_order
-from pulseward.functions.times import HOUR, in_trailing, shifted, span_micros
-from pulseward.operators.ordered import sum_over_ranges
+from pulseward.functions.times import DAY, HOUR, floor_time, in_trailing, shifted, span_micros
+from pulseward.operators.ordered import sum_over_ranges, with_preceding
 from pulseward.operators.selection import selection_order
 from pulseward.operators.stretches import highest, stretches, total
 from pulseward.operators.trailing import with_trailing_sums
@@ -115,6 +115,19 @@ def backtest(points: DataFrame, span: timedelta) -> DataFrame:
     return totals.select("bed_number", "ts", *verdict("n", "rate_sum"))
 
 
+def level_changes(means: DataFrame) -> DataFrame:
+    """The rows of `avg_hr` per bed and `minute_start` whose `level` is not the `previous_level`, at first normal."""
+    in_order = with_preceding(
+        means,
+        ["bed_number"],
+        ["minute_start"],
+        slice_by=floor_time("minute_start", DAY),
+        previous=(F.max, F.struct("minute_start", "avg_hr")),
+    )
+    levels = in_order.withColumns({"previous_level": alert_level("previous.avg_hr"), "level": alert_level("avg_hr")})
+    return levels.where("level != previous_level").drop("previous")
+
+
 def episodes(points: DataFrame, max_pause: timedelta = HOUR) -> DataFrame:
     """The unbroken stretches in which a bed's points all lay above the elevated limit."""
     found = stretches(

@@ -21,26 +21,24 @@ from pulseward.functions.times import (
 from pulseward.operators import kernels
 from pulseward.operators.frames import lookup
 from pulseward.operators.ordered import time_slice, with_preceding
-from pulseward.operators.points import is_complete, latest_points, recent_points
+from pulseward.operators.points import is_complete, latest_points
 from pulseward.operators.selection import typed_bed
-from pulseward.rules import LONGEST_RANGE, REAL_TIME_SPAN, range_span
+from pulseward.rules import LONGEST_RANGE, REAL_TIME_SPAN
 
 ORIGINS = ("historical", "real_time")
 
 
-def history_of_bed(readings: DataFrame, bed: str, range_label: str | None, as_of: datetime) -> DataFrame:
-    """One bed's points over a dashboard range. Both the bed and the range are applied at the scan."""
+def of_bed(points: DataFrame, bed: str) -> DataFrame:
+    """One bed's points. The id is compared as a value, and the comparison reaches the scan."""
     if not bed:
         raise ValueError("a bed is required")
-    return recent_points(readings.where(F.col("bed_number") == bed), range_span(range_label), as_of)
+    return points.where(F.col("bed_number") == bed)
 
 
 def typed_histories(readings: DataFrame, requests: DataFrame, as_of: datetime) -> DataFrame:
     """The points of every typed-in bed, once for each distinct `range_hours` that it was asked for."""
-    asked = (
-        requests.groupBy(typed_bed().alias("bed_number"))
-        .agg(F.sort_array(F.collect_set(range_hours("range_label"))).alias("ranges"))
-    )
+    ranges = F.sort_array(F.collect_set(range_hours("range_label"))).alias("ranges")
+    asked = requests.groupBy(typed_bed().alias("bed_number")).agg(ranges)
     in_reach = readings.where(in_trailing("ts", LONGEST_RANGE, as_of))
     age_in_hours = micros_between("ts", instant(as_of)) / span_micros(HOUR)
     return (
@@ -50,9 +48,8 @@ def typed_histories(readings: DataFrame, requests: DataFrame, as_of: datetime) -
     )
 
 
-def real_time_points(readings: DataFrame, as_of: datetime) -> DataFrame:
-    """Every bed's points of the last minute, each with its `age_us`."""
-    points = recent_points(readings, REAL_TIME_SPAN, as_of)
+def with_age(points: DataFrame, as_of: datetime) -> DataFrame:
+    """Add `age_us`, the microseconds from each point to `as_of`."""
     return points.withColumn("age_us", micros_between("ts", instant(as_of)))
 
 

@@ -29,7 +29,7 @@ from pulseward.plans.common import SNAPSHOT_TIME, message_stream, output_folder
 from pulseward.rules import DEFAULT_PROFILE
 from pulseward.schemas import READING_COLUMNS
 from pulseward.sinks.files import set_aside, write_csv, write_unless
-from pulseward.sinks.stores import mirror_folders, native_folders, read_all
+from pulseward.sinks.stores import holdings, mirror_folders, native_folders, read_all
 from pulseward.sources.tables import read_messages, read_table
 from pulseward.sources.text_files import read_lines
 from pulseward.sources.topics import topic_at
@@ -105,10 +105,13 @@ def publish_rate_sheets(
 def publish_readings(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: str | None = None
 ) -> DataFrame:
-    """Publish the stored readings as messages keyed by bed, to refill a topic."""
+    """Publish the stored readings as messages keyed by bed, to refill a topic.
+
+    A correction is published after the reading that it corrects, so it wins again when the topic is ingested.
+    """
     destination = topic_at(topic or f"{output_folder(spark, out_dir, 'publish_readings')}/topic")
     readings = read_table(spark, data_dir, "readings", spread=True)
-    skipped = write_unless(readings, ~is_complete(), lambda rows: destination.publish(encode_messages(rows)))
+    skipped = write_unless(readings, ~is_complete(), lambda rows: destination.publish(encode_messages(rows), "seq"))
     log.info("readings skipped for nulls: %d", skipped)
     messages = encode_messages(readings.where(is_complete()))
     return messages.select("seq", "msg_key", "payload", iso_millis("ts").alias("time_text"), "heart_rate")
@@ -152,18 +155,15 @@ def fan_out_outcomes(spark: SparkSession, data_dir: str, *, out_dir: str | None
     out = output_folder(spark, out_dir, "fan_out_outcomes")
     stores = mirror_folders(spark, f"{out}/stores", _targets(spark, data_dir, DEFAULT_PROFILE))
     readings = valid_readings(read_messages(spark, data_dir), "cluster_id", "received_at")
-    attempts = materialize(
-        routing.with_down_targets(readings, read_table(spark, data_dir, "service_probes"), list(stores))
-    )
+    probes = read_table(spark, data_dir, "service_probes")
+    attempts = materialize(routing.with_down_targets(readings, probes, list(stores)))
     failed = attempts.select(*readings.columns, F.explode("down_targets").alias("target_name"))
-    concurrently(
-        spark,
-        partial(set_aside, failed, f"{out}/failed_writes", "failed writes"),
-        *(
-            partial(store.append, attempts.where(~F.array_contains("down_targets", name)), 0)
-            for name, store in stores.items()
-        ),
-    )
+
+    def deliver(name: str) -> None:
+        stores[name].append(attempts.where(~F.array_contains("down_targets", name)), batch_id=0)
+
+    record_failures = partial(set_aside, failed, f"{out}/failed_writes", "failed writes")
+    concurrently(spark, record_failures, *(partial(deliver, name) for name in stores))
     return routing.write_outcomes(attempts, list(stores))
 
 
@@ -242,16 +242,7 @@ def ingest_four_stores(
     audit_name = audit_log_name(rate, routing.check_active_db(targets, active_db))
     stores = native_folders(spark, f"{out}/stores", targets)
     _consume(Ingest(spark, out, stores, audit_name=audit_name), data_dir, topic, follow_every_s)
-    return (
-        read_all(spark, stores)
-        .groupBy("target_name", "bed_number")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("heart_rate").alias("rate_sum"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        )
-    )
+    return holdings(read_all(spark, stores))
 
 
 def standby_takeover_ingest(
@@ -316,6 +307,4 @@ def dedupe_readings_stream(
 def ingest_throughput_sweep(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Measure how fast the whole topic reaches each of the four kinds of store as its batches grow."""
     out = output_folder(spark, out_dir, "ingest_throughput_sweep")
-    return throughput.sweep(
-        read_messages(spark, data_dir), _targets(spark, data_dir, TEST_PROFILE), out
-    )
+    return throughput.sweep(read_messages(spark, data_dir), _targets(spark, data_dir, TEST_PROFILE), out)

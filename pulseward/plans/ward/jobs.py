@@ -1,7 +1,10 @@
-"""Jobs behind the ward dashboard: bed selection, series, alerts and zones."""
+"""Jobs behind the ward dashboard: bed selection, series, alerts and zones.
+
+A job that takes `store` can read a daily store instead of the table `readings`, opening only the days in range.
+"""
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +15,10 @@ from pulseward.operators.frames import stacked
 from pulseward.operators.points import latest_points, recent_points, recent_points_of_all_beds
 from pulseward.operators.zones import with_zone, zone_beds
 from pulseward.plans.common import SNAPSHOT_TIME, message_stream, output_folder
-from pulseward.rules import LONGEST_RANGE, range_span
+from pulseward.rules import LONGEST_RANGE, REAL_TIME_SPAN, range_span
 from pulseward.sinks.files import set_aside
 from pulseward.sources.tables import read_table, stream_table
+from pulseward.storage.daily import DailyStore
 from pulseward.storage.folders import materialize
 from pulseward.storage.keyed import KeyedTable
 from pulseward.streaming.alerts import AlertChanges, LiveAlerts, ZoneMinutes
@@ -29,6 +33,13 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_points(read_table(spark, data_dir, "readings"))
 
 
+def _recent_points(
+    spark: SparkSession, data_dir: str, store: str | None, span: timedelta, as_of: datetime
+) -> DataFrame:
+    readings = DailyStore(spark, store).read_trailing(span, as_of) if store else read_table(spark, data_dir, "readings")
+    return recent_points(readings, span, as_of)
+
+
 def _selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.selected_beds(read_table(spark, data_dir, "ward_requests"), read_table(spark, data_dir, "zones"))
 
@@ -112,9 +123,11 @@ def bed_history(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHO
     return charts.typed_histories(read_table(spark, data_dir, "readings"), requests, as_of)
 
 
-def bed_realtime(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def bed_realtime(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME, store: str | None = None
+) -> DataFrame:
     """Fetch the last minute of every bed."""
-    return charts.real_time_points(read_table(spark, data_dir, "readings"), as_of)
+    return charts.with_age(_recent_points(spark, data_dir, store, REAL_TIME_SPAN, as_of), as_of)
 
 
 def bed_series_response(
@@ -134,25 +147,36 @@ def bed_series_response(
 
 
 def chart_series(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME, range_label: str = "24h"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = SNAPSHOT_TIME,
+    range_label: str = "24h",
+    bed: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    """Merge each bed's historical and real-time points into the numbered series that its chart draws."""
-    points = recent_points(read_table(spark, data_dir, "readings"), range_span(range_label), as_of)
-    return charts.merged_series(points, as_of)
+    """Merge the historical and real-time points of every bed, or of one, into the series that its chart draws."""
+    points = _recent_points(spark, data_dir, store, range_span(range_label), as_of)
+    return charts.merged_series(points if bed is None else charts.of_bed(points, bed), as_of)
 
 
 def chart_downsample(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME, step_minutes: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = SNAPSHOT_TIME,
+    step_minutes: int = 5,
+    store: str | None = None,
 ) -> DataFrame:
     """Shrink each bed's 24-hour chart to steps that keep its peaks and troughs."""
-    return charts.downsample(recent_points(read_table(spark, data_dir, "readings"), DAY, as_of), step_minutes * MINUTE)
+    return charts.downsample(_recent_points(spark, data_dir, store, DAY, as_of), step_minutes * MINUTE)
 
 
 def chart_simplify(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME, tolerance: int = 5
+    spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME, tolerance: int = 5, store: str | None = None
 ) -> DataFrame:
     """Thin each bed's 24-hour chart while its line stays within `tolerance` beats of every reading."""
-    return charts.simplify(recent_points(read_table(spark, data_dir, "readings"), DAY, as_of), tolerance)
+    return charts.simplify(_recent_points(spark, data_dir, store, DAY, as_of), tolerance)
 
 
 def alert_backtest(spark: SparkSession, data_dir: str, *, range_label: str = "1h") -> DataFrame:

@@ -114,6 +114,16 @@ def read_all(spark: SparkSession, folders: Mapping[str, BatchLog | LineFolder |
     return stacked([empty(spark, f"target_name string, {READINGS}"), *contents])
 
 
+def holdings(stored: DataFrame) -> DataFrame:
+    """What each target of `read_all` holds for each bed, in figures that can be compared across formats."""
+    return stored.groupBy("target_name", "bed_number").agg(
+        F.count("*").alias("n"),
+        F.sum("heart_rate").alias("rate_sum"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
 def fan_out(readings: DataFrame, stores: Mapping[str, Store], batch_id: int) -> dict[str, Exception]:
     """Write a batch to all stores at once. Returns the error of each one that failed, without retrying it."""
 

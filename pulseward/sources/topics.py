@@ -5,7 +5,7 @@ Both kinds deliver the columns of the `reading_messages` table, so every streami
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.schemas import TABLES
@@ -44,8 +44,10 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "latest"}
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load(), self.cluster_id)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send each `payload` under its `msg_key`."""
+    def publish(self, messages: DataFrame, order: str | None = None) -> None:
+        """Send each `payload` under its `msg_key`. Messages of equal key and `ts` follow the column `order`."""
+        if order:
+            messages = messages.repartition("msg_key", "ts").sortWithinPartitions(order)
         records = messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
         records.write.save(format="kafka", **{"kafka.bootstrap.servers": self.servers, "topic": self.name})
 
@@ -65,12 +67,19 @@ class FolderTopic:
         """The messages published so far."""
         return spark.read.schema(TABLES["reading_messages"]).parquet(self.path)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append each `payload` under its `msg_key`, with a `seq` above all earlier ones."""
+    def _offsets(self, messages: DataFrame, order: str | None) -> Column:
         spark = messages.sparkSession
+        place = F.col(order) if order else F.monotonically_increasing_id()
         last_seq = self.read(spark).agg(F.max("seq")).first()[0] if children(spark, self.path) else None
+        if last_seq is None:
+            return place
+        first_place = messages.agg(F.min(order)).first()[0] if order else 0
+        return place - first_place + last_seq + 1
+
+    def publish(self, messages: DataFrame, order: str | None = None) -> None:
+        """Append each `payload` under its `msg_key`, after all earlier ones and by the unique numbers in `order`."""
         messages.select(
-            (F.monotonically_increasing_id() + (last_seq or 0) + 1).alias("seq"),
+            self._offsets(messages, order).alias("seq"),
             F.lit(self.cluster_id).cast("bigint").alias("cluster_id"),
             "msg_key",
             F.col("payload").cast("binary"),

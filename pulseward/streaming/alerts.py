@@ -2,6 +2,7 @@
 
 A reading may be days late and must still count, so no watermark could ever clear Spark's own state.
 These jobs keep their sums in tables divided by day instead, and a batch reads only the days it needs.
+Each batch is first summed per bed and step of the clock, after which no bed has more rows than time allows.
 """
 
 from datetime import datetime, timedelta
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from pulseward.functions.levels import CRITICAL, ELEVATED, alert_level, verdict
 from pulseward.functions.times import DAY, EPOCH, MINUTE, floor_time, in_utc, instant, shifted, utc_date
-from pulseward.operators.frames import lookup, stacked
-from pulseward.operators.ordered import with_preceding
+from pulseward.operators.alerts import level_changes
+from pulseward.operators.frames import stacked
 from pulseward.operators.points import is_complete
 from pulseward.operators.trailing import with_trailing_sums
 from pulseward.operators.zones import with_zone
@@ -93,13 +94,12 @@ class AlertChanges(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.minutes.accumulate(batch, batch_id)
+        # Each bed is revised from its earliest minute in the batch on.
         touched = batch.groupBy("bed_number").agg(F.min("minute_start").alias("revise_from"))
-        first_day = batch.agg(utc_date(F.min("minute_start"))).first()[0]
         is_revised = F.col("minute_start") >= F.col("revise_from")
-        notices = lookup(self.changes.read(), touched, ["bed_number"], salt="minute_start")
-        minutes = lookup(self.minutes.read(since=first_day), touched, ["bed_number"], salt="minute_start").where(
-            is_revised
-        )
+        first_day = batch.agg(utc_date(F.min("minute_start"))).first()[0]
+        minutes = self.minutes.read(since=first_day).join(touched, "bed_number").where(is_revised)
+        notices = self.changes.read().join(touched, "bed_number")
 
         # A level holds until the next notice, so the last earlier notice stands in for all older minutes.
         level_before = (
@@ -107,19 +107,8 @@ class AlertChanges(StreamJob):
             .groupBy("bed_number", "revise_from")
             .agg(F.max("minute_start").alias("minute_start"), F.max_by("avg_hr", "minute_start").alias("avg_hr"))
         )
-        in_order = with_preceding(
-            stacked([level_before, minutes.withColumn("avg_hr", F.col("rate_sum") / F.col("n"))]),
-            ["bed_number"],
-            ["minute_start"],
-            slice_by=floor_time("minute_start", DAY),
-            previous=(F.max, F.struct("minute_start", "avg_hr")),
-        )
-        levels = in_order.withColumns(
-            {"previous_level": alert_level("previous.avg_hr"), "level": alert_level("avg_hr")}
-        )
-        self.changes.revise(
-            notices.where(is_revised), levels.where(is_revised & F.expr("level != previous_level")), batch_id
-        )
+        means = stacked([level_before, minutes.withColumn("avg_hr", F.expr("rate_sum / n"))])
+        self.changes.revise(notices.where(is_revised), level_changes(means).where(is_revised), batch_id)
 
 
 class ZoneMinutes(StreamJob):

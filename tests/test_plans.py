@@ -6,12 +6,11 @@ import pytest
 
 from pulseward.cli import all_jobs
 from pulseward.operators import frames
-from pulseward.operators.charts import history_of_bed
 from pulseward.operators.ordered import SLICE_FACTOR
 from pulseward.plans.sql import result_statements
 from pulseward.sources import tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.support import at, plan_of
+from tests.support import plan_of
 
 JOBS = all_jobs()
 
@@ -79,8 +78,8 @@ def test_payloads_are_parsed_in_one_place_however_many_filters_follow(large, odd
 
 
 def test_bed_and_range_reach_the_scan(large, odd_dir):
-    history = history_of_bed(tables.read_table(large, odd_dir, "readings"), "503", "6h", at(0))
-    (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(history))
+    chart = JOBS["chart_series"](large, odd_dir, bed="503", range_label="6h")
+    (pushed,) = set(re.findall(r"PushedFilters: \[(.*?)\]", plan_of(chart)))
     assert all(test in pushed for test in ("EqualTo(bed_number,503)", "GreaterThanOrEqual(ts,", "LessThan(ts,"))
 
 

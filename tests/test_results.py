@@ -21,7 +21,7 @@ def results(request, spark):
     def run(job: str, folder: str):
         return JOBS[job](spark, folders[folder]).toArrow()
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["job"], case["folder"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

@@ -1,5 +1,6 @@
 """Exports, backups, SQL tables and replica fallback. Damaged files and addresses are made up for the tests."""
 
+import json
 import logging
 import urllib.error
 import urllib.request
@@ -8,7 +9,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from pulseward.functions import wire
-from pulseward.operators.messages import valid_readings
+from pulseward.functions.times import MILLISECOND, floor_time
+from pulseward.operators.messages import encode_messages, valid_readings
+from pulseward.operators.points import latest_points
 from pulseward.plans.ingest import jobs as ingest
 from pulseward.plans.stores import jobs
 from pulseward.sinks import http, sql
@@ -38,6 +41,35 @@ def test_published_readings_decode_again_and_a_second_publication_adds_to_the_to
     assert decoded == sorted([("501", at(0), 80), ("", at(1), 81), ("eleven long", at(3.001), 83)] * 2)
 
 
+def test_corrections_still_win_after_a_trip_through_the_topic(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        ingest.publish_readings(spark, odd_dir, topic=str(tmp_path))
+    stored = spark.read.parquet(f"{odd_dir}/readings.parquet").withColumn("ts", floor_time("ts", MILLISECOND))
+    ingested = valid_readings(FolderTopic(str(tmp_path)).read(spark))
+    assert rows_of(latest_points(ingested)) == rows_of(latest_points(stored))
+
+
+def test_a_broker_gets_keyed_records_with_each_correction_after_its_original(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: calls.append((writer._df, options)))
+    versions = frame(spark, "readings", [(seq, "501", at(0), seq) for seq in (3, 1, 2)])
+    KafkaTopic("broker.invalid:9092", "heart_rate").publish(encode_messages(versions), order="seq")
+    ((records, options),) = calls
+    assert options == {"format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092", "topic": "heart_rate"}
+    assert [(key, json.loads(value)["heart_rate"]) for key, value in records.collect()] == [
+        ("501", n) for n in (1, 2, 3)
+    ]
+
+
+def test_each_store_holds_its_successful_writes_and_every_failed_one_is_recorded(spark, odd_dir, tmp_path):
+    outcomes = ingest.fan_out_outcomes(spark, odd_dir, out_dir=str(tmp_path))
+    failed = spark.read.parquet(str(tmp_path / "failed_writes"))
+    for name, n_ok, n_failed in rows_of(outcomes.groupBy("target_name").sum("ok_rows", "failed_rows")):
+        held = set(rows_of(spark.read.parquet(f"{tmp_path}/stores/target-{name}/*"), "seq"))
+        missed = set(rows_of(failed.where(failed.target_name == name), "seq"))
+        assert (len(held), len(missed), held & missed) == (n_ok, n_failed, set())
+
+
 def test_topic_locations():
     assert topic_at("kafka://a:9092,b:9092/heart_rate") == KafkaTopic("a:9092,b:9092", "heart_rate")
     assert topic_at("/data/topic") == FolderTopic("/data/topic")

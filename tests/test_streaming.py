@@ -109,7 +109,7 @@ def results(request, spark, odd_dir, tmp_path_factory):
     def run(name: str, folder: Path) -> pa.Table:
         return TRIALS[name](Trial(spark, odd_dir, folder)).toArrow()
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
     pool.shutdown(cancel_futures=True)
 

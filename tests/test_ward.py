@@ -6,9 +6,9 @@ from itertools import groupby, pairwise
 
 import pytest
 
-from pulseward.operators.charts import history_of_bed
+from pulseward.plans.stores.jobs import write_daily_store
 from pulseward.plans.ward import jobs
-from tests.support import at, frame, reading_payload, rows_of, series_by_bed, text_below, write_tables
+from tests.support import at, reading_payload, rows_of, series_by_bed, text_below, write_tables
 
 ZONES = [("Corner A", 501, 502), ("Corner B", 502, 504)]
 
@@ -25,14 +25,19 @@ def test_the_last_minute_counts_twice_unless_the_overlap_is_switched_off(spark,
     assert ("502a", "Corner A", 2, 100.0, "normal") in rows_of(jobs.bed_alerts(spark, data, overlap=False))
 
 
-def test_one_beds_history_includes_the_start_of_its_range_but_not_the_end(spark):
+def test_one_beds_chart_includes_the_start_of_its_range_but_not_the_end(spark, tmp_path):
     bed = 'x" or true'
-    readings = frame(
-        spark, "readings", [(1, bed, at(-3601), 60), (2, bed, at(-3600), 61), (3, bed, at(0), 62), (4, "x", at(-5), 63)]
-    )
-    assert rows_of(history_of_bed(readings, bed, "3h", at(0)), "heart_rate") == [(61,)]
+    readings = [(1, bed, at(-3601), 60), (2, bed, at(-3600), 61), (3, bed, at(0), 62), (4, "x", at(-5), 63)]
+    data = write_tables(tmp_path, readings=readings)
+    assert rows_of(jobs.chart_series(spark, data, bed=bed, range_label="3h"), "heart_rate") == [(61,)]
     with pytest.raises(ValueError, match="bed is required"):
-        history_of_bed(readings, "", "1h", at(0))
+        jobs.chart_series(spark, data, bed="")
+
+
+def test_a_chart_from_the_daily_store_equals_one_from_the_table(spark, odd_dir, tmp_path):
+    write_daily_store(spark, odd_dir, out_dir=str(tmp_path))
+    from_store = jobs.chart_downsample(spark, "", store=str(tmp_path / "store"))
+    assert rows_of(from_store) == rows_of(jobs.chart_downsample(spark, odd_dir))
 
 
 def test_a_selection_lists_ticked_beds_in_numeric_order_and_the_typed_one_last(spark, tmp_path):
