@@ -2,12 +2,15 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.plans.common import SNAPSHOT_TIME
@@ -67,6 +70,20 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+@contextmanager
+def started_together(request: pytest.FixtureRequest, run: Callable, *names: str) -> Iterator[Callable]:
+    """Start `run` for the parameters `names` of every selected test that uses a fixture, and yield a getter.
+
+    On small tables planning takes most of the time, so cases finish far sooner side by side.
+    """
+    users = (test for test in request.session.items if test.module is request.module)
+    cases = [tuple(map(test.callspec.params.get, names)) for test in users if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    started = {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
+    yield lambda *case: started[case].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def plan_of(result: DataFrame) -> str:
     """A result's physical plan: the final one if it has run, otherwise the one that it would start with."""
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

@@ -6,14 +6,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pulseward.functions.times import HOUR, MINUTE, SECOND
+from pulseward.operators.messages import valid_readings
+from pulseward.operators.routing import load_targets
 from pulseward.plans.ingest import jobs
 from pulseward.plans.runs.jobs import write_throughput_report
 from pulseward.schemas import READINGS, TABLES
-from pulseward.sources.tables import stream_files
+from pulseward.sources.tables import read_table, stream_files
 from pulseward.storage.logs import BatchLog
 from pulseward.streaming.alerts import AlertChanges, LiveAlerts
 from pulseward.streaming.ingest import Ingest, StandbyIngest, audit_log_name
 from pulseward.streaming.liveness import HeartbeatWatch
+from pulseward.streaming.throughput import sweep
 from tests.support import at, beat_payload, frame, reading_payload, rows_of, text_below
 
 MESSAGES = [
@@ -118,6 +121,14 @@ def test_each_of_the_four_stores_gets_its_own_format(spark, odd_dir, tmp_path, t
     assert len(list(tmp_path.glob("audit/master/write_times_60mpm_timescaledb_*.log"))) == 1
 
 
+def test_every_step_of_the_throughput_sweep_delivers_the_whole_topic_to_every_store(spark, odd_dir, tmp_path):
+    messages = read_table(spark, odd_dir, "reading_messages")
+    targets = load_targets(read_table(spark, odd_dir, "write_targets"), "test")
+    measured = sweep(messages, targets, str(tmp_path), steps=(2, 1)).where("rows_per_sec > 0")
+    n = valid_readings(messages).count()
+    assert rows_of(measured, "n_batches", "rows_per_batch", "delivered") == [(1, n, n)] * 4 + [(2, n / 2, n)] * 4
+
+
 def test_a_silence_is_reported_once_without_waiting_for_the_clusters_next_beat(spark, tmp_path):
     beats = Feed(spark, tmp_path / "beats", "heartbeat_messages")
     clusters = frame(spark, "consumer_clusters", [(1, at(0), None, None), (2, at(0), None, None)])

@@ -1,6 +1,7 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -10,36 +11,52 @@ from pulseward.operators.ordered import SLICE_FACTOR
 from pulseward.plans.sql import result_statements
 from pulseward.sources import tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.support import plan_of
+from tests.support import plan_of, started_together
 
 JOBS = all_jobs()
+STATEMENTS = result_statements()
 
-# The jobs whose whole work is in the plan that they return.
-DECLARATIVE = (
-    *("bed_alerts", "alerts_all_ranges", "zone_alert_rollup", "assign_zone", "readings_for_beds", "alert_summary"),
-    *("bed_history", "chart_series", "chart_downsample", "alert_backtest", "alert_episodes", "reading_gaps"),
-    *("smoothed_heart_rate", "ingest_lag", "ingest_counters", "replica_divergence", "heartbeat_outages"),
-    *("joint_outages", "match_recoveries", "failover_timeline", "failover_missed_readings", "dual_active_periods"),
-    *("cluster_availability", "service_downtime", "top_processes", "benchmark_scorecard", "sent_versus_written"),
-)
+# The jobs whose main work is in the plan that they return.
+DECLARATIVE = """
+    bed_alerts alerts_all_ranges zone_alert_rollup assign_zone readings_for_beds alert_summary bed_history
+    chart_series chart_downsample alert_backtest alert_episodes reading_gaps smoothed_heart_rate ingest_lag
+    route_targets ingest_counters replica_divergence heartbeat_outages joint_outages match_recoveries
+    failover_timeline failover_missed_readings dual_active_periods cluster_availability service_downtime
+    top_processes clean_resource_samples benchmark_scorecard sent_versus_written
+""".split()
 
 
-@pytest.fixture
-def large(spark, monkeypatch):
-    """A session that plans as if no table were small."""
-    monkeypatch.setattr(tables, "_SMALLEST_SPLIT_BYTES", 0)
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+@pytest.fixture(scope="module")
+def large(spark):
+    """A session that plans as if no table were small, and slices its keys much finer."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    return session
+    session.conf.set(SLICE_FACTOR, 777)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tables, "_SMALLEST_SPLIT_BYTES", 0)
+        patch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+        yield session
+
+
+@pytest.fixture(scope="module")
+def executed(request, large, odd_dir):
+    def run(job: str) -> SimpleNamespace:
+        result = JOBS[job](large, odd_dir)
+        return SimpleNamespace(rows=result.toArrow(), plan=plan_of(result))
+
+    with started_together(request, run, "job") as run_of:
+        yield run_of
 
 
 @pytest.mark.parametrize("job", DECLARATIVE)
-def test_no_plan_pairs_all_rows_funnels_them_through_one_task_or_calls_python(large, odd_dir, job):
-    assert not re.findall(
-        "CartesianProduct|Broadcast|SinglePartition|Python|InArrow", plan_of(JOBS[job](large, odd_dir))
-    )
+def test_no_plan_pairs_all_rows_funnels_them_through_one_task_or_calls_python(executed, job):
+    assert not re.findall("CartesianProduct|Broadcast|SinglePartition|Python|InArrow", executed(job).plan)
+
+
+@pytest.mark.parametrize("job", [job for job in DECLARATIVE if job in STATEMENTS])
+def test_salted_joins_and_finer_slices_change_no_result(executed, odd_dir, job):
+    assert_same_rows(executed(job).rows, run_sql(STATEMENTS[job], odd_dir))
 
 
 @pytest.mark.parametrize(
@@ -58,19 +75,8 @@ def test_no_plan_pairs_all_rows_funnels_them_through_one_task_or_calls_python(la
         ("failover_missed_readings", "reading_messages"),
     ],
 )
-def test_a_large_table_is_read_and_parsed_once(large, odd_dir, job, table):
-    result = JOBS[job](large, odd_dir)
-    result.collect()
-    assert plan_of(result).count(f"/{table}.parquet") == 1
-
-
-@pytest.mark.parametrize(
-    "job",
-    ["assign_zone", "alert_summary", "bed_history", "chart_series", "failover_missed_readings", "route_targets"],
-)
-def test_salted_joins_and_finer_slices_change_no_result(large, odd_dir, job):
-    large.conf.set(SLICE_FACTOR, 777)
-    assert_same_rows(JOBS[job](large, odd_dir), run_sql(result_statements()[job], odd_dir))
+def test_a_large_table_is_read_and_parsed_once(executed, job, table):
+    assert executed(job).plan.count(f"/{table}.parquet") == 1
 
 
 def test_payloads_are_parsed_in_one_place_however_many_filters_follow(large, odd_dir):

@@ -1,29 +1,25 @@
 """Every job against the SQL that states its result: on generated, on awkward and on empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from pulseward.cli import all_jobs
 from pulseward.plans.sql import result_statements
 from tests.comparison import assert_same_rows, run_sql
+from tests.support import started_together
 
 JOBS = all_jobs()
 STATEMENTS = result_statements()
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
-    """The rows of each selected job and folder. On small tables planning dominates, so jobs run side by side."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    folders = {case["folder"]: request.getfixturevalue(case["folder"]) for case in cases}
+def results(request, spark, data_dir, odd_dir, empty_dir):
+    folders = {"data_dir": data_dir, "odd_dir": odd_dir, "empty_dir": empty_dir}
 
     def run(job: str, folder: str):
         return JOBS[job](spark, folders[folder]).toArrow()
 
-    pool = ThreadPoolExecutor(6)
-    yield {(case["job"], case["folder"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with started_together(request, run, "job", "folder") as result_of:
+        yield result_of
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir", "empty_dir"])
@@ -31,10 +27,10 @@ def results(request, spark):
 def test_job_matches_its_sql(request, results, job, folder):
     expected = run_sql(STATEMENTS[job], request.getfixturevalue(folder))
     assert (expected.num_rows == 0) == (folder == "empty_dir")
-    assert_same_rows(results[job, folder].result(), expected)
+    assert_same_rows(results(job, folder), expected)
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
 @pytest.mark.parametrize("job", sorted(JOBS.keys() - STATEMENTS.keys()))
 def test_job_without_sql_returns_rows_exactly_when_it_has_input(results, job, folder):
-    assert (results[job, folder].result().num_rows == 0) == (folder == "empty_dir")
+    assert (results(job, folder).num_rows == 0) == (folder == "empty_dir")

@@ -1,7 +1,6 @@
 """Streams give the batch result whatever the order of arrival, and after a crash in the middle of a batch."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pulseward.streaming.liveness import BeatSessions, HeartbeatWatch, Uncovered
 from pulseward.streaming.readings import DistinctReadings, LatestReadings, Subscriptions
 from pulseward.streaming.runs import WriteRates
 from tests.comparison import assert_same_rows, run_sql
-from tests.support import at
+from tests.support import at, started_together
 
 N_BATCHES = 3
 
@@ -38,7 +37,7 @@ class Trial:
 
     def stream(self, name: str) -> DataFrame:
         rows = pq.read_table(f"{self.data_dir}/{name}.parquet")
-        (self.folder / name).mkdir()
+        (self.folder / name).mkdir(parents=True)
         for number in range(N_BATCHES):
             pq.write_table(rows[number::N_BATCHES], self.folder / name / f"{number}.parquet")
         return stream_files(self.spark, str(self.folder / name), TABLES[name], files_per_batch=1)
@@ -103,17 +102,15 @@ TRIALS: dict[str, Callable[[Trial], DataFrame]] = {
 
 @pytest.fixture(scope="module")
 def results(request, spark, odd_dir, tmp_path_factory):
-    """The final rows of each selected trial. The trials run side by side."""
-    names = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    folder = tmp_path_factory.mktemp("trials")
 
-    def run(name: str, folder: Path) -> pa.Table:
-        return TRIALS[name](Trial(spark, odd_dir, folder)).toArrow()
+    def run(job: str) -> pa.Table:
+        return TRIALS[job](Trial(spark, odd_dir, folder / job)).toArrow()
 
-    pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with started_together(request, run, "job") as result_of:
+        yield result_of
 
 
 @pytest.mark.parametrize("job", TRIALS)
 def test_a_shuffled_and_interrupted_stream_matches_its_sql(results, odd_dir, job):
-    assert_same_rows(results[job].result(), run_sql(result_statements()[job], odd_dir))
+    assert_same_rows(results(job), run_sql(result_statements()[job], odd_dir))
