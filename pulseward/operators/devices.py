@@ -74,6 +74,6 @@ def schedule(sheet_lines: DataFrame, start: datetime, per_minute: int) -> DataFr
     if per_minute <= 0:
         raise ValueError("messages per minute must be positive")
     records = sheet_lines.where(F.col("status") == "record").select("file_path", "line_no", *SHEET_COLUMNS.values())
-    in_order = numbered(records, ["file_path"], ["line_no"], "_place", slice_by=number_slice("line_no"))
+    in_order = numbered(records, ["file_path"], ["line_no"], "_place", slice_by=number_slice(records, "line_no"))
     offset_us = F.expr(f"(_place - 1) * {span_micros(MINUTE)} div {per_minute:d}")
     return in_order.withColumn("ts", F.timestamp_micros(F.unix_micros(instant(start)) + offset_us)).drop("_place")

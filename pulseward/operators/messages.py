@@ -95,7 +95,7 @@ def arrival_lag(messages: DataFrame) -> DataFrame:
         valid_readings(messages, "cluster_id", "received_at"),
         ["bed_number"],
         ["seq"],
-        slice_by=number_slice("seq"),
+        slice_by=number_slice(messages, "seq"),
         newest_before=(F.max, "ts"),
     )
     lag_us = micros_between("ts", "received_at")

@@ -20,6 +20,7 @@ from pulseward.storage.folders import materialize
 
 # Raise this session setting if even one slice of a hot key, such as an hour of a bed, is too much for a task.
 SLICE_FACTOR = "spark.pulseward.sliceFactor"
+MAX_ROWS_PER_SLICE = 4_000_000
 
 # An aggregate that can be applied again to its own results (`F.sum`, `F.min` or `F.max`) and its input.
 Fold = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
@@ -31,9 +32,13 @@ def time_slice(rows: DataFrame, time: ColumnOrName, width: timedelta) -> Column:
     return floor_time(time, max(width // factor, MICROSECOND))
 
 
-def number_slice(number: str) -> Column:
-    """The slice that an offset or line number falls in. As those are unique, it holds at most 65,536 rows."""
-    return F.shiftright(number, 16)
+def number_slice(rows: DataFrame, number: str) -> Column:
+    """The slice that an offset or line number falls in. As those are unique, its width bounds its rows.
+
+    The width grows with the number of shuffle partitions, which keeps a hot key's slices few on large inputs.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.expr(f"{number} div {min(512 * partitions, MAX_ROWS_PER_SLICE)}")
 
 
 def _rows_before(partition: Sequence[str], *order: ColumnOrName) -> WindowSpec:

@@ -46,7 +46,7 @@ def sender_summary(lines: DataFrame) -> DataFrame:
         .agg(F.count("ts").alias("n"), F.min(F.when(F.isnotnull("ts"), F.col("line_no"))).alias("line_no"))
     )
     in_order = with_preceding(
-        tallies, ["file_path"], ["line_no"], slice_by=number_slice("line_no"), before=(F.sum, "n")
+        tallies, ["file_path"], ["line_no"], slice_by=number_slice(tallies, "line_no"), before=(F.sum, "n")
     )
     has_first = F.expr("n > 0 AND zeroifnull(before) = 0")
     n_later = F.col("n") - has_first.cast("int")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.concurrency import concurrently
-from pulseward.functions.times import HOUR, iso_millis
+from pulseward.functions.times import iso_millis
 from pulseward.functions.wire import audit_line
 from pulseward.operators import devices, routing
 from pulseward.operators.frames import stacked
@@ -211,19 +211,15 @@ def ingest_readings_stream(
     active_db: str | None = None,
     rate: int = DEFAULT_RATE,
     follow_every_s: int | None = None,
-    redelivery_hours: int | None = None,
 ) -> DataFrame:
     """The main consumer: validate the topic and mirror every reading to the live stores.
 
     It also keeps dead letters, an audit log and counters. An `active_db` outside the profile is refused.
-    Give `redelivery_hours` to remember a message only that long, instead of for good.
     """
     out, targets = output_folder(spark, out_dir, "ingest_readings_stream"), _targets(spark, data_dir, DEFAULT_PROFILE)
     audit_name = audit_log_name(rate, routing.check_active_db(targets, active_db))
     stores = mirror_folders(spark, f"{out}/stores", targets)
-    horizon = redelivery_hours * HOUR if redelivery_hours else None
-    job = Ingest(spark, out, stores, audit_name=audit_name, redelivery_horizon=horizon)
-    _consume(job, data_dir, topic, follow_every_s)
+    _consume(Ingest(spark, out, stores, audit_name=audit_name), data_dir, topic, follow_every_s)
     return read_all(spark, stores)
 
 

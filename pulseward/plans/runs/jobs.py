@@ -109,8 +109,8 @@ def producer_resource_report(
     """
     out = output_folder(spark, out_dir, "producer_resource_report")
     summary = run_summaries.sender_summary(_lines(spark, data_dir, logs, SENDER_LOG))
-    judged = run_summaries.with_completeness(summary, run_seconds)
-    files = materialize(judged.select("file_path", *SENDER_REPORT.values(), "is_low"), f"{out}/runs")
+    rated = run_summaries.with_completeness(summary, run_seconds)
+    files = materialize(rated.select("file_path", *SENDER_REPORT.values(), "is_low"), f"{out}/runs")
     runs, short = files.where("logged >= 2"), files.where("logged < 2").select("file_path", "logged")
     concurrently(
         spark,

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -20,7 +20,7 @@ from pulseward.sinks.stores import Store, fan_out
 from pulseward.storage.folders import children
 from pulseward.storage.keyed import KeyedTable
 from pulseward.storage.logs import BatchLog, TextLog
-from pulseward.streaming.job import StreamJob, first_deliveries
+from pulseward.streaming.job import TopicJob
 
 log = logging.getLogger(__name__)
 
@@ -41,24 +41,17 @@ def audit_log_name(
     return run_file_name(WRITE_LOG, rate, active_db, stamp(started or datetime.now(UTC)))
 
 
-class Ingest(StreamJob):
+class Ingest(TopicJob):
     """The master consumer. Rejects become dead letters, and a failing store is counted and passed over."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        stores: Mapping[str, Store],
-        *,
-        audit_name: str | None = None,
-        redelivery_horizon: timedelta | None = None,
+        self, spark: SparkSession, root: str, stores: Mapping[str, Store], audit_name: str | None = None
     ) -> None:
         super().__init__(spark, root)
         self.stores = stores
         self.dead_letters = BatchLog(spark, f"{root}/dead_letters", DEAD_LETTERS)
         self.outcomes = KeyedTable(spark, f"{root}/outcomes", _OUTCOMES, ["batch_id"])
         self._audit_name = audit_name or audit_log_name()
-        self._redelivery_horizon = redelivery_horizon
 
     def audit_log(self, consumer: str = MASTER) -> TextLog:
         """A consumer's audit log. A restarted job goes on with the log that it began."""
@@ -66,19 +59,19 @@ class Ingest(StreamJob):
         return TextLog(self.spark, f"{folder}/{min(children(self.spark, folder), default=self._audit_name)}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(decode_messages(stream).drop("msg_key"), self._redelivery_horizon)
+        return decode_messages(stream).drop("msg_key")
 
     def _deliver(self, readings: DataFrame, batch_id: int) -> dict[str, Exception]:
         """The master logs every reading once, whatever becomes of the writes."""
         log_batch = partial(self.audit_log().append, readings.select(audit_line("received_at")), batch_id)
         return concurrently(self.spark, partial(fan_out, readings, self.stores, batch_id), log_batch)[0]
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def consume(self, messages: DataFrame, batch_id: int) -> None:
         failures, (received, invalid), _ = concurrently(
             self.spark,
-            partial(self._deliver, batch.where(is_valid()), batch_id),
-            batch.agg(F.count_if(is_valid()), F.count_if(~is_valid())).first,
-            partial(self.dead_letters.append, dead_letters(batch), batch_id),
+            partial(self._deliver, messages.where(is_valid()), batch_id),
+            messages.agg(F.count_if(is_valid()), F.count_if(~is_valid())).first,
+            partial(self.dead_letters.append, dead_letters(messages), batch_id),
         )
         if self.stores and len(failures) == len(self.stores):
             raise AllStoresFailed(f"batch {batch_id} reached no store") from next(iter(failures.values()))
@@ -108,17 +101,22 @@ class StandbyIngest(Ingest):
     """The standby consumers. One takes a message only if it held its cluster's lock when that arrived."""
 
     def __init__(
-        self, spark: SparkSession, root: str, stores: Mapping[str, Store], locks: DataFrame, **options
+        self,
+        spark: SparkSession,
+        root: str,
+        stores: Mapping[str, Store],
+        locks: DataFrame,
+        audit_name: str | None = None,
     ) -> None:
-        super().__init__(spark, root, stores, **options)
+        super().__init__(spark, root, stores, audit_name)
         self.consumed = BatchLog(spark, f"{root}/consumed", _CONSUMED)
         self._locks = locks
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        held = with_lock_holder(batch, self._locks, "received_at").withColumnRenamed("holder", "consumer_id")
+    def consume(self, messages: DataFrame, batch_id: int) -> None:
+        held = with_lock_holder(messages, self._locks, "received_at").withColumnRenamed("holder", "consumer_id")
         with cached(held.where(F.col("consumer_id").isin(*STANDBYS))) as (taken, count):
             if count:
-                super().process(taken, batch_id)
+                super().consume(taken, batch_id)
 
     def _deliver(self, readings: DataFrame, batch_id: int) -> dict[str, Exception]:
         """A standby logs a reading after each store that took it."""

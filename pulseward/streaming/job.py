@@ -5,14 +5,18 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pulseward.concurrency import concurrently
 from pulseward.functions.times import MILLISECOND, SECOND
 from pulseward.operators.frames import cached, empty
+from pulseward.storage.keyed import DatedTable
 
-# State that remembers every message outgrows the heap, so it goes to disk unless the session says otherwise.
+# State can outgrow the heap, so it goes to disk unless the session says otherwise.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,21 +41,6 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
-def _interval(span: timedelta) -> str:
-    return f"{span // MILLISECOND} milliseconds"
-
-
-def first_deliveries(messages: DataFrame, horizon: timedelta | None) -> DataFrame:
-    """Each `seq` of a stream once.
-
-    Without a `horizon` every `seq` is remembered for good. With one, the state stays bounded, but a
-    message whose `received_at` trails the newest by more than that is taken for a copy.
-    """
-    if horizon is None:
-        return messages.dropDuplicates(["seq"])
-    return messages.withWatermark("received_at", _interval(horizon)).dropDuplicatesWithinWatermark(["seq"])
-
-
 class StreamJob(ABC):
     """A streaming query whose micro-batches update tables below `root`."""
 
@@ -89,7 +78,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow the stream at an interval or, without one, work off what has arrived and stop."""
-        trigger = {"availableNow": True} if every is None else {"processingTime": _interval(every)}
+        trigger = {"processingTime": f"{every // MILLISECOND} milliseconds"} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch).trigger(**trigger)
         with _state_on_disk(self.spark):
             return writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.root}/progress")
@@ -107,3 +96,39 @@ class StreamJob(ABC):
                         self.on_idle()
         finally:
             query.stop()
+
+
+class TopicJob(StreamJob):
+    """A job that consumes each message (`seq`, `received_at`) once, however often and late it is redelivered.
+
+    `dropDuplicates` would need state for every message ever seen, and sends all copies of one to a single
+    task. Here copies merge map-side, and a batch is checked against its own range of a table of offsets.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        schema = "seq bigint, received_at timestamp, batch_id bigint"
+        self._seen = DatedTable(spark, f"{root}/seen", schema, ["seq", "received_at"], "received_at")
+
+    @abstractmethod
+    def consume(self, messages: DataFrame, batch_id: int) -> None:
+        """Handle the messages that this batch is the first to bring. A repeated batch gets the same ones."""
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.distinct()
+
+    def _consume_and_remember(self, messages: DataFrame, batch_id: int) -> None:
+        offsets = messages.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        concurrently(
+            self.spark, partial(self.consume, messages, batch_id), partial(self._seen.upsert, offsets, batch_id)
+        )
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self._seen.is_new():
+            self._consume_and_remember(batch, batch_id)
+            return
+        in_range = F.col("seq").between(*batch.agg(F.min("seq"), F.max("seq")).first())
+        earlier = self._seen.read_near(batch).where(in_range & (F.col("batch_id") < batch_id))
+        with cached(batch.join(earlier, "seq", "left_anti")) as (fresh, count):
+            if count:
+                self._consume_and_remember(fresh, batch_id)

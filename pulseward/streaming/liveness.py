@@ -17,7 +17,7 @@ from pulseward.operators.ordered import as_of_join
 from pulseward.operators.stretches import sessions, total
 from pulseward.rules import ALIVE_FOR, ALL_SILENT, MASTER_SILENT
 from pulseward.storage.keyed import KeyedTable
-from pulseward.streaming.job import StreamJob, first_deliveries
+from pulseward.streaming.job import StreamJob, TopicJob
 
 
 class SessionTable:
@@ -61,23 +61,18 @@ class SessionTable:
         self.table.revise(reached, self._united(stacked([reached, new])), batch_id)
 
 
-class BeatSessions(StreamJob):
+class BeatSessions(TopicJob):
     """Groups each consumer's beats into periods of unbroken activity."""
 
-    def __init__(self, spark: SparkSession, root: str, redelivery_horizon: timedelta | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.sessions = SessionTable(spark, f"{root}/sessions", ["consumer_id"], ALIVE_FOR)
-        self._redelivery_horizon = redelivery_horizon
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        beats = decode_beats(stream).select("seq", "cluster_id", "consumer_id", F.col("ts").alias("received_at"))
-        return first_deliveries(beats, self._redelivery_horizon)
-
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return self.sessions.sessions_of(batch.withColumnRenamed("received_at", "ts"))
+        return decode_beats(stream).select("seq", "cluster_id", "consumer_id", F.col("ts").alias("received_at"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.sessions.add(batch, batch_id)
+    def consume(self, messages: DataFrame, batch_id: int) -> None:
+        self.sessions.add(self.sessions.sessions_of(messages.withColumnRenamed("received_at", "ts")), batch_id)
 
     def read(self) -> DataFrame:
         """All sessions so far, the open ones included."""
@@ -182,5 +177,5 @@ class UncoveredMessages(StreamJob):
         fresh = batch.where(F.isnotnull("seq")).join(flagged, "seq", "left_anti")
         covered_until = shifted("last_ts", ALIVE_FOR).alias("covered_until")
         alive = self.coverage.table.read().select("cluster_id", F.col("first_ts").alias("ts"), covered_until)
-        judged = as_of_join(stacked([fresh, flagged]), alive, ["cluster_id"], "received_at")
-        self.uncovered.revise(flagged, judged.where("covered_until IS NULL OR received_at > covered_until"), batch_id)
+        matched = as_of_join(stacked([fresh, flagged]), alive, ["cluster_id"], "received_at")
+        self.uncovered.revise(flagged, matched.where("covered_until IS NULL OR received_at > covered_until"), batch_id)

@@ -1,6 +1,5 @@
 """Tables that follow the readings topic directly."""
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +11,13 @@ from pulseward.operators.messages import DEAD_LETTERS, dead_letters, decode_mess
 from pulseward.storage.keyed import KeyedTable
 from pulseward.storage.logs import BatchLog
 from pulseward.storage.points import PointStore
-from pulseward.streaming.job import StreamJob, first_deliveries
+from pulseward.streaming.job import StreamJob, TopicJob
 
 
-class Subscriptions(StreamJob):
+class Subscriptions(TopicJob):
     """Accounts for each cluster's messages. A new subscriber starts at its launch and skips what came before."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, clusters: DataFrame, redelivery_horizon: timedelta | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, clusters: DataFrame) -> None:
         super().__init__(spark, root)
         schema = (
             "cluster_id bigint, skipped bigint, consumed bigint, payload_bytes bigint, "
@@ -28,16 +25,14 @@ class Subscriptions(StreamJob):
         )
         self.table = KeyedTable(spark, f"{root}/subscriptions", schema, ["cluster_id"])
         self._launches = clusters.select("cluster_id", "started_at")
-        self._redelivery_horizon = redelivery_horizon
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        sizes = stream.select("seq", "cluster_id", "received_at", F.octet_length("payload").alias("size"))
-        return first_deliveries(sizes, self._redelivery_horizon)
+        return stream.select("seq", "cluster_id", "received_at", F.octet_length("payload").alias("size"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def consume(self, messages: DataFrame, batch_id: int) -> None:
         consumed = F.col("received_at") >= F.col("started_at")
         amounts = (
-            lookup(batch, self._launches, ["cluster_id"], salt="seq")
+            lookup(messages, self._launches, ["cluster_id"], salt="seq")
             .groupBy("cluster_id")
             .agg(
                 F.count_if(~consumed).alias("skipped"),
@@ -75,17 +70,25 @@ class LatestReadings(StreamJob):
 
 
 class DistinctReadings(StreamJob):
-    """Passes a reading on in the batch that first brings it. Copies may lie any distance apart."""
+    """Passes a reading on in the batch that first brings it. Copies may lie any distance apart.
+
+    Unlike `dropDuplicates`, an aggregation merges copies before the shuffle. Its state holds the start times
+    of the first and the latest batch that brought a reading, and these agree only the first time.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.output = BatchLog(spark, f"{root}/readings", "bed_number string, ts timestamp, heart_rate int")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode_messages(stream).where(is_valid()).select("bed_number", "ts", "heart_rate").dropDuplicates()
+        readings = decode_messages(stream).where(is_valid()).withColumn("batch_time", F.current_timestamp())
+        is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+        return readings.groupBy("bed_number", "ts", "heart_rate").agg(is_new)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.append(batch, batch_id)
+        self.output.append(batch.where("is_new"), batch_id)
 
 
 class PointIngest(StreamJob):

@@ -28,5 +28,5 @@ class WriteRates(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rate, written = F.col("rate"), F.col("written")
-        judged = run_files(batch, WRITE_LOG).withColumns({"gap": rate - written, "is_low": written < LOW_SHARE * rate})
-        self.table.upsert(judged, batch_id)
+        rated = run_files(batch, WRITE_LOG).withColumns({"gap": rate - written, "is_low": written < LOW_SHARE * rate})
+        self.table.upsert(rated, batch_id)

@@ -81,10 +81,10 @@ def test_a_batch_that_reached_no_store_is_delivered_again_after_a_restart(spark,
     assert len(text_below(tmp_path / "audit")) == 2
 
 
-def test_a_running_ingest_with_a_horizon_drops_copies_within_it(spark, tmp_path, topic, stores):
-    query = Ingest(spark, str(tmp_path), {"a": stores["a"]}, redelivery_horizon=HOUR).start(topic.stream, SECOND / 10)
+def test_a_running_ingest_drops_the_copies_that_later_batches_bring(spark, tmp_path, topic, stores):
+    query = Ingest(spark, str(tmp_path), {"a": stores["a"]}).start(topic.stream, SECOND / 10)
     try:
-        for batch in (MESSAGES[:1], MESSAGES):
+        for batch in (MESSAGES[:1], MESSAGES[:1], MESSAGES):
             topic.add(batch)
             query.processAllAvailable()
     finally:
