@@ -13,7 +13,7 @@ from pulseward.streaming.liveness import BeatSessions, HeartbeatWatch, Uncovered
 
 
 def _beats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return heartbeats.decode_beats(read_table(spark, data_dir, "heartbeat_messages"))
+    return heartbeats.decode_beats(read_table(spark, data_dir, "heartbeat_messages", spread=True))
 
 
 def _clusters(spark: SparkSession, data_dir: str) -> DataFrame:

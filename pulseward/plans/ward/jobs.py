@@ -5,10 +5,12 @@ A job that takes `store` can read a daily store instead of the table `readings`,
 
 import logging
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseward.concurrency import concurrently
 from pulseward.functions.times import DAY, HOUR, MINUTE, SECOND
 from pulseward.operators import alerts, charts, selection, series
 from pulseward.operators.frames import stacked
@@ -106,8 +108,9 @@ def readings_for_beds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ward_dashboard_alerts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Answer every request with the level of each bed that it selects. Empty requests go to `errors`."""
-    _report_empty_requests(spark, data_dir, output_folder(spark, out_dir, "ward_dashboard_alerts"))
-    levels = _request_levels(spark, data_dir)
+    out = output_folder(spark, out_dir, "ward_dashboard_alerts")
+    report_errors = partial(_report_empty_requests, spark, data_dir, out)
+    levels, _ = concurrently(spark, partial(_request_levels, spark, data_dir), report_errors)
     return levels.select("request_id", "bed_number", "range_hours", "n", "avg_hr", "level")
 
 

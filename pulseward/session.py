@@ -8,9 +8,11 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # Joins are broadcast by measured size, and hot join keys are split, only under adaptive execution.
+    # A hot join key that outgrows its salted lanes is split further only under adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Readings compress to a few bytes each, so by Spark's default a modest table would get one task.
+    "spark.sql.files.openCostInBytes": "512k",
     # The default INT96 has no statistics, so a time filter could not skip row groups of a store.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",

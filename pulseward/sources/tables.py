@@ -10,7 +10,7 @@ from pulseward.storage.folders import size_in_bytes
 # A backlog is worked off in batches of about this many bytes for each core, so a restart repeats little.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
-# Spark does not cut a scan into tasks of less than this.
+# By default, Spark does not cut a scan into tasks of less than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 

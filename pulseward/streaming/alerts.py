@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pulseward.functions.levels import CRITICAL, ELEVATED, alert_level, verdict
 from pulseward.functions.times import DAY, EPOCH, MINUTE, floor_time, in_utc, instant, shifted, utc_date
 from pulseward.operators.alerts import level_changes
-from pulseward.operators.frames import stacked
+from pulseward.operators.frames import lookup, stacked
 from pulseward.operators.points import is_complete
 from pulseward.operators.trailing import with_trailing_sums
 from pulseward.operators.zones import with_zone
@@ -98,7 +98,7 @@ class AlertChanges(StreamJob):
         touched = batch.groupBy("bed_number").agg(F.min("minute_start").alias("revise_from"))
         is_revised = F.col("minute_start") >= F.col("revise_from")
         first_day = batch.agg(utc_date(F.min("minute_start"))).first()[0]
-        minutes = self.minutes.read(since=first_day).join(touched, "bed_number").where(is_revised)
+        minutes = lookup(self.minutes.read(since=first_day), touched, ["bed_number"], salt="minute_start")
         notices = self.changes.read().join(touched, "bed_number")
 
         # A level holds until the next notice, so the last earlier notice stands in for all older minutes.
@@ -107,7 +107,7 @@ class AlertChanges(StreamJob):
             .groupBy("bed_number", "revise_from")
             .agg(F.max("minute_start").alias("minute_start"), F.max_by("avg_hr", "minute_start").alias("avg_hr"))
         )
-        means = stacked([level_before, minutes.withColumn("avg_hr", F.expr("rate_sum / n"))])
+        means = stacked([level_before, minutes.where(is_revised).withColumn("avg_hr", F.expr("rate_sum / n"))])
         self.changes.revise(notices.where(is_revised), level_changes(means).where(is_revised), batch_id)
 
 
