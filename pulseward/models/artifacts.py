@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.functions.times import HOUR, MINUTE, micros_between, span_micros
-from pulseward.operators.frames import lookup
+from pulseward.operators.lookups import lookup
 from pulseward.operators.trailing import OverlappingSlices
 from pulseward.storage.folders import materialize
 

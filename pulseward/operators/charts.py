@@ -19,7 +19,7 @@ from pulseward.functions.times import (
     span_micros,
 )
 from pulseward.operators import kernels
-from pulseward.operators.frames import lookup
+from pulseward.operators.lookups import lookup
 from pulseward.operators.ordered import time_slice, with_preceding
 from pulseward.operators.points import is_complete, latest_points
 from pulseward.operators.selection import typed_bed

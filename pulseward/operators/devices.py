@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pulseward.functions.text import non_empty, parse_integer, trimmed, whole
 from pulseward.functions.times import MINUTE, instant, span_micros
-from pulseward.operators.frames import computed_once, lookup
+from pulseward.operators.frames import computed_once
+from pulseward.operators.lookups import lookup
 from pulseward.operators.ordered import number_slice, numbered
 
 SHEET_COLUMNS = {"Bed Number": "bed_number", "Heart Rate": "heart_rate"}

@@ -7,9 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 128 * 1024 * 1024
-SALT_LANES = 16
-
 _MIN_ROWS_PER_TASK = 20_000
 _RANGE_BLOCK = 4096
 
@@ -56,27 +53,6 @@ def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
         rows.unpersist()
 
 
-def _measured_bytes(rows: DataFrame) -> int:
-    """About how much memory the rows take in a hash table: their text, plus a slot and a pointer per value."""
-    row_bytes = F.expr(f"octet_length(string(struct(*))) + {16 * len(rows.columns)}")
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", *, salt: str) -> DataFrame:
-    """Join facts that may have a hot key to a dimension that may grow with the data.
-
-    The dimension is measured first, and broadcast only if it is small. Otherwise each key's facts are
-    dealt into lanes by the column `salt`, and each lane gets a copy of the key's dimension rows. Adaptive
-    execution splits a lane that is still too large.
-    """
-    if _measured_bytes(dimension) <= MAX_BROADCAST_BYTES:
-        return facts.join(F.broadcast(dimension), list(keys), how)
-    salted = facts.withColumn("_lane", F.pmod(F.xxhash64(salt), SALT_LANES).cast("int"))
-    copies = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(SALT_LANES - 1))))
-    # The hint keeps Spark from broadcasting the copies, whose number its own estimate overlooks.
-    return salted.join(copies.hint("merge"), [*keys, "_lane"], how).drop("_lane")
-
-
 def expand_range(rows: DataFrame, low: str, high: str, name: str) -> DataFrame:
     """One row for each integer from `low` to `high`, block by block so that no array grows large."""
     blocks = rows.where(F.col(low) <= F.col(high)).withColumn(

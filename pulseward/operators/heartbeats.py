@@ -16,8 +16,9 @@ from pulseward.functions.times import (
     shifted,
     span_micros,
 )
-from pulseward.operators.frames import computed_once, lookup, stacked
+from pulseward.operators.frames import computed_once, stacked
 from pulseward.operators.json_objects import STRING, utf8_text, with_members
+from pulseward.operators.lookups import lookup
 from pulseward.operators.ordered import sum_over_ranges, with_preceding
 from pulseward.operators.stretches import CELLS_PER_SLICE, cells, sessions, stretches
 from pulseward.rules import ALIVE_FOR, CONSUMERS, MASTER, SilenceRule

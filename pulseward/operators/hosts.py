@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseward.functions.text import non_empty, parse_integer, parse_number, trimmed, without
-from pulseward.operators.frames import computed_once, lookup
+from pulseward.operators.frames import computed_once
+from pulseward.operators.lookups import lookup
 from pulseward.operators.run_logs import HOST_SNAPSHOT, candidates, run_files
 
 # The start of the key that gives each column. Total memory has the exact key `Memory`.

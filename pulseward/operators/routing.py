@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseward.operators.frames import collect_settings, lookup
+from pulseward.operators.frames import collect_settings
+from pulseward.operators.lookups import lookup
 from pulseward.operators.messages import is_valid
 from pulseward.operators.ordered import as_of_join
 from pulseward.operators.probes import is_reachable, port_probes

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from pulseward.functions.text import NUMBER, WHITE_SPACE, non_empty, parse_number, trimmed, whole, without
 from pulseward.functions.times import iso_seconds, parse_iso, parse_stamp, span_micros
-from pulseward.operators.frames import computed_once, lookup, stacked
+from pulseward.operators.frames import computed_once, stacked
+from pulseward.operators.lookups import lookup
 from pulseward.storage.folders import materialize
 
 

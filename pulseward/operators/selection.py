@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pulseward.functions.levels import range_hours
 from pulseward.functions.text import non_empty, trimmed
 from pulseward.functions.times import shifted
-from pulseward.operators.frames import lookup, stacked
+from pulseward.operators.frames import stacked
+from pulseward.operators.lookups import lookup
 from pulseward.operators.zones import zone_beds
 from pulseward.rules import LONGEST_RANGE
 

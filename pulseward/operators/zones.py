@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.functions.text import leading_number
-from pulseward.operators.frames import expand_range, lookup
+from pulseward.operators.frames import expand_range
+from pulseward.operators.lookups import lookup
 from pulseward.rules import OTHER_ZONE
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.functions.times import HOUR, floor_time
-from pulseward.operators.frames import lookup, stacked
+from pulseward.operators.frames import stacked
+from pulseward.operators.lookups import lookup
 from pulseward.operators.points import POINT_KEY, is_complete, latest_points, latest_writes
 from pulseward.storage.keyed import DatedTable, KeyedTable
 

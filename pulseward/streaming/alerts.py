@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pulseward.functions.levels import CRITICAL, ELEVATED, alert_level, verdict
 from pulseward.functions.times import DAY, EPOCH, MINUTE, floor_time, in_utc, instant, shifted, utc_date
 from pulseward.operators.alerts import level_changes
-from pulseward.operators.frames import lookup, stacked
+from pulseward.operators.frames import stacked
+from pulseward.operators.lookups import lookup
 from pulseward.operators.points import is_complete
 from pulseward.operators.trailing import with_trailing_sums
 from pulseward.operators.zones import with_zone

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseward.functions.times import EPOCH, MICROSECOND, SECOND, in_utc, instant, shifted
-from pulseward.operators.frames import lookup, stacked
+from pulseward.operators.frames import stacked
 from pulseward.operators.heartbeats import decode_beats, launches, silence_limit, silences_after, since_launch
+from pulseward.operators.lookups import lookup
 from pulseward.operators.ordered import as_of_join
 from pulseward.operators.stretches import sessions, total
 from pulseward.rules import ALIVE_FOR, ALL_SILENT, MASTER_SILENT

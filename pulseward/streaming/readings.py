@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.concurrency import concurrently
-from pulseward.operators.frames import lookup
+from pulseward.operators.lookups import lookup
 from pulseward.operators.messages import DEAD_LETTERS, dead_letters, decode_messages, is_valid
 from pulseward.storage.keyed import KeyedTable
 from pulseward.storage.logs import BatchLog

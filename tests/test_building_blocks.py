@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseward.functions.times import DAY, SECOND, floor_time
-from pulseward.operators import frames
-from pulseward.operators.frames import collect_settings, expand_range, lookup
+from pulseward.operators import lookups
+from pulseward.operators.frames import collect_settings, expand_range
+from pulseward.operators.lookups import lookup
 from pulseward.operators.ordered import as_of_join, sum_over_ranges, with_preceding
 from pulseward.operators.stretches import at_start, highest, sessions, stretches, total
 from pulseward.operators.trailing import with_trailing_sums
@@ -169,14 +170,14 @@ def test_a_lookup_gives_the_rows_of_a_plain_join_whether_it_broadcasts_or_salts(
     facts = frame(spark, SCHEMA, [*events(9), (None, at(0), -1, 0), ("h", at(0), None, 0)])
     dimension = frame(spark, "key string, label string", [("h", "x" * 500), ("h", "twice"), ("a", None), (None, "")])
     for limit, strategy in [(1000, "BroadcastHashJoin"), (500, "SortMergeJoin")]:
-        monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
+        monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", limit)
         joined = lookup(facts, dimension, ["key"], how, salt="id")
         assert strategy in plan_of(joined)
         assert rows_of(joined) == rows_of(facts.join(dimension, "key", how))
 
 
 def test_spark_splits_the_lanes_of_a_key_that_is_too_hot_for_the_salt_alone(spark, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 400)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from pulseward.cli import all_jobs
-from pulseward.operators import frames
+from pulseward.operators import lookups
 from pulseward.operators.ordered import SLICE_FACTOR
 from pulseward.plans.sql import result_statements
 from pulseward.sources import tables
@@ -35,7 +35,7 @@ def large(spark):
     session.conf.set(SLICE_FACTOR, 777)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tables, "_SMALLEST_SPLIT_BYTES", 0)
-        patch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+        patch.setattr(lookups, "MAX_BROADCAST_BYTES", -1)
         yield session
 
 
