@@ -1,5 +1,6 @@
 """Compares a job's rows with those of its SQL, run by DuckDB over the same tables."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -10,10 +11,10 @@ from pyspark.sql import DataFrame
 from pulseward.schemas import TABLES
 
 
-def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
+def run_sql(sql: str, data_dir: str | Path, tables: Iterable[str] = TABLES) -> pa.Table:
     """The result of a statement, with the tables of a folder as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
