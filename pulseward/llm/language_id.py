@@ -83,7 +83,7 @@ def _examples(labelled: DataFrame, sizes: dict[str, int], max_per_language: int)
     shares = F.lit([min(1.0, 2 * (max_per_language + 10) / size) for size in sizes.values()])
     return (
         labelled.withColumn("label", (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int"))
-        .where(draw < shares[F.col("label")])
+        .where(draw < F.get(shares, "label"))
         .select("text", "label", F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id")).alias("turn"))
         .where(F.col("turn") <= max_per_language)
     )
