@@ -21,6 +21,9 @@ _MIN_UPDATES = 32
 _SCORED_AT_ONCE = 4096
 _MAX_GRADIENT_NORM = 1.0
 
+# Adam does not scale up gradients below this share of one token's, which are noise.
+_DAMPING = 0.1
+
 
 def _softmax_in_place(logits: np.ndarray) -> np.ndarray:
     logits -= logits.max(axis=0)
@@ -171,7 +174,8 @@ class Gru:
             gradient, state = self.gradient(weights, inputs[window], targets[window], state)
             gradient /= max(1.0, float(np.linalg.norm(gradient)) / _MAX_GRADIENT_NORM)
             mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient * gradient
-            weights -= rate / (1 - 0.9**update) * mean / (np.sqrt(square / (1 - 0.99**update)) + 1 / inputs[window].size)
+            scale = np.sqrt(square / (1 - 0.99**update)) + _DAMPING / inputs[window].size
+            weights -= rate / (1 - 0.9**update) * mean / scale
 
     def log_likelihoods(self, weights: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability, for texts of these `lengths` laid end to end.
