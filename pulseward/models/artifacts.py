@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from pulseward.functions.times import HOUR, MINUTE, micros_between, span_micros
+from pulseward.functions.times import MINUTE, micros_between, span_micros
 from pulseward.operators.lookups import lookup
-from pulseward.operators.trailing import OverlappingSlices
+from pulseward.operators.trailing import with_neighbours
 from pulseward.storage.folders import materialize
 
 log = logging.getLogger(__name__)
@@ -63,23 +63,24 @@ def _median(names: Sequence[str]) -> Column:
 
 def with_expected_rate(points: DataFrame) -> DataFrame:
     """Add `expected_hr`, the nearest rate that a point's neighbours support, and its `step` from the last."""
-    slices = OverlappingSlices(["bed_number"], "ts", 3 * HOUR, NEIGHBOUR_REACH, NEIGHBOUR_REACH)
+    before = {f"_before_{distance}": -distance for distance in (1, 2, 3)}
+    after = {f"_after_{distance}": distance for distance in (1, 2, 3)}
 
-    def neighbour(offset: int) -> Column:
-        time, rate = (F.lead(name, offset).over(slices.window) for name in ("ts", "_rate"))
+    def neighbour(offset: int, in_order: WindowSpec) -> Column:
+        time, rate = (F.lead(name, offset).over(in_order) for name in ("ts", "_rate"))
         return F.when(F.abs(micros_between("ts", time)) <= span_micros(NEIGHBOUR_REACH), rate)
 
-    before = {f"_before_{distance}": neighbour(-distance) for distance in (1, 2, 3)}
-    after = {f"_after_{distance}": neighbour(distance) for distance in (1, 2, 3)}
+    def neighbours(in_order: WindowSpec) -> dict[str, Column]:
+        return {name: neighbour(offset, in_order) for name, offset in (before | after).items()}
+
     sides = (
-        slices.spread(points.withColumn("_rate", plausible_rate()))
-        .withColumns(before | after)
+        with_neighbours(points.withColumn("_rate", plausible_rate()), ["bed_number"], "ts", len(after), neighbours)
         .withColumns({"_before": _median(list(before)), "_after": _median(list(after))})
         .withColumn("step", F.expr("abs(_rate - _before_1)"))
     )
     low, high = F.least("_before", "_after"), F.greatest("_before", "_after")
     expected = F.when(low.isNotNull(), F.least(F.greatest("heart_rate", low), high))
-    return slices.own(sides).select(*points.columns, expected.alias("expected_hr"), "step")
+    return sides.select(*points.columns, expected.alias("expected_hr"), "step")
 
 
 def with_score(expected: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def with_score(expected: DataFrame) -> DataFrame:
     usual_step = F.avg(F.when(F.col("step") <= _MAX_JITTER_STEP, F.col("step")))
     jitter = expected.groupBy("bed_number").agg(F.greatest(usual_step, F.lit(1.0)).alias("jitter"))
     score = F.coalesce(F.abs(F.col("heart_rate") - F.col("expected_hr")) / F.col("jitter"), F.lit(0.0))
-    scaled = lookup(expected, materialize(jitter), ["bed_number"], salt="ts")
+    scaled = lookup(expected, jitter, ["bed_number"], salt="ts")
     return scaled.withColumn("score", F.least(score, F.lit(_MAX_SCORE)))
 
 

@@ -84,12 +84,13 @@ def _fit(
 def forecast(cases: DataFrame, learn_before: datetime) -> DataFrame:
     """The later cases with `predicted_hr`, from a linear model of the change learned on the earlier ones.
 
-    With too few cases to fit its weights, the forecast is the previous hour's mean.
+    The fewer the cases, the more its weights shrink. Without any, the forecast is the previous hour's mean.
     """
     earlier, later = _periods(cases, learn_before)
     examples, predicted = earlier.where(F.isnotnull("change")), F.col("previous_hr")
-    if examples.count() > 10 * len(FEATURES):
-        change = _fit(LinearRegression(solver="normal", regParam=_RIDGE), examples, F.col("change"), list(FEATURES))
+    if n_examples := examples.count():
+        estimator = LinearRegression(solver="normal", regParam=_RIDGE + len(FEATURES) / n_examples)
+        change = _fit(estimator, examples, F.col("change"), list(FEATURES))
         predicted = F.coalesce(F.col("level") + change.column(), predicted)
     return later.select("bed_number", "hour_start", "previous_hr", "actual_hr", predicted.alias("predicted_hr"))
 

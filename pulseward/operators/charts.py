@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from pulseward.functions.levels import range_hours
 from pulseward.functions.text import joined_in_order
@@ -123,9 +124,11 @@ def simplify(points: DataFrame, tolerance: int) -> DataFrame:
 
     Each hour keeps its first and last point, so hours are independent and a hot bed spreads out.
     """
-    in_order = (
-        points.select("bed_number", floor_time("ts", HOUR).alias("hour"), "ts", "heart_rate")
+    hour = F.unix_micros(floor_time("ts", HOUR)).alias("hour")
+    return (
+        points.select(F.unix_micros("ts").alias("ts"), "heart_rate", "bed_number", hour)
         .repartition("bed_number", "hour")
         .sortWithinPartitions("bed_number", "hour", "ts")
+        .mapInArrow(partial(kernels.thin_lines, tolerance=tolerance), from_arrow_type(kernels.CHART_POINTS))
+        .select("bed_number", F.timestamp_micros("ts").alias("ts"), "heart_rate")
     )
-    return in_order.mapInArrow(partial(kernels.thin_lines, tolerance=tolerance), in_order.schema).drop("hour")

@@ -1,64 +1,72 @@
-"""The two sequential steps that Spark's own functions cannot express. They run inside tasks on Arrow batches."""
+"""The sequential steps that Spark's own functions cannot express. They run inside tasks on Arrow batches."""
 
 import math
 import sys
+from collections import deque
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, groupby, islice
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks receive these functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A point is a row of these fields, with both times in microseconds.
+CHART_POINTS = pa.struct({"ts": pa.int64(), "heart_rate": pa.int32(), "bed_number": pa.string(), "hour": pa.int64()})
+Point = tuple[int, int, str, int]
 
-def corner_points(times: Sequence[int], rates: Sequence[int], first: int, last: int, tolerance: int) -> list[int]:
-    """The positions from `first` to `last` that a line must pass through to stay within `tolerance`.
+_ROWS_PER_BATCH = 10_000
+
+
+def corner_points(points: Iterator[Point], tolerance: int) -> Iterator[Point]:
+    """The points that a line must pass through to stay within `tolerance` of all, the first and last included.
 
     From each corner, the points passed so far allow a shrinking cone of slopes. The next corner is the
-    farthest point inside the cone. As nothing farther could be reached, no corner can be left out.
+    farthest point inside the cone. As nothing farther could be reached, no corner can be left out. Only the
+    points beyond that one are kept, to be looked at again from there.
     """
-    corners = [first]
-    while (anchor := corners[-1]) < last:
-        lowest, highest, reached = -math.inf, math.inf, anchor + 1
-        for position in range(anchor + 1, last + 1):
-            run, rise = times[position] - times[anchor], rates[position] - rates[anchor]
+    corner, again = next(points, None), deque()
+    while anchor := corner:
+        yield anchor
+        lowest, highest, corner, beyond = -math.inf, math.inf, None, []
+        while lowest <= highest and (point := again.popleft() if again else next(points, None)):
+            run, rise = point[0] - anchor[0], point[1] - anchor[1]
             if lowest <= rise / run <= highest:
-                reached = position
+                corner, beyond = point, []
+            else:
+                beyond.append(point)
             lowest = max(lowest, (rise - tolerance) / run)
             highest = min(highest, (rise + tolerance) / run)
-            if lowest > highest:
-                break
-        corners.append(reached)
-    return corners
-
+        again.extendleft(reversed(beyond))
 
-def _line_starts(table: pa.Table) -> list[int]:
-    bed, hour = table["bed_number"], table["hour"]
-    changes = pc.or_(pc.not_equal(bed[1:], bed[:-1]), pc.not_equal(hour[1:], hour[:-1]))
-    return [0, *(np.flatnonzero(changes.to_numpy()) + 1).tolist()]
 
-
-def _thinned(table: pa.Table, bounds: Sequence[int], tolerance: int) -> list[pa.RecordBatch]:
-    lines = table.slice(0, bounds[-1])
-    times, rates = lines["ts"].cast(pa.int64()).to_numpy().tolist(), lines["heart_rate"].to_numpy().tolist()
-    kept = [at for start, end in pairwise(bounds) for at in corner_points(times, rates, start, end - 1, tolerance)]
-    return lines.take(pa.array(kept, pa.int64())).to_batches()
+def thin_lines(batches: Iterator[pa.RecordBatch], tolerance: int) -> Iterator[pa.RecordBatch]:
+    """Keep the corner points of each bed and hour, in one pass over sorted batches of `CHART_POINTS`."""
+    rows = chain.from_iterable(zip(*batch.to_pydict().values(), strict=True) for batch in batches)
+    corners = chain.from_iterable(corner_points(line, tolerance) for _, line in groupby(rows, lambda row: row[2:]))
+    while kept := list(islice(corners, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(kept, CHART_POINTS))
 
 
-def thin_lines(batches: Iterator[pa.RecordBatch], tolerance: int) -> Iterator[pa.RecordBatch]:
-    """Keep the corner points of each (`bed_number`, `hour`) in sorted batches, which may cut through one."""
-    unfinished: list[pa.RecordBatch] = []
+def carry_averages(batches: Iterator[pa.RecordBatch], time_constant_us: int) -> Iterator[pa.RecordBatch]:
+    """Add to the sorted summaries of each bed's slices the moving average at their first point, as `opening`."""
+    bed, time, average = None, 0, 0.0
     for batch in batches:
-        table = pa.Table.from_batches([*unfinished, batch])
-        starts = _line_starts(table)
-        yield from _thinned(table, starts, tolerance)
-        unfinished = table.slice(starts[-1]).to_batches()
-    if unfinished:
-        table = pa.Table.from_batches(unfinished)
-        yield from _thinned(table, [0, table.num_rows], tolerance)
+        openings = []
+        for part in batch.to_pylist():
+            opening = rate = part["first_rate"]
+            if part["bed_number"] == bed:
+                fading = (time - part["first_us"]) / time_constant_us
+                opening = _within(math.exp(fading) * average - math.expm1(fading) * rate, average, rate)
+            average = _within((opening + part["shares"]) / part["growth"], opening, part["lowest"], part["highest"])
+            bed, time = part["bed_number"], part["last_us"]
+            openings.append(opening)
+        yield batch.append_column("opening", pa.array(openings, pa.float64()))
+
+
+def _within(average: float, *terms: float) -> float:
+    return min(max(average, min(terms)), max(terms))
 
 
 def clip_histogram(rates: Sequence[int], counts: Sequence[int], sigmas: int) -> dict[str, float]:

@@ -20,7 +20,7 @@ from pulseward.storage.folders import materialize
 
 # Raise this session setting if even one slice of a hot key, such as an hour of a bed, is too much for a task.
 SLICE_FACTOR = "spark.pulseward.sliceFactor"
-MAX_ROWS_PER_SLICE = 4_000_000
+MAX_ROWS_PER_SLICE = 1 << 20
 
 # An aggregate that can be applied again to its own results (`F.sum`, `F.min` or `F.max`) and its input.
 Fold = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
@@ -41,6 +41,16 @@ def number_slice(rows: DataFrame, number: str) -> Column:
     return F.expr(f"{number} div {min(512 * partitions, MAX_ROWS_PER_SLICE)}")
 
 
+def in_row_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `_slice`, which never decreases along `order` and holds `MAX_ROWS_PER_SLICE` rows at most.
+
+    The rows are range-partitioned, which spreads a hot key however its rows lie in time. They are written
+    once, which pins the sampled boundaries.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return materialize(ranged.withColumn("_slice", F.expr(f"monotonically_increasing_id() div {MAX_ROWS_PER_SLICE}")))
+
+
 def _rows_before(partition: Sequence[str], *order: ColumnOrName) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -61,14 +71,9 @@ def with_preceding(
     """Add each fold over the rows of the same key that come strictly earlier in `order`.
 
     `order` must be unique within a key. A fold is null at a key's first row. `slice_by` must never
-    decrease along `order`. Where no such expression cuts a key evenly, pass None: the rows are then
-    range-partitioned and written once, which pins the sampled boundaries.
+    decrease along `order`. Where no such expression cuts a key evenly, pass None for `in_row_slices`.
     """
-    if slice_by is None:
-        ranged = rows.repartitionByRange(*keys, *order)
-        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    else:
-        sliced = rows.withColumn("_slice", slice_by)
+    sliced = in_row_slices(rows, keys, order) if slice_by is None else rows.withColumn("_slice", slice_by)
     sliced = sliced.withColumns({name: as_column(value) for name, (_, value) in folds.items()})
 
     def folded(window: WindowSpec) -> dict[str, Column]:

@@ -1,19 +1,21 @@
 """Analyses of each bed's whole series of points."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from pulseward.functions.times import instant, seconds_between
+from pulseward.functions.times import floor_time, instant, seconds_between, span_micros
 from pulseward.operators import kernels
+from pulseward.operators.ordered import in_row_slices
 from pulseward.operators.points import is_complete
 from pulseward.operators.stretches import highest, sessions
-from pulseward.operators.trailing import SPANS_PER_SLICE, OverlappingSlices
+from pulseward.storage.folders import materialize
 
-# After this many time constants a weight is 1e-26, too small to change a double at any 32-bit rate.
-_TIME_CONSTANTS_REMEMBERED = 60
+# A slice spans no more time constants than this, so that its growth fits a double.
+_TIME_CONSTANTS_PER_SLICE = 480
 
 
 def silences(readings: DataFrame, longer_than: timedelta, as_of: datetime) -> DataFrame:
@@ -38,23 +40,41 @@ def smooth(points: DataFrame, time_constant: timedelta) -> DataFrame:
 
     The recurrence `s = w * s_before + (1 - w) * rate`, with `w = exp(-pause / time_constant)`, unrolls
     into a sum of each point's share `(1 - w) * rate`, faded by its age. Scaling the shares by their
-    growth since the start of a slice makes that a running sum, which a window computes in the JVM. A
-    slice sees every earlier point that can still change a double.
+    growth since the start of a slice makes that a running sum, which a window computes in the JVM. All that
+    a slice needs from the past is the average at its first point, which is carried from slice to slice.
     """
-    memory = time_constant * _TIME_CONSTANTS_REMEMBERED
-    slices = OverlappingSlices(["bed_number"], "ts", width=SPANS_PER_SLICE * memory, behind=memory)
-    so_far = slices.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    constant_s = time_constant.total_seconds()
+    constant_s, part = time_constant.total_seconds(), ["bed_number", "_slice", "_period"]
+    period = floor_time("ts", time_constant * _TIME_CONSTANTS_PER_SLICE)
+    in_order = Window.partitionBy(*part).orderBy("ts")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    share = -F.expm1(-seconds_between(F.lag("ts").over(in_order), "ts") / constant_s) * F.col("heart_rate")
+    growth = F.exp(seconds_between(F.min("ts").over(so_far), "ts") / constant_s)
+    within = (
+        in_row_slices(points.withColumn("_period", F.unix_micros(period)), ["bed_number"], ["ts"])
+        .withColumns({"share": F.zeroifnull(share), "growth": growth})
+        .withColumns(
+            {
+                "shares": F.sum(F.col("share") * F.col("growth")).over(so_far),
+                "lowest": F.min("heart_rate").over(so_far),
+                "highest": F.max("heart_rate").over(so_far),
+            }
+        )
+    )
 
-    pause_s = seconds_between(F.lag("ts").over(slices.window), "ts")
-    share = F.coalesce(-F.expm1(-pause_s / constant_s), F.lit(1.0)) * F.col("heart_rate")
-    growth = F.exp(slices.seconds_into_slice / constant_s)
-    average = F.sum(F.col("_share") * F.col("_growth")).over(so_far) / F.col("_growth")
-    # An average cannot leave the range of its rates, though its last digit could.
-    bounded = F.least(F.greatest(average, F.min("heart_rate").over(so_far)), F.max("heart_rate").over(so_far))
+    summaries = within.groupBy(*part).agg(
+        F.unix_micros(F.min("ts")).alias("first_us"),
+        F.unix_micros(F.max("ts")).alias("last_us"),
+        F.min_by("heart_rate", "ts").alias("first_rate"),
+        *(F.max_by(name, "ts").alias(name) for name in ("shares", "growth", "lowest", "highest")),
+    )
+    carry = partial(kernels.carry_averages, time_constant_us=span_micros(time_constant))
+    by_bed = summaries.repartition("bed_number").sortWithinPartitions("bed_number", "first_us")
+    carried = by_bed.mapInArrow(carry, f"{summaries.schema.toDDL()}, opening double")
+    openings = materialize(carried.select(*part, "opening"))
 
-    weighted = slices.spread(points).withColumns({"_share": share, "_growth": growth})
-    return slices.own(weighted.withColumn("smooth_hr", bounded)).drop("_share", "_growth")
+    # An average cannot leave the range of its terms, though its last digit could.
+    average = F.expr("least(greatest((opening + shares) / growth, least(lowest, opening)), greatest(highest, opening))")
+    return within.join(openings, part).select(*points.columns, average.alias("smooth_hr"))
 
 
 def clipped_baselines(points: DataFrame, sigmas: int = 3) -> DataFrame:

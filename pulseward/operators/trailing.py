@@ -1,68 +1,59 @@
-"""Computations in which a row looks at the rows of its own key within a fixed span of time."""
+"""Computations in which a row looks at the nearby rows of its own key, without one task holding the key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pulseward.functions.times import span_micros
+from pulseward.functions.times import shifted
+from pulseward.operators import ordered
 
-_NONE = timedelta(0)
 
-# Wider slices lend fewer rows, a third of them at this width, but make a hot key's tasks larger.
-SPANS_PER_SLICE = 3
-
-
-class OverlappingSlices:
-    """Cuts each key into slices of time and lends rows near an edge to the neighbouring slice.
+def with_neighbours(
+    rows: DataFrame, keys: Sequence[str], order: str, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
+) -> DataFrame:
+    """Add `columns`, which may look up to `reach` rows back and ahead in the window that they are given.
 
-    Every row then finds all rows from `behind` before it to `ahead` after it in its own slice, so a hot
-    key spreads over many tasks and one shuffle is enough. Use as `own(spread(rows).withColumn(...))`,
-    with window functions over `window`.
+    A key's rows are numbered and cut into slices of `MAX_ROWS_PER_SLICE`. Those near an edge are lent to the
+    slice beyond it.
     """
-
-    def __init__(
-        self, keys: Sequence[str], time: str, width: timedelta, behind: timedelta, ahead: timedelta = _NONE
-    ) -> None:
-        self._time, self._width = time, span_micros(width)
-        self._behind, self._ahead = span_micros(behind), span_micros(ahead)
-        self.window: WindowSpec = Window.partitionBy(*keys, "_slice").orderBy("_micros")
-        self.seconds_into_slice: Column = (F.col("_micros") - F.col("_slice")) / 1e6
-
-    def _slice_of(self, offset: int) -> Column:
-        micros = F.col("_micros") + offset
-        return micros - F.pmod(micros, self._width)
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Every row once for each slice that needs it."""
-        slices = F.sequence(self._slice_of(-self._ahead), self._slice_of(self._behind), F.lit(self._width))
-        return rows.withColumn("_micros", F.unix_micros(self._time)).withColumn("_slice", F.explode(slices))
-
-    def own(self, rows: DataFrame) -> DataFrame:
-        """Drop the lent copies again."""
-        return rows.where(F.col("_slice") == self._slice_of(0)).drop("_slice", "_micros")
+    width, place = ordered.MAX_ROWS_PER_SLICE, F.col("_place")
+    slices = F.sequence(F.floor(F.greatest(place - reach, F.lit(0)) / width), F.floor((place + reach) / width))
+    return (
+        ordered.numbered(rows, keys, [order], "_place", slice_by=None)
+        .withColumn("_slice", F.explode(slices))
+        .withColumns(dict(columns(Window.partitionBy(*keys, "_slice").orderBy(place))))
+        .where(F.col("_slice") == F.floor(place / width))
+        .drop("_slice", "_place")
+    )
 
 
 def with_trailing_sums(
-    rows: DataFrame, keys: Sequence[str], time: str, spans: Sequence[timedelta], sums: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    spans: Sequence[timedelta],
+    sums: Mapping[str, Column],
+    slice_width: timedelta | None = None,
 ) -> DataFrame:
-    """Add sums over the key's rows in `(time - span, time]`, added up over all `spans`.
+    """Add whole-number sums over the key's rows in `(time - span, time]`, added up over all `spans`.
 
-    Spark recomputes a sliding frame for every row, but extends a growing one. Each sum is therefore
-    taken as the difference of two growing frames, which keeps the work linear in dense series.
+    Each amount enters a running total at its time and leaves it one span later, so no task has to see a whole
+    span. Slices are sized by rows. Where time alone bounds a key's rows, a `slice_width` saves writing them.
     """
-    slices = OverlappingSlices(keys, time, width=SPANS_PER_SLICE * max(spans), behind=max(spans))
-
-    def up_to(name: str, age: timedelta) -> Column:
-        frame = slices.window.rangeBetween(Window.unboundedPreceding, -span_micros(age))
-        return F.coalesce(F.sum(name).over(frame), F.lit(0))
-
-    def trailing(name: str) -> Column:
-        result = up_to(name, _NONE) * len(spans)
-        for span in spans:
-            result -= up_to(name, span)
-        return result
 
-    spread = slices.spread(rows.withColumns(dict(sums)))
-    return slices.own(spread.withColumns({name: trailing(name) for name in sums}))
+    def entry(delay: timedelta, weight: int) -> Column:
+        return F.struct(shifted(time, delay).alias("_at"), F.lit(weight).cast("bigint").alias("_weight"))
+
+    at_once, is_row = timedelta(0), F.col("_is_row")
+    entries = F.array(entry(at_once, 0), entry(at_once, len(spans)), *(entry(span, -1) for span in spans))
+    timeline = rows.select("*", F.inline(entries)).withColumn("_is_row", F.col("_weight") == 0)
+    totals = ordered.with_preceding(
+        timeline,
+        keys,
+        ["_at", "_is_row"],
+        slice_by=ordered.time_slice(rows, "_at", slice_width) if slice_width else None,
+        **{name: (F.sum, amount * F.col("_weight")) for name, amount in sums.items()},
+    )
+    return totals.where(is_row).drop("_at", "_weight", "_is_row")

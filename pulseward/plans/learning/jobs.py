@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.models import artifacts, bed_groups, next_hour, store_cost
 from pulseward.operators import alerts, run_summaries, series, sketches
-from pulseward.operators.points import is_complete, latest_points, recent_points
+from pulseward.operators.points import is_complete, latest_points
 from pulseward.operators.zones import with_zone
 from pulseward.plans.common import SNAPSHOT_TIME
-from pulseward.rules import LONGEST_RANGE, range_span
+from pulseward.rules import range_span
 from pulseward.sources.tables import read_table
 from pulseward.storage.folders import materialize
 
@@ -83,6 +83,8 @@ def detect_sensor_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def artifact_free_alerts(
     spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME, range_label: str = "1h"
 ) -> DataFrame:
-    """Show each bed's alert level with and without its sensor faults, to find alerts that those raise or hide."""
-    classified = artifacts.detect(recent_points(read_table(spark, data_dir, "readings"), LONGEST_RANGE, as_of))
-    return alerts.levels_without_faults(classified, range_span(range_label), as_of)
+    """Show each bed's alert level with and without its sensor faults, to find alerts that those raise or hide.
+
+    The faults are those of `detect_sensor_artifacts`, which learns from all points, not only those in range.
+    """
+    return alerts.levels_without_faults(detect_sensor_artifacts(spark, data_dir), range_span(range_label), as_of)

@@ -5,15 +5,16 @@ from itertools import groupby
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pulseward.functions.times import DAY, SECOND, floor_time
-from pulseward.operators import lookups
+from pulseward.operators import lookups, ordered
 from pulseward.operators.frames import collect_settings, expand_range
 from pulseward.operators.lookups import lookup
 from pulseward.operators.ordered import as_of_join, sum_over_ranges, with_preceding
 from pulseward.operators.stretches import at_start, highest, sessions, stretches, total
-from pulseward.operators.trailing import with_trailing_sums
+from pulseward.operators.trailing import with_neighbours, with_trailing_sums
 from tests.support import at, frame, plan_of, rows_of
 
 SCHEMA = "key string, ts timestamp, id bigint, value int"
@@ -94,9 +95,27 @@ def test_range_sums_include_their_start_and_exclude_their_end(spark, width):
     assert rows_of(result, "id", "amount") == sorted(expected)
 
 
-def test_trailing_sums_exclude_their_start_and_include_their_end(spark):
+def test_no_slice_outgrows_its_bound_when_a_key_crowds_into_one_second(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_ROWS_PER_SLICE", 16)
+    rows = frame(spark, SCHEMA, [("hab"[number % 3], at(number / 1000), number, 0) for number in range(300)])
+    assert max(rows_of(ordered.in_row_slices(rows, ["key"], ["ts"]).groupBy("_slice").count(), "count")) == (16,)
+
+    def columns(in_order):
+        whole_slice = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        back, ahead = F.lag("id", 2).over(in_order), F.lead("id", 2).over(in_order)
+        return {"back": back, "ahead": ahead, "n": F.count("*").over(whole_slice)}
+
+    found = with_neighbours(rows, ["key"], "ts", 2, columns)
+    expected = [(n, n - 6 if n >= 6 else None, n + 6 if n < 294 else None) for n in range(300)]
+    assert rows_of(found, "id", "back", "ahead") == expected
+    assert max(rows_of(found, "n")) == (20,)
+
+
+@pytest.mark.parametrize("width", [17 * SECOND, None])
+def test_trailing_sums_exclude_their_start_and_include_their_end(spark, monkeypatch, width):
+    monkeypatch.setattr(ordered, "MAX_ROWS_PER_SLICE", 16)
     rows, spans = events(6), [20 * SECOND, 3 * SECOND]
-    result = with_trailing_sums(frame(spark, SCHEMA, rows), ["key"], "ts", spans, {"amount": F.col("value")})
+    result = with_trailing_sums(frame(spark, SCHEMA, rows), ["key"], "ts", spans, {"amount": F.col("value")}, width)
     expected = [
         (number, sum(row[3] for span in spans for row in rows if row[0] == key and time - span < row[1] <= time))
         for key, time, number, _ in rows

@@ -247,3 +247,17 @@ def test_faults_that_raise_or_hide_an_alert_are_exposed(spark, tmp_path):
         ("raised", 1, "elevated", 19, 98.0, "normal"),
         ("true", 0, "critical", 20, 130.0, "critical"),
     ]
+
+
+def test_alerts_are_cleared_of_exactly_the_faults_that_the_detector_finds_in_all_points(spark, data_dir):
+    faults = jobs.detect_sensor_artifacts(spark, data_dir).where("is_artifact")
+    expected = Counter(bed for bed, time in rows_of(faults, "bed_number", "ts") if at(-86400) <= time < at(0))
+    alerts = jobs.artifact_free_alerts(spark, data_dir, range_label="24h").where("n_artifacts > 0")
+    assert dict(rows_of(alerts, "bed_number", "n_artifacts")) == expected
+
+
+@pytest.mark.parametrize("n_cases", [1, 5])
+def test_the_forecast_learns_from_however_few_cases(spark, tmp_path, n_cases):
+    rising = [(hour, "501", at(3600 * hour), 60 + 5 * hour) for hour in range(n_cases + 2)]
+    forecasts = jobs.heart_rate_forecast(spark, write_tables(tmp_path, readings=rising), learn_before=rising[-1][2])
+    assert rows_of(forecasts, "predicted_hr") == [(pytest.approx(rising[-1][3]),)]

@@ -6,10 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from pulseward.cli import all_jobs
-from pulseward.operators import lookups
-from pulseward.operators.ordered import SLICE_FACTOR
+from pulseward.operators import lookups, ordered
 from pulseward.plans.sql import result_statements
-from pulseward.sources import tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.support import plan_of, started_together
 
@@ -32,9 +30,9 @@ def large(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    session.conf.set(SLICE_FACTOR, 777)
+    session.conf.set(ordered.SLICE_FACTOR, 777)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tables, "_SMALLEST_SPLIT_BYTES", 0)
+        patch.setattr(ordered, "MAX_ROWS_PER_SLICE", 16)
         patch.setattr(lookups, "MAX_BROADCAST_BYTES", -1)
         yield session
 
