@@ -8,6 +8,10 @@ from pulseward.operators.frames import expand_range
 from pulseward.operators.lookups import lookup
 from pulseward.rules import OTHER_ZONE
 
+# Each class of zones is up to 32 times as wide as the one before.
+_CLASS_BITS = 5
+_ZONE = "struct<lo: bigint, zone_name: string, hi: bigint>"
+
 
 def zone_beds(zones: DataFrame) -> DataFrame:
     """Each row with a zone's range once for every `bed_number` from its `lo` to its `hi`."""
@@ -18,14 +22,30 @@ def zone_beds(zones: DataFrame) -> DataFrame:
 def with_zone(rows: DataFrame, zones: DataFrame, salt: str = "bed_number") -> DataFrame:
     """Add the `zone_name` that holds the leading digits of `bed_number`, or `Other`.
 
-    Of overlapping zones the one that starts lowest wins, then the lowest name. Settling that per bed
-    number first turns the range lookup into an equi-join. If a bed has many rows, name as `salt` a
-    column that tells them apart.
+    Of overlapping zones the one that starts lowest wins, then the lowest name. Zones are sorted into classes
+    by width, and each class is cut into buckets just wide enough that a zone touches two at most. That turns
+    the range lookup into an equi-join per class in use, whatever the widths. If a bed has many rows, name as
+    `salt` a column that tells them apart.
     """
-    owners = (
-        expand_range(zones, "lo", "hi", "_number")
-        .groupBy("_number")
-        .agg(F.min(F.struct("lo", "zone_name"))["zone_name"].alias("zone_name"))
+    width_bits = F.length(F.bin(F.col("hi") - F.col("first")))
+    classed = (
+        zones.withColumn("first", F.greatest("lo", F.lit(0)))
+        .where("first <= hi")
+        .withColumn("bits", F.least(F.ceil(width_bits / _CLASS_BITS) * _CLASS_BITS, F.lit(63)))
     )
-    labelled = lookup(rows.withColumn("_number", leading_number("bed_number")), owners, ["_number"], "left", salt=salt)
-    return labelled.select(*rows.columns, F.coalesce("zone_name", F.lit(OTHER_ZONE)).alias("zone_name"))
+    labelled = rows.withColumns({"_number": leading_number("bed_number"), "_zone": F.lit(None).cast(_ZONE)})
+    for bits in sorted(classed.agg(F.collect_set("bits")).first()[0]):
+        buckets = (
+            classed.where(F.col("bits") == bits)
+            .withColumn("_bucket", F.explode(F.sequence(F.shiftright("first", bits), F.shiftright("hi", bits))))
+            .groupBy("_bucket")
+            .agg(F.collect_list(F.struct("lo", "zone_name", "hi")).alias("_nearby"))
+        )
+        bucketed = labelled.withColumn("_bucket", F.shiftright("_number", bits))
+        holders = F.filter("_nearby", lambda zone: F.col("_number").between(zone["lo"], zone["hi"]))
+        labelled = (
+            lookup(bucketed, buckets, ["_bucket"], "left", salt=salt)
+            .withColumn("_zone", F.least("_zone", F.array_min(holders)))
+            .drop("_nearby")
+        )
+    return labelled.select(*rows.columns, F.coalesce("_zone.zone_name", F.lit(OTHER_ZONE)).alias("zone_name"))

@@ -87,7 +87,8 @@ def test_running_the_whole_system_again_gives_the_same_alerts(spark, tmp_path):
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
-def test_smoothing_equals_the_recurrence_run_point_by_point(request, spark, folder):
+def test_smoothing_equals_the_recurrence_run_point_by_point(request, spark, monkeypatch, folder):
+    monkeypatch.setattr("pulseward.operators.ordered.MAX_ROWS_PER_SLICE", 64)
     data = request.getfixturevalue(folder)
     smoothed = {(bed, time): value for bed, time, _, value in rows_of(jobs.smoothed_heart_rate(spark, data))}
     for bed, series in series_by_bed(data).items():
@@ -123,3 +124,12 @@ def test_a_thinned_chart_stays_in_tolerance_and_keeps_no_needless_point(request,
             assert all(worst_error(hour[a : b + 1]) <= 5 + 1e-6 for a, b in pairwise(corners))
             assert all(worst_error(hour[a : b + 1]) >= 5 for a, b in zip(corners, corners[2:], strict=False))
     assert not kept
+
+
+def test_zones_of_any_width_overlap_by_lowest_start_and_then_name(spark, tmp_path):
+    zones = [("wide", 40, 10**12), ("b", 30, 45), ("a", 30, 33), ("inside", 500, 508), ("top", 2**62, 2**63 - 1)]
+    beds = {"29": "Other", "33": "a", "45x": "b", "501": "wide", str(10**12): "wide", str(10**12 + 1): "Other"}
+    beds |= {"0": "from below", str(2**63 - 1): "top"}
+    readings = [(seq, bed, at(0), 80) for seq, bed in enumerate(beds)]
+    data = write_tables(tmp_path, zones=[*zones, ("from below", -(2**63), 3), ("reversed", 35, 1)], readings=readings)
+    assert dict(rows_of(jobs.assign_zone(spark, data), "bed_number", "zone_name")) == beds
