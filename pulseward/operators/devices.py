@@ -63,9 +63,12 @@ def read_sheet_lines(lines: DataFrame) -> DataFrame:
 
 
 def refused_sheets(sheet_lines: DataFrame) -> DataFrame:
-    """The files without any record among `read_sheet_lines`, each with its `error`."""
+    """The files without any record among `read_sheet_lines`, each with its `error`.
+
+    A file without a line needs a row too, with nothing but its `file_path`.
+    """
     status = F.col("status")
-    wrong_header, no_record = F.bool_or(status == "wrong_header"), F.bool_and(status != "record")
+    wrong_header, no_record = F.bool_or(status == "wrong_header"), F.count_if(status == "record") == 0
     error = F.when(wrong_header, "wrong header").when(no_record, "no record")
     return sheet_lines.groupBy("file_path").agg(error.alias("error")).where(F.isnotnull("error"))
 

@@ -17,7 +17,6 @@ from pulseward.functions.text import NUMBER, WHITE_SPACE, non_empty, parse_numbe
 from pulseward.functions.times import iso_seconds, parse_iso, parse_stamp, span_micros
 from pulseward.operators.frames import computed_once, stacked
 from pulseward.operators.lookups import lookup
-from pulseward.storage.folders import materialize
 
 
 @dataclass(frozen=True)
@@ -103,7 +102,7 @@ def run_files(rows: DataFrame, *families: Family) -> DataFrame:
 
 def with_identity_of_file(rows: DataFrame, lines: DataFrame, *families: Family) -> DataFrame:
     """Like `run_files`, for many `rows` a file: the names in `lines` are parsed once and joined to them."""
-    files = materialize(run_files(lines.select("file_path").distinct(), *families))
+    files = run_files(lines.select("file_path").distinct(), *families)
     return lookup(rows, files, ["file_path"], salt="line_no")
 
 
@@ -183,7 +182,10 @@ def inventory(lines: DataFrame, families: Sequence[Family] = FAMILIES) -> DataFr
 
 
 def container_samples(lines: DataFrame) -> DataFrame:
-    """Every line of container statistics, `<cpu>%,<used> / <limit>`, as CPU percent and megabytes."""
+    """Every line of container statistics, `<cpu>%,<used> / <limit>`, as CPU percent and megabytes.
+
+    `cpu_text` is the percentage as it was written, with all its digits.
+    """
     fields, used = F.col("_fields"), F.col("_used")
     amount = non_empty(F.regexp_extract(used, whole(rf"({NUMBER}) *(?:{'|'.join(MEMORY_UNITS)})"), 1)).cast("double")
     factor = F.coalesce(*(F.when(used.endswith(unit), megabytes) for unit, megabytes in MEMORY_UNITS.items()))
@@ -193,13 +195,15 @@ def container_samples(lines: DataFrame) -> DataFrame:
         .withColumn("_fields", F.split("line_text", ",", 3))
         .withColumn("_used", F.when(F.size(fields) == 2, trimmed(F.substring_index(F.get(fields, 1), "/", 1))))
         .withColumn("mem_mb", F.bround(amount * factor, 2))
+        .withColumn("cpu_text", without(F.get(fields, 0), "%"))
         .select(
             "file_path",
             "line_no",
             F.timestamp_micros(F.unix_micros("run_ts") + elapsed_us).alias("ts"),
-            F.when(F.isnotnull("mem_mb"), parse_number(without(F.get(fields, 0), "%"))).alias("cpu_pct"),
+            F.when(F.isnotnull("mem_mb"), parse_number("cpu_text")).alias("cpu_pct"),
             "mem_mb",
             F.isnull("mem_mb").alias("is_error"),
+            "cpu_text",
         )
     )
 
@@ -207,13 +211,14 @@ def container_samples(lines: DataFrame) -> DataFrame:
 def as_resource_logs(converted: DataFrame) -> DataFrame:
     """`container_samples` as the lines of store resource logs, each named after the run that it came from."""
 
-    def cell(name: str) -> Column:
-        plain = F.coalesce(F.col(name).try_cast("decimal(38,2)").cast("string"), F.lit(""))
-        return F.when(F.col("is_error"), "ERROR").otherwise(plain)
+    def cell(text: Column) -> Column:
+        return F.when(F.col("is_error"), "ERROR").otherwise(F.coalesce(text, F.lit("")))
 
+    cpu = F.when(F.isnotnull("cpu_pct"), F.col("cpu_text"))
+    memory = F.col("mem_mb").try_cast("decimal(38,2)").cast("string")
     source_name = re.escape(CONTAINER_STATS.prefix) + r"([^/]*)" + re.escape(CONTAINER_STATS.ending) + r"\z"
     path = F.regexp_replace("file_path", source_name, f"{STORE_LOG.prefix}$1{STORE_LOG.ending}").alias("file_path")
-    record = F.concat_ws(",", F.coalesce(iso_seconds("ts"), F.lit("")), cell("cpu_pct"), cell("mem_mb"))
+    record = F.concat_ws(",", F.coalesce(iso_seconds("ts"), F.lit("")), cell(cpu), cell(memory))
     records = converted.select(path, (F.col("line_no") + 1).alias("line_no"), record.alias("line_text"))
     headers = converted.groupBy(path).agg(
         F.min("line_no").alias("line_no"), F.lit(RESOURCE_LOG_HEADER).alias("line_text")

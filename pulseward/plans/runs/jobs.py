@@ -165,10 +165,10 @@ def normalize_container_stats(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, logs: str | None = None
 ) -> DataFrame:
     """Convert container statistics into `resource_logs`, a tree that `global_resource_report` can read."""
-    converted = run_logs.container_samples(_lines(spark, data_dir, logs, CONTAINER_STATS))
+    converted = materialize(run_logs.container_samples(_lines(spark, data_dir, logs, CONTAINER_STATS)))
     out = output_folder(spark, out_dir, "normalize_container_stats")
     write_line_tree(run_logs.as_resource_logs(converted), f"{out}/resource_logs")
-    return converted
+    return converted.drop("cpu_text")
 
 
 def top_processes(spark: SparkSession, data_dir: str, *, logs: str | None = None, count: int = 15) -> DataFrame:
@@ -203,4 +203,4 @@ def write_rate_stream(
     """Follow the audit logs as they grow, and compare each run's writes per minute with its configured rate."""
     job = WriteRates(spark, output_folder(spark, out_dir, "write_rate_stream"))
     job.run(stream_table(spark, data_dir, "run_log_lines"), follow_every_s)
-    return job.table.read()
+    return job.read()

@@ -1,55 +1,17 @@
-"""Writes numbered lines back into a folder tree, which `sources.text_files.read_lines` reads."""
+"""Writes numbered lines back into folders, which `sources.text_files.read_lines` reads."""
 
-import sys
-import uuid
-from collections.abc import Iterator
-from functools import partial
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from pulseward.functions.text import joined_in_order
-from pulseward.storage.folders import make_folder, qualified, write_once
-
-# Tasks receive the writer by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-LINES_PER_PART = 50_000
 
+from pulseward.storage.folders import write_once
 
-def _write_parts(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
-    file_system, root = fs.FileSystem.from_uri(root_uri)
-    for batch in batches:
-        for part in batch.to_pylist():
-            if {"", ".", ".."} & set(part["file_path"].split("/")):
-                raise ValueError(f"{part['file_path']!r} is not a plain path below the root")
-            folder = f"{root}/{part['file_path']}"
-            draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(draft) as stream:
-                stream.write(f"{part['text']}\n".encode())
-            file_system.move(draft, f"{folder}/part-{part['number']:010d}")
-        yield batch.select(["n_lines"])
 
+def write_line_tree(lines: DataFrame, root: str) -> None:
+    """Write each `file_path` below a new `root`, as a folder `file_path=<escaped path>` of UTF-8 parts.
 
-def write_line_tree(lines: DataFrame, root: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Lay out each `file_path` below a new `root`, as a folder of UTF-8 parts in `line_no` order.
-
-    Spark's own writers cannot choose names, so tasks write through Arrow's file systems. A part has a
-    bounded size and a fixed name, so a large file spreads over tasks and a repeated task changes nothing.
+    The parts, in name order, hold the lines by `line_no`, and a large file spreads over many. As the whole path
+    is escaped into one name, no path in the data can point outside the root.
     """
-    spark = lines.sparkSession
-    parts = lines.groupBy("file_path", F.floor((F.col("line_no") - 1) / lines_per_part).alias("number")).agg(
-        joined_in_order("line_no", "line_text", "\n").alias("text"), F.count("*").alias("n_lines")
-    )
-
-    def write(draft: str) -> None:
-        make_folder(spark, draft)
-        written = parts.mapInArrow(partial(_write_parts, root_uri=qualified(spark, draft)), "n_lines bigint")
-        written.write.save(format="noop", mode="append")
-
-    if not write_once(spark, root, write):
+    order = ("file_path", "line_no")
+    arranged = lines.repartitionByRange(*order).sortWithinPartitions(*order).select("file_path", "line_text")
+    if not write_once(lines.sparkSession, root, arranged.write.partitionBy("file_path").text):
         raise FileExistsError(root)

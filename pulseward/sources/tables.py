@@ -5,35 +5,19 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.schemas import TABLES
-from pulseward.storage.folders import size_in_bytes
 
 # A backlog is worked off in batches of about this many bytes for each core, so a restart repeats little.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
-# By default, Spark does not cut a scan into tasks of less than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
-
-def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    leaves_most_idle = size_in_bytes(rows.sparkSession, path) < _SMALLEST_SPLIT_BYTES * cores / 2
-    return rows.repartition(cores) if leaves_most_idle else rows
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """A whole table, under its declared schema.
-
-    Ask to `spread` it before work that costs far more per row than a shuffle. That takes effect only if
-    the table is so small that its scan would leave most cores idle.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(TABLES[name]).parquet(path)
-    return _on_all_cores(rows, path) if spread else rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A whole table, under its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings topic as a table, ready to be decoded."""
-    return read_table(spark, data_dir, "reading_messages", spread=True)
+    return read_table(spark, data_dir, "reading_messages")
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,8 +31,6 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
     return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """A table as a stream, under its declared schema. `spread` is as for `read_table`."""
-    path = f"{data_dir}/{name}.parquet"
-    rows = stream_files(spark, path, TABLES[name])
-    return _on_all_cores(rows, path) if spread else rows
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream, under its declared schema."""
+    return stream_files(spark, f"{data_dir}/{name}.parquet", TABLES[name])

@@ -1,15 +1,23 @@
 """Reads a folder tree of text files as numbered lines."""
 
+import logging
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.operators.frames import computed_once
 from pulseward.operators.ordered import numbered
-from pulseward.storage.folders import qualified
+from pulseward.storage.folders import hidden_below, qualified
+
+log = logging.getLogger(__name__)
+
+_BATCH_FOLDER = r"/segment-[0-9]{8}/batch-[0-9]{10}\z"
+_WRITTEN_FOLDER = r"(?s)\A(|.*/)file_path=([^/]*)\z"
 
 
 def _url_decoded(path: Column) -> Column:
@@ -17,11 +25,41 @@ def _url_decoded(path: Column) -> Column:
     return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
 
 
-def _owning_file(path: Column, name: Column) -> Column:
-    """Spark writes a file as a folder of parts, and a stream adds one folder of parts for each batch."""
+def _owning_file(path: Column) -> Column:
+    """Spark writes a file as a folder of parts, and a stream adds one folder of parts for each batch.
+
+    A folder that `write_line_tree` made has the file's own path in its name.
+    """
+    name = F.substring_index(path, "/", -1)
     folder = F.left(path, F.length(path) - F.length(name) - 1)
-    unbatched = F.when(path.contains("/batch-"), F.regexp_replace(folder, r"/batch-[0-9]{10}\z", "")).otherwise(folder)
-    return F.when(name.rlike(r"\Apart-[0-9]{5}") & path.contains("/"), unbatched).otherwise(path)
+    unbatched = F.when(path.contains("/batch-"), F.regexp_replace(folder, _BATCH_FOLDER, "")).otherwise(folder)
+    above, escaped = (F.regexp_extract(folder, _WRITTEN_FOLDER, group) for group in (1, 2))
+    owner = F.when(folder.rlike(_WRITTEN_FOLDER), F.concat(above, _url_decoded(escaped))).otherwise(unbatched)
+    return F.when(name.rlike(r"\Apart-[0-9]{5}") & path.contains("/"), owner).otherwise(path)
+
+
+def _relative(spark: SparkSession, root: str, uri: Column) -> Column:
+    return _url_decoded(F.substr(uri, F.lit(len(qualified(spark, root).rstrip("/")) + 2)))
+
+
+def _text_below(spark: SparkSession, root: str, strict: bool) -> DataFrame:
+    """Spark passes over folders such as `_old` or `.bak` unless they are named, and cannot open such files."""
+    folders = [root]
+    for path, is_folder in hidden_below(spark, root):
+        if is_folder:
+            folders.append(re.sub(r"[][{}*?\\]", r"\\\g<0>", path))
+        else:
+            log.warning("%s is not read, because Spark opens no file whose name starts with _ or a dot", path)
+    reader = spark.read.options(ignoreCorruptFiles=not strict, ignoreMissingFiles=not strict)
+    return reader.text(folders, lineSep="\n", recursiveFileLookup=True)
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The `file_path` of every file that `read_lines` covers, those without a line included."""
+    uris = [re.sub(r"\A(\w+):///", r"\1:/", uri) for uri in _text_below(spark, root, strict=True).inputFiles()]
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    paths = listed.select(_relative(spark, root, F.col("uri")).alias("path"))
+    return paths.select(_owning_file(F.col("path")).alias("file_path")).distinct()
 
 
 def read_lines(spark: SparkSession, root: str, containing: Sequence[str] = (), *, strict: bool = False) -> DataFrame:
@@ -32,19 +70,15 @@ def read_lines(spark: SparkSession, root: str, containing: Sequence[str] = (), *
     read is skipped, or with `strict` an error. Large files are split over tasks, and numbering costs
     nothing unless it is used.
     """
-    text = spark.read.options(ignoreCorruptFiles=not strict, ignoreMissingFiles=not strict).text(
-        root, lineSep="\n", recursiveFileLookup=True
-    )
-    uri = F.col("_metadata.file_path")
+    text, uri = _text_below(spark, root, strict), F.col("_metadata.file_path")
     if containing:
         text = text.where(reduce(or_, (_url_decoded(uri).contains(part) for part in containing)))
     lines = text.select(
-        _url_decoded(F.substr(uri, F.lit(len(qualified(spark, root).rstrip("/")) + 2))).alias("file_path"),
-        "_metadata.file_name",
+        _relative(spark, root, uri).alias("file_path"),
         F.struct(uri, "_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_place"),
         F.make_valid_utf8("value").alias("line_text"),
     )
-    owned = computed_once(lines, file_path=_owning_file(F.col("file_path"), F.col("file_name")))
+    owned = computed_once(lines, file_path=_owning_file(F.col("file_path")))
     in_order = numbered(owned, ["file_path"], ["_place"], "line_no", slice_by=F.col("_split"))
     return in_order.select("file_path", "line_no", "line_text")

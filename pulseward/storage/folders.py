@@ -1,13 +1,18 @@
 """Folders on any Hadoop file system: scratch space, listings and all-or-nothing writes."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.operators.frames import empty
 
+# The names that Spark's writers and `write_once` give to what is not data, or not yet.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_draft-[0-9a-f]{32}|\.spark-staging-.*|\..*\.crc")
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -24,10 +29,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _hadoop_path(spark, file_system.makeQualified(location).toString()).toUri().toString()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -45,6 +50,23 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def hidden_below(spark: SparkSession, root: str) -> Iterator[tuple[str, bool]]:
+    """The paths below `root` that Spark skips for their names, each with whether it is a folder.
+
+    Commit markers, checksums and drafts are left out, with all that they hold.
+    """
+    file_system, location = _locate(spark, root)
+    hidden_names = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("[_.]*")
+    waiting = [location] if file_system.isDirectory(location) else []
+    while waiting:
+        folder = waiting.pop()
+        for entry in file_system.listStatus(folder, hidden_names):
+            if not _BOOKKEEPING.fullmatch(entry.getPath().getName()):
+                yield entry.getPath().toString(), entry.isDirectory()
+        inner = (entry.getPath() for entry in file_system.listStatus(folder) if entry.isDirectory())
+        waiting += [path for path in inner if not _BOOKKEEPING.fullmatch(path.getName())]
+
+
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
     """The rows of some Parquet folders, of which there may be none."""
     return spark.read.schema(schema).parquet(*folders) if folders else empty(spark, schema)
@@ -70,6 +92,11 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
     return True
 
 
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="pulseward-")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share, as named by `spark.checkpoint.dir`.
 
@@ -81,8 +108,7 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pulseward-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -6,27 +6,30 @@ from pyspark.sql import functions as F
 from pulseward.functions.times import MINUTE, floor_time
 from pulseward.operators.run_logs import WRITE_LOG, candidates, run_files, writes
 from pulseward.rules import LOW_SHARE
-from pulseward.storage.keyed import KeyedTable
+from pulseward.storage.keyed import DatedTable
 from pulseward.streaming.job import StreamJob
 
 
 class WriteRates(StreamJob):
     """Compares each run's writes in every minute with the rate in its file name."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        schema = (
-            "file_path string, minute_start timestamp, db string, rate int, written bigint, gap bigint, is_low boolean"
-        )
-        self.table = KeyedTable(spark, f"{root}/write_rates", schema, ["file_path", "minute_start"])
+        schema = "file_path string, minute_start timestamp, written bigint"
+        self.table = DatedTable(spark, f"{root}/write_rates", schema, ["file_path", "minute_start"], "minute_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        return writes(candidates(stream, WRITE_LOG))
+
+    def condense(self, batch: DataFrame) -> DataFrame:
         minute = floor_time("written_at", MINUTE).alias("minute_start")
-        return writes(candidates(stream, WRITE_LOG)).groupBy("file_path", minute).agg(F.count("*").alias("written"))
+        return batch.groupBy("file_path", minute).agg(F.count("*").alias("written"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.accumulate(batch, batch_id)
+
+    def read(self) -> DataFrame:
+        """Each run's minutes so far, with the `gap` to its rate and whether that `is_low`."""
         rate, written = F.col("rate"), F.col("written")
-        rated = run_files(batch, WRITE_LOG).withColumns({"gap": rate - written, "is_low": written < LOW_SHARE * rate})
-        self.table.upsert(rated, batch_id)
+        gap, is_low = (rate - written).alias("gap"), (written < LOW_SHARE * rate).alias("is_low")
+        return run_files(self.table.read(), WRITE_LOG).select(*self.table.keys, "db", rate, written, gap, is_low)

@@ -4,7 +4,6 @@ import csv
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
 
 from pulseward.operators.messages import valid_readings
 from pulseward.operators.run_logs import Family
@@ -116,35 +115,46 @@ def test_host_report_keeps_a_snapshot_with_bad_values(spark, files, out):
 
 
 def test_container_statistics_become_logs_that_the_store_report_reads(spark, files, out):
-    stats = "1%,1.5GiB / 8GiB\n3%,512KiB / 8GiB\n--,19.8MiB / 8GiB\n0%,0B / 0B\n"
+    stats = "0.004%,1.5GiB / 8GiB\n3%,512KiB / 8GiB\n--,19.8MiB / 8GiB\n0%,0B / 0B\n"
     logs = files({"s/container_stats_10mpm_a_20250605T120000.log": stats})
     jobs.normalize_container_stats(spark, "", logs=logs, out_dir=str(out))
-    assert text_below(out / "resource_logs/s/global_resource_log_10mpm_a_20250605T120000.csv") == [
+    assert text_below(out / "resource_logs") == [
         "Timestamp,CPU%,Memory_MB",
-        "2025-06-05T12:00:00Z,1.00,1536.00",
-        "2025-06-05T12:00:05Z,3.00,0.50",
+        "2025-06-05T12:00:00Z,0.004,1536.00",
+        "2025-06-05T12:00:05Z,3,0.50",
         "2025-06-05T12:00:10Z,,19.80",
         "2025-06-05T12:00:15Z,ERROR,ERROR",
     ]
     report = jobs.global_resource_report(spark, "", logs=str(out / "resource_logs"))
-    assert rows_of(report, "db", "n_samples", "avg_cpu") == [("a", 2, 2.0)]
+    assert rows_of(report, "db", "n_samples", "avg_cpu") == [("a", 2, 1.502)]
+    assert rows_of(report, "file_path") == [("s/global_resource_log_10mpm_a_20250605T120000.csv",)]
 
 
 def test_lines_survive_a_folder_tree_with_their_numbers_however_files_are_split(spark, odd_dir, out):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 700)
     session.conf.set("spark.sql.files.openCostInBytes", 0)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     lines = read_table(session, odd_dir, "run_log_lines")
-    write_line_tree(lines, str(out), lines_per_part=30)
+    write_line_tree(lines, str(out))
     assert rows_of(read_lines(session, str(out))) == rows_of(lines)
     with pytest.raises(FileExistsError):
         write_line_tree(lines, str(out))
 
 
 def test_a_path_in_the_data_cannot_leave_the_tree(spark, out):
-    with pytest.raises(PythonException, match="not a plain path"):
-        write_line_tree(frame(spark, "run_log_lines", [("../escape.log", 1, "")]), str(out / "tree"))
-    assert list(out.iterdir()) == []
+    lines = frame(spark, "run_log_lines", [(path, 1, "x") for path in ("../escape.log", "./s//a+b%.log", "/_SUCCESS")])
+    write_line_tree(lines, str(out / "tree"))
+    assert list(out.iterdir()) == [out / "tree"]
+    assert rows_of(read_lines(spark, str(out / "tree"))) == rows_of(lines)
+
+
+def test_folders_with_hidden_names_are_read_but_drafts_are_not(spark, files):
+    folders = [".bak", "_old", "s", "s/_a[1]/b/.c", "_temporary", f"_draft-{'0' * 32}/_old"]
+    root = files({f"{folder}/write_times_10mpm_a.log": writes(1) for folder in folders})
+    assert rows_of(scan_run_files(spark, root), "file_path", "n_records") == [
+        (f"{folder}/write_times_10mpm_a.log", 1) for folder in (".bak", "_old", "s/_a[1]/b/.c", "s")
+    ]
 
 
 def test_scanning_takes_other_prefixes_and_passes_over_an_unreadable_file(spark, files):
@@ -169,9 +179,11 @@ def test_extracted_rates_can_be_published_as_a_sheet(spark, files, out):
 
 
 def test_sheets_without_a_header_or_a_record_are_reported(spark, files, out):
-    sheets = files({"a.csv": "Bed;Pulse\n1,80\n", "b.csv": 'Bed Number,Heart Rate\n"1,80\n'})
+    sheets = files({"a.csv": "Bed;Pulse\n1,80\n", "b.csv": 'Bed Number,Heart Rate\n"1,80\n', "_c %/d.csv": ""})
     assert ingest.publish_rate_sheets(spark, "", sheets=sheets, out_dir=str(out)).isEmpty()
-    assert rows_of(spark.read.parquet(str(out / "errors"))) == [("a.csv", "wrong header"), ("b.csv", "no record")]
+    assert rows_of(spark.read.parquet(str(out / "errors"))) == [
+        ("_c %/d.csv", "no record"), ("a.csv", "wrong header"), ("b.csv", "no record")
+    ]
     assert rows_of(spark.read.parquet(str(out / "bad_lines"))) == [("b.csv", 2, '"1,80')]
 
 
