@@ -1,6 +1,7 @@
 """Jobs that fill, export, back up, tidy and repair the stores."""
 
 import logging
+import os
 import uuid
 from datetime import datetime
 from functools import partial
@@ -12,7 +13,7 @@ from pulseward.concurrency import concurrently
 from pulseward.functions import wire
 from pulseward.functions.times import DAY, in_trailing
 from pulseward.operators import replicas
-from pulseward.operators.frames import stacked
+from pulseward.operators.frames import literal_rows, stacked
 from pulseward.operators.messages import DEAD_LETTERS, dead_letters, decode_messages, is_valid, valid_readings
 from pulseward.operators.points import POINT_KEY, is_complete, latest_writes
 from pulseward.plans.common import SNAPSHOT_TIME, output_folder
@@ -32,11 +33,13 @@ from pulseward.storage.replicas import ReplicaSet
 log = logging.getLogger(__name__)
 
 
-def _export_lines(readings: DataFrame, line: Column, folder: str, url: str | None) -> DataFrame:
+def _export_lines(readings: DataFrame, line: Column, folder: str, url: str | None, login_env: str | None) -> DataFrame:
+    headers = {"Authorization": os.environ[login_env]} if login_env else {}
+
     def deliver(rows: DataFrame) -> None:
         if url is None:
             rows.select(line).write.text(f"{folder}/lines")
-        elif (delivery := send_lines(rows.select(line), http_sender(url))).failed:
+        elif (delivery := send_lines(rows.select(line), http_sender(url, headers))).failed:
             raise ConnectionError(f"the store confirmed {delivery.sent} lines and not the other {delivery.failed}")
 
     log.info("readings skipped for nulls: %d", write_unless(readings, ~is_complete(), deliver))
@@ -63,19 +66,36 @@ def scan_points(
 
 
 def write_line_protocol(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, url: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    url: str | None = None,
+    login_env: str | None = None,
 ) -> DataFrame:
-    """Export the readings as point lines for the time-series store, to `lines` or by POST to `url`."""
+    """Export the readings as point lines for the time-series store, to `lines` or by POST to `url`.
+
+    `login_env` names the environment variable that holds the requests' `Authorization` header.
+    """
     out = output_folder(spark, out_dir, "write_line_protocol")
-    return _export_lines(read_table(spark, data_dir, "readings"), wire.point_line(), out, url)
+    return _export_lines(read_table(spark, data_dir, "readings"), wire.point_line(), out, url, login_env)
 
 
 def write_metric_lines(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, url: str | None = None, unit: str = "s"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    url: str | None = None,
+    login_env: str | None = None,
+    unit: str = "s",
 ) -> DataFrame:
-    """Export the readings as metric lines, timed in `s` or `ms`, to `lines` or by POST to `url`."""
+    """Export the readings as metric lines, timed in `s` or `ms`, to `lines` or by POST to `url`.
+
+    `login_env` names the environment variable that holds the requests' `Authorization` header.
+    """
     out = output_folder(spark, out_dir, "write_metric_lines")
-    return _export_lines(read_table(spark, data_dir, "readings"), wire.metric_line(unit), out, url)
+    return _export_lines(read_table(spark, data_dir, "readings"), wire.metric_line(unit), out, url, login_env)
 
 
 def append_sql_tables(
@@ -126,12 +146,19 @@ def store_retention(
     as_of: datetime = SNAPSHOT_TIME,
     days: int = BACKUP_RANGE.days,
 ) -> DataFrame:
-    """Compact the daily `store`, loading it first if it is new, and move rows older than `days` to `archive`."""
+    """Compact the daily `store`, loading it first if it is new, and move rows older than `days` to `archive`.
+
+    Nothing is deleted. The table `obsolete` lists the folders that no longer hold current rows, for purging.
+    """
     out = output_folder(spark, out_dir, "store_retention")
     store = DailyStore(spark, f"{out}/store")
     if not store.days():
         store.replace_days(read_table(spark, data_dir, "readings").where(F.isnotnull("ts")))
-    return retention.tidy(store, retention.reading_archive(spark, f"{out}/archive"), as_of - days * DAY)
+    archive = retention.reading_archive(spark, f"{out}/archive")
+    account = materialize(retention.tidy(store, archive, as_of - days * DAY))
+    obsolete = KeyedTable(spark, f"{out}/obsolete", "folder string", ["folder"])
+    obsolete.replace(literal_rows(spark, obsolete.schema, zip(store.superseded() + archive.superseded())))
+    return account
 
 
 def upsert_reading_store(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -153,11 +180,11 @@ def upsert_reading_store(spark: SparkSession, data_dir: str, *, out_dir: str | N
 
 def hourly_rollup_refresh(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Keep an hourly summary per bed, building it first if it is new, up to date with the topic."""
-    rollup = HourlyRollup(spark, f"{output_folder(spark, out_dir, 'hourly_rollup_refresh')}/hourly")
+    rollup = HourlyRollup(spark, output_folder(spark, out_dir, "hourly_rollup_refresh"))
     readings = read_table(spark, data_dir, "readings")
     incoming = valid_readings(read_messages(spark, data_dir))
     incoming, _ = concurrently(spark, partial(materialize, incoming), partial(rollup.start_from, readings))
-    rollup.refresh(readings, incoming)
+    rollup.refresh(incoming)
     return rollup.table.read()
 
 

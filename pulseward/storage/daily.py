@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pulseward.functions.times import days_touched, in_trailing, utc_date
 from pulseward.schemas import READING_COLUMNS, READINGS
 from pulseward.storage.days import DayFolders
-from pulseward.storage.folders import children
 
 
 class DailyStore:
@@ -24,7 +23,7 @@ class DailyStore:
 
     def replace_days(self, readings: DataFrame, reason: str = "load", also_clear: Iterable[date] = ()) -> None:
         """Make `readings`, which all need a `ts`, the content of their days and of those in `also_clear`."""
-        writes = children(self._folders.spark, self._folders.root)
+        writes = self._folders.writes()
         number = int(writes[-1].partition("-")[0]) + 1 if writes else 0
         self._folders.write(f"{number:010d}-{reason}", readings.select(*READING_COLUMNS), also_clear)
 

@@ -1,60 +1,100 @@
 """Rows divided by UTC day, whose days can be replaced without touching the others."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pulseward.functions import ColumnOrName
 from pulseward.functions.times import utc_date
 from pulseward.storage.folders import children, make_folder, read_folders, write_once
 
-_DAY = "day"
+DAY_COLUMN = "day"
+MAX_LISTED_DAYS = 1000
+
+
+def filing_day(time: ColumnOrName) -> Column:
+    """The day that a time is filed under: its own or, outside the years 1 to 9999, the nearest within them."""
+    day, (first, last) = utc_date(time), (F.expr(f"DATE '{bound}'") for bound in (date.min, date.max))
+    return F.when(day < first, first).when(day > last, last).otherwise(day)
+
+
+def days_in(rows: DataFrame, time: ColumnOrName) -> set[date] | None:
+    """The distinct days of some rows, or None, which stands for all days, if they are too many to list."""
+    days = rows.select(filing_day(time)).distinct().take(MAX_LISTED_DAYS + 1)
+    return {row[0] for row in days} if len(days) <= MAX_LISTED_DAYS else None
+
+
+def first_day(rows: DataFrame, time: ColumnOrName) -> date:
+    """The earliest day of some rows. Without any time it is the last day there is, so that none follows."""
+    return rows.agg(filing_day(F.min(time))).first()[0] or date.max
+
+
+def day_folders(spark: SparkSession, folder: str) -> dict[date, str]:
+    """The folder of each day in a folder that is divided by day."""
+    names = children(spark, folder)
+    return {date.fromisoformat(name.removeprefix(f"{DAY_COLUMN}=")): f"{folder}/{name}" for name in names}
+
+
+def wanted_folders(by_day: dict[date, str], days: Collection[date] | None, since: date) -> list[str]:
+    """The folders of the given `days`, or of all, from `since` on."""
+    return [folder for day, folder in by_day.items() if day >= since and (days is None or day in days)]
 
 
 class DayFolders:
     """Each write is a folder of whole days. Of the writes that hold a day, the last by name is the one read.
 
     Days are replaced together or not at all, so a repeated or interrupted write neither loses nor doubles rows.
+    A write never changes, so its days are listed only once. An owner who knows the names of the writes
+    passes `list_writes` to save listing those.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, time: str, order: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        time: str,
+        order: Sequence[str],
+        list_writes: Callable[[], list[str]] | None = None,
+    ) -> None:
         self.spark, self.root, self.schema, self.time, self.order = spark, root, schema, time, order
+        self.writes = list_writes or partial(children, spark, root)
+        self._listed: tuple[int, dict[date, str]] = (0, {})
 
-    def _folder(self, write: str, day: date) -> str:
-        return f"{self.root}/{write}/{_DAY}={day}"
-
-    def _all_days(self) -> list[tuple[date, str]]:
-        return [
-            (date.fromisoformat(name.removeprefix(f"{_DAY}=")), write)
-            for write in children(self.spark, self.root)
-            for name in children(self.spark, f"{self.root}/{write}")
-        ]
+    def _current_folders(self) -> dict[date, str]:
+        (n_listed, folders), writes = self._listed, self.writes()
+        for write in writes[n_listed:]:
+            folders = folders | day_folders(self.spark, f"{self.root}/{write}")
+        self._listed = (len(writes), folders)
+        return folders
 
     def current(self) -> dict[date, str]:
         """Every stored day, with the name of the write that holds its rows."""
-        return dict(self._all_days())
+        return {day: folder.split("/")[-2] for day, folder in self._current_folders().items()}
 
     def write(self, name: str, rows: DataFrame, also_clear: Iterable[date] = ()) -> None:
         """Make `rows`, which all need a time, the content of their days and of those in `also_clear`.
 
         Ranges of the day and the `order` columns fill the files evenly, however many rows one day holds.
         """
-        layout = [_DAY, *self.order]
-        arranged = rows.withColumn(_DAY, utc_date(self.time)).repartitionByRange(*layout).sortWithinPartitions(*layout)
+        layout = [DAY_COLUMN, *self.order]
+        arranged = rows.withColumn(DAY_COLUMN, filing_day(self.time)).repartitionByRange(*layout)
 
         def fill(path: str) -> None:
-            arranged.write.parquet(path, partitionBy=_DAY)
+            arranged.sortWithinPartitions(*layout).write.parquet(path, partitionBy=DAY_COLUMN)
             for day in also_clear:
-                make_folder(self.spark, f"{path}/{_DAY}={day}")
+                make_folder(self.spark, f"{path}/{DAY_COLUMN}={day}")
 
         write_once(self.spark, f"{self.root}/{name}", fill)
 
     def read(self, days: Collection[date] | None = None, since: date = date.min) -> DataFrame:
         """The rows of the given `days`, or of all, from `since` on. No other day is opened."""
-        wanted = (item for item in self.current().items() if item[0] >= since and (days is None or item[0] in days))
-        return read_folders(self.spark, [self._folder(write, day) for day, write in wanted], self.schema)
+        return read_folders(self.spark, wanted_folders(self._current_folders(), days, since), self.schema)
 
     def superseded(self) -> list[str]:
         """The folders that no new read needs. Their owner may purge them once running reads have ended."""
-        current = self.current()
-        return [self._folder(write, day) for day, write in self._all_days() if write != current[day]]
+        written = [path for write in self.writes() for path in day_folders(self.spark, f"{self.root}/{write}").values()]
+        return sorted(set(written).difference(self._current_folders().values()))

@@ -2,79 +2,93 @@
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from functools import lru_cache, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from pulseward.functions.times import utc_date
 from pulseward.operators.frames import stacked
 from pulseward.schemas import column_names
-from pulseward.storage.days import DayFolders
-from pulseward.storage.folders import children, read_folders, write_once
+from pulseward.storage.days import DAY_COLUMN, DayFolders, day_folders, days_in, filing_day, wanted_folders
+from pulseward.storage.folders import children, exists, read_folders, write_once
 
 COMPACT_AFTER_CHANGES = 64
-MAX_LISTED_DAYS = 1000
-
-
-def days_in(rows: DataFrame, day: Column) -> set[date] | None:
-    """The distinct days of some rows, or None, which stands for all days, if they are too many to list."""
-    days = rows.select(day).distinct().take(MAX_LISTED_DAYS + 1)
-    return {row[0] for row in days} if len(days) <= MAX_LISTED_DAYS else None
 
 
 class KeyedTable:
     """A snapshot plus the numbered folders of changes since then; a read lays the changes over it.
 
     Keys must not be null. A stream passes its batch id as the `version` of a change, so a batch that is
-    delivered again is ignored.
+    delivered again is ignored. Changes are filed under the snapshot that they follow, and the snapshots are
+    listed only on first use, so no later listing grows with the table's history.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]) -> None:
         self.spark, self.root, self.schema, self.keys = spark, root, schema, list(keys)
         self.columns = column_names(schema)
         self.values = [name for name in self.columns if name not in keys]
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.root}/{kind}/{version:010d}"
-
-    def _versions(self, kind: str) -> list[int]:
-        return [int(name) for name in children(self.spark, f"{self.root}/{kind}")]
+        self._known_snapshots: list[int] | None = None
+
+    def _snapshot_folder(self, version: int) -> str:
+        return f"{self.root}/snapshots/{version:010d}"
+
+    def _changes_after(self, snapshots: list[int]) -> str:
+        return f"{self.root}/changes/from-{snapshots[-1] + 1 if snapshots else 0:010d}"
+
+    def _numbered(self, folder: str) -> dict[int, str]:
+        return {int(name): f"{folder}/{name}" for name in children(self.spark, folder)}
+
+    def _state(self) -> tuple[list[int], dict[int, str]]:
+        """The versions of all snapshots, and by version the folders of the changes that none includes yet."""
+        snapshots = self._known_snapshots
+        if snapshots is None or (snapshots and not exists(self.spark, self._snapshot_folder(snapshots[-1]))):
+            snapshots = list(self._numbered(f"{self.root}/snapshots"))
+        while True:
+            pending = self._numbered(self._changes_after(snapshots))
+            latest = max([-1, *snapshots[-1:], *pending])
+            # A compaction takes the version of the last change, and a replacement the one after it.
+            successors = (latest, latest + 1) if pending else (latest + 1,)
+            newer = [version for version in successors if exists(self.spark, self._snapshot_folder(version))]
+            if not newer:
+                self._known_snapshots = snapshots or None
+                return snapshots, pending
+            snapshots = snapshots + newer
 
     def _pending(self) -> list[str]:
-        """The folders of the changes that no snapshot includes yet."""
-        included = max(self._versions("snapshots"), default=-1)
-        return [self._folder("changes", version) for version in self._versions("changes") if version > included]
+        return list(self._state()[1].values())
 
-    def _changes(self, folders: list[str]) -> DataFrame:
-        return read_folders(self.spark, folders, f"{self.schema}, _removed boolean, _version bigint")
-
-    def _overlaid(self, snapshot: DataFrame, wanted: Column) -> DataFrame:
-        folders = self._pending()
-        if not folders:
+    def _overlaid(self, snapshot: DataFrame, folders_by_change: list[list[str]]) -> DataFrame:
+        if not (folders_by_change := list(filter(None, folders_by_change))):
             return snapshot
-        changes = self._changes(folders).where(wanted)
+        folders = [folder for of_one_change in folders_by_change for folder in of_one_change]
+        changes = read_folders(self.spark, folders, f"{self.schema}, _removed boolean, _version bigint")
         untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
-        if len(folders) > 1:
+        if len(folders_by_change) > 1:
             newest = F.max_by(F.struct(*self.values, "_removed"), "_version").alias("newest")
             changes = changes.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
         return stacked([untouched, changes.where("NOT _removed")]).select(*self.columns)
 
     def _write_snapshot(self, rows: DataFrame, version: int) -> None:
-        write_once(self.spark, self._folder("snapshots", version), rows.write.parquet)
+        write_once(self.spark, self._snapshot_folder(version), rows.write.parquet)
+
+    def _change_writer(self, changes: DataFrame) -> DataFrameWriter:
+        return changes.write
 
     def _write_changes(self, changes: DataFrame, version: int | None) -> None:
-        latest = self.version()
+        snapshots, pending = self._state()
+        latest = max([-1, *snapshots[-1:], *pending])
         version = latest + 1 if version is None else version
         if version <= latest:
             return
         stamped = changes.select(*self.columns, "_removed", F.lit(version).cast("bigint").alias("_version"))
-        write_once(self.spark, self._folder("changes", version), stamped.write.parquet)
-        if len(self._pending()) >= COMPACT_AFTER_CHANGES:
+        write_once(self.spark, f"{self._changes_after(snapshots)}/{version:010d}", self._change_writer(stamped).parquet)
+        if len(pending) + 1 >= COMPACT_AFTER_CHANGES:
             self.compact()
 
     def version(self) -> int:
         """The number of the latest write, or -1 before the first."""
-        return max([-1, *self._versions("snapshots"), *self._versions("changes")])
+        snapshots, pending = self._state()
+        return max([-1, *snapshots[-1:], *pending])
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -82,8 +96,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        newest = [self._folder("snapshots", version) for version in self._versions("snapshots")[-1:]]
-        return self._overlaid(read_folders(self.spark, newest, self.schema), F.lit(True))
+        snapshots, pending = self._state()
+        snapshot = read_folders(self.spark, [self._snapshot_folder(version) for version in snapshots[-1:]], self.schema)
+        return self._overlaid(snapshot, [[folder] for folder in pending.values()])
 
     def read_near(self, _rows: DataFrame, /) -> DataFrame:
         """The part of the table that can hold the keys of the given rows, which here is all of it."""
@@ -120,41 +135,47 @@ class KeyedTable:
             self._write_snapshot(self.read(), self.version())
 
     def _superseded_snapshots(self) -> list[str]:
-        return [self._folder("snapshots", version) for version in self._versions("snapshots")[:-1]]
+        return list(self._numbered(f"{self.root}/snapshots").values())[:-1]
 
     def superseded(self) -> list[str]:
-        """The folders that no new read needs. Their owner may purge them once running reads have ended."""
-        changes = {self._folder("changes", version) for version in self._versions("changes")}
-        return sorted(changes.difference(self._pending())) + self._superseded_snapshots()
+        """The folders that no new read needs. Their owner may purge them once running readers have ended."""
+        current = self._changes_after(self._state()[0])
+        changes = (f"{self.root}/changes/{name}" for name in children(self.spark, f"{self.root}/changes"))
+        return [folder for folder in changes if folder < current] + self._superseded_snapshots()
 
 
 class DatedTable(KeyedTable):
-    """A keyed table with a `time` among its keys. Reads and compaction touch only the days concerned."""
+    """A keyed table with a `time` among its keys. Snapshots and changes alike are divided by its day."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], time: str) -> None:
         super().__init__(spark, root, schema, keys)
-        self._snapshots = DayFolders(spark, f"{root}/snapshots", schema, time, keys)
-        self._day = utc_date(time)
+        self._time = time
+        self._snapshots = DayFolders(spark, f"{root}/snapshots", schema, time, keys, self._snapshot_names)
+        self._days_of_change = lru_cache(2 * COMPACT_AFTER_CHANGES)(partial(day_folders, spark))
+
+    def _snapshot_names(self) -> list[str]:
+        return [f"{version:010d}" for version in self._state()[0]]
 
     def _write_snapshot(self, rows: DataFrame, version: int, days: Collection[date] | None = None) -> None:
         self._snapshots.write(f"{version:010d}", rows, also_clear=self._snapshots.current() if days is None else days)
 
+    def _change_writer(self, changes: DataFrame) -> DataFrameWriter:
+        return changes.withColumn(DAY_COLUMN, filing_day(self._time)).write.partitionBy(DAY_COLUMN)
+
     def _superseded_snapshots(self) -> list[str]:
         return self._snapshots.superseded()
 
     def read(self, days: Collection[date] | None = None, since: date = date.min) -> DataFrame:
-        """The current rows of the given `days`, or of all, from `since` on."""
-        wanted = F.lit(True) if days is None else self._day.isin(list(days))
-        if since > date.min:
-            wanted &= self._day >= since
-        return self._overlaid(self._snapshots.read(days, since), wanted)
+        """The current rows of the given `days`, or of all, from `since` on. No other day is opened."""
+        changes = [wanted_folders(self._days_of_change(change), days, since) for change in self._pending()]
+        return self._overlaid(self._snapshots.read(days, since), changes)
 
     def read_near(self, rows: DataFrame, /) -> DataFrame:
         """The part of the table that can hold the keys of the given rows: the days that they touch."""
-        return self.read(None if self.is_new() else days_in(rows, self._day))
+        return self.read(None if self.is_new() else days_in(rows, self._time))
 
     def compact(self) -> None:
         """Rewrite the days that have pending changes. The content and the version stay as they are."""
         if pending := self._pending():
-            days = days_in(self._changes(pending), self._day)
+            days = {day for change in pending for day in self._days_of_change(change)}
             self._write_snapshot(self.read(days), self.version(), days)

@@ -1,47 +1,94 @@
 """Append-only logs that take each numbered batch exactly once: a batch delivered again adds nothing."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.operators.frames import empty
 from pulseward.schemas import column_names
-from pulseward.storage.folders import children, read_folders, write_once
+from pulseward.storage.folders import children, exists, read_folders, write_once
 
+BATCHES_PER_SEGMENT = 256
 
-def _batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/batch-{batch_id:010d}"
+_MERGED = "merged"
 
 
-def _batch_folders(spark: SparkSession, root: str) -> list[str]:
-    return [f"{root}/{name}" for name in children(spark, root)]
+class _Log(ABC):
+    """One folder per batch, in segments of consecutive ids.
 
+    A stream's ids only rise, so a segment is merged into one folder of large files when a later one begins.
+    Negative ids are for batches that come from outside the stream, and their segments stay open. An append
+    lists nothing unless it begins a segment, and a read opens one folder for each finished segment.
+    """
 
-class BatchLog:
-    """Rows, in one Parquet folder per batch."""
+    def __init__(self, spark: SparkSession, root: str, *, merge: bool = True) -> None:
+        self.spark, self.root, self._merge = spark, root, merge
 
-    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
-        self.spark, self.root, self.schema = spark, root, schema
+    @abstractmethod
+    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
+        """What writes the rows to a folder."""
+
+    @abstractmethod
+    def _read(self, folders: list[str]) -> DataFrame:
+        """The rows of some folders, of which there may be none."""
+
+    def _segments(self) -> list[str]:
+        return [f"{self.root}/{name}" for name in children(self.spark, self.root)]
+
+    def _batches(self, segment: str) -> list[str]:
+        return [f"{segment}/{name}" for name in children(self.spark, segment) if name != _MERGED]
+
+    def _is_merged(self, segment: str) -> bool:
+        return exists(self.spark, f"{segment}/{_MERGED}")
+
+    def _segment_of(self, batch_id: int) -> str:
+        return f"{self.root}/segment-{batch_id // BATCHES_PER_SEGMENT:08d}"
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Add the batch unless it is there already, and return whether it was added."""
-        writer = rows.select(*column_names(self.schema)).write
-        return write_once(self.spark, _batch_folder(self.root, batch_id), writer.parquet)
+        segment, first = self._segment_of(batch_id), self._segment_of(0)
+        if self._is_merged(segment):
+            return False
+        if self._merge and segment > first and not exists(self.spark, segment):
+            for finished in [earlier for earlier in self._segments() if first <= earlier < segment][-1:]:
+                write_once(self.spark, f"{finished}/{_MERGED}", self._writer(self._read(self._batches(finished))))
+        return write_once(self.spark, f"{segment}/batch-{batch_id:010d}", self._writer(rows))
 
     def read(self) -> DataFrame:
         """All rows of all complete batches."""
-        return read_folders(self.spark, _batch_folders(self.spark, self.root), self.schema)
+        folders = []
+        for segment in self._segments():
+            folders += [f"{segment}/{_MERGED}"] if self._is_merged(segment) else self._batches(segment)
+        return self._read(folders)
 
+    def superseded(self) -> list[str]:
+        """The folders that no new read needs. Their owner may purge them once running reads have ended."""
+        return [batch for segment in filter(self._is_merged, self._segments()) for batch in self._batches(segment)]
 
-class TextLog:
-    """Headerless UTF-8 lines, in one folder per batch."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root
+class BatchLog(_Log):
+    """Rows, as Parquet."""
 
-    def append(self, lines: DataFrame, batch_id: int) -> bool:
-        """Add a single column of text unless the batch is there already, and return whether it was added."""
-        return write_once(self.spark, _batch_folder(self.root, batch_id), lines.write.text)
+    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
+        super().__init__(spark, root)
+        self.schema = schema
 
-    def read(self) -> DataFrame:
-        """All lines of all complete batches, as `value`."""
-        folders = _batch_folders(self.spark, self.root)
+    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
+        return rows.select(*column_names(self.schema)).write.parquet
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return read_folders(self.spark, folders, self.schema)
+
+
+class TextLog(_Log):
+    """A single column, as headerless UTF-8 lines, which are read as `value`.
+
+    Switch `merge` off for a log that is also read as plain files, where merged lines would show twice.
+    """
+
+    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
+        return rows.write.text
+
+    def _read(self, folders: list[str]) -> DataFrame:
         return self.spark.read.text(folders, lineSep="\n") if folders else empty(self.spark, "value string")

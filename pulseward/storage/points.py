@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.functions.times import HOUR, floor_time
-from pulseward.operators.frames import stacked
 from pulseward.operators.lookups import lookup
-from pulseward.operators.points import POINT_KEY, is_complete, latest_points, latest_writes
+from pulseward.operators.points import POINT_KEY, latest_points, latest_writes
 from pulseward.storage.keyed import DatedTable, KeyedTable
 
 
@@ -43,7 +42,10 @@ class PointStore:
 
 
 class HourlyRollup:
-    """Count, sum and extremes of each bed's points per hour."""
+    """Count, sum and extremes of each bed's points per hour.
+
+    The topic soon forgets its messages, so the rollup keeps the points behind its figures in a store of its own.
+    """
 
     _KEY = ("bed_number", "hour_start")
 
@@ -52,7 +54,8 @@ class HourlyRollup:
             "bed_number string, hour_start timestamp, n bigint, rate_sum bigint, min_hr int, max_hr int, "
             "refreshed boolean"
         )
-        self.table = KeyedTable(spark, root, schema, self._KEY)
+        self.table = KeyedTable(spark, f"{root}/hourly", schema, self._KEY)
+        self.points = PointStore(spark, f"{root}/points")
 
     @staticmethod
     def _summary(points: DataFrame, refreshed: bool) -> DataFrame:
@@ -66,18 +69,17 @@ class HourlyRollup:
 
     def start_from(self, readings: DataFrame) -> None:
         """Summarise all readings into a new table. One that was started before is left alone."""
+        self.points.start_from(readings)
         if self.table.is_new():
-            self.table.replace(self._summary(latest_points(readings), refreshed=False))
+            self.table.replace(self._summary(self.points.read(), refreshed=False))
 
-    def refresh(self, readings: DataFrame, incoming: DataFrame) -> None:
-        """Recompute the hours in which `incoming`, the messages not yet in `readings`, add or replace points.
+    def refresh(self, incoming: DataFrame) -> None:
+        """Merge the readings of valid messages into the points, and recompute the hours that they fall in.
 
         A corrected rate cannot be taken out of a minimum or maximum, so those hours are read again whole.
         """
+        self.points.merge(incoming)
         hour = floor_time("ts", HOUR).alias("hour_start")
-        touched = incoming.select("bed_number", hour).distinct()
-        stored = lookup(readings.where(is_complete()).select("*", hour), touched, self._KEY, "left_semi", salt="seq")
-        writes = stacked([stored, incoming.withColumnRenamed("seq", "message_seq")])
-        rate = F.coalesce(F.max_by("heart_rate", "message_seq"), F.max_by("heart_rate", "seq"))
-        points = writes.groupBy(*POINT_KEY).agg(rate.alias("heart_rate"))
+        touched, nearby = incoming.select("bed_number", hour).distinct(), self.points.table.read_near(incoming)
+        points = lookup(nearby.select("*", hour), touched, self._KEY, "left_semi", salt="ts")
         self.table.upsert(self._summary(points, refreshed=True))

@@ -14,7 +14,7 @@ from pulseward.storage.daily import DailyStore
 from pulseward.storage.keyed import DatedTable, KeyedTable
 from pulseward.storage.logs import BatchLog
 from pulseward.storage.points import PointStore
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, reading_payload, rows_of, write_tables
 
 SCHEMA = "bed string, ts timestamp, n bigint"
 DAY_S = DAY.total_seconds()
@@ -24,7 +24,7 @@ def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint")
     with pytest.raises(Exception, match="lost"):
         log.append(spark.range(1, numPartitions=1).select(F.raise_error("lost").cast("bigint").alias("id")), 0)
-    assert list(tmp_path.iterdir()) == []
+    assert list(tmp_path.glob("*/*")) == []
     assert [log.append(spark.range(2), 0), log.append(spark.range(5), 0)] == [True, False]
     assert rows_of(log.read()) == [(0,), (1,)]
 
@@ -52,7 +52,7 @@ def test_a_keyed_table_keeps_its_content_through_replays_and_compaction(spark, t
 
     table.revise(table.read().where("bed != 'b'"), frame(spark, SCHEMA, [("c", today, 3), ("d", today, None)]))
     assert rows_of(table.read(), "bed", "n") == [("b", 22), ("c", 3), ("d", None)]
-    assert len(table.superseded()) == 3
+    assert table.superseded() == [f"{tmp_path}/changes/from-0000000000"]
     assert not any(folder in path for folder in table.superseded() for path in table.read().inputFiles())
 
 
@@ -65,7 +65,7 @@ def test_a_dated_table_reads_and_compacts_only_the_days_concerned(spark, tmp_pat
     table.compact()
     assert rows_of(table.read(), "n") == [(2,), (9,)]
     replaced_days = [f"{tmp_path}/snapshots/0000000000/day=2025-06-0{day}" for day in (4, 5)]
-    assert table.superseded() == [f"{tmp_path}/changes/0000000001", *replaced_days]
+    assert table.superseded() == [f"{tmp_path}/changes/from-0000000001", *replaced_days]
     table.replace(frame(spark, SCHEMA, [("b", at(DAY_S), 7)]))
     assert rows_of(table.read(), "n") == [(7,)]
 
@@ -149,3 +149,26 @@ def test_restoring_again_changes_no_point(spark, odd_dir, tmp_path):
     first, second = (jobs.restore_from_backup(spark, odd_dir, out_dir=str(tmp_path)) for _ in range(2))
     assert rows_of(first.drop("change_kind")) == rows_of(second.drop("change_kind"))
     assert rows_of(second.select("change_kind").distinct()) == [("kept",)]
+
+
+def test_a_refresh_remembers_the_messages_that_the_topic_has_forgotten(spark, tmp_path):
+    for seq, rate in enumerate([150, 60], 1):
+        topic = [(seq, 1, "a", reading_payload("a", at(seq), rate), at(seq))]
+        data = write_tables(tmp_path / f"in{seq}", readings=[(9, "a", at(0), 80)], reading_messages=topic)
+        hours = jobs.hourly_rollup_refresh(spark, data, out_dir=str(tmp_path / "out"))
+    assert rows_of(hours) == [("a", at(0), 3, 290, 60, 150, True)]
+
+
+def test_retention_lists_the_folders_that_it_made_obsolete(spark, tmp_path):
+    jobs.store_retention(spark, write_tables(tmp_path, readings=[(1, "a", at(0), 80)]), out_dir=str(tmp_path))
+    obsolete = KeyedTable(spark, f"{tmp_path}/obsolete", "folder string", ["folder"])
+    assert rows_of(obsolete.read()) == [(f"{tmp_path}/store/0000000000-load/day=2025-06-05",)]
+
+
+def test_times_just_outside_the_calendar_can_be_stored(spark, tmp_path):
+    table, times = DatedTable(spark, str(tmp_path), SCHEMA, ["bed", "ts"], "ts"), [-62135600400, 253402300800]
+    rows = spark.range(1).select(F.lit("a").alias("bed"), F.explode(F.lit(times)).alias("n"))
+    for version in range(2):
+        table.accumulate(rows.withColumn("ts", F.timestamp_seconds("n")), version)
+    table.compact()
+    assert rows_of(table.read().select(F.unix_seconds("ts"), "n")) == [(time, 2 * time) for time in times]
