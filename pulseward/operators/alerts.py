@@ -11,8 +11,18 @@ from pyspark.sql import functions as F
 
 from pulseward.functions.levels import CRITICAL, ELEVATED, NORMAL, alert_level, verdict
 from pulseward.functions.text import joined_in_order
-from pulseward.functions.times import DAY, HOUR, floor_time, in_trailing, shifted, span_micros
-from pulseward.operators.ordered import sum_over_ranges, with_preceding
+from pulseward.functions.times import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    floor_time,
+    in_trailing,
+    seconds_between,
+    shifted,
+    span_micros,
+)
+from pulseward.operators.frames import stacked
+from pulseward.operators.ordered import as_of_join, sum_over_ranges, with_preceding
 from pulseward.operators.selection import selection_order
 from pulseward.operators.stretches import highest, stretches, total
 from pulseward.operators.trailing import with_trailing_sums
@@ -115,16 +125,16 @@ def backtest(points: DataFrame, span: timedelta) -> DataFrame:
     return totals.select("bed_number", "ts", *verdict("n", "rate_sum"))
 
 
-def level_changes(means: DataFrame) -> DataFrame:
-    """The rows of `avg_hr` per bed and `minute_start` whose `level` is not the `previous_level`, at first normal."""
+def level_changes(minutes: DataFrame) -> DataFrame:
+    """The rows per bed and `minute_start` whose `level` is not the `previous_level`, which at first is normal."""
     in_order = with_preceding(
-        means,
+        minutes,
         ["bed_number"],
         ["minute_start"],
         slice_by=floor_time("minute_start", DAY),
-        previous=(F.max, F.struct("minute_start", "avg_hr")),
+        previous=(F.max, F.struct("minute_start", "level")),
     )
-    levels = in_order.withColumns({"previous_level": alert_level("previous.avg_hr"), "level": alert_level("avg_hr")})
+    levels = in_order.withColumn("previous_level", F.coalesce("previous.level", F.lit(NORMAL)))
     return levels.where("level != previous_level").drop("previous")
 
 
@@ -150,3 +160,27 @@ def episodes(points: DataFrame, max_pause: timedelta = HOUR) -> DataFrame:
         mean.alias("avg_hr"),
         alert_level(mean).alias("level"),
     )
+
+
+def notice_delays(found: DataFrame, selection: DataFrame) -> DataFrame:
+    """For each of the `episodes`: how many requests showed one of its points, the first time, and the wait until then.
+
+    No pause in an episode is longer than the shortest range. A request therefore shows it exactly if it comes
+    after its start and at most one range after its end, so no request has to be paired with an episode.
+    """
+    keys, episode = ["bed_number", "range_hours"], ["bed_number", "start_ts", "end_ts", "peak_hr"]
+    requests = selection.select(*keys, F.col("requested_at").alias("ts"))
+    last_chance = F.timestamp_micros(F.unix_micros("end_ts") + F.col("range_hours") * span_micros(HOUR))
+    ranges = F.explode(F.lit(list(RANGE_HOURS.values()))).alias("range_hours")
+    by_range = found.select(*episode, ranges).withColumn("last_chance", last_chance)
+
+    opens, closes = shifted("start_ts", MICROSECOND), shifted("last_chance", MICROSECOND)
+    counts = sum_over_ranges(by_range, requests, keys, [opens], closes, slice_width=HOUR, n_requests=F.lit(1))
+    times = requests.withColumn("next_request", F.col("ts"))
+    firsts = as_of_join(by_range, times, keys, "start_ts", forward=True, strict=True, slice_width=HOUR)
+    return (
+        stacked([counts, firsts.where("next_request <= last_chance")])
+        .groupBy(*episode)
+        .agg(F.sum("n_requests").alias("n_requests"), F.min("next_request").alias("first_seen_at"))
+        .withColumn("wait_s", seconds_between("start_ts", "first_seen_at"))
+    )

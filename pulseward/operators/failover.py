@@ -14,6 +14,7 @@ from pulseward.operators.heartbeats import silences
 from pulseward.operators.ordered import as_of_join, time_slice, with_preceding
 from pulseward.operators.stretches import at_start, stretches
 from pulseward.rules import ALIVE_FOR, ALL_SILENT, ESCALATION_WAIT, MASTER, MASTER_SILENT, STANDBYS, SilenceRule
+from pulseward.storage.folders import materialize
 
 CLUSTER = ["cluster_id"]
 _LOCK_SLICE = 5 * MINUTE
@@ -50,7 +51,7 @@ def interruptions(beats: DataFrame, clusters: DataFrame, as_of: datetime) -> Dat
 
 
 def limit_trade_off(beats: DataFrame, clusters: DataFrame, limits_s: Sequence[int], as_of: datetime) -> DataFrame:
-    """What each candidate limit on a running master's silence would have meant for a cluster.
+    """What each candidate limit on a running master's silence would have meant for each cluster.
 
     `takeovers` counts the silences that outlast the limit, and `false_alarms` those among them that ended
     within `ALIVE_FOR` after it. `waited_s` is the time spent waiting in silences longer than the lowest limit.
@@ -60,12 +61,13 @@ def limit_trade_off(beats: DataFrame, clusters: DataFrame, limits_s: Sequence[in
     length, limit = seconds_between("last_seen", _outage_end(as_of)), F.col("limit_s")
     soon_back = F.isnotnull("resumed_at") & (length <= limit + ALIVE_FOR.total_seconds())
     return (
-        pauses.withColumn("limit_s", F.explode(F.lit(list(limits_s))))
+        stacked([pauses, clusters.select("cluster_id")])
+        .withColumn("limit_s", F.explode(F.lit(sorted(set(limits_s)))))
         .groupBy("cluster_id", "limit_s")
         .agg(
             F.count_if(length > limit).alias("takeovers"),
             F.count_if((length > limit) & soon_back).alias("false_alarms"),
-            F.sum(F.least(length, limit)).alias("waited_s"),
+            F.sum(F.least(F.zeroifnull(length), limit)).alias("waited_s"),
         )
     )
 
@@ -90,7 +92,7 @@ def joint_outages(
         shifted("detected_at", wait).alias("escalate_at"),
         "resumed_at",
     )
-    looks = outages.withColumn("looked_at", F.explode(F.array("detected_at", "escalate_at")))
+    looks = materialize(outages).withColumn("looked_at", F.explode(F.array("detected_at", "escalate_at")))
     seen = with_lock_holder(looks, locks.where(F.col("ts") <= instant(as_of)), "looked_at")
     return seen.groupBy(*outages.columns).agg((F.count("holder") > 0).alias("blocked"))
 

@@ -7,6 +7,7 @@ WITH pauses AS (
 )
 SELECT cluster_id, limit_s, count(*) FILTER (pause_s > limit_s) AS takeovers,
        count(resumed_at) FILTER (pause_s > limit_s AND pause_s <= limit_s + 10) AS false_alarms,
-       sum(least(pause_s, limit_s)) AS waited_s
-FROM (SELECT *, unnest([5, 10, 15, 30, 60]) AS limit_s FROM pauses WHERE pause_s > 5)
+       sum(least(coalesce(pause_s, 0), limit_s)) AS waited_s
+FROM (SELECT cluster_id, unnest([5, 10, 15, 30, 60]) AS limit_s FROM clusters)
+LEFT JOIN (SELECT * FROM pauses WHERE pause_s > 5) USING (cluster_id)
 GROUP BY ALL

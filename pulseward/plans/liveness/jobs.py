@@ -1,5 +1,6 @@
 """Jobs about the health of consumers and services: outages, takeovers and status pages."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pulseward.streaming.liveness import BeatSessions, HeartbeatWatch, Uncovered
 
 
 def _beats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return heartbeats.decode_beats(read_table(spark, data_dir, "heartbeat_messages", spread=True))
+    return heartbeats.decode_beats(read_table(spark, data_dir, "heartbeat_messages"))
 
 
 def _clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +62,15 @@ def failover_missed_readings(spark: SparkSession, data_dir: str, *, as_of: datet
     return failover.missed_readings(outages, readings, _locks(spark, data_dir), as_of)
 
 
-def failover_limit_sweep(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def failover_limit_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = SNAPSHOT_TIME,
+    limits_s: Sequence[int] = (5, 10, 15, 30, 60),
+) -> DataFrame:
     """Weigh takeovers, false alarms and waiting time for several limits on a master's silence."""
-    return failover.limit_trade_off(_beats(spark, data_dir), _clusters(spark, data_dir), (5, 10, 15, 30, 60), as_of)
+    return failover.limit_trade_off(_beats(spark, data_dir), _clusters(spark, data_dir), limits_s, as_of)
 
 
 def dual_active_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,5 @@
--- uses: points
-WITH marked AS (
-    SELECT *, lag(heart_rate) OVER in_bed > 100 AND ts <= lag(ts) OVER in_bed + INTERVAL 1 HOUR AS continues
-    FROM points
-    WINDOW in_bed AS (PARTITION BY bed_number ORDER BY ts)
-),
-high AS (
-    SELECT *, max(ts) FILTER (continues IS NOT TRUE) OVER (PARTITION BY bed_number ORDER BY ts) AS start_ts
-    FROM marked
-    WHERE heart_rate > 100
-)
+-- uses: episode_points
 SELECT bed_number, start_ts, max(ts) AS end_ts, count(*) AS n, max(heart_rate) AS peak_hr,
        avg(heart_rate) AS avg_hr, if(avg_hr > 120, 'critical', 'elevated') AS level
-FROM high
+FROM episode_points
 GROUP BY bed_number, start_ts

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.concurrency import concurrently
-from pulseward.functions.times import DAY, HOUR, MINUTE, SECOND
+from pulseward.functions.times import DAY, HOUR, MINUTE, SECOND, instant
 from pulseward.operators import alerts, charts, selection, series
 from pulseward.operators.frames import stacked
 from pulseward.operators.points import latest_points, recent_points, recent_points_of_all_beds
@@ -23,7 +23,7 @@ from pulseward.sources.tables import read_table, stream_table
 from pulseward.storage.daily import DailyStore
 from pulseward.storage.folders import materialize
 from pulseward.storage.keyed import KeyedTable
-from pulseward.streaming.alerts import AlertChanges, LiveAlerts, ZoneMinutes
+from pulseward.streaming.alerts import AlertChanges, LiveAlerts, ZoneMinutes, latest_tick
 from pulseward.streaming.readings import PointIngest
 
 log = logging.getLogger(__name__)
@@ -192,6 +192,12 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.episodes(_points(spark, data_dir))
 
 
+def episode_notice_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the high-rate episodes that no dashboard request showed, and how long the others went unseen."""
+    inputs = alerts.episodes(_points(spark, data_dir)), _selection(spark, data_dir)
+    return alerts.notice_delays(*concurrently(spark, *(partial(materialize, rows) for rows in inputs)))
+
+
 def reading_gaps(spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Find the silences of over an hour, in which a bed read as normal only for lack of data."""
     return series.silences(read_table(spark, data_dir, "readings"), HOUR, as_of)
@@ -231,15 +237,23 @@ def live_alerts_stream(
     out_dir: str | None = None,
     range_label: str = "24h",
     follow_every_s: int | None = None,
-    board_at: datetime | None = None,
 ) -> DataFrame:
     """Keep every bed's level current at the dashboard's five-second refresh.
 
-    Returns the level after each refresh with new readings or, with `board_at`, every bed's level at that tick.
+    Returns the level after each refresh with new readings.
     """
     job = LiveAlerts(spark, output_folder(spark, out_dir, "live_alerts_stream"), range_span(range_label))
     job.run(stream_table(spark, data_dir, "readings"), follow_every_s)
-    return job.board(board_at) if board_at else job.alerts.read()
+    return job.alerts.read()
+
+
+def live_alert_board(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Bring the live alerts up to date, then give every bed's level at the last refresh from their state alone."""
+    job, tick = LiveAlerts(spark, output_folder(spark, out_dir, "live_alert_board")), latest_tick(as_of)
+    job.run(stream_table(spark, data_dir, "readings"))
+    return job.board(tick).select("bed_number", instant(tick).alias("tick_ts"), "n", "avg_hr", "level")
 
 
 def alert_changes_stream(

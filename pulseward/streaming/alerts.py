@@ -6,12 +6,14 @@ Each batch is first summed per bed and step of the clock, after which no bed has
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseward.concurrency import concurrently
 from pulseward.functions.levels import CRITICAL, ELEVATED, alert_level, verdict
-from pulseward.functions.times import DAY, EPOCH, MINUTE, floor_time, in_utc, instant, shifted, utc_date
+from pulseward.functions.times import DAY, EPOCH, MINUTE, floor_time, in_utc, instant, shifted
 from pulseward.operators.alerts import level_changes
 from pulseward.operators.frames import stacked
 from pulseward.operators.lookups import lookup
@@ -19,7 +21,8 @@ from pulseward.operators.points import is_complete
 from pulseward.operators.trailing import with_trailing_sums
 from pulseward.operators.zones import with_zone
 from pulseward.rules import DASHBOARD_REFRESH, REAL_TIME_SPAN
-from pulseward.storage.keyed import DatedTable, days_in
+from pulseward.storage.days import days_in, first_day
+from pulseward.storage.keyed import DatedTable, KeyedTable
 from pulseward.streaming.job import StreamJob
 
 
@@ -28,6 +31,11 @@ def _bed_totals(readings: DataFrame, step: Column, *more: Column) -> DataFrame:
     return readings.where(is_complete()).groupBy("bed_number", step).agg(*totals, *more)
 
 
+def latest_tick(moment: datetime) -> datetime:
+    """The dashboard's last refresh at or before a moment."""
+    return in_utc(moment) - (in_utc(moment) - EPOCH) % DASHBOARD_REFRESH
+
+
 class LiveAlerts(StreamJob):
     """Keeps every bed's alert level at each refresh of the dashboard that follows one of its readings.
 
@@ -42,39 +50,44 @@ class LiveAlerts(StreamJob):
         key, columns = ["bed_number", "tick_ts"], "bed_number string, tick_ts timestamp, n bigint"
         self.panes = DatedTable(spark, f"{root}/panes", f"{columns}, rate_sum bigint", key, "tick_ts")
         self.alerts = DatedTable(spark, f"{root}/alerts", f"{columns}, avg_hr double, level string", key, "tick_ts")
+        self.beds = KeyedTable(spark, f"{root}/beds", "bed_number string", ["bed_number"])
         self._spans = [span, REAL_TIME_SPAN]
 
     def condense(self, batch: DataFrame) -> DataFrame:
         return _bed_totals(batch, shifted(floor_time("ts", DASHBOARD_REFRESH), DASHBOARD_REFRESH).alias("tick_ts"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def _revise_ticks(self, batch: DataFrame, batch_id: int) -> None:
         self.panes.accumulate(batch, batch_id)
         # A changed pane revises its bed's ticks up to the next day, and those look back to the day before.
+        day = floor_time("tick_ts", DAY)
+        days_reached = F.explode(F.array(shifted(day, -DAY), day, shifted(day, DAY)))
         reach = (
-            batch.groupBy("bed_number", utc_date("tick_ts").alias("day"))
-            .agg(F.min("tick_ts").alias("first_change"))
-            .withColumn("step", F.explode(F.lit([-1, 0, 1])))
-            .groupBy("bed_number", F.date_add("day", "step").alias("day"))
-            .agg(F.min(F.when(F.col("step") >= 0, F.col("first_change"))).alias("revise_from"))
+            batch.withColumn("day", days_reached)
+            .groupBy("bed_number", "day")
+            .agg(F.min(F.when(F.col("day") >= day, F.col("tick_ts"))).alias("revise_from"))
         )
-        nearby = self.panes.read(days_in(reach, F.col("day"))).withColumn("day", utc_date("tick_ts"))
+        nearby = self.panes.read(days_in(reach, "day")).withColumn("day", day).join(reach, ["bed_number", "day"])
         sums = {"n": F.col("n"), "rate_sum": F.col("rate_sum")}
-        ticks = with_trailing_sums(
-            nearby.join(reach, ["bed_number", "day"]), ["bed_number"], "tick_ts", self._spans, sums
-        )
+        ticks = with_trailing_sums(nearby, ["bed_number"], "tick_ts", self._spans, sums, slice_width=DAY)
         revised = ticks.where("tick_ts >= revise_from").select("bed_number", "tick_ts", *verdict("n", "rate_sum"))
         self.alerts.upsert(revised, batch_id)
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        new_beds = batch.select("bed_number").distinct().join(self.beds.read(), "bed_number", "left_anti")
+        concurrently(
+            self.spark, partial(self._revise_ticks, batch, batch_id), partial(self.beds.upsert, new_beds, batch_id)
+        )
+
     def board(self, tick: datetime) -> DataFrame:
-        """The verdict at any tick of every bed with readings in range. Works while the stream is idle or stopped."""
+        """The verdict at any tick of every bed that ever reported. Only reads, so the stream may be in any state."""
         tick = in_utc(tick)
-        if (tick - EPOCH) % DASHBOARD_REFRESH:
+        if tick != latest_tick(tick):
             raise ValueError(f"{tick} is not a multiple of the refresh interval")
         in_range, in_last_minute = (F.col("tick_ts") > instant(tick - span) for span in self._spans)
         weight = F.when(in_last_minute, 2).otherwise(1)
+        panes = self.panes.read([tick.date() - DAY, tick.date()]).where(in_range & (F.col("tick_ts") <= instant(tick)))
         return (
-            self.panes.read([tick.date() - DAY, tick.date()])
-            .where(in_range & (F.col("tick_ts") <= instant(tick)))
+            stacked([panes, self.beds.read()])
             .groupBy("bed_number")
             .agg(*verdict(F.sum(F.col("n") * weight), F.sum(F.col("rate_sum") * weight)))
         )
@@ -89,6 +102,7 @@ class AlertChanges(StreamJob):
         notices = f"{columns}, avg_hr double, previous_level string, level string"
         self.minutes = DatedTable(spark, f"{root}/minutes", f"{columns}, n bigint, rate_sum bigint", key, key[1])
         self.changes = DatedTable(spark, f"{root}/changes", notices, key, key[1])
+        self.levels = KeyedTable(spark, f"{root}/levels", "bed_number string, level string", ["bed_number"])
 
     def condense(self, batch: DataFrame) -> DataFrame:
         return _bed_totals(batch, floor_time("ts", MINUTE).alias("minute_start"))
@@ -98,18 +112,21 @@ class AlertChanges(StreamJob):
         # Each bed is revised from its earliest minute in the batch on.
         touched = batch.groupBy("bed_number").agg(F.min("minute_start").alias("revise_from"))
         is_revised = F.col("minute_start") >= F.col("revise_from")
-        first_day = batch.agg(utc_date(F.min("minute_start"))).first()[0]
-        minutes = lookup(self.minutes.read(since=first_day), touched, ["bed_number"], salt="minute_start")
-        notices = self.changes.read().join(touched, "bed_number")
-
-        # A level holds until the next notice, so the last earlier notice stands in for all older minutes.
-        level_before = (
-            notices.where(~is_revised)
-            .groupBy("bed_number", "revise_from")
-            .agg(F.max("minute_start").alias("minute_start"), F.max_by("avg_hr", "minute_start").alias("avg_hr"))
+        since = first_day(batch, "minute_start")
+        revised = lookup(self.minutes.read(since=since), touched, ["bed_number"], salt="minute_start").where(is_revised)
+        minutes = revised.withColumn("avg_hr", F.expr("rate_sum / n")).withColumn("level", alert_level("avg_hr"))
+        notices = self.changes.read(since=since).join(touched, "bed_number").where(is_revised)
+
+        # The level before is the one that the first revised notice left or, without a notice, the one that still holds.
+        first_left = notices.groupBy("bed_number").agg(F.min_by("previous_level", "minute_start").alias("left"))
+        before = (
+            touched.join(first_left, "bed_number", "left")
+            .join(self.levels.read(), "bed_number", "left")
+            .withColumns({"minute_start": shifted("revise_from", -MINUTE), "level": F.coalesce("left", "level")})
         )
-        means = stacked([level_before, minutes.where(is_revised).withColumn("avg_hr", F.expr("rate_sum / n"))])
-        self.changes.revise(notices.where(is_revised), level_changes(means).where(is_revised), batch_id)
+        self.changes.revise(notices, level_changes(stacked([before, minutes])).where(is_revised), batch_id)
+        latest = minutes.groupBy("bed_number").agg(F.max_by("level", "minute_start").alias("level"))
+        self.levels.upsert(latest, batch_id)
 
 
 class ZoneMinutes(StreamJob):

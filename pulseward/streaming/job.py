@@ -68,7 +68,8 @@ class StreamJob(ABC):
     def on_idle(self) -> None:
         """Called once an interval while a followed stream brings nothing. Spark runs no batch then."""
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Do all that the job does with a micro-batch of `prepare`d rows."""
         # A stateful query's own session has adaptive execution off. A union takes on its left side's session.
         adaptive = empty(self.spark, batch.schema.toDDL()).union(batch)
         # Spark saves a batch's state only if all of it is read, even when no table needs it again.
@@ -79,7 +80,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow the stream at an interval or, without one, work off what has arrived and stop."""
         trigger = {"processingTime": f"{every // MILLISECOND} milliseconds"} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.foreachBatch(self.handle).trigger(**trigger)
         with _state_on_disk(self.spark):
             return writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.root}/progress")
 

@@ -7,28 +7,34 @@ extends or unites sessions, and whatever it disproves is withdrawn from the job'
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseward.functions.times import EPOCH, MICROSECOND, SECOND, in_utc, instant, shifted
-from pulseward.operators.frames import stacked
+from pulseward.operators.frames import cached, empty, stacked
 from pulseward.operators.heartbeats import decode_beats, launches, silence_limit, silences_after, since_launch
 from pulseward.operators.lookups import lookup
 from pulseward.operators.ordered import as_of_join
 from pulseward.operators.stretches import sessions, total
 from pulseward.rules import ALIVE_FOR, ALL_SILENT, MASTER_SILENT
-from pulseward.storage.keyed import KeyedTable
+from pulseward.storage.days import first_day
+from pulseward.storage.keyed import DatedTable, KeyedTable
 from pulseward.streaming.job import StreamJob, TopicJob
 
+RECOVERED = "recovered"
+
 
 class SessionTable:
-    """Sessions of beats per cluster and any further text `labels`, which grow as batches are added."""
+    """Sessions of beats per cluster and any further text `labels`, which grow as batches are added.
+
+    A session is filed under the day of its last beat, so all that a beat can reach lie in its day or later ones.
+    """
 
     def __init__(self, spark: SparkSession, root: str, labels: Sequence[str], max_gap: timedelta) -> None:
         self.keys, self._max_gap = ["cluster_id", *labels], max_gap
         owner = ", ".join(["cluster_id bigint", *(f"{label} string" for label in labels)])
         schema = f"{owner}, first_ts timestamp, last_ts timestamp, n_beats bigint"
-        self.table = KeyedTable(spark, root, schema, [*self.keys, "first_ts"])
+        self.table = DatedTable(spark, root, schema, [*self.keys, "last_ts"], "last_ts")
 
     def sessions_of(self, beats: DataFrame) -> DataFrame:
         """The sessions that some beats form among themselves."""
@@ -58,7 +64,8 @@ class SessionTable:
             shifted(F.min("first_ts"), -self._max_gap).alias("reach_from"),
             shifted(F.max("last_ts"), self._max_gap).alias("reach_to"),
         )
-        reached = self.table.read().join(reach, self.keys).where("last_ts >= reach_from AND first_ts <= reach_to")
+        stored = self.table.read(since=first_day(reach, "reach_from"))
+        reached = stored.join(reach, self.keys).where("last_ts >= reach_from AND first_ts <= reach_to")
         self.table.revise(reached, self._united(stacked([reached, new])), batch_id)
 
 
@@ -85,6 +92,9 @@ class HeartbeatWatch(StreamJob):
 
     Its clock is the newest beat of any cluster less `lateness`, so a silent cluster is reported without
     waiting for its own next beat. While the whole topic is silent, the wall clock takes over.
+
+    Events before a cluster's newest session are final unless a beat comes even earlier. The watch keeps those
+    sessions in a table of their own, and goes back to the stored history only for such a late beat.
     """
 
     RULES = (MASTER_SILENT, ALL_SILENT)
@@ -101,7 +111,9 @@ class HeartbeatWatch(StreamJob):
         shortest_limit = min(rule.after_beat for rule in self.RULES)
         self.activity = SessionTable(spark, f"{root}/activity", ["rule"], shortest_limit)
         schema = "cluster_id bigint, event_name string, event_ts timestamp"
-        self.events = KeyedTable(spark, f"{root}/events", schema, ["cluster_id", "event_name", "event_ts"])
+        self.events = DatedTable(spark, f"{root}/events", schema, ["cluster_id", "event_name", "event_ts"], "event_ts")
+        schema = f"{self.activity.table.schema}, is_beat boolean, checked_at timestamp"
+        self.newest = KeyedTable(spark, f"{root}/newest", schema, self.activity.keys)
         self._clusters, self._lateness = clusters, lateness
         self._until = in_utc(until or datetime.max)
 
@@ -116,32 +128,65 @@ class HeartbeatWatch(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.activity.add(batch, batch_id)
-        self.tick(_newest(batch, "last_ts") - self._lateness)
+        self._report(_newest(batch, "last_ts") - self._lateness, batch)
 
     def on_idle(self) -> None:
         self.tick(datetime.now(UTC) - self._lateness)
 
-    def _events_until(self, now: datetime) -> DataFrame:
-        rule_name = F.col("rule")
-        starts = launches(self._clusters).withColumn("rule", F.explode(F.lit([rule.name for rule in self.RULES])))
-        # The window sees sessions, not beats, and pauses of several seconds lie between those.
-        in_order = Window.partitionBy("cluster_id", "rule").orderBy("first_ts", "is_beat")
-        spans = stacked([starts, self.activity.table.read().withColumn("is_beat", F.lit(True))])
-        limit = F.coalesce(*(F.when(rule_name == rule.name, silence_limit(rule)) for rule in self.RULES))
-        recovered_at = F.when(rule_name == MASTER_SILENT.name, F.col("next_ts"))
-        events = F.explode(F.create_map(rule_name, "detected_at", F.lit("recovered"), recovered_at))
+    def _limit(self) -> Column:
+        return F.coalesce(*(F.when(F.col("rule") == rule.name, silence_limit(rule)) for rule in self.RULES))
+
+    def _anchors(self, now: datetime, batch: DataFrame) -> DataFrame:
+        """For each cluster and rule with new beats or a silence that fell due, the span after which events can change.
+
+        That is its newest session or, for a late beat, its launch. `read_from` is where the history then matters.
+        """
+        keys, span = self.activity.keys, F.struct("first_ts", "last_ts", "is_beat")
+        rules = F.explode(F.lit([rule.name for rule in self.RULES])).alias("rule")
+        is_late = F.col("newest.is_beat") & (F.col("heard_from") < F.col("newest.first_ts"))
+        anchor = F.when(is_late | F.isnull("newest"), F.col("launch")).otherwise(F.col("newest"))
+        read_from = F.when(is_late, F.col("launch.first_ts")).otherwise(F.col("heard_from"))
+        due_at = F.timestamp_micros(F.unix_micros("last_ts") + self._limit())
+        fell_due = (due_at >= F.coalesce("checked_at", "last_ts")) & (due_at < instant(now))
         return (
-            silences_after(spans.withColumn("next_ts", F.lead("first_ts").over(in_order)), limit, now)
-            .select("cluster_id", events.alias("event_name", "event_ts"))
-            .where(F.col("event_ts") <= instant(now))
+            launches(self._clusters)
+            .select("cluster_id", rules, span.alias("launch"))
+            .join(self.newest.read().select(*keys, span.alias("newest"), "checked_at"), keys, "left")
+            .join(batch.groupBy(*keys).agg(F.min("first_ts").alias("heard_from")), keys, "left")
+            .withColumns({"anchor": anchor, "read_from": read_from})
+            .select(*keys, "anchor.*", "read_from", "checked_at")
+            .where(F.isnotnull("read_from") | fell_due)
         )
 
+    def _revise_after(self, anchors: DataFrame, now: datetime) -> None:
+        keys, since, rule = self.activity.keys, first_day(anchors, "read_from"), F.col("rule")
+        ends = anchors.select(*keys, F.col("last_ts").alias("anchor_end"))
+        later = self.activity.table.read(since=since).join(ends, keys).where("last_ts >= anchor_end")
+        # The window sees sessions, not beats, and pauses of several seconds lie between those.
+        in_order = Window.partitionBy(*keys).orderBy("first_ts", "is_beat", "last_ts")
+        spans = stacked([anchors, later.withColumn("is_beat", F.lit(True))])
+        spans = spans.withColumn("next_ts", F.lead("first_ts").over(in_order))
+
+        recovered_at = F.when(rule == MASTER_SILENT.name, F.col("next_ts"))
+        events = F.explode(F.create_map(rule, "detected_at", F.lit(RECOVERED), recovered_at))
+        due = silences_after(spans, self._limit(), now).select("cluster_id", events.alias("event_name", "event_ts"))
+        rule_of_event = F.when(F.col("event_name") == RECOVERED, MASTER_SILENT.name).otherwise(F.col("event_name"))
+        reported = self.events.read(since=since).withColumn("rule", rule_of_event).join(ends, keys)
+        self.events.revise(reported.where("event_ts > anchor_end"), due.where(F.isnotnull("event_ts")))
+        self.newest.upsert(spans.where(F.isnull("next_ts")).withColumn("checked_at", instant(now)))
+
+    def _report(self, now: datetime, batch: DataFrame) -> None:
+        if not self.newest.is_new():
+            # The clock never runs back behind what was reported.
+            now = max(now, _newest(self.newest.read(), "checked_at"))
+        now = min(now, self._until)
+        with cached(self._anchors(now, batch)) as (anchors, count):
+            if count:
+                self._revise_after(anchors, now)
+
     def tick(self, now: datetime) -> None:
         """Write the events that are due by `now` and not yet written. Do not call it while the job runs."""
-        if not self.events.is_new():
-            # The clock never runs back behind what was reported.
-            now = max(in_utc(now), _newest(self.events.read(), "event_ts") + MICROSECOND)
-        self.events.revise(self.events.read(), self._events_until(min(in_utc(now), self._until)))
+        self._report(in_utc(now), empty(self.spark, self.activity.table.schema))
 
 
 def _newest(rows: DataFrame, time: str) -> datetime:
@@ -158,7 +203,7 @@ class UncoveredMessages(StreamJob):
         super().__init__(spark, root)
         self.coverage = SessionTable(spark, f"{root}/coverage", [], ALIVE_FOR)
         schema = "seq bigint, cluster_id bigint, msg_key string, received_at timestamp"
-        self.uncovered = KeyedTable(spark, f"{root}/uncovered", schema, ["seq"])
+        self.uncovered = DatedTable(spark, f"{root}/uncovered", schema, ["seq", "received_at"], "received_at")
 
     @staticmethod
     def both_topics(messages: DataFrame, heartbeats: DataFrame) -> DataFrame:
@@ -174,9 +219,11 @@ class UncoveredMessages(StreamJob):
         self.coverage.add(self.coverage.sessions_of(beats), batch_id)
 
         reach = batch.groupBy("cluster_id").agg(F.min("received_at").alias("reach_from"))
-        flagged = lookup(self.uncovered.read(), reach, ["cluster_id"], salt="seq").where("received_at >= reach_from")
+        since = first_day(batch, shifted("received_at", -ALIVE_FOR))
+        stored = self.uncovered.read(since=since)
+        flagged = lookup(stored, reach, ["cluster_id"], salt="seq").where("received_at >= reach_from")
         fresh = batch.where(F.isnotnull("seq")).join(flagged, "seq", "left_anti")
         covered_until = shifted("last_ts", ALIVE_FOR).alias("covered_until")
-        alive = self.coverage.table.read().select("cluster_id", F.col("first_ts").alias("ts"), covered_until)
+        alive = self.coverage.table.read(since=since).select("cluster_id", F.col("first_ts").alias("ts"), covered_until)
         matched = as_of_join(stacked([fresh, flagged]), alive, ["cluster_id"], "received_at")
         self.uncovered.revise(flagged, matched.where("covered_until IS NULL OR received_at > covered_until"), batch_id)

@@ -66,3 +66,8 @@ def test_the_status_document_has_its_three_sections(spark, cluster, tmp_path):
         ("influxdb-master", "DOWN"),
         ("broker", "active"),
     ]
+
+
+def test_a_cluster_without_a_pause_has_zeros_for_every_limit(spark, cluster):
+    sweep = jobs.failover_limit_sweep(spark, cluster(master=[0, 2, 4]), as_of=at(5), limits_s=[3, 20])
+    assert rows_of(sweep) == [(1, 3, 0, 0, 0.0), (1, 20, 0, 0, 0.0)]
