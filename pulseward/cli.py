@@ -4,11 +4,14 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime, time
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from pulseward.plans import services
+from pulseward.plans.common import SNAPSHOT_TIME
 from pulseward.plans.ingest import jobs as ingest
 from pulseward.plans.learning import jobs as learning
 from pulseward.plans.liveness import jobs as liveness
@@ -20,50 +23,63 @@ from pulseward.session import build_session
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
+def jobs_of(*areas: ModuleType) -> dict[str, Job]:
+    """The public functions of some modules, by name."""
     return {
         name: job
-        for area in (ingest, stores, ward, liveness, runs, learning)
+        for area in areas
         for name, job in vars(area).items()
         if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
     }
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
+def all_jobs() -> dict[str, Job]:
+    """Every job that runs on the telemetry tables alone, by name."""
+    return jobs_of(ingest, stores, ward, liveness, runs, learning)
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, now: datetime) -> None:
+    """A function's default time is that of the snapshot, so that it is repeatable. A command's is the present."""
+    by_the_clock = {SNAPSHOT_TIME: now, learning.LAST_DAY: datetime.combine(now.date(), time(), UTC)}
     kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
     if kind is bool:
         reading = {"action": argparse.BooleanOptionalAction}
     else:
         reading = {"type": datetime.fromisoformat if kind is datetime else kind}
-    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+    if typing.get_origin(parameter.annotation) is Sequence:
+        reading["nargs"] = "+"
+    if parameter.default is parameter.empty:
+        reading["required"] = True
+    else:
+        reading |= {"default": by_the_clock.get(parameter.default, parameter.default), "help": "default: %(default)s"}
+    command.add_argument("--" + parameter.name.replace("_", "-"), **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for some jobs, by default all jobs and services of the telemetry."""
     parser = argparse.ArgumentParser(prog="pulseward", description="Run a job on a folder of Parquet tables.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    commands, now = parser.add_subparsers(required=True, metavar="JOB"), datetime.now(UTC)
+    for name, job in (jobs or all_jobs() | jobs_of(services)).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", nargs="?", default=".", help="the folder that holds <table>.parquet")
+        command.add_argument("folder", nargs="?", default=".", help="the folder of <table>.parquet, or of stored state")
         command.add_argument("--save", help="write the result as Parquet to this new folder instead of showing it")
+        command.add_argument("--width", type=int, default=60, help="characters to show of each value; 0 for all")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter)
+                _add_option(command, parameter, now)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    job, destination = options.pop("job"), options.pop("save")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, folder, destination, width = map(options.pop, ("job", "folder", "save", "width"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("pulseward").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result = job(build_session(), folder, **options)
     if destination:
         result.write.parquet(destination)
     else:
-        result.show(truncate=60)
+        result.show(truncate=width)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseward.functions.text import parse_integer
 from pulseward.functions.times import MILLISECOND, MINUTE, floor_time, micros_between, parse_iso, span_micros
 from pulseward.functions.wire import message_payload
 from pulseward.operators.frames import computed_once
@@ -14,6 +15,7 @@ from pulseward.schemas import READING_COLUMNS
 READING_LAYOUT = {"bed_number": STRING, "timestamp": STRING, "heart_rate": INTEGER}
 DEAD_LETTERS = "seq bigint, cluster_id bigint, received_at timestamp, payload binary, reject_reason string"
 
+_STRING_OR_ZERO_FRACTION = r'("(?:[^"\\]++|\\.)*+")|\.0++(?![0-9eE])'
 _BED = f"""
     CASE bed_number_kind WHEN '{STRING}' THEN bed_number_text
                          WHEN '{INTEGER}' THEN string(try_cast(bed_number_text AS int)) END
@@ -24,8 +26,7 @@ _REJECT_REASON = """
          WHEN bed_number_kind IS NULL OR timestamp_kind IS NULL OR heart_rate_kind IS NULL THEN 'missing_key'
          WHEN bed_number IS NULL THEN 'bad_bed'
          WHEN heart_rate IS NULL THEN 'bad_rate'
-         WHEN ts IS NULL THEN 'bad_time'
-         WHEN ts NOT BETWEEN '0001-01-01T00:00:00Z' AND '9999-12-31T23:59:59.999999Z' THEN 'bad_time' END
+         WHEN ts IS NULL THEN 'bad_time' END
 """
 
 
@@ -39,17 +40,20 @@ def is_valid() -> Column:
     return F.isnull("reject_reason")
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, *, quoted_rates: bool = False) -> DataFrame:
     """Add `bed_number`, `ts` (UTC, cut to milliseconds), `heart_rate` and `reject_reason` to raw messages.
 
     A message has either a reason, the first check that it fails, or the three values. Only rejects keep
-    their `payload`. Works on batches and streams alike, and drops no row.
+    their `payload`. Works on batches and streams alike, and drops no row. With `quoted_rates`, a string that
+    holds exactly an integer is a rate too.
     """
+    kind, text = F.col("heart_rate_kind"), F.col("heart_rate_text")
+    rate = F.when(kind == INTEGER, text.try_cast("int"))
     typed = with_members(messages, utf8_text("payload"), READING_LAYOUT).withColumns(
         {
             "bed_number": F.expr(_BED),
             "ts": parse_iso("timestamp_text"),
-            "heart_rate": F.expr(f"try_cast(if(heart_rate_kind = '{INTEGER}', heart_rate_text, NULL) AS int)"),
+            "heart_rate": rate.when(kind == STRING, parse_integer(text)) if quoted_rates else rate,
         }
     )
     valid = is_valid()
@@ -63,6 +67,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decoded.select(*messages.columns, *outcome).withColumn("payload", F.when(~valid, F.col("payload")))
 
 
+def decode_with_repaired_rates(letters: DataFrame) -> DataFrame:
+    """Decode the dead letters with the reason `bad_rate` again, taking `"80"` and `80.0` for 80.
+
+    Their JSON and their bed have passed already, so dropping every fraction of zeros can change only the rate.
+    Each letter keeps its original `payload`.
+    """
+    repaired = F.regexp_replace(utf8_text("payload"), _STRING_OR_ZERO_FRACTION, "$1").cast("binary")
+    messages = computed_once(letters.drop("reject_reason"), original=F.col("payload"), payload=repaired)
+    return decode_messages(messages, quoted_rates=True).withColumn("payload", F.col("original")).drop("original")
+
+
 def valid_readings(messages: DataFrame, *also: str) -> DataFrame:
     """The readings in the valid messages, a redelivered message once, with the message columns in `also`."""
     return decode_messages(messages).where(is_valid()).select(*READING_COLUMNS, *also).distinct()

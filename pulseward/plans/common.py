@@ -11,7 +11,7 @@ from pulseward.storage.folders import new_folder
 
 log = logging.getLogger(__name__)
 
-# When the tables were taken. No job reads the wall clock for its result; pass `as_of` for another instant.
+# When the tables were taken, and the default of `as_of`. The command line puts the current time in its place.
 SNAPSHOT_TIME = datetime(2025, 6, 5, 12, tzinfo=UTC)
 
 
@@ -26,4 +26,4 @@ def message_stream(spark: SparkSession, data_dir: str, table: str, topic: str |
     """The messages of a `topic`, which is `kafka://<servers>/<name>` or a folder, or else those of a table."""
     if topic:
         return topic_at(topic).subscribe(spark)
-    return stream_table(spark, data_dir, table, spread=True)
+    return stream_table(spark, data_dir, table)

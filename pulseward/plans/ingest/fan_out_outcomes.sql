@@ -1,9 +1,4 @@
--- uses: valid_messages, port_states
-WITH attempts AS (
-    SELECT * FROM (SELECT *, 'live' AS profile_name FROM valid_messages) JOIN write_targets USING (profile_name)
-)
-SELECT a.cluster_id, target_name,
-       count(*) FILTER (up IS NOT FALSE) AS ok_rows, count(*) FILTER (NOT up) AS failed_rows
-FROM attempts AS a
-ASOF LEFT JOIN port_states AS p ON a.cluster_id = p.cluster_id AND target_name = service_name AND received_at >= since
+-- uses: live_writes
+SELECT cluster_id, target_name, count(*) FILTER (NOT failed) AS ok_rows, count(*) FILTER (failed) AS failed_rows
+FROM live_writes
 GROUP BY ALL

@@ -29,15 +29,25 @@ from pulseward.plans.common import SNAPSHOT_TIME, message_stream, output_folder
 from pulseward.rules import DEFAULT_PROFILE
 from pulseward.schemas import READING_COLUMNS
 from pulseward.sinks.files import set_aside, write_csv, write_unless
-from pulseward.sinks.stores import holdings, mirror_folders, native_folders, read_all
+from pulseward.sinks.stores import Probed, fan_out, holdings, mirror_folders, native_folders, read_all
 from pulseward.sources.tables import read_messages, read_table
-from pulseward.sources.text_files import read_lines
+from pulseward.sources.text_files import list_files, read_lines
 from pulseward.sources.topics import topic_at
+from pulseward.storage.backlog import Backlog
 from pulseward.storage.folders import materialize
+from pulseward.storage.logs import BatchLog
 from pulseward.streaming import throughput
-from pulseward.streaming.ingest import DEFAULT_RATE, Ingest, StandbyIngest, audit_log_name
+from pulseward.streaming.ingest import (
+    DEFAULT_RATE,
+    Ingest,
+    MonitoredIngest,
+    StandbyIngest,
+    audit_log_name,
+    redeliver_to_mirrors,
+)
 from pulseward.streaming.job import StreamJob
-from pulseward.streaming.readings import DistinctReadings, LatestReadings, Subscriptions
+from pulseward.streaming.readings import DistinctReadings, LatestReadings, PointIngest, Subscriptions
+from pulseward.streaming.replay import replay
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +64,10 @@ def _targets(spark: SparkSession, data_dir: str, profile: str | None) -> list[ro
     return routing.load_targets(read_table(spark, data_dir, "write_targets"), profile)
 
 
+def _live_mirrors(spark: SparkSession, data_dir: str, out: str) -> dict[str, BatchLog]:
+    return mirror_folders(spark, f"{out}/stores", _targets(spark, data_dir, DEFAULT_PROFILE))
+
+
 def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters, targets = (read_table(spark, data_dir, name) for name in ("consumer_clusters", "write_targets"))
     return routing.cluster_routes(clusters, targets)
@@ -91,12 +105,13 @@ def publish_rate_sheets(
     out = output_folder(spark, out_dir, "publish_rate_sheets")
     lines = materialize(devices.read_sheet_lines(_device_lines(spark, data_dir, sheets, "sheets/")))
     bad_lines = lines.where(F.col("status") == "bad_line").select("file_path", "line_no", "line_text")
+    refused = devices.refused_sheets(stacked([lines, list_files(spark, sheets)]) if sheets else lines)
     messages = encode_messages(devices.schedule(lines, start, per_minute))
     concurrently(
         spark,
         partial(topic_at(topic or f"{out}/topic").publish, messages),
         partial(set_aside, bad_lines, f"{out}/bad_lines", "lines that are no record"),
-        partial(set_aside, devices.refused_sheets(lines), f"{out}/errors", "refused sheets"),
+        partial(set_aside, refused, f"{out}/errors", "refused sheets"),
     )
     time_text = iso_millis("ts").alias("time_text")
     return messages.select("file_path", "line_no", "msg_key", "bed_number", time_text, "heart_rate")
@@ -110,7 +125,7 @@ def publish_readings(
     A correction is published after the reading that it corrects, so it wins again when the topic is ingested.
     """
     destination = topic_at(topic or f"{output_folder(spark, out_dir, 'publish_readings')}/topic")
-    readings = read_table(spark, data_dir, "readings", spread=True)
+    readings = read_table(spark, data_dir, "readings")
     skipped = write_unless(readings, ~is_complete(), lambda rows: destination.publish(encode_messages(rows), "seq"))
     log.info("readings skipped for nulls: %d", skipped)
     messages = encode_messages(readings.where(is_complete()))
@@ -153,18 +168,48 @@ def fan_out_outcomes(spark: SparkSession, data_dir: str, *, out_dir: str | None
     Each write to a store that was down is recorded in `failed_writes`, and is not retried.
     """
     out = output_folder(spark, out_dir, "fan_out_outcomes")
-    stores = mirror_folders(spark, f"{out}/stores", _targets(spark, data_dir, DEFAULT_PROFILE))
+    stores = _live_mirrors(spark, data_dir, out)
     readings = valid_readings(read_messages(spark, data_dir), "cluster_id", "received_at")
     probes = read_table(spark, data_dir, "service_probes")
     attempts = materialize(routing.with_down_targets(readings, probes, list(stores)))
-    failed = attempts.select(*readings.columns, F.explode("down_targets").alias("target_name"))
+    outcome = fan_out(attempts, {name: Probed(store, name) for name, store in stores.items()}, batch_id=0)
+    if outcome.errors:
+        raise ExceptionGroup("some stores could not be written", list(outcome.errors.values()))
+    Backlog(spark, out).failed.append(outcome.failed, batch_id=0)
+    return routing.write_outcomes(attempts, list(stores))
 
-    def deliver(name: str) -> None:
-        stores[name].append(attempts.where(~F.array_contains("down_targets", name)), batch_id=0)
 
-    record_failures = partial(set_aside, failed, f"{out}/failed_writes", "failed writes")
-    concurrently(spark, record_failures, *(partial(deliver, name) for name in stores))
-    return routing.write_outcomes(attempts, list(stores))
+def redeliver_failed_writes(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Ingest the topic while stores go down, then send each what it missed and return what all hold."""
+    out = output_folder(spark, out_dir, "redeliver_failed_writes")
+    ingest_totals_stream(spark, data_dir, out_dir=out)
+    return redeliver_to_mirrors(Backlog(spark, out), _live_mirrors(spark, data_dir, out))
+
+
+def replay_dead_letters(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Ingest the topic into a point store, then recover the rejects whose rate came as text or as `80.0`."""
+    job = PointIngest(spark, output_folder(spark, out_dir, "replay_dead_letters"))
+    _consume(job, data_dir, topic=None, follow_every_s=None)
+    return replay(job)
+
+
+def ingest_totals_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    topic: str | None = None,
+    follow_every_s: int | None = None,
+) -> DataFrame:
+    """Keep each cluster's received, processed and failed totals as it ingests, and give their history by minute.
+
+    After every batch, the current totals are written to `metrics` as metric text.
+    """
+    out = output_folder(spark, out_dir, "ingest_totals_stream")
+    probes = read_table(spark, data_dir, "service_probes")
+    job = MonitoredIngest(spark, out, _live_mirrors(spark, data_dir, out), probes)
+    _consume(job, data_dir, topic, follow_every_s)
+    return job.history()
 
 
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,8 +296,7 @@ def standby_takeover_ingest(
 ) -> DataFrame:
     """The promoted standby's job: mirror the readings that arrive while it holds its cluster's lock."""
     out = output_folder(spark, out_dir, "standby_takeover_ingest")
-    stores = mirror_folders(spark, f"{out}/stores", _targets(spark, data_dir, DEFAULT_PROFILE))
-    job = StandbyIngest(spark, out, stores, read_table(spark, data_dir, "lock_events"))
+    job = StandbyIngest(spark, out, _live_mirrors(spark, data_dir, out), read_table(spark, data_dir, "lock_events"))
     _consume(job, data_dir, topic, follow_every_s)
     return job.consumed.read()
 
@@ -301,6 +345,6 @@ def dedupe_readings_stream(
 
 
 def ingest_throughput_sweep(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Measure how fast the whole topic reaches each of the four kinds of store as its batches grow."""
+    """Measure how fast the ingest brings the whole topic to each of the four kinds of store as its batches grow."""
     out = output_folder(spark, out_dir, "ingest_throughput_sweep")
     return throughput.sweep(read_messages(spark, data_dir), _targets(spark, data_dir, TEST_PROFILE), out)

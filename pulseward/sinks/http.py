@@ -6,10 +6,11 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tasks receive these functions by value, so executors need not have the package installed.
@@ -22,6 +23,8 @@ Sender = Callable[[bytes], int]
 SUCCESS_STATUSES = (200, 204)
 LINES_PER_REQUEST = 5000
 
+_BAD_CONTENT_STATUSES = (400, 413, 422)
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -45,24 +48,39 @@ def http_sender(url: str, headers: Mapping[str, str] | None = None, timeout_s: f
     return post
 
 
+def _post(rows: pa.RecordBatch, send: Sender) -> Iterator[pa.RecordBatch]:
+    """Send one request and add each row's `reason`. One refused for its content is halved to find the bad lines."""
+    try:
+        status = send("\n".join([*rows.column(0).to_pylist(), ""]).encode())
+        reason = None if status in SUCCESS_STATUSES else f"HTTP {status}"
+    except (OSError, HTTPException) as error:
+        # The error's text may quote the address, and with it a login.
+        status, reason = None, type(error).__name__
+    if status in _BAD_CONTENT_STATUSES and len(rows) > 1:
+        yield from _post(rows[: len(rows) // 2], send)
+        yield from _post(rows[len(rows) // 2 :], send)
+    else:
+        yield rows.append_column("reason", pa.repeat(pa.scalar(reason, pa.string()), len(rows))).remove_column(0)
+
+
 def _send_batches(batches: Iterator[pa.RecordBatch], send: Sender, size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, size):
-            lines = batch.column(0).slice(start, size).to_pylist()
-            try:
-                confirmed = send("\n".join([*lines, ""]).encode()) in SUCCESS_STATUSES
-            except OSError:
-                confirmed = False
-            yield pa.record_batch({"confirmed": [confirmed], "n_lines": [len(lines)]})
+            yield from _post(batch.slice(start, size), send)
 
 
-def send_lines(lines: DataFrame, send: Sender, lines_per_request: int = LINES_PER_REQUEST) -> Delivery:
-    """Send a single column of lines. A refused or broken request is counted, not retried.
+def with_replies(rows: DataFrame, line: Column, send: Sender, lines_per_request: int = LINES_PER_REQUEST) -> DataFrame:
+    """Send a `line` for each row, and add the `reason` that it was not confirmed, or null. Nothing is retried.
 
-    A task that Spark repeats sends its lines again, which is harmless where equal points overwrite.
+    The lines are sent whenever the result is computed. A task that Spark repeats sends its lines again, which
+    is harmless where equal points overwrite.
     """
-    replies = lines.mapInArrow(
-        partial(_send_batches, send=send, size=lines_per_request), "confirmed boolean, n_lines bigint"
-    )
-    totals = dict(replies.groupBy("confirmed").agg(F.sum("n_lines")).take(2))
-    return Delivery(sent=totals.get(True, 0), failed=totals.get(False, 0))
+    schema = rows.withColumn("reason", F.lit(None).cast("string")).schema
+    send_batches = partial(_send_batches, send=send, size=lines_per_request)
+    return rows.select(line.alias("_line"), "*").mapInArrow(send_batches, schema)
+
+
+def send_lines(lines: DataFrame, send: Sender, lines_per_request: int = LINES_PER_REQUEST) -> Delivery:
+    """Send a single column of lines, and count the outcomes."""
+    replies = with_replies(lines.toDF("line"), F.col("line"), send, lines_per_request)
+    return Delivery(*replies.agg(F.count_if(F.isnull("reason")), F.count("reason")).first())

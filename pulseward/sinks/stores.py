@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +15,21 @@ from pulseward.functions import wire
 from pulseward.operators.frames import empty, stacked
 from pulseward.operators.routing import Target
 from pulseward.schemas import READINGS
-from pulseward.sinks.http import Sender, send_lines
-from pulseward.sinks.sql import HEART_RATE_DATA, SENSOR_DATA, CatalogTable, JdbcTable, Layout
+from pulseward.sinks.http import Sender, with_replies
+from pulseward.sinks.sql import HEART_RATE_DATA, SENSOR_DATA, CatalogTable, JdbcTable, Layout, fits_bed_column
+from pulseward.storage.folders import children, materialize
 from pulseward.storage.logs import BatchLog, TextLog
 
 log = logging.getLogger(__name__)
 
+_TARGET_PREFIX = "target-"
+
 
 class Store(Protocol):
     """Anything that takes a batch of readings. A `BatchLog` of readings is the simplest."""
 
     def append(self, readings: DataFrame, batch_id: int, /) -> object:
-        """Add the readings, or raise."""
+        """Add the readings, or raise. A store that refuses only some returns those rows, each with its `reason`."""
 
 
 class LineFolder:
@@ -68,9 +71,10 @@ class SqlStore:
 
     table: CatalogTable | JdbcTable
 
-    def append(self, readings: DataFrame, _batch_id: int) -> None:
-        """Insert the readings."""
-        self.table.append(readings)
+    def append(self, readings: DataFrame, _batch_id: int) -> DataFrame:
+        """Insert the readings that fit the table, and return the others. One of those would abort the insert."""
+        self.table.append(readings.where(fits_bed_column()))
+        return readings.where(~fits_bed_column()).withColumn("reason", F.lit("bed id too long"))
 
 
 @dataclass(frozen=True)
@@ -80,15 +84,39 @@ class HttpStore:
     line: Column
     send: Sender
 
-    def append(self, readings: DataFrame, _batch_id: int) -> None:
-        """Send the readings, and raise unless the store confirms all of them."""
-        delivery = send_lines(readings.select(self.line), self.send)
-        if delivery.failed:
-            raise ConnectionError(f"the store did not confirm {delivery.failed} lines")
+    def append(self, readings: DataFrame, _batch_id: int) -> DataFrame:
+        """Send the readings, and return those that the store did not confirm."""
+        return materialize(with_replies(readings, self.line, self.send).where(F.isnotnull("reason")))
+
+
+@dataclass(frozen=True)
+class Selective:
+    """A store that is sent only the `chosen` readings."""
+
+    store: Store
+    chosen: Column
+
+    def append(self, readings: DataFrame, batch_id: int) -> object:
+        """Pass the chosen readings on. The others do not count as refused."""
+        return self.store.append(readings.where(self.chosen), batch_id)
+
+
+@dataclass(frozen=True)
+class Probed:
+    """A folder that misses the readings whose `down_targets` hold its `name`."""
+
+    store: BatchLog
+    name: str
+
+    def append(self, readings: DataFrame, batch_id: int) -> DataFrame:
+        """Add the readings that came while the store was up, and return the others."""
+        is_down = F.array_contains("down_targets", self.name)
+        self.store.append(readings.where(~is_down), batch_id)
+        return readings.where(is_down).withColumn("reason", F.lit("store down"))
 
 
 def _folder(root: str, target: Target) -> str:
-    return f"{root}/target-{quote(target.target_name, safe='')}"
+    return f"{root}/{_TARGET_PREFIX}{quote(target.target_name, safe='')}"
 
 
 def mirror_folders(spark: SparkSession, root: str, targets: Sequence[Target]) -> dict[str, BatchLog]:
@@ -96,6 +124,12 @@ def mirror_folders(spark: SparkSession, root: str, targets: Sequence[Target]) ->
     return {target.target_name: BatchLog(spark, _folder(root, target), READINGS) for target in targets}
 
 
+def mirrors_in(spark: SparkSession, root: str) -> dict[str, BatchLog]:
+    """The `mirror_folders` that have been written below `root`."""
+    names = children(spark, root)
+    return {unquote(name.removeprefix(_TARGET_PREFIX)): BatchLog(spark, f"{root}/{name}", READINGS) for name in names}
+
+
 def native_folders(spark: SparkSession, root: str, targets: Sequence[Target]) -> dict[str, LineFolder | TableFolder]:
     """For each target of a known kind, a folder in that kind's own format."""
     kinds = {
@@ -124,16 +158,28 @@ def holdings(stored: DataFrame) -> DataFrame:
     )
 
 
-def fan_out(readings: DataFrame, stores: Mapping[str, Store], batch_id: int) -> dict[str, Exception]:
-    """Write a batch to all stores at once. Returns the error of each one that failed, without retrying it."""
+@dataclass(frozen=True)
+class Outcome:
+    """A row for each `failed` pair of reading and `target_name`, with its `reason`, and the stores that raised."""
 
-    def attempt(name: str) -> Exception | None:
+    failed: DataFrame
+    errors: dict[str, Exception]
+
+
+def fan_out(readings: DataFrame, stores: Mapping[str, Store], batch_id: int) -> Outcome:
+    """Write a batch to all stores at once, without retries. A store that raises has missed all that it was sent."""
+    errors: dict[str, Exception] = {}
+    none_failed = readings.limit(0).withColumns({"reason": F.lit(""), "target_name": F.lit("")})
+
+    def attempt(name: str) -> DataFrame:
         try:
-            stores[name].append(readings, batch_id)
+            refused = stores[name].append(readings, batch_id)
         except Exception as error:
-            log.warning("batch %d was not written to %s: %s", batch_id, name, error)
-            return error
-        return None
-
-    errors = concurrently(readings.sparkSession, *(partial(attempt, name) for name in stores))
-    return {name: error for name, error in zip(stores, errors, strict=True) if error is not None}
+            # The error's text may quote the address, and with it a login.
+            log.warning("batch %d was not written to %s: %s", batch_id, name, type(error).__name__)
+            sent = readings.where(stores[name].chosen) if isinstance(stores[name], Selective) else readings
+            errors[name], refused = error, sent.withColumn("reason", F.lit(type(error).__name__))
+        return refused.withColumn("target_name", F.lit(name)) if isinstance(refused, DataFrame) else none_failed
+
+    failures = concurrently(readings.sparkSession, *(partial(attempt, name) for name in stores))
+    return Outcome(stacked([none_failed, *failures]), errors)

@@ -1,22 +1,34 @@
 """Answers a query from the first replica of a store that can be read."""
 
+import json
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from http import HTTPStatus
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseward.functions.times import in_trailing
+from pulseward.functions.times import HOUR, in_trailing, instant, micros_between, span_micros
+from pulseward.operators import charts
+from pulseward.operators.frames import empty, literal_rows, stacked
+from pulseward.operators.lookups import lookup
 from pulseward.operators.replicas import bed_means, current_points
+from pulseward.rules import LONGEST_RANGE, REAL_TIME_SPAN, range_span
 from pulseward.schemas import STORE_POINTS
 from pulseward.storage.folders import materialize
 
 log = logging.getLogger(__name__)
 
+_CALL_ANSWERS = (
+    "bed_number string, range_hours int, status int, served_by string, ts timestamp, heart_rate double, "
+    "real_time boolean"
+)
+_RESPONSE = "status int, served_by string, body string"
+
 
 class AllReplicasFailed(RuntimeError):
     """No replica could answer. `failures` holds the error of each."""
@@ -62,3 +74,59 @@ def trailing_bed_means(spark: SparkSession, replicas: Mapping[str, str], span: t
 
     answer = first_answer(spark, replicas, STORE_POINTS, query)
     return answer.rows.select("bed_number", F.lit(answer.served_by).alias("served_by"), "n", "avg_hr")
+
+
+def answer_calls(calls: DataFrame, replicas: Mapping[str, str], as_of: datetime) -> DataFrame:
+    """Answer calls (`bed_number`, `range_hours`) with one row per point in range, all from the same replica.
+
+    A call without points gets one row of nulls. If no replica can be read, so does every call, with status 500.
+    """
+    spark, call = calls.sparkSession, ["bed_number", "range_hours"]
+    calls = materialize(calls.select(*call).distinct())
+
+    def query(replica: DataFrame) -> DataFrame:
+        points = current_points(replica.where(in_trailing("ts", LONGEST_RANGE, as_of)))
+        in_range = micros_between("ts", instant(as_of)) <= F.col("range_hours") * span_micros(HOUR)
+        return lookup(points, calls, ["bed_number"], salt="ts").where(in_range)
+
+    try:
+        answer = first_answer(spark, replicas, STORE_POINTS, query)
+    except AllReplicasFailed:
+        rows = calls.withColumn("status", F.lit(HTTPStatus.INTERNAL_SERVER_ERROR.value))
+    else:
+        without_points = calls.join(answer.rows.select(*call).distinct(), call, "left_anti")
+        rows = stacked([answer.rows, without_points]).withColumns(
+            {
+                "status": F.lit(HTTPStatus.OK.value),
+                "served_by": F.lit(answer.served_by),
+                "real_time": in_trailing("ts", REAL_TIME_SPAN, as_of),
+            }
+        )
+    return stacked([empty(spark, _CALL_ANSWERS), rows])
+
+
+def bed_response(
+    spark: SparkSession, replicas: Mapping[str, str], bed: str | None, range_label: str | None, as_of: datetime
+) -> DataFrame:
+    """The one row that answers the dashboard's call: `status`, the replica it was `served_by`, and a JSON `body`.
+
+    The body has `bed_number` and the lists `real_time` and `historical`, or else an `error`: with status 400
+    for a missing bed, and 500 if no replica can be read. An unknown range is one hour.
+    """
+
+    def error(status: HTTPStatus, message: str) -> DataFrame:
+        return literal_rows(spark, _RESPONSE, [(status.value, None, json.dumps({"error": message}))])
+
+    def query(replica: DataFrame) -> DataFrame:
+        points = charts.of_bed(current_points(replica.where(in_trailing("ts", range_span(range_label), as_of))), bed)
+        even_if_silent = stacked([points, literal_rows(spark, "bed_number string", [(bed,)])])
+        return charts.series_responses(even_if_silent, as_of).select(charts.response_document().alias("body"))
+
+    if not bed:
+        return error(HTTPStatus.BAD_REQUEST, "a bed is required")
+    try:
+        answer = first_answer(spark, replicas, STORE_POINTS, query)
+    except AllReplicasFailed as failure:
+        return error(HTTPStatus.INTERNAL_SERVER_ERROR, str(failure))
+    head = {"status": F.lit(HTTPStatus.OK.value), "served_by": F.lit(answer.served_by)}
+    return answer.rows.withColumns(head).select(*head, "body")

@@ -4,6 +4,7 @@ Both kinds deliver the columns of the `reading_messages` table, so every streami
 """
 
 from dataclasses import dataclass
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,21 +34,33 @@ def from_kafka_records(records: DataFrame, cluster_id: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. Needs Spark's Kafka connector on the class path."""
+    """A topic on a broker. Needs Spark's Kafka connector on the class path.
+
+    A backlog is worked off in batches of `max_batch_messages`, so none is skipped and none outgrows the cache.
+    """
 
     servers: str
     name: str
     cluster_id: int = 1
+    max_batch_messages: int = 10_000_000
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The messages from now on, or from a job's saved progress if it has any."""
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "latest"}
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load(), self.cluster_id)
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "latest",
+            "maxOffsetsPerTrigger": self.max_batch_messages,
+        }
+        return from_kafka_records(spark.readStream.load(format="kafka", **options), self.cluster_id)
 
     def publish(self, messages: DataFrame, order: str | None = None) -> None:
-        """Send each `payload` under its `msg_key`. Messages of equal key and `ts` follow the column `order`."""
+        """Send each `payload` under its `msg_key`, those of one key by the column `order`.
+
+        Only a single producer can keep a key in order, so with `order` one task streams all of a key's messages.
+        """
         if order:
-            messages = messages.repartition("msg_key", "ts").sortWithinPartitions(order)
+            messages = messages.repartition("msg_key").sortWithinPartitions(order)
         records = messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
         records.write.save(format="kafka", **{"kafka.bootstrap.servers": self.servers, "topic": self.name})
 
@@ -88,10 +101,14 @@ class FolderTopic:
 
 
 def topic_at(location: str) -> KafkaTopic | FolderTopic:
-    """The topic at `kafka://<servers>/<name>`, or else the folder at that path."""
+    """The topic at `kafka://<servers>/<name>`, or else the folder at that path.
+
+    A broker's address may end in settings, as in `?cluster_id=7&max_batch_messages=500000`.
+    """
     if not location.startswith(KAFKA_SCHEME):
         return FolderTopic(location)
-    servers, _, name = location.removeprefix(KAFKA_SCHEME).partition("/")
+    address, _, query = location.removeprefix(KAFKA_SCHEME).partition("?")
+    servers, _, name = address.partition("/")
     if not servers or not name:
         raise ValueError(f"expected {KAFKA_SCHEME}<servers>/<topic>, not {location!r}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, **{setting: int(value) for setting, value in parse_qsl(query)})

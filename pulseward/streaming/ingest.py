@@ -1,24 +1,32 @@
 """The consumers of the readings topic: validate each message and deliver it to every store."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pulseward.concurrency import concurrently
-from pulseward.functions.times import stamp
+from pulseward.functions.times import DAY, MINUTE, floor_time, stamp
 from pulseward.functions.wire import audit_line
+from pulseward.operators import routing
 from pulseward.operators.failover import with_lock_holder
-from pulseward.operators.frames import cached, literal_rows, stacked
+from pulseward.operators.frames import cached, stacked
+from pulseward.operators.lookups import lookup
 from pulseward.operators.messages import DEAD_LETTERS, dead_letters, decode_messages, is_valid
+from pulseward.operators.ordered import with_preceding
 from pulseward.operators.run_logs import WRITE_LOG, run_file_name
 from pulseward.rules import DEFAULT_ACTIVE_DB, MASTER, STANDBYS
-from pulseward.sinks.stores import Store, fan_out
+from pulseward.sinks.files import counted
+from pulseward.sinks.remote import REMOTE_KINDS, Connector
+from pulseward.sinks.stores import Outcome, Probed, Selective, Store, fan_out, read_all
+from pulseward.storage.backlog import Backlog
 from pulseward.storage.folders import children
-from pulseward.storage.keyed import KeyedTable
+from pulseward.storage.keyed import DatedTable, KeyedTable
 from pulseward.storage.logs import BatchLog, TextLog
 from pulseward.streaming.job import TopicJob
 
@@ -26,7 +34,9 @@ log = logging.getLogger(__name__)
 
 DEFAULT_RATE = 100
 
-_OUTCOMES = "batch_id bigint, received bigint, invalid bigint, failed_targets array<string>"
+PUBLISHED_COUNTERS = ("received", "processed", "failed")
+_COUNTERS = "received bigint, processed bigint, invalid bigint, failed_writes bigint, failed bigint"
+_METRIC_LINE = 'ingest_%s_total{cluster="%d"} %d'
 _CONSUMED = "seq bigint, cluster_id bigint, consumer_id string, bed_number string, ts timestamp, heart_rate int"
 
 
@@ -41,8 +51,20 @@ def audit_log_name(
     return run_file_name(WRITE_LOG, rate, active_db, stamp(started or datetime.now(UTC)))
 
 
+def _tally(events: DataFrame, *keys: str) -> DataFrame:
+    """The counters of some decoded messages and failed writes, of which only the latter have a `target_name`."""
+    received, invalid = F.count_if(is_valid() & F.isnull("target_name")), F.count("reject_reason")
+    return events.groupBy(*keys).agg(
+        received.alias("received"),
+        received.alias("processed"),
+        invalid.alias("invalid"),
+        F.count("target_name").alias("failed_writes"),
+        (invalid + F.count("target_name")).alias("failed"),
+    )
+
+
 class Ingest(TopicJob):
-    """The master consumer. Rejects become dead letters, and a failing store is counted and passed over."""
+    """The master consumer. Rejects become dead letters, and each failed write is counted and kept in a backlog."""
 
     def __init__(
         self, spark: SparkSession, root: str, stores: Mapping[str, Store], audit_name: str | None = None
@@ -50,51 +72,122 @@ class Ingest(TopicJob):
         super().__init__(spark, root)
         self.stores = stores
         self.dead_letters = BatchLog(spark, f"{root}/dead_letters", DEAD_LETTERS)
-        self.outcomes = KeyedTable(spark, f"{root}/outcomes", _OUTCOMES, ["batch_id"])
+        self.backlog = Backlog(spark, root)
+        self._totals = KeyedTable(spark, f"{root}/totals", f"cluster_id bigint, {_COUNTERS}", ["cluster_id"])
         self._audit_name = audit_name or audit_log_name()
 
     def audit_log(self, consumer: str = MASTER) -> TextLog:
         """A consumer's audit log. A restarted job goes on with the log that it began."""
         folder = f"{self.root}/audit/{consumer}"
-        return TextLog(self.spark, f"{folder}/{min(children(self.spark, folder), default=self._audit_name)}")
+        name = min(children(self.spark, folder), default=self._audit_name)
+        return TextLog(self.spark, f"{folder}/{name}", merge=False)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode_messages(stream).drop("msg_key")
 
-    def _deliver(self, readings: DataFrame, batch_id: int) -> dict[str, Exception]:
+    def _deliver(self, readings: DataFrame, batch_id: int) -> Outcome:
         """The master logs every reading once, whatever becomes of the writes."""
         log_batch = partial(self.audit_log().append, readings.select(audit_line("received_at")), batch_id)
         return concurrently(self.spark, partial(fan_out, readings, self.stores, batch_id), log_batch)[0]
 
+    def _count(self, events: DataFrame, batch_id: int) -> None:
+        self._totals.accumulate(_tally(events, "cluster_id"), batch_id)
+
     def consume(self, messages: DataFrame, batch_id: int) -> None:
-        failures, (received, invalid), _ = concurrently(
+        outcome, _ = concurrently(
             self.spark,
             partial(self._deliver, messages.where(is_valid()), batch_id),
-            messages.agg(F.count_if(is_valid()), F.count_if(~is_valid())).first,
             partial(self.dead_letters.append, dead_letters(messages), batch_id),
         )
-        if self.stores and len(failures) == len(self.stores):
-            raise AllStoresFailed(f"batch {batch_id} reached no store") from next(iter(failures.values()))
-        self.outcomes.upsert(literal_rows(self.spark, _OUTCOMES, [(batch_id, received, invalid, sorted(failures))]))
-        failed = invalid + received * len(failures)
-        log.info("batch %d: received %d, processed %d, failed %d", batch_id, received, received, failed)
+        if self.stores and len(outcome.errors) == len(self.stores):
+            raise AllStoresFailed(f"batch {batch_id} reached no store") from next(iter(outcome.errors.values()))
+        if not outcome.failed.isEmpty():
+            self.backlog.failed.append(outcome.failed, batch_id)
+        self._count(stacked([messages, outcome.failed]), batch_id)
+        if log.isEnabledFor(logging.INFO):
+            log.info("totals after batch %d: %s", batch_id, self.counters().asDict())
 
     def account(self, stored: DataFrame) -> DataFrame:
         """Every consumed message with its `outcome`: `stored`, as a store's readings show, or `rejected`."""
         rejected = self.dead_letters.read().select("seq", F.lit("rejected").alias("outcome"))
         return stacked([rejected, stored.withColumn("outcome", F.lit("stored"))])
 
+    def totals(self) -> DataFrame:
+        """Each cluster's counters over all batches and restarts.
+
+        Valid messages are `received` and `processed`. `failed` adds up the `invalid` ones and the `failed_writes`.
+        """
+        return self._totals.read()
+
     def counters(self) -> Row:
-        """Valid messages `received` and `processed`, and as `failed` the invalid ones plus the failed writes."""
-        counters = {
-            "received": "received",
-            "processed": "received",
-            "invalid": "invalid",
-            "failed_writes": "received * size(failed_targets)",
-            "failed": "invalid + received * size(failed_targets)",
+        """The `totals` of all clusters together."""
+        return self.totals().agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in self._totals.values)).first()
+
+
+class MonitoredIngest(Ingest):
+    """A master whose stores go down as their port probes say, and which publishes its totals after every batch."""
+
+    def __init__(self, spark: SparkSession, root: str, stores: Mapping[str, BatchLog], probes: DataFrame) -> None:
+        super().__init__(spark, root, {name: Probed(store, name) for name, store in stores.items()})
+        key, schema = ["cluster_id", "minute_start"], f"cluster_id bigint, minute_start timestamp, {_COUNTERS}"
+        self._minutes = DatedTable(spark, f"{root}/minutes", schema, key, "minute_start")
+        self.metrics = TextLog(spark, f"{root}/metrics", merge=False)
+        self._probes = probes
+
+    def consume(self, messages: DataFrame, batch_id: int) -> None:
+        with cached(routing.with_down_targets(messages, self._probes, list(self.stores))) as (probed, _):
+            super().consume(probed, batch_id)
+
+    def _count(self, events: DataFrame, batch_id: int) -> None:
+        by_minute = _tally(events.withColumn("minute_start", floor_time("received_at", MINUTE)), *self._minutes.keys)
+        count_totals = partial(super()._count, events, batch_id)
+        concurrently(self.spark, count_totals, partial(self._minutes.accumulate, by_minute, batch_id))
+        lines = (F.format_string(_METRIC_LINE, F.lit(name), "cluster_id", name) for name in PUBLISHED_COUNTERS)
+        self.metrics.append(self.totals().select(F.explode(F.array(*lines))), batch_id)
+
+    def history(self) -> DataFrame:
+        """Each cluster's totals at the end of every minute with a message.
+
+        Only a minute's own counts are stored, so a late message changes one row and still shows in all later ones.
+        """
+        earlier = {f"{name}_before": (F.sum, name) for name in PUBLISHED_COUNTERS}
+        minutes = with_preceding(
+            self._minutes.read(), ["cluster_id"], ["minute_start"], slice_by=floor_time("minute_start", DAY), **earlier
+        )
+        totals = ((F.col(name) + F.zeroifnull(f"{name}_before")).alias(name) for name in PUBLISHED_COUNTERS)
+        return minutes.select(*self._minutes.keys, *totals)
+
+
+class RoutedIngest(Ingest):
+    """A master that delivers each cluster's readings to the real stores of its profile, named `<kind>/<target>`.
+
+    Wrongly configured clusters send nothing and are listed in `errors`. Unknown ones send nothing either.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, connector: Connector, clusters: DataFrame, write_targets: DataFrame
+    ) -> None:
+        profiles = defaultdict(list)
+        for target in routing.load_targets(write_targets):
+            if target.target_kind in REMOTE_KINDS:
+                profiles[target.target_name, target.target_kind].append(target.profile_name)
+        stores = {
+            f"{kind}/{name}": Selective(connector.store(spark, name, kind), F.col("profile_name").isin(names))
+            for (name, kind), names in profiles.items()
         }
-        totals = (F.coalesce(F.sum(F.expr(amount)), F.lit(0)).alias(name) for name, amount in counters.items())
-        return self.outcomes.read().agg(*totals).first()
+        super().__init__(spark, root, stores)
+        self._routes = routing.cluster_routes(clusters, write_targets)
+        schema = "cluster_id bigint, profile_name string, active_db string, error string"
+        self.errors = KeyedTable(spark, f"{root}/errors", schema, ["cluster_id"])
+
+    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        if n_refused := counted(routing.refused_clusters(self._routes), self.errors.replace):
+            log.error("wrongly configured clusters: %d, listed in %s", n_refused, self.errors.root)
+        return super().start(stream, every)
+
+    def _deliver(self, readings: DataFrame, batch_id: int) -> Outcome:
+        accepted = self._routes.where("accepted").select("cluster_id", "profile_name")
+        return super()._deliver(lookup(readings, accepted, ["cluster_id"], salt="seq"), batch_id)
 
 
 class StandbyIngest(Ingest):
@@ -118,16 +211,32 @@ class StandbyIngest(Ingest):
             if count:
                 super().consume(taken, batch_id)
 
-    def _deliver(self, readings: DataFrame, batch_id: int) -> dict[str, Exception]:
+    def _deliver(self, readings: DataFrame, batch_id: int) -> Outcome:
         """A standby logs a reading after each store that took it."""
-        failures = fan_out(readings, self.stores, batch_id)
-        successes = len(self.stores) - len(failures)
+        outcome = fan_out(readings, self.stores, batch_id)
+        attempts = readings.join(outcome.failed.groupBy("seq").agg(F.count("*").alias("n_failed")), "seq", "left")
+        successes = (len(self.stores) - F.zeroifnull("n_failed")).cast("int")
         line_per_store = F.explode(F.array_repeat(audit_line("received_at"), successes))
 
         def log_batch(standby: str) -> None:
-            own = readings.where(F.col("consumer_id") == standby)
+            own = attempts.where(F.col("consumer_id") == standby)
             self.audit_log(standby).append(own.select(line_per_store), batch_id)
 
-        logs = [partial(log_batch, standby) for standby in STANDBYS if successes]
+        logs = [partial(log_batch, standby) for standby in STANDBYS if len(outcome.errors) < len(self.stores)]
         concurrently(self.spark, partial(self.consumed.append, readings, batch_id), *logs)
-        return failures
+        return outcome
+
+
+def redeliver_to_mirrors(backlog: Backlog, mirrors: Mapping[str, BatchLog]) -> DataFrame:
+    """Work off a backlog, and return what the mirrors then hold, with whether each write was `redelivered`."""
+
+    def n_differing() -> int:
+        return read_all(backlog.spark, mirrors).groupBy("seq").count().where(F.col("count") != len(mirrors)).count()
+
+    before = n_differing()
+    backlog.redeliver(mirrors)
+    log.info("the stores differed in %d readings before the redelivery, and differ in %d now", before, n_differing())
+    held = read_all(backlog.spark, mirrors)
+    missed = backlog.failed.read().select("target_name", "seq", "reason")
+    redelivered = F.isnotnull("reason").alias("redelivered")
+    return held.join(missed, ["target_name", "seq"], "left").select(*held.columns, redelivered)

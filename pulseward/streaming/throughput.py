@@ -1,61 +1,78 @@
-"""Measures how fast batches of messages are decoded and delivered to each kind of store."""
+"""Measures how fast the ingest delivers to each kind of store as its batches grow."""
 
 import time
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseward.operators.frames import cached, literal_rows, stacked
-from pulseward.operators.messages import valid_readings
+from pulseward.operators.frames import literal_rows, stacked
 from pulseward.operators.routing import Target
-from pulseward.sinks.stores import native_folders, read_all
+from pulseward.sinks.stores import Store, native_folders, read_all
+from pulseward.streaming.ingest import Ingest
 
-_TIMINGS = "n_batches int, target_name string, target_kind string, offered bigint, decode_s double, write_s double"
+_TIMINGS = (
+    "n_batches int, target_name string, target_kind string, offered bigint, ingest_s double, "
+    "slowest_batch_s double, write_s double"
+)
 
 
-def _batches(messages: DataFrame, first_seq: int, last_seq: int, count: int) -> Iterator[DataFrame]:
-    bounds = (first_seq + (last_seq + 1 - first_seq) * index // count for index in range(count + 1))
-    return (messages.where(F.col("seq").between(start, end - 1)) for start, end in pairwise(bounds))
+@dataclass
+class _Timed:
+    """A store that adds up how long its writes take."""
+
+    store: Store
+    seconds: float = 0.0
+
+    def append(self, readings: DataFrame, batch_id: int) -> object:
+        started = time.perf_counter()
+        try:
+            return self.store.append(readings, batch_id)
+        finally:
+            self.seconds += time.perf_counter() - started
+
+
+def _batch_seconds(ingest: Ingest, messages: DataFrame, offsets: range, n_batches: int) -> Iterator[float]:
+    bounds = (offsets.start + (offsets.stop - offsets.start) * index // n_batches for index in range(n_batches + 1))
+    for batch_id, (start, end) in enumerate(pairwise(bounds)):
+        started = time.perf_counter()
+        ingest.handle(ingest.prepare(messages.where(F.col("seq").between(start, end - 1))), batch_id)
+        yield time.perf_counter() - started
 
 
 def sweep(messages: DataFrame, targets: Sequence[Target], root: str, steps: Sequence[int] = (4, 2, 1)) -> DataFrame:
-    """Replay the whole topic once per step, in that many batches, so fewer batches offer a higher load.
+    """Have a new ingest consume the whole topic once per step, in that many batches, so the load rises.
 
-    Stores are written one after another, so that each time is its own. Returns one row per step and
-    target, with the readings `delivered` as counted in the store.
+    A batch's time covers all that the ingest does: decoding, the check of offsets, the stores side by side,
+    dead letters, audit log and counters. One untimed batch warms the JVM up first. Returns one row per step
+    and target, with the readings `delivered` as counted in the store, the ingest's `rows_per_sec`, and
+    `store_rows_per_sec` over that store's own `write_s`.
     """
     spark = messages.sparkSession
     first_seq, last_seq = (seq or 0 for seq in messages.agg(F.min("seq"), F.max("seq")).first())
-    kinds = {target.target_name: target.target_kind for target in targets}
+    offsets, kinds = range(first_seq, last_seq + 1), {target.target_name: target.target_kind for target in targets}
+    warm_up = Ingest(spark, f"{root}/warm_up", native_folders(spark, f"{root}/warm_up/stores", targets))
+    next(_batch_seconds(warm_up, messages, offsets, max(steps)))
+
     timings, contents = [], []
     for n_batches in steps:
-        stores = native_folders(spark, f"{root}/in_{n_batches}_batches", targets)
-        for batch_id, batch in enumerate(_batches(messages, first_seq, last_seq, n_batches)):
-            started = time.perf_counter()
-            with cached(valid_readings(batch)) as (readings, offered):
-                decode_s = time.perf_counter() - started
-                for name, store in stores.items():
-                    started = time.perf_counter()
-                    store.append(readings, batch_id)
-                    timings.append((n_batches, name, kinds[name], offered, decode_s, time.perf_counter() - started))
+        folder = f"{root}/in_{n_batches}_batches"
+        stores = native_folders(spark, f"{folder}/stores", targets)
+        timed = {name: _Timed(store) for name, store in stores.items()}
+        ingest = Ingest(spark, folder, timed)
+        seconds = list(_batch_seconds(ingest, messages, offsets, n_batches))
+        totals = (ingest.counters().received, sum(seconds), max(seconds))
+        timings += [(n_batches, name, kinds[name], *totals, store.seconds) for name, store in timed.items()]
         contents.append(read_all(spark, stores).withColumn("n_batches", F.lit(n_batches)))
 
     step = ["n_batches", "target_name"]
     delivered = stacked(contents).groupBy(*step).agg(F.count("*").alias("delivered"))
-    batch_s = F.col("decode_s") + F.col("write_s")
-    return (
-        literal_rows(spark, _TIMINGS, timings)
-        .groupBy(*step, "target_kind")
-        .agg(
-            F.sum("offered").alias("offered"),
-            F.avg("offered").alias("rows_per_batch"),
-            F.sum("decode_s").alias("decode_s"),
-            F.sum("write_s").alias("write_s"),
-            F.max(batch_s).alias("slowest_batch_s"),
-            (F.sum("offered") / F.sum(batch_s)).alias("rows_per_sec"),
-        )
-        .join(delivered, step, "left")
-        .fillna(0, ["delivered"])
-    )
+    rates = {
+        "rows_per_batch": F.expr("offered / n_batches"),
+        "rows_per_sec": F.expr("delivered / ingest_s"),
+        "store_rows_per_sec": F.try_divide("delivered", "write_s"),
+    }
+    figures = literal_rows(spark, _TIMINGS, timings).join(delivered, step, "left")
+    return figures.fillna(0, ["delivered"]).withColumns(rates)

@@ -1,5 +1,7 @@
 """The command line reaches every job and passes its options on."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from pulseward.cli import all_jobs, build_parser, main
@@ -14,6 +16,13 @@ def test_options_are_converted_and_the_result_is_saved(spark, tmp_path, monkeypa
     assert rows_of(spark.read.parquet(str(tmp_path / "alerts"))) == [("a", "Other", 2, 110.0, "elevated")]
 
 
+def test_a_command_asks_about_the_present_unless_told_otherwise():
+    before = datetime.now(UTC)
+    options = build_parser().parse_args(["failover_limit_sweep", "tables", "--limits-s", "3", "20"])
+    assert before <= options.as_of <= datetime.now(UTC)
+    assert options.limits_s == [3, 20]
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["--help"])

@@ -10,6 +10,7 @@ from pulseward.operators.messages import valid_readings
 from pulseward.operators.routing import load_targets
 from pulseward.plans.ingest import jobs
 from pulseward.plans.runs.jobs import write_throughput_report
+from pulseward.plans.services import show_alert_board
 from pulseward.schemas import READINGS, TABLES
 from pulseward.sources.tables import read_table, stream_files
 from pulseward.storage.logs import BatchLog
@@ -114,10 +115,10 @@ def test_each_of_the_four_stores_gets_its_own_format(spark, odd_dir, tmp_path, t
         "heart_rate,bed_number=501 heart_rate=80i 1749124800000000000"
     ]
     assert text_below(stores / "target-victoria-metrics") == ['heart_rate{bed="501"} 80 1749124800']
-    assert spark.read.parquet(f"{stores}/target-timescaledb/sensor_data/*").columns == [
+    assert spark.read.parquet(f"{stores}/target-timescaledb/sensor_data/*/*").columns == [
         "time", "bed_number", "heart_rate"
     ]
-    assert spark.read.parquet(f"{stores}/target-baseline_sql/heart_rate_data/*").columns[1] == "timestamp"
+    assert spark.read.parquet(f"{stores}/target-baseline_sql/heart_rate_data/*/*").columns[1] == "timestamp"
     assert len(list(tmp_path.glob("audit/master/write_times_60mpm_timescaledb_*.log"))) == 1
 
 
@@ -127,6 +128,7 @@ def test_every_step_of_the_throughput_sweep_delivers_the_whole_topic_to_every_st
     measured = sweep(messages, targets, str(tmp_path), steps=(2, 1)).where("rows_per_sec > 0")
     n = valid_readings(messages).count()
     assert rows_of(measured, "n_batches", "rows_per_batch", "delivered") == [(1, n, n)] * 4 + [(2, n / 2, n)] * 4
+    assert {"audit", "dead_letters", "seen"} <= {folder.name for folder in (tmp_path / "in_2_batches").iterdir()}
 
 
 def test_a_silence_is_reported_once_without_waiting_for_the_clusters_next_beat(spark, tmp_path):
@@ -141,7 +143,7 @@ def test_a_silence_is_reported_once_without_waiting_for_the_clusters_next_beat(s
     silent = [(1, "all_silent", at(11)), (1, "master_silent", at(16))]
     assert events_after((1, 1), (2, 2), (2, 11), (2, 20)) == silent
     assert events_after((1, 22), (2, 28)) == [*silent, (1, "recovered", at(22))]
-    assert spark.read.parquet(f"{tmp_path}/events/changes/*").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/events/changes", recursiveFileLookup=True).count() == 3
 
 
 def test_a_following_watch_reports_by_the_wall_clock_when_the_whole_topic_is_silent(spark, tmp_path):
@@ -165,6 +167,7 @@ def test_the_board_can_be_read_at_any_tick_while_the_stream_is_idle(spark, tmp_p
     assert rows_of(alerts.board(at(50))) == [("501", 3, 110.0, "elevated")]
     assert rows_of(alerts.board(at(55))) == [("501", 2, 100.0, "normal")]
     assert rows_of(alerts.board(at(1805))) == [("501", 1, 130.0, "critical")]
+    assert rows_of(show_alert_board(spark, str(tmp_path))) == [("501", 0, 0.0, "normal")]
     with pytest.raises(ValueError, match="refresh interval"):
         alerts.board(at(1))
 

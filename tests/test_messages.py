@@ -51,7 +51,8 @@ def test_each_reject_gets_the_first_reason_that_applies(spark):
         message(extra=', "heart_rate": null'): "bad_rate",
         message(time='"12:00"'): "bad_time",
         message(time="1749118028131"): "bad_time",
-        message(time='"9999-12-31T23:00:00-01:00"'): "bad_time",
+        message(time='"9999-12-31T23:00:00-01:00"'): None,
+        message(time='"0001-01-01T00:00:00+01:00"'): None,
     }
     reasons = rows_of(decode_messages(as_messages(spark, cases)), "seq", "reject_reason")
     assert dict(zip(cases, (reason for _, reason in reasons), strict=True)) == cases

@@ -7,6 +7,7 @@ import urllib.request
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from pulseward.functions import wire
 from pulseward.functions.times import MILLISECOND, floor_time
@@ -52,7 +53,7 @@ def test_corrections_still_win_after_a_trip_through_the_topic(spark, odd_dir, tm
 def test_a_broker_gets_keyed_records_with_each_correction_after_its_original(spark, monkeypatch):
     calls = []
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: calls.append((writer._df, options)))
-    versions = frame(spark, "readings", [(seq, "501", at(0), seq) for seq in (3, 1, 2)])
+    versions = frame(spark, "readings", [(seq, "501", at(seq % 2), seq) for seq in (3, 1, 2)])
     KafkaTopic("broker.invalid:9092", "heart_rate").publish(encode_messages(versions), order="seq")
     ((records, options),) = calls
     assert options == {"format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092", "topic": "heart_rate"}
@@ -63,15 +64,23 @@ def test_a_broker_gets_keyed_records_with_each_correction_after_its_original(spa
 
 def test_each_store_holds_its_successful_writes_and_every_failed_one_is_recorded(spark, odd_dir, tmp_path):
     outcomes = ingest.fan_out_outcomes(spark, odd_dir, out_dir=str(tmp_path))
-    failed = spark.read.parquet(str(tmp_path / "failed_writes"))
+    failed = spark.read.parquet(f"{tmp_path}/failed_writes/*/*")
     for name, n_ok, n_failed in rows_of(outcomes.groupBy("target_name").sum("ok_rows", "failed_rows")):
-        held = set(rows_of(spark.read.parquet(f"{tmp_path}/stores/target-{name}/*"), "seq"))
+        held = set(rows_of(spark.read.parquet(f"{tmp_path}/stores/target-{name}/*/*"), "seq"))
         missed = set(rows_of(failed.where(failed.target_name == name), "seq"))
         assert (len(held), len(missed), held & missed) == (n_ok, n_failed, set())
 
 
+def test_a_brokers_backlog_is_read_in_bounded_batches(spark, monkeypatch):
+    asked, records = {}, spark.sql("SELECT 0 AS partition, 0L AS offset, X'' AS key, X'' AS value, now() AS timestamp")
+    monkeypatch.setattr(DataStreamReader, "load", lambda _reader, **options: asked.update(options) or records)
+    messages = topic_at("kafka://broker.invalid:9092/heartbeat?cluster_id=7&max_batch_messages=500").subscribe(spark)
+    assert (asked["maxOffsetsPerTrigger"], rows_of(messages, "cluster_id")) == (500, [(7,)])
+
+
 def test_topic_locations():
     assert topic_at("kafka://a:9092,b:9092/heart_rate") == KafkaTopic("a:9092,b:9092", "heart_rate")
+    assert topic_at("kafka://a:9092/heartbeat?cluster_id=7") == KafkaTopic("a:9092", "heartbeat", cluster_id=7)
     assert topic_at("/data/topic") == FolderTopic("/data/topic")
     with pytest.raises(ValueError, match="expected kafka://"):
         topic_at("kafka://a:9092")
@@ -103,7 +112,7 @@ def test_a_refusing_store_does_not_keep_readings_from_the_others(spark, tmp_path
     (table,) = sql.tables_in(spark, "fan_out_test", {"vitals": sql.SENSOR_DATA}, str(tmp_path)).values()
     stores = {"metrics": HttpStore(wire.metric_line(), lambda _body: 503), "sql": SqlStore(table)}
     readings = frame(spark, "readings", READINGS[:2])
-    assert list(fan_out(readings, stores, 0)) == ["metrics"]
+    assert rows_of(fan_out(readings, stores, 0).failed, "target_name", "reason") == [("metrics", "HTTP 503")] * 2
     assert rows_of(table.read()) == rows_of(readings.drop("seq"))
 
 

@@ -15,7 +15,7 @@ from pulseward.schemas import TABLES
 from pulseward.sinks.stores import mirror_folders, read_all
 from pulseward.sources.tables import read_table, stream_files
 from pulseward.streaming.alerts import AlertChanges, LiveAlerts, ZoneMinutes
-from pulseward.streaming.ingest import Ingest, StandbyIngest
+from pulseward.streaming.ingest import Ingest, MonitoredIngest, StandbyIngest
 from pulseward.streaming.job import StreamJob
 from pulseward.streaming.liveness import BeatSessions, HeartbeatWatch, UncoveredMessages
 from pulseward.streaming.readings import DistinctReadings, LatestReadings, Subscriptions
@@ -80,6 +80,10 @@ def taken_over(trial: Trial) -> DataFrame:
     return trial.run(StandbyIngest, "reading_messages", trial.live_stores(), trial.table("lock_events")).consumed.read()
 
 
+def totalled(trial: Trial) -> DataFrame:
+    return trial.run(MonitoredIngest, "reading_messages", trial.live_stores(), trial.table("service_probes")).history()
+
+
 def subscribed(trial: Trial) -> DataFrame:
     return trial.run(Subscriptions, "reading_messages", trial.table("consumer_clusters")).read()
 
@@ -89,6 +93,7 @@ TRIALS: dict[str, Callable[[Trial], DataFrame]] = {
     "uncovered_messages_stream": uncovered,
     "ingest_readings_stream": mirrored,
     "standby_takeover_ingest": taken_over,
+    "ingest_totals_stream": totalled,
     "subscribe_from_latest": subscribed,
     "live_alerts_stream": lambda trial: trial.run(LiveAlerts, "readings").alerts.read(),
     "alert_changes_stream": lambda trial: trial.run(AlertChanges, "readings").changes.read(),
@@ -96,7 +101,7 @@ TRIALS: dict[str, Callable[[Trial], DataFrame]] = {
     "heartbeat_sessions_stream": lambda trial: trial.run(BeatSessions, "heartbeat_messages").read(),
     "latest_reading_stream": lambda trial: trial.run(LatestReadings, "reading_messages").table.read(),
     "dedupe_readings_stream": lambda trial: trial.run(DistinctReadings, "reading_messages").output.read(),
-    "write_rate_stream": lambda trial: trial.run(WriteRates, "run_log_lines").table.read(),
+    "write_rate_stream": lambda trial: trial.run(WriteRates, "run_log_lines").read(),
 }
 
 
