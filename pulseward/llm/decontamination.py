@@ -85,7 +85,7 @@ def _with_similarity(pairs: DataFrame, shingle_words: int) -> DataFrame:
     def numbered(ordered: str) -> Column:
         """Numbering the repeats of each shingle lets a set intersection take the smaller of two counts."""
         return F.transform(
-            ordered, lambda text, at: F.struct(text.alias("text"), (at - F.array_position(ordered, text)).alias("repeat"))
+            ordered, lambda text, at: F.struct(text.alias("text"), (at - F.array_position(ordered, text)).alias("n"))
         )
 
     def weight(occurrences: Column | str) -> Column:
@@ -118,7 +118,8 @@ def _matches(texts: DataFrame, benchmark: DataFrame, radius: int, shingle_words:
     aligned = F.col("start") - F.col("offset")
     start = F.greatest(aligned, F.lit(0))
     passage = F.slice("words", start + 1, aligned + F.col("n_words") - start)
-    candidates = materialize(hits.select("doc_id", "item", start.alias("start_word"), passage.alias("passage")).distinct())
+    passages = hits.select("doc_id", "item", start.alias("start_word"), passage.alias("passage"))
+    candidates = materialize(passages.distinct())
 
     pairs = lookup(candidates.withColumn("n_words", F.size("passage")), items, ["item"], salt="doc_id")
     verified = _with_similarity(pairs, shingle_words).where(F.col("similarity") >= threshold)

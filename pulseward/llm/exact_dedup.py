@@ -53,7 +53,8 @@ def _merge_round(runs: DataFrame, stride: int, ways: int) -> DataFrame:
     run = F.col("run")
 
     def absorb(best: Column, other: Column) -> Column:
-        return _entry(best["key"], best["rank"], best["size"] + other["size"], best["leaves"].bitwiseOR(other["leaves"]))
+        leaves = best["leaves"].bitwiseOR(other["leaves"])
+        return _entry(best["key"], best["rank"], best["size"] + other["size"], leaves)
 
     def combined(at: Column) -> Column:
         equals = F.filter(F.slice(run, at + 2, ways - 1), lambda other: other["key"] == run[at]["key"])

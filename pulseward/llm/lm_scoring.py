@@ -125,7 +125,8 @@ def train_language_model(
     weights = network.initial_weights(masses)
     for step in range(epochs * rounds):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == step % rounds).select("text")
-        learn = partial(_partial_weights, lexicon=lexicon, network=network, weights=weights, rate=rate / (step + 1) ** 0.5)
+        slowed = rate / math.sqrt(step + 1)
+        learn = partial(_partial_weights, lexicon=lexicon, network=network, weights=weights, rate=slowed)
         sums = _sum_of_vectors(share, learn, len(weights) + 1)
         if sums[-1]:
             weights = (sums[:-1] / sums[-1]).astype(np.float32)
@@ -133,7 +134,7 @@ def train_language_model(
     return LanguageModel(vocabulary, n_texts, n_words + n_texts, n_distinct, lexicon, masses, network, weights)
 
 
-def _symbol_scores(batches: Batches, lexicon: Lexicon, masses: np.ndarray, network: Gru, weights: np.ndarray) -> Batches:
+def _scores(batches: Batches, lexicon: Lexicon, masses: np.ndarray, network: Gru, weights: np.ndarray) -> Batches:
     """For each text, the log10 of its symbols' probability divided by their masses."""
     for batch, symbols, lengths in lexicon.encode(batches):
         log_masses = np.add.reduceat(np.log(masses)[symbols], offsets_of(lengths)[:-1])
@@ -152,7 +153,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     texts = corpus(docs)
     by_network = texts.mapInArrow(
-        partial(_symbol_scores, lexicon=model.lexicon, masses=model.masses, network=model.network, weights=model.weights),
+        partial(_scores, lexicon=model.lexicon, masses=model.masses, network=model.network, weights=model.weights),
         "doc_id bigint, n_tokens bigint, per_mass double",
     )
     per_word = model.vocabulary.withColumns({"known": F.lit(1), "log_count": F.log10(F.col("count") + PSEUDO_COUNT)})

@@ -78,7 +78,8 @@ class Island:
         """Put each item into the fullest bin with room for it, or a new one, and number the bins without gaps."""
         fills = self.fills(packing)
         started = np.flatnonzero((fills > 0) & (fills < self.capacity))
-        rooms, n_bins = sorted(zip((self.capacity - fills[started]).tolist(), started.tolist(), strict=True)), len(fills)
+        rooms = sorted(zip((self.capacity - fills[started]).tolist(), started.tolist(), strict=True))
+        n_bins = len(fills)
         for item, size in zip(items.tolist(), self.sizes[items].tolist(), strict=True):
             if (tightest := bisect_left(rooms, (size,))) < len(rooms):
                 room, chosen = rooms.pop(tightest)

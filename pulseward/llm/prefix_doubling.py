@@ -112,7 +112,7 @@ def _rerank_crowded(runs: DataFrame, key: Column) -> DataFrame:
     stretches = (
         ranked.withColumn("stretch", step - F.row_number().over(Window.partitionBy(*aligned).orderBy(step)))
         .groupBy(*aligned, "stretch")
-        .agg(F.min(step).alias("step"), F.count("*").cast("int").alias("length"), F.min("rank_start").alias("rank_start"))
+        .agg(F.count("*").cast("int").alias("length"), *(F.min(name).alias(name) for name in ("step", "rank_start")))
         .select(*content, "step", "length", "rank_doc", "rank_start")
     )
     return lookup(runs.withColumn("place", F.struct("doc_id", "start")), stretches, content, salt="place").selectExpr(

@@ -90,7 +90,8 @@ def _verified_links(batches: Batches, max_distance: int) -> Batches:
 def group_fingerprints(prints: DataFrame, max_distance: int, tile_size: int = 512) -> DataFrame:
     """Add to each `doc_id` and `fingerprint` the smallest id that links reach, as `component_id`."""
     segments = bit_blocks(max_distance // 2 + 1)
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("count")))
+    copies = prints.groupBy("fingerprint")
+    distinct = materialize(copies.agg(F.min("doc_id").alias("first"), F.count("*").alias("count")))
     candidates = _candidate_tiles(materialize(_tiles(distinct, segments, tile_size)), segments)
     roots = connected_components(candidates.mapInArrow(partial(_verified_links, max_distance=max_distance), EDGES))
 

@@ -28,8 +28,10 @@ _RESULT = "doc_id bigint, n_bytes bigint, kept binary, spans array<struct<start:
 def _later_copies(texts: DataFrame, min_bytes: int) -> DataFrame:
     """All positions, as one run, of each text that a document with a smaller id also has."""
     n_positions = F.octet_length("text") - min_bytes + 1
-    keyed = settle(texts.where(n_positions > 0).select("doc_id", n_positions.alias("n"), F.sha2("text", 256).alias("key")))
-    groups = settle(keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("count")).where("count > 1"))
+    key = F.sha2("text", 256).alias("key")
+    keyed = settle(texts.where(n_positions > 0).select("doc_id", n_positions.alias("n"), key))
+    sizes = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
+    groups = settle(sizes.where("count > 1"))
     members = join_groups(keyed, groups, ["key"], salt="doc_id")
     return settle(members.where("doc_id > first").select("doc_id", F.lit(0).alias("start"), "n"))
 

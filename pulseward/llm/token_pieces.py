@@ -41,7 +41,7 @@ def _token_bytes(definition: str) -> np.ndarray:
     spec = json.loads(definition)
     splitter, added = spec["pre_tokenizer"] or {}, spec["added_tokens"]
     splits_as_usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    spans_space = any(token["lstrip"] or token["rstrip"] or [token["content"]] != token["content"].split() for token in added)
+    spans_space = any(token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
     if not splits_as_usual or splitter["add_prefix_space"] or spec["normalizer"] or spans_space:
         raise ValueError("expected a byte-level tokenizer without a normaliser or a prefix space")
     sizes = {token_id: len(token) for token, token_id in spec["model"]["vocab"].items()}

@@ -42,7 +42,8 @@ def words_of(texts: pa.Array, *, lower: bool) -> Words:
     continues[offsets] = False
     starts, lasts = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:])
     words = binary_array(data[in_word], offsets_of(lasts - starts + 1)).dictionary_encode()
-    return Words(words.dictionary.view(pa.string()), words.indices.to_numpy(), np.diff(np.searchsorted(starts, offsets)))
+    counts = np.diff(np.searchsorted(starts, offsets))
+    return Words(words.dictionary.view(pa.string()), words.indices.to_numpy(), counts)
 
 
 def _partial_counts(batches: Batches, lower: bool) -> Batches:

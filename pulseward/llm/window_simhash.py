@@ -6,6 +6,7 @@ full adder. A longer window goes on from the counts of a shorter one with the sa
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def _one_layer_of_adders(planes: Planes) -> Planes:
 def _as_columns(rows: DataFrame, carried: Sequence[str], planes: Planes) -> tuple[DataFrame, Planes]:
     """Give each term a column, so that the adders which use it twice compute it once."""
     names = [[f"plane_{weight}_{index}" for index in range(len(terms))] for weight, terms in enumerate(planes)]
-    columns = [f"{term} AS {name}" for pair in zip(planes, names, strict=True) for term, name in zip(*pair, strict=True)]
+    columns = [f"{term} AS {name}" for term, name in zip(chain(*planes), chain(*names), strict=True)]
     return rows.selectExpr(*carried, *columns), names
 
 

@@ -44,7 +44,8 @@ def pieces(texts: dict[int, str]) -> list[tuple]:
         ids.append(0)
         for number, end in enumerate(reversed(range(len(ids), 0, -2048))):
             piece = ids[max(0, end - 2048) : end]
-            found.append((doc_id, number, end - len(piece), len(piece), zlib.crc32(struct.pack(f"<{len(piece)}I", *piece))))
+            checksum = zlib.crc32(struct.pack(f"<{len(piece)}I", *piece))
+            found.append((doc_id, number, end - len(piece), len(piece), checksum))
     return found
 
 

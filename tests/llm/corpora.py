@@ -63,7 +63,8 @@ def odd_documents() -> list[tuple]:
 
 def write_corpus(folder: Path, documents: Iterable[Sequence], benchmark: Iterable[Sequence] = ()) -> str:
     """Write both tables, each with extra columns whose names clash with the operators' own."""
-    for name, table in {"documents": arrow_table(DOCUMENTS, documents), "benchmark": arrow_table(BENCHMARK, benchmark)}.items():
+    tables = {"documents": arrow_table(DOCUMENTS, documents), "benchmark": arrow_table(BENCHMARK, benchmark)}
+    for name, table in tables.items():
         for column in CLASHING:
             table = table.append_column(column, pa.array(["clash"] * table.num_rows, pa.string()))
         pq.write_table(table, folder / f"{name}.parquet")

@@ -44,7 +44,7 @@ def test_no_link_is_lost_in_a_cloud_that_crowds_its_buckets(spark, distance):
     random = Random(distance)
     centres = [mask_of(random.sample(range(64), 32)) for _ in range(30)]
     cloud = (random.choice(centres[: random.choice([1, 30])]) for _ in range(500))
-    prints = {number: centre ^ mask_of(random.sample(range(64), random.randint(0, 5))) for number, centre in enumerate(cloud)}
+    prints = dict(enumerate(centre ^ mask_of(random.sample(range(64), random.randint(0, 5))) for centre in cloud))
     found = group_fingerprints(frame(spark, "doc_id bigint, fingerprint bigint", prints.items()), distance, tile_size=8)
     assert dict(rows_of(found, "doc_id", "component_id")) == brute_force.fingerprint_groups(prints, distance)
 
@@ -62,7 +62,8 @@ def test_later_lines_go_with_their_offsets_and_short_ones_only_in_company(spark)
 
 def test_a_passage_inside_a_line_goes_unless_units_are_to_stay_whole(spark):
     passage, paragraph = prose("passage", 54), "a b c\nd e f"
-    docs = docs_of(spark, [f"First. {passage} Own.\n\n{paragraph}", f"Second. {passage} Mine.\n\n{paragraph}\n \na b c"])
+    texts = [f"First. {passage} Own.\n\n{paragraph}", f"Second. {passage} Mine.\n\n{paragraph}\n \na b c"]
+    docs = docs_of(spark, texts)
     assert rows_of(remove_repeated_units(docs, unit="paragraph"), "doc_id", "text")[1][1] == "Second. Mine.\n\na b c"
     whole_units = remove_repeated_units(docs, unit="paragraph", min_passage_words=None)
     assert rows_of(whole_units, "doc_id", "n_removed") == [(0, 0), (1, len(paragraph) + 3)]
@@ -84,7 +85,8 @@ def patchwork(seed: int) -> list[str]:
     random = Random(seed)
     texts = ["".join(random.choices("abé", k=700)), "ab" * 150]
     for _ in range(40):
-        parts = [random.choice(texts)[random.randrange(300) :][: random.randrange(330)] for _ in range(random.randrange(4))]
+        tails = (random.choice(texts)[random.randrange(300) :] for _ in range(random.randrange(4)))
+        parts = [tail[: random.randrange(330)] for tail in tails]
         texts.append(random.choice(["", "x"]).join(parts))
     return random.sample(texts * 2, 60)
 

@@ -19,7 +19,7 @@ from tests.support import frame, rows_of
 
 
 def test_repeated_rows_are_one_document_and_no_text_is_lost_for_want_of_an_id(spark):
-    rows = [(1, "b", "x"), (1, "a", "x"), (1, "a", "y"), (2, None, None), (2, "", None), (None, "c", "x"), (None, "c", "x")]
+    rows = [(1, "b", "x"), (1, "a", "x"), (1, "a", "y"), (2, None, None), (2, "", None), *[(None, "c", "x")] * 2]
     docs = frame(spark, "doc_id bigint, text string, lang string", rows)
     unique = with_unique_ids(docs, "lang")
     found = rows_of(unique)
@@ -67,4 +67,5 @@ def test_components_of_long_chains_that_no_batch_holds_whole(spark, n_random_lin
     random.shuffle(links)
     roots = rows_of(connected_components(frame(session, "a bigint, b bigint", links)))
     smallest = {root: node for node, root in reversed(roots)}
-    assert {node: smallest[root] for node, root in roots} == smallest_reachable({end for link in links for end in link}, links)
+    linked = {end for link in links for end in link}
+    assert {node: smallest[root] for node, root in roots} == smallest_reachable(linked, links)

@@ -25,7 +25,8 @@ PYTHON_NODES = re.compile("Python|Pandas|InArrow")
 
 def test_a_licence_is_known_in_any_layout_but_not_with_a_word_changed(spark):
     mit, bsd = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
-    respelled = mit.replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS").replace('"', "”").replace(" and ", " & ")
+    respelled = mit.replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS").replace(" and ", " & ")
+    respelled = respelled.replace('"', "”")
     cases = {
         f"The MIT License (MIT)\r\n\r\nCopyright (c) 2031 Nobody\r\n{respelled.upper()}": ("MIT", "text"),
         textwrap.indent(f"© Made Up Ltd\n{textwrap.fill(mit, 23)}", " * "): ("MIT", "text"),
@@ -52,7 +53,8 @@ def test_every_known_text_is_taken_for_its_own_licence(spark):
 def test_a_catalogue_may_hold_ties_nulls_and_empty_texts(spark):
     catalog = frame(spark, CATALOG_SCHEMA, [("B", "Take it."), ("A", "take it"), ("C", "--"), (None, "x"), ("D", None)])
     found = find_licenses(docs_of(spark, ["TAKE IT!", "", "x", None]), catalog)
-    assert rows_of(found, "doc_id", "license", "licenses") == [(0, "A", ["A", "B"]), *((n, None, []) for n in (1, 2, 3))]
+    unmatched = [(doc_id, None, []) for doc_id in (1, 2, 3)]
+    assert rows_of(found, "doc_id", "license", "licenses") == [(0, "A", ["A", "B"]), *unmatched]
 
 
 @pytest.mark.parametrize("sizes", [decontamination.WINDOW_WORDS, (47,)])
@@ -74,10 +76,15 @@ def test_the_blocks_find_every_fingerprint_within_the_radius_in_any_number_of_sl
     items = [(item, 5, mask_of(random.sample(range(64), 32))) for item in range(20)]
     near = [(at, 5 + at % 2, random.choice(items)[2] ^ mask_of(random.sample(range(64), at % 11))) for at in range(900)]
     found = decontamination.windows_within(
-        frame(spark, "at int, size int, fingerprint bigint", near), frame(spark, "item int, size int, fingerprint bigint", items), radius
+        frame(spark, "at int, size int, fingerprint bigint", near),
+        frame(spark, "item int, size int, fingerprint bigint", items),
+        radius,
     )
     assert set(rows_of(found, "at", "item")) == {
-        (at, item) for at, size, a in near for item, _, b in items if size == 5 and ((a ^ b) % 2**64).bit_count() <= radius
+        (at, item)
+        for at, size, a in near
+        for item, _, b in items
+        if size == 5 and ((a ^ b) % 2**64).bit_count() <= radius
     }
 
 

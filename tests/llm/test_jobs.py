@@ -1,6 +1,5 @@
 """Every job on sample, awkward and empty tables, against plain Python, SQL or held-out accuracy."""
 
-import inspect
 import math
 import re
 
@@ -8,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pulseward.cli import jobs_of
 from pulseward.llm import jobs
 from pulseward.llm.statements import EXACT_COPY_GROUPS
 from tests.comparison import assert_same_rows, run_sql
@@ -15,7 +15,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import column_by_id, texts_in
 from tests.support import started_together
 
-JOBS = {name: job for name, job in vars(jobs).items() if inspect.isfunction(job) and job.__module__ == jobs.__name__}
+JOBS = jobs_of(jobs)
 EXACT = {
     "group_exact_copies": brute_force.exact_groups,
     "count_tokens": brute_force.token_counts,
@@ -78,12 +78,13 @@ def test_counts_are_exact_and_the_network_beats_them_on_held_out_samples(results
 @on_both
 @pytest.mark.parametrize("job", ["identify_languages"])
 def test_held_out_languages_are_recognised(results, corpora, job, corpus):
-    predicted, texts, labels = tuples(results(job, corpus)), texts_in(corpora[corpus]), column_by_id(corpora[corpus], "lang")
+    predicted = tuples(results(job, corpus))
+    texts, labels = texts_in(corpora[corpus]), column_by_id(corpora[corpus], "lang")
     assert [row[:2] for row in predicted] == [(doc_id, brute_force.fold_of(doc_id, 4) == 2) for doc_id in texts]
     for doc_id, _, language, score in predicted:
         assert (language == "und") == (score == 0) == (not any(map(str.isalpha, texts[doc_id])))
         assert 0 <= score <= 1
-    judged = [(language == labels[doc_id], score) for doc_id, held, language, score in predicted if held and labels[doc_id]]
+    judged = [(guess == labels[doc_id], score) for doc_id, held, guess, score in predicted if held and labels[doc_id]]
     accuracy, confidence = (sum(column) / len(judged) for column in zip(*judged, strict=True))
     assert accuracy > 0.97
     assert confidence == pytest.approx(accuracy, abs=0.03 if corpus == "sample" else 0.2)

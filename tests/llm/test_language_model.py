@@ -53,7 +53,9 @@ def test_the_model_learns_what_only_memory_can_tell(spark):
     docs = docs_of(spark, ["Open x x close", "begin x x end"] * 400)
     model = train_language_model(docs, network=Gru(8, 4, 4), rounds=2, epochs=2)
     scored = score_documents(docs_of(spark, ["open x x close", "open x x end", "begin x x end", "unseen"]), model)
-    (_, base, right), (_, same_base, wrong), (_, _, other), (_, _, unseen) = rows_of(scored, "doc_id", "base_score", "score")
+    _, (base, same_base, *_), (right, wrong, other, unseen) = zip(
+        *rows_of(scored, "doc_id", "base_score", "score"), strict=True
+    )
     assert base == pytest.approx(same_base)
     assert right > wrong + 1 and right > unseen + 1
     assert 0.7 < 10**right + 10**other + 10**wrong + 10**unseen <= 1
