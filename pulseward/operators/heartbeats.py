@@ -50,7 +50,8 @@ def with_clock_skew(beats: DataFrame) -> DataFrame:
 def since_launch(beats: DataFrame, clusters: DataFrame) -> DataFrame:
     """The beats of known clusters that came at or after the cluster's launch."""
     started = clusters.select("cluster_id", "started_at")
-    return lookup(beats, started, ["cluster_id"], salt="ts").where("ts >= started_at").drop("started_at")
+    known = lookup(beats, started, ["cluster_id"], salt="ts", reread=True)
+    return known.where("ts >= started_at").drop("started_at")
 
 
 def launches(clusters: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pulseward.storage.folders import materialize
@@ -11,32 +11,39 @@ MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 SALT_LANES = 16
 
 
-def _written_and_measured(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """The rows, computed once into a table, and whether they are few enough to broadcast.
+def _size(rows: DataFrame) -> Column:
+    """About how much memory the rows take in a hash table: their text, plus a slot and a pointer per value."""
+    return F.expr(f"coalesce(sum(octet_length(string(struct(*))) + {16 * len(rows.columns)}), 0) AS bytes")
 
-    A row is taken to need its text, plus a slot and a pointer per value.
-    """
-    size = Observation()
-    row_bytes = F.expr(f"octet_length(string(struct(*))) + {16 * len(rows.columns)}")
-    table = materialize(rows.observe(size, F.sum(row_bytes).alias("bytes")))
-    return table, (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
+
+def _written_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    observation = Observation()
+    return materialize(rows.observe(observation, _size(rows))), observation.get["bytes"]
 
 
 def measured(rows: DataFrame) -> DataFrame:
     """One side of a join without hot keys: computed once, and marked for broadcast if it proves small."""
-    table, small = _written_and_measured(rows)
-    return F.broadcast(table) if small else table
+    table, size = _written_with_size(rows)
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", *, salt: str) -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", *, salt: str, reread: bool = False
+) -> DataFrame:
     """Join facts that may have a hot key to a dimension that may grow with the data.
 
-    The dimension is computed once, and broadcast only if it proves small. Otherwise each key's facts are
-    dealt into lanes by the column `salt`, and each lane gets a copy of the key's dimension rows. Adaptive
-    execution splits a lane that is still too large.
+    The dimension is broadcast only if it proves small. Otherwise each key's facts are dealt into lanes by
+    the column `salt`, and each lane gets a copy of the key's dimension rows. Adaptive execution splits a lane
+    that is still too large.
+
+    The dimension is computed once, into a table whose write gives its size. One that comes straight from a
+    table or a cache is cheaper to `reread` than to copy.
     """
-    dimension, small = _written_and_measured(dimension)
-    if small:
+    if reread:
+        (size,) = dimension.agg(_size(dimension)).first()
+    else:
+        dimension, size = _written_with_size(dimension)
+    if size <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(dimension), list(keys), how)
     salted = facts.withColumn("_lane", F.pmod(F.xxhash64(salt), SALT_LANES).cast("int"))
     copies = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(SALT_LANES - 1))))

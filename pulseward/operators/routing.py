@@ -58,7 +58,8 @@ def cluster_routes(clusters: DataFrame, write_targets: DataFrame) -> DataFrame:
         F.coalesce(F.lower("active_db"), F.lit(DEFAULT_ACTIVE_DB)).alias("active_db"),
     )
     accepted = F.coalesce(F.array_contains("targets.target_kind", F.col("active_db")), F.lit(False))
-    return lookup(settings, profiles, ["profile_name"], "left", salt="cluster_id").withColumn("accepted", accepted)
+    routes = lookup(settings, profiles, ["profile_name"], "left", salt="cluster_id", reread=True)
+    return routes.withColumn("accepted", accepted)
 
 
 def refused_clusters(routes: DataFrame) -> DataFrame:
@@ -70,7 +71,8 @@ def refused_clusters(routes: DataFrame) -> DataFrame:
 def deliveries(readings: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per reading of an accepted cluster and target. Rows multiply only after the last shuffle."""
     accepted = routes.where("accepted").select("cluster_id", "targets")
-    return lookup(readings, accepted, ["cluster_id"], salt="seq").select(*readings.columns, F.inline("targets"))
+    routed = lookup(readings, accepted, ["cluster_id"], salt="seq", reread=True)
+    return routed.select(*readings.columns, F.inline("targets"))
 
 
 def with_down_targets(rows: DataFrame, probes: DataFrame, names: Sequence[str]) -> DataFrame:

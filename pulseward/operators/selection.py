@@ -31,7 +31,7 @@ def selected_beds(requests: DataFrame, zones: DataFrame) -> DataFrame:
     request = ("request_id", "requested_at", "range_hours")
     requests = requests.withColumn("range_hours", range_hours("range_label"))
     ticked_zones = requests.select(*request, F.explode(F.array_distinct("zone_names")).alias("zone_name"))
-    ranges = lookup(ticked_zones, zones, ["zone_name"], salt="request_id")
+    ranges = lookup(ticked_zones, zones, ["zone_name"], salt="request_id", reread=True)
     through_zones = zone_beds(ranges).withColumn("typed", F.lit(False))
     return (
         stacked([through_zones, _named_beds(requests, *request)])
@@ -64,7 +64,7 @@ def empty_requests(requests: DataFrame, zones: DataFrame) -> DataFrame:
     zones_only = requests.where(typed_bed().isNull() & ~ticks_a_bed)
     ticked = zones_only.select("request_id", F.explode_outer("zone_names").alias("zone_name"))
     return (
-        lookup(ticked, zones.where("lo <= hi"), ["zone_name"], "left", salt="request_id")
+        lookup(ticked, zones.where("lo <= hi"), ["zone_name"], "left", salt="request_id", reread=True)
         .groupBy("request_id")
         .agg(F.count("lo").alias("known_zones"))
         .where("known_zones = 0")

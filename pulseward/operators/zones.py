@@ -44,7 +44,7 @@ def with_zone(rows: DataFrame, zones: DataFrame, salt: str = "bed_number") -> Da
         bucketed = labelled.withColumn("_bucket", F.shiftright("_number", bits))
         holders = F.filter("_nearby", lambda zone: F.col("_number").between(zone["lo"], zone["hi"]))
         labelled = (
-            lookup(bucketed, buckets, ["_bucket"], "left", salt=salt)
+            lookup(bucketed, buckets, ["_bucket"], "left", salt=salt, reread=True)
             .withColumn("_zone", F.least("_zone", F.array_min(holders)))
             .drop("_nearby")
         )

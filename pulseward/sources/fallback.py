@@ -87,7 +87,7 @@ def answer_calls(calls: DataFrame, replicas: Mapping[str, str], as_of: datetime)
     def query(replica: DataFrame) -> DataFrame:
         points = current_points(replica.where(in_trailing("ts", LONGEST_RANGE, as_of)))
         in_range = micros_between("ts", instant(as_of)) <= F.col("range_hours") * span_micros(HOUR)
-        return lookup(points, calls, ["bed_number"], salt="ts").where(in_range)
+        return lookup(points, calls, ["bed_number"], salt="ts", reread=True).where(in_range)
 
     try:
         answer = first_answer(spark, replicas, STORE_POINTS, query)

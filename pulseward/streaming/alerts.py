@@ -8,14 +8,14 @@ Each batch is first summed per bed and step of the clock, after which no bed has
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseward.concurrency import concurrently
 from pulseward.functions.levels import CRITICAL, ELEVATED, alert_level, verdict
 from pulseward.functions.times import DAY, EPOCH, MINUTE, floor_time, in_utc, instant, shifted
 from pulseward.operators.alerts import level_changes
-from pulseward.operators.frames import stacked
+from pulseward.operators.frames import cached, stacked
 from pulseward.operators.lookups import lookup
 from pulseward.operators.points import is_complete
 from pulseward.operators.trailing import with_trailing_sums
@@ -25,6 +25,8 @@ from pulseward.storage.days import days_in, first_day
 from pulseward.storage.keyed import DatedTable, KeyedTable
 from pulseward.streaming.job import StreamJob
 
+_SUMS = ("n", "rate_sum")
+
 
 def _bed_totals(readings: DataFrame, step: Column, *more: Column) -> DataFrame:
     totals = F.count("*").alias("n"), F.sum("heart_rate").alias("rate_sum")
@@ -50,40 +52,56 @@ class LiveAlerts(StreamJob):
         key, columns = ["bed_number", "tick_ts"], "bed_number string, tick_ts timestamp, n bigint"
         self.panes = DatedTable(spark, f"{root}/panes", f"{columns}, rate_sum bigint", key, "tick_ts")
         self.alerts = DatedTable(spark, f"{root}/alerts", f"{columns}, avg_hr double, level string", key, "tick_ts")
-        self.beds = KeyedTable(spark, f"{root}/beds", "bed_number string", ["bed_number"])
-        self._spans = [span, REAL_TIME_SPAN]
+        self.beds = KeyedTable(spark, f"{root}/beds", "bed_number string, last_tick timestamp", ["bed_number"])
+        self._span = span
 
     def condense(self, batch: DataFrame) -> DataFrame:
         return _bed_totals(batch, shifted(floor_time("ts", DASHBOARD_REFRESH), DASHBOARD_REFRESH).alias("tick_ts"))
 
-    def _revise_ticks(self, batch: DataFrame, batch_id: int) -> None:
-        self.panes.accumulate(batch, batch_id)
+    def _panes_around(self, batch: DataFrame) -> DataFrame:
+        """The panes that a batch revises, marked `is_revised`, and those that count towards them.
+
+        Most of the latter count the same towards every revised tick. They are summed into one before the
+        shuffle, so a reading that comes on time moves about a minute of its bed's panes.
+        """
         # A changed pane revises its bed's ticks up to the next day, and those look back to the day before.
-        day = floor_time("tick_ts", DAY)
-        days_reached = F.explode(F.array(shifted(day, -DAY), day, shifted(day, DAY)))
+        tick, day = F.col("tick_ts"), floor_time("tick_ts", DAY)
         reach = (
-            batch.withColumn("day", days_reached)
+            batch.withColumn("day", F.explode(F.array(shifted(day, -DAY), day, shifted(day, DAY))))
             .groupBy("bed_number", "day")
-            .agg(F.min(F.when(F.col("day") >= day, F.col("tick_ts"))).alias("revise_from"))
+            .agg(F.min(F.when(F.col("day") >= day, tick)).alias("revise_from"))
+        )
+        first_change = F.min("revise_from").over(Window.partitionBy("bed_number"))
+        bounds = reach.withColumn("first_change", first_change).join(self.beds.read(), "bed_number")
+        settled_at = shifted("first_change", -REAL_TIME_SPAN)
+        counts_alike = (tick <= settled_at) & (tick > shifted("last_tick", -self._span))
+        is_revised = F.bool_or(tick >= F.col("revise_from")).alias("is_revised")
+        nearby = self.panes.read(days_in(reach, "day")).withColumn("day", day)
+        return (
+            lookup(nearby, bounds, ["bed_number", "day"], salt="tick_ts", reread=True)
+            .where(tick > shifted("first_change", -self._span))
+            .groupBy("bed_number", F.when(counts_alike, settled_at).otherwise(tick).alias("tick_ts"))
+            .agg(is_revised, *(F.sum(name).alias(name) for name in _SUMS))
         )
-        nearby = self.panes.read(days_in(reach, "day")).withColumn("day", day).join(reach, ["bed_number", "day"])
-        sums = {"n": F.col("n"), "rate_sum": F.col("rate_sum")}
-        ticks = with_trailing_sums(nearby, ["bed_number"], "tick_ts", self._spans, sums, slice_width=DAY)
-        revised = ticks.where("tick_ts >= revise_from").select("bed_number", "tick_ts", *verdict("n", "rate_sum"))
-        self.alerts.upsert(revised, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new_beds = batch.select("bed_number").distinct().join(self.beds.read(), "bed_number", "left_anti")
+        last_ticks = batch.groupBy("bed_number").agg(F.max("tick_ts").alias("last_tick"))
         concurrently(
-            self.spark, partial(self._revise_ticks, batch, batch_id), partial(self.beds.upsert, new_beds, batch_id)
+            self.spark,
+            partial(self.panes.accumulate, batch, batch_id),
+            partial(self.beds.accumulate, last_ticks, batch_id, last_tick=F.max),
         )
+        sums, spans = {name: F.col(name) for name in _SUMS}, [self._span, REAL_TIME_SPAN]
+        with cached(self._panes_around(batch)) as (panes, _):
+            ticks = with_trailing_sums(panes, ["bed_number"], "tick_ts", spans, sums, slice_width=DAY)
+            self.alerts.upsert(ticks.where("is_revised").select(*self.alerts.keys, *verdict(*_SUMS)), batch_id)
 
     def board(self, tick: datetime) -> DataFrame:
         """The verdict at any tick of every bed that ever reported. Only reads, so the stream may be in any state."""
         tick = in_utc(tick)
         if tick != latest_tick(tick):
             raise ValueError(f"{tick} is not a multiple of the refresh interval")
-        in_range, in_last_minute = (F.col("tick_ts") > instant(tick - span) for span in self._spans)
+        in_range, in_last_minute = (F.col("tick_ts") > instant(tick - span) for span in (self._span, REAL_TIME_SPAN))
         weight = F.when(in_last_minute, 2).otherwise(1)
         panes = self.panes.read([tick.date() - DAY, tick.date()]).where(in_range & (F.col("tick_ts") <= instant(tick)))
         return (
@@ -113,8 +131,9 @@ class AlertChanges(StreamJob):
         touched = batch.groupBy("bed_number").agg(F.min("minute_start").alias("revise_from"))
         is_revised = F.col("minute_start") >= F.col("revise_from")
         since = first_day(batch, "minute_start")
-        revised = lookup(self.minutes.read(since=since), touched, ["bed_number"], salt="minute_start").where(is_revised)
-        minutes = revised.withColumn("avg_hr", F.expr("rate_sum / n")).withColumn("level", alert_level("avg_hr"))
+        recent = lookup(self.minutes.read(since=since), touched, ["bed_number"], salt="minute_start", reread=True)
+        mean = F.expr("rate_sum / n")
+        minutes = recent.where(is_revised).withColumns({"avg_hr": mean, "level": alert_level(mean)})
         notices = self.changes.read(since=since).join(touched, "bed_number").where(is_revised)
 
         # The level before is the one that the first revised notice left or, without a notice, the one that still holds.

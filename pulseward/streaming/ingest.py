@@ -187,7 +187,7 @@ class RoutedIngest(Ingest):
 
     def _deliver(self, readings: DataFrame, batch_id: int) -> Outcome:
         accepted = self._routes.where("accepted").select("cluster_id", "profile_name")
-        return super()._deliver(lookup(readings, accepted, ["cluster_id"], salt="seq"), batch_id)
+        return super()._deliver(lookup(readings, accepted, ["cluster_id"], salt="seq", reread=True), batch_id)
 
 
 class StandbyIngest(Ingest):

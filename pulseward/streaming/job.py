@@ -2,8 +2,6 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
 
@@ -14,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pulseward.concurrency import concurrently
 from pulseward.functions.times import MILLISECOND, SECOND
 from pulseward.operators.frames import cached, empty
+from pulseward.session import default_settings
 from pulseward.storage.keyed import DatedTable
 
 # State can outgrow the heap, so it goes to disk unless the session says otherwise.
@@ -27,20 +26,6 @@ _STATE_ON_DISK = {
 _STARTING = threading.Lock()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are needed only for that moment."""
-    with _STARTING:
-        unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_ON_DISK[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
-
-
 class StreamJob(ABC):
     """A streaming query whose micro-batches update tables below `root`."""
 
@@ -81,7 +66,8 @@ class StreamJob(ABC):
         """Follow the stream at an interval or, without one, work off what has arrived and stop."""
         trigger = {"processingTime": f"{every // MILLISECOND} milliseconds"} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self.handle).trigger(**trigger)
-        with _state_on_disk(self.spark):
+        # A query copies the session's settings as it starts, so they are needed only for that moment.
+        with _STARTING, default_settings(self.spark, _STATE_ON_DISK):
             return writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.root}/progress")
 
     def run(self, stream: DataFrame, follow_every_s: float | None = None) -> None:

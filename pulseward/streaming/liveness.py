@@ -220,8 +220,8 @@ class UncoveredMessages(StreamJob):
 
         reach = batch.groupBy("cluster_id").agg(F.min("received_at").alias("reach_from"))
         since = first_day(batch, shifted("received_at", -ALIVE_FOR))
-        stored = self.uncovered.read(since=since)
-        flagged = lookup(stored, reach, ["cluster_id"], salt="seq").where("received_at >= reach_from")
+        stored = lookup(self.uncovered.read(since=since), reach, ["cluster_id"], salt="seq", reread=True)
+        flagged = stored.where("received_at >= reach_from")
         fresh = batch.where(F.isnotnull("seq")).join(flagged, "seq", "left_anti")
         covered_until = shifted("last_ts", ALIVE_FOR).alias("covered_until")
         alive = self.coverage.table.read(since=since).select("cluster_id", F.col("first_ts").alias("ts"), covered_until)

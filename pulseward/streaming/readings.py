@@ -32,7 +32,7 @@ class Subscriptions(TopicJob):
     def consume(self, messages: DataFrame, batch_id: int) -> None:
         consumed = F.col("received_at") >= F.col("started_at")
         amounts = (
-            lookup(messages, self._launches, ["cluster_id"], salt="seq")
+            lookup(messages, self._launches, ["cluster_id"], salt="seq", reread=True)
             .groupBy("cluster_id")
             .agg(
                 F.count_if(~consumed).alias("skipped"),

@@ -184,13 +184,13 @@ def test_a_large_table_is_not_taken_for_settings(spark):
         collect_settings(spark.range(4), at_most=3)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_lookup_gives_the_rows_of_a_plain_join_whether_it_broadcasts_or_salts(spark, monkeypatch, how):
+@pytest.mark.parametrize(("how", "reread"), [("inner", False), ("left", True), ("left_semi", False)])
+def test_a_lookup_gives_the_rows_of_a_plain_join_whether_it_broadcasts_or_salts(spark, monkeypatch, how, reread):
     facts = frame(spark, SCHEMA, [*events(9), (None, at(0), -1, 0), ("h", at(0), None, 0)])
     dimension = frame(spark, "key string, label string", [("h", "x" * 500), ("h", "twice"), ("a", None), (None, "")])
     for limit, strategy in [(1000, "BroadcastHashJoin"), (500, "SortMergeJoin")]:
         monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", limit)
-        joined = lookup(facts, dimension, ["key"], how, salt="id")
+        joined = lookup(facts, dimension, ["key"], how, salt="id", reread=reread)
         assert strategy in plan_of(joined)
         assert rows_of(joined) == rows_of(facts.join(dimension, "key", how))
 
