@@ -75,27 +75,29 @@ def windows_within(windows: DataFrame, item_windows: DataFrame, radius: int) ->
     ).where(f"size = item_size AND bit_count(fingerprint ^ item_fingerprint) <= {radius}")
 
 
+def _shingles(words: str, shingle_words: int) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
+    return F.sort_array(F.transform(starts, lambda at: F.array_join(F.slice(words, at, shingle_words), " ")))
+
+
 def _with_similarity(pairs: DataFrame, shingle_words: int) -> DataFrame:
-    """Add the Dice similarity of the shingles of `passage` and `words`, each weighted by count times length."""
+    """Add the Dice similarity of a `passage` to an item's sorted `shingles`, each weighted by count times length.
 
-    def shingles(words: str) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        return F.sort_array(F.transform(starts, lambda at: F.array_join(F.slice(words, at, shingle_words), " ")))
+    Most pairs share no shingle at all. A substring search shows that cheaply, and they are dropped.
+    """
 
-    def numbered(ordered: str) -> Column:
+    def occurrences(shingles: str) -> Column:
         """Numbering the repeats of each shingle lets a set intersection take the smaller of two counts."""
-        return F.transform(
-            ordered, lambda text, at: F.struct(text.alias("text"), (at - F.array_position(ordered, text)).alias("n"))
-        )
+        return F.transform(shingles, lambda text, at: F.concat_ws("#", text, at - F.array_position(shingles, text)))
 
-    def weight(occurrences: Column | str) -> Column:
-        return F.aggregate(occurrences, F.lit(0.0), lambda total, shingle: total + F.length(shingle["text"]))
+    def weight(shingles: Column | str) -> Column:
+        return F.aggregate(shingles, F.lit(0.0), lambda total, text: total + F.length(F.substring_index(text, "#", 1)))
 
-    sides = ("passage", "words")
-    shingled = computed_once(pairs, **{side: shingles(side) for side in sides})
-    occurrences = computed_once(shingled, **{side: numbered(side) for side in sides})
-    dice = 2 * weight(F.array_intersect(*sides)) / (weight("passage") + weight("words"))
-    return computed_once(occurrences, similarity=dice)
+    spelled = computed_once(pairs, text=F.array_join("passage", " "))
+    overlapping = spelled.where(F.exists("shingles", lambda shingle: F.col("text").contains(shingle)))
+    shared = weight(F.array_intersect(occurrences("own"), occurrences("shingles")))
+    shingled = computed_once(overlapping, own=_shingles("passage", shingle_words))
+    return computed_once(shingled, similarity=2 * shared / (weight("own") + weight("shingles")))
 
 
 def _matches(texts: DataFrame, benchmark: DataFrame, radius: int, shingle_words: int, threshold: float) -> DataFrame:
@@ -121,7 +123,8 @@ def _matches(texts: DataFrame, benchmark: DataFrame, radius: int, shingle_words:
     passages = hits.select("doc_id", "item", start.alias("start_word"), passage.alias("passage"))
     candidates = materialize(passages.distinct())
 
-    pairs = lookup(candidates.withColumn("n_words", F.size("passage")), items, ["item"], salt="doc_id")
+    shingled = items.select("item", "item_id", _shingles("words", shingle_words).alias("shingles"))
+    pairs = lookup(candidates.withColumn("n_words", F.size("passage")), shingled, ["item"], salt="doc_id")
     verified = _with_similarity(pairs, shingle_words).where(F.col("similarity") >= threshold)
     return verified.select("doc_id", "item_id", "start_word", "n_words", "similarity")
 
