@@ -15,7 +15,7 @@ from pulseward.operators.frames import computed_once
 from pulseward.operators.lookups import lookup
 
 # In lower-case text: a line that opens with a copyright statement, and a number or letter that opens a list item.
-_LINE_OPENING = r"(?m)^[^\p{L}\p{N}\n©(]*+"
+_LINE_OPENING = r"(?md)^[^\p{L}\p{N}\n©(]*+"
 _COPYRIGHT_LINE = r"(?:copyright\b:? *(?:©|\(c\)|[\d<\[{]|[^\n]{0,60}\b\d{4}\b)|©|\(c\) *\d{4})[^\n]*"
 _LIST_MARK = r"\(?(?:\d{1,2}[.)]|[a-z]\)) "
 
