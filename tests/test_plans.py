@@ -65,7 +65,7 @@ def test_salted_joins_and_finer_slices_change_no_result(executed, odd_dir, job):
         ("chart_series", "readings"),
         ("ingest_lag", "reading_messages"),
         ("ingest_counters", "reading_messages"),
-        ("joint_outages", "heartbeat_messages"),
+        ("heartbeat_outages", "heartbeat_messages"),
         ("match_recoveries", "heartbeat_messages"),
         ("failover_timeline", "heartbeat_messages"),
         ("dual_active_periods", "heartbeat_messages"),
@@ -77,6 +77,11 @@ def test_a_large_table_is_read_and_parsed_once(executed, job, table):
     assert executed(job).plan.count(f"/{table}.parquet") == 1
 
 
+@pytest.mark.parametrize("job", ["joint_outages"])
+def test_the_lock_lookup_starts_from_written_outages_and_not_from_the_beats(executed, job):
+    assert "/heartbeat_messages.parquet" not in executed(job).plan
+
+
 def test_payloads_are_parsed_in_one_place_however_many_filters_follow(large, odd_dir):
     assert plan_of(JOBS["decode_heartbeats"](large, odd_dir).where("consumer_id = 'master'")).count("from_json") == 1
 
