@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from pulseward.functions.levels import alert_level
 from pulseward.functions.times import MINUTE, micros_between, span_micros
 from pulseward.operators.lookups import lookup
 from pulseward.operators.trailing import with_neighbours
@@ -133,3 +134,35 @@ def detect(points: DataFrame) -> DataFrame:
     model = fit(scored)
     log.info("learned %s", model)
     return classify(scored, model)
+
+
+def staff_labels(writes: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The points among `latest_writes` that staff reviewed, with whether their last clear verdict `is_fault`."""
+    labels = (
+        reviews.where(F.col("verdict").isin("fault", "genuine"))
+        .groupBy(F.col("reading_seq").alias("seq"))
+        .agg((F.max_by("verdict", "review_id") == "fault").alias("is_fault"))
+    )
+    return writes.join(labels, "seq").select("bed_number", "ts", "is_fault")
+
+
+def agreement(classified: DataFrame, labels: DataFrame) -> DataFrame:
+    """How the detector's verdicts compare with `staff_labels`, per `band`: an alert level, or `impossible`.
+
+    Staff review extreme rates far more often than others, so one figure over all bands would mislead.
+    """
+    band = F.when(plausible_rate().isNull(), "impossible").otherwise(alert_level("heart_rate"))
+    flagged, fault = F.col("is_artifact"), F.col("is_fault")
+    found = F.count_if(flagged & fault)
+    return (
+        classified.join(labels, ["bed_number", "ts"])
+        .groupBy(band.alias("band"))
+        .agg(
+            F.count("*").alias("n_labelled"),
+            found.alias("found"),
+            F.count_if(~flagged & fault).alias("missed"),
+            F.count_if(flagged & ~fault).alias("false_alarms"),
+            F.try_divide(found, F.count_if(flagged)).alias("precision"),
+            F.try_divide(found, F.count_if(fault)).alias("recall"),
+        )
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.models import artifacts, bed_groups, next_hour, store_cost
 from pulseward.operators import alerts, run_summaries, series, sketches
-from pulseward.operators.points import is_complete, latest_points
+from pulseward.operators.points import is_complete, latest_points, latest_writes
 from pulseward.operators.zones import with_zone
 from pulseward.plans.common import SNAPSHOT_TIME
 from pulseward.rules import range_span
@@ -80,6 +80,13 @@ def detect_sensor_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return artifacts.detect(_points(spark, data_dir))
 
 
+def fault_detector_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the detected sensor faults with the staff's reviews, which the detector never sees."""
+    readings, reviews = (read_table(spark, data_dir, name) for name in ("readings", "reading_reviews"))
+    labels = artifacts.staff_labels(latest_writes(readings), reviews)
+    return artifacts.agreement(detect_sensor_artifacts(spark, data_dir), labels)
+
+
 def artifact_free_alerts(
     spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME, range_label: str = "1h"
 ) -> DataFrame:

@@ -35,4 +35,5 @@ TABLES = {
         "reachable boolean, http_status int, body_text string, expected_name string"
     ),
     "run_log_lines": TEXT_LINES,
+    "reading_reviews": "review_id bigint, reading_seq bigint, verdict string",
 }

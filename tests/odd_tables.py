@@ -231,4 +231,6 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         random.shuffle(rows)
-    return tables
+    verdicts = ["fault", "genuine", "Fault", "", None]
+    reviews = [(number, random.randint(1, 1000), random.choice(verdicts)) for number in range(400)]
+    return tables | {"reading_reviews": reviews}

@@ -261,3 +261,11 @@ def test_the_forecast_learns_from_however_few_cases(spark, tmp_path, n_cases):
     rising = [(hour, "501", at(3600 * hour), 60 + 5 * hour) for hour in range(n_cases + 2)]
     forecasts = jobs.heart_rate_forecast(spark, write_tables(tmp_path, readings=rising), learn_before=rising[-1][2])
     assert rows_of(forecasts, "predicted_hr") == [(pytest.approx(rising[-1][3]),)]
+
+
+def test_the_detector_is_judged_by_the_last_clear_verdict_on_the_reading_that_counts(spark, tmp_path):
+    readings = [(seq, "501", at(5 * min(seq, 5)), rate) for seq, rate in enumerate([80, 300, 80, 0, 80, 300, 80])]
+    verdicts = [(1, "genuine"), (1, "fault"), (1, "unsure"), (3, "genuine"), (2, "fault"), (5, "fault"), (99, "fault")]
+    reviews = [(number, *verdict) for number, verdict in enumerate(verdicts)]
+    accuracy = jobs.fault_detector_accuracy(spark, write_tables(tmp_path, readings=readings, reading_reviews=reviews))
+    assert rows_of(accuracy) == [("impossible", 2, 1, 0, 1, 0.5, 1.0), ("normal", 1, 0, 1, 0, None, 0.0)]
