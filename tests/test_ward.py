@@ -81,7 +81,7 @@ def test_running_the_whole_system_again_gives_the_same_alerts(spark, tmp_path):
     for _ in range(2):
         alerts = jobs.topic_to_ward_alerts(spark, data, out_dir=str(tmp_path / "out"))
         assert rows_of(alerts) == [("501", "Corner A", 1, 130.0, "critical")]
-    assert rows_of(spark.read.parquet(str(tmp_path / "out/dead_letters/changes/*")), "seq", "payload") == [
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/dead_letters/changes/*/*")), "seq", "payload") == [
         (2, b"broken")
     ]
 
