@@ -6,6 +6,7 @@ averages the changes. A temperature, fitted on examples that the weights never s
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -13,7 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.llm.batches import Batches, text_chunks
@@ -26,7 +27,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _SHARD_EXAMPLES = 1000
-_CALIBRATE_ON_EVERY = 5
+_LEARNING_SHARE = 0.8
 _TEMPERATURES = np.geomspace(0.01, 100, 161)
 
 
@@ -77,16 +78,21 @@ class LanguageClassifier:
 
 
 def _examples(labelled: DataFrame, sizes: dict[str, int], max_per_language: int) -> DataFrame:
-    """Up to `max_per_language` texts of each language, chosen by hash, with `label` and their `turn` from 1."""
+    """Up to `max_per_language` texts of each language, with `label`, their `draw` by hash, and if they `calibrate`."""
+    label = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
-    # Thinning first keeps a dominant language from meeting in one task.
-    shares = F.lit([min(1.0, 2 * (max_per_language + 10) / size) for size in sizes.values()])
-    return (
-        labelled.withColumn("label", (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int"))
-        .where(draw < F.get(shares, "label"))
-        .select("text", "label", F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id")).alias("turn"))
-        .where(F.col("turn") <= max_per_language)
-    )
+    drawn = labelled.select("text", label.alias("label"), draw.alias("draw"))
+
+    def within(limits: Sequence[float]) -> Column:
+        return F.col("draw") <= F.get(F.lit(list(limits)), "label")
+
+    # Only draws are gathered to find each language's limits, and only about twice as many as it may keep.
+    thinned = drawn.where(within([2 * (max_per_language + 20) / size for size in sizes.values()]))
+    lowest = F.slice(F.sort_array(F.collect_list("draw")), 1, max_per_language)
+    last_to_learn = F.element_at(lowest, F.ceil(F.size(lowest) * _LEARNING_SHARE).cast("int"))
+    limits = thinned.groupBy("label").agg(last_to_learn, F.array_max(lowest))
+    _, learning_limits, sample_limits = zip(*sorted(limits.collect()), strict=True)
+    return drawn.where(within(sample_limits)).withColumn("calibrate", ~within(learning_limits))
 
 
 def _learn_shard(batches: Batches, shared: Broadcast, rule: Ftrl) -> Batches:
@@ -106,7 +112,7 @@ def _fit_weights(examples: DataFrame, idf: np.ndarray, n_languages: int, rule: F
     state = np.zeros((2, N_FEATURES, n_languages), np.float32)
     for epoch in range(epochs):
         shared = examples.sparkSession.sparkContext.broadcast((idf, state))
-        order = F.xxhash64(F.lit(epoch), "label", "turn")
+        order = F.xxhash64(F.lit(epoch), "draw")
         changes = (
             examples.repartition(n_shards, order)
             .sortWithinPartitions(order)
@@ -151,7 +157,7 @@ def train_classifier(
     """Learn from `text` and `lang` of the documents whose `lang` is not null.
 
     Document frequencies cover all of them. The weights and the temperature are fitted on a sample of at most
-    `max_per_language` whole texts of each language, of which every fifth is kept for the temperature.
+    `max_per_language` whole texts of each language, of which a fifth is kept for the temperature.
     Without any labelled document, the model knows no language. More than `MAX_LANGUAGES` are an error.
     """
     labelled = corpus(docs, "lang").where("lang IS NOT NULL")
@@ -160,7 +166,7 @@ def train_classifier(
     if not sizes:
         return LanguageClassifier((), idf, np.zeros((0, N_FEATURES), np.float32))
     examples = materialize(_examples(labelled, sizes, max_per_language))
-    calibrates = F.col("turn") % _CALIBRATE_ON_EVERY == 0
+    calibrates = F.col("calibrate")
     weights = _fit_weights(examples.where(~calibrates), idf, len(sizes), rule or Ftrl(), epochs)
     return _calibrated(LanguageClassifier(tuple(sizes), idf, weights), examples.where(calibrates))
 
