@@ -5,26 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseward.session import default_settings
 from pulseward.storage.folders import materialize
 
 HOT_KEYS = 1000
 HOT_LANES = 64
 
-_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_SETTLING = {
+    # Spark otherwise keeps shuffle files until a garbage collection, so a job's steps would add up on disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is copied several times on its way to Python, all outside the heap that the shuffle fills.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back, releasing the shuffle files that made them.
-
-    Spark otherwise keeps those files until a garbage collection, so a job's steps would add up on disk.
-    """
-    conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLE_FILES)
-    conf.set(_RELEASE_SHUFFLE_FILES, "true")
-    try:
+    """Write the rows of a large step to the shared folder and read them back, releasing its shuffle files."""
+    with default_settings(rows.sparkSession, _WHILE_SETTLING):
         return materialize(rows)
-    finally:
-        conf.set(_RELEASE_SHUFFLE_FILES, before)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner", *, salt: str) -> DataFrame:

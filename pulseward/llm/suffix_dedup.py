@@ -10,19 +10,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseward.llm.batches import Batches, binary_array, flat_bytes, offsets_of, ranges, text_chunks
+from pulseward.llm.batches import Batches, flat_bytes, text_chunks
 from pulseward.llm.documents import corpus, without
 from pulseward.llm.minimizers import window_runs
 from pulseward.llm.prefix_doubling import tied_suffixes
 from pulseward.llm.shuffles import join_groups, settle
+from pulseward.operators.frames import computed_once
 from pulseward.operators.lookups import measured
 
-_CHUNK_BYTES = 2 << 20
-_ANCHOR_CHUNK_BYTES = 16 << 20
-_RESULT = "doc_id bigint, n_bytes bigint, kept binary, spans array<struct<start: bigint, end: bigint>>"
+_CHUNK_BYTES = 8 << 20
 
 
 def _later_copies(texts: DataFrame, min_bytes: int) -> DataFrame:
@@ -38,7 +37,7 @@ def _later_copies(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 def _anchored_runs(batches: Batches, min_bytes: int) -> Batches:
     """Runs of positions with their minimizer. Its repeats within a chunk take other lanes, so no key is hot."""
-    for chunk in text_chunks(batches, _ANCHOR_CHUNK_BYTES):
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
         runs = window_runs(*flat_bytes(chunk["text"]), min_bytes, gram=max(1, min_bytes // 3 - 1))
         # Codes are given out in order of appearance, so a repeat is one that sets no new record.
         codes = pa.array(runs.minimizer).dictionary_encode().indices.to_numpy()
@@ -68,57 +67,32 @@ def _runs_with_company(batches: Batches) -> Batches:
 def _may_repeat(texts: DataFrame, min_bytes: int) -> DataFrame:
     """Runs that hold every position whose next `min_bytes` also start elsewhere, and some others."""
     runs = "doc_id bigint, start int, n int"
+    anchored = f"minimizer bigint, lane int, repeats_nearby boolean, {runs}"
+    # The first sort makes a repeated task give every run the same lane again.
     return (
-        texts.mapInArrow(
-            partial(_anchored_runs, min_bytes=min_bytes), f"minimizer bigint, lane int, repeats_nearby boolean, {runs}"
-        )
+        texts.sortWithinPartitions("doc_id")
+        .mapInArrow(partial(_anchored_runs, min_bytes=min_bytes), anchored)
         .repartition("minimizer", "lane")
         .sortWithinPartitions("minimizer")
         .mapInArrow(_runs_with_company, runs)
     )
 
 
-def _by_document(runs: DataFrame) -> DataFrame:
-    """Disjoint runs as each document's sorted `starts` and `ends`. Where two touch, both bounds cancel out."""
-    starts, ends = F.collect_list("start"), F.collect_list(F.col("start") + F.col("n"))
+def _covered_spans(runs: DataFrame, min_bytes: int) -> DataFrame:
+    """For each document, the `starts` and `ends` of the maximal spans that the strings at some disjoint runs cover."""
+    # Where two runs touch, their bounds cancel out.
+    firsts, beyond = F.collect_list("start"), F.collect_list(F.col("start") + F.col("n"))
     bounds = runs.repartition("doc_id").groupBy("doc_id").agg(
-        F.sort_array(F.array_except(starts, ends)).alias("starts"),
-        F.sort_array(F.array_except(ends, starts)).alias("ends"),
+        F.sort_array(F.array_except(firsts, beyond)).alias("lows"),
+        F.transform(F.sort_array(F.array_except(beyond, firsts)), lambda end: end + min_bytes - 1).alias("highs"),
     )
-    return measured(settle(bounds))
-
+    starts = F.filter("lows", lambda start, at: F.coalesce(start > F.get("highs", at - 1), F.lit(True)))
+    ends = F.filter("highs", lambda end, at: F.coalesce(F.get("lows", at + 1) > end, F.lit(True)))
+    return measured(settle(bounds).select("doc_id", starts.alias("starts"), ends.alias("ends")))
 
-def _covered_spans(chunk: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, start and end of each maximal span of bytes that the strings at a chunk's runs cover."""
-    row = np.repeat(np.arange(len(chunk)), chunk["starts"].value_lengths().fill_null(0).to_numpy())
-    starts = chunk["starts"].flatten().to_numpy().astype(np.int64)
-    ends = chunk["ends"].flatten().to_numpy().astype(np.int64) + min_bytes - 1
-    apart = np.ones(len(row) + 1, bool)
-    apart[1:-1] = (row[1:] != row[:-1]) | (starts[1:] > ends[:-1])
-    return row[apart[:-1]], starts[apart[:-1]], ends[apart[1:]]
 
-
-def _passages(batches: Batches, min_bytes: int) -> Batches:
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
-        (data, offsets), (row, starts, ends) = flat_bytes(chunk["text"]), _covered_spans(chunk, min_bytes)
-        text = binary_array(data[ranges(offsets[row] + starts, ends - starts)], offsets_of(ends - starts))
-        yield pa.record_batch({"doc_id": chunk["doc_id"].take(row), "start": starts.astype(np.int32), "text": text})
-
-
-def _without_spans(batches: Batches, min_bytes: int) -> Batches:
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
-        (data, offsets), (row, starts, ends) = flat_bytes(chunk["text"]), _covered_spans(chunk, min_bytes)
-        first_span = np.searchsorted(row, np.arange(len(chunk) + 1))
-        kept = np.delete(data, ranges(offsets[row] + starts, ends - starts))
-        spans = pa.record_batch({"start": starts, "end": ends}).to_struct_array()
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_bytes": np.diff(offsets),
-                "kept": binary_array(kept, offsets - offsets_of(ends - starts)[first_span]),
-                "spans": pa.ListArray.from_arrays(first_span.astype(np.int32), spans),
-            }
-        )
+def _bytes_between(start: Column, end: Column) -> Column:
+    return F.substring("data", start + 1, end - start)
 
 
 def remove_repeated_strings(docs: DataFrame, *, min_bytes: int = 100, seed_bytes: int = 40) -> DataFrame:
@@ -136,12 +110,25 @@ def remove_repeated_strings(docs: DataFrame, *, min_bytes: int = 100, seed_bytes
     if min(min_bytes, seed_bytes) < 1:
         raise ValueError("min_bytes and seed_bytes must be at least 1")
     texts = corpus(docs)
+    data = computed_once(texts, data=F.col("text").cast("binary")).drop("text")
+    spans = F.arrays_zip("starts", "ends").cast("array<struct<start: int, end: int>>")
+
     copies = _later_copies(texts, min_bytes)
-    suspects = _by_document(_may_repeat(without(texts, copies), min_bytes))
-    passages = texts.join(suspects, "doc_id").mapInArrow(
-        partial(_passages, min_bytes=min_bytes), "doc_id bigint, start int, text binary"
+    suspects = data.join(_covered_spans(_may_repeat(without(texts, copies), min_bytes), min_bytes), "doc_id")
+    passages = suspects.select("doc_id", "data", F.inline(spans)).select(
+        "doc_id", "start", _bytes_between(F.col("start"), F.col("end")).alias("text")
     )
     ranks = tied_suffixes(settle(passages), min_bytes, min(seed_bytes, min_bytes))
     later = ranks.where("doc_id != rank_doc OR start != rank_start").select("doc_id", "start", "n")
-    removed = _by_document(later.unionByName(copies))
-    return texts.join(removed, "doc_id", "left").mapInArrow(partial(_without_spans, min_bytes=min_bytes), _RESULT)
+
+    gaps = F.zip_with(F.array_prepend("ends", 0), F.array_append("starts", F.length("data")), _bytes_between)
+    return (
+        data.join(_covered_spans(later.unionByName(copies), min_bytes), "doc_id", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("starts", "ends")})
+        .select(
+            "doc_id",
+            F.length("data").cast("bigint").alias("n_bytes"),
+            F.array_join(gaps.cast("array<string>"), "").cast("binary").alias("kept"),
+            spans.alias("spans"),
+        )
+    )
