@@ -48,6 +48,13 @@ def message_payload() -> Column:
     return F.to_json(F.struct("bed_number", iso_millis("ts").alias("timestamp"), "heart_rate"))
 
 
+def parse_payload_end(payload: ColumnOrName) -> list[Column]:
+    """The `time_text` and `heart_rate` in a `message_payload`. Both follow the bed, so they split from the end."""
+    end = F.substring_index(payload, '"', -4)
+    rate = F.btrim(F.substring_index(end, '"', -1), F.lit(":}"))
+    return [F.substring_index(end, '"', 1).alias("time_text"), rate.cast("int").alias("heart_rate")]
+
+
 def point_line(escape_backslash: bool = False) -> Column:
     """A line for the time-series store: `heart_rate,bed_number=501 heart_rate=80i <epoch ns>`.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pulseward.concurrency import concurrently
 from pulseward.functions.times import iso_millis
-from pulseward.functions.wire import audit_line
+from pulseward.functions.wire import audit_line, parse_payload_end
 from pulseward.operators import devices, routing
 from pulseward.operators.frames import stacked
 from pulseward.operators.messages import (
@@ -28,7 +28,7 @@ from pulseward.operators.points import is_complete
 from pulseward.plans.common import SNAPSHOT_TIME, message_stream, output_folder
 from pulseward.rules import DEFAULT_PROFILE
 from pulseward.schemas import READING_COLUMNS
-from pulseward.sinks.files import set_aside, write_csv, write_unless
+from pulseward.sinks.files import set_aside, skipping, write_csv
 from pulseward.sinks.stores import Probed, fan_out, holdings, mirror_folders, native_folders, read_all
 from pulseward.sources.tables import read_messages, read_table
 from pulseward.sources.text_files import list_files, read_lines
@@ -125,11 +125,10 @@ def publish_readings(
     A correction is published after the reading that it corrects, so it wins again when the topic is ingested.
     """
     destination = topic_at(topic or f"{output_folder(spark, out_dir, 'publish_readings')}/topic")
-    readings = read_table(spark, data_dir, "readings")
-    skipped = write_unless(readings, ~is_complete(), lambda rows: destination.publish(encode_messages(rows), "seq"))
-    log.info("readings skipped for nulls: %d", skipped)
-    messages = encode_messages(readings.where(is_complete()))
-    return messages.select("seq", "msg_key", "payload", iso_millis("ts").alias("time_text"), "heart_rate")
+    readings, n_skipped = skipping(read_table(spark, data_dir, "readings"), ~is_complete())
+    published = destination.publish(encode_messages(readings), "seq")
+    log.info("readings skipped for nulls: %d", n_skipped())
+    return published.select("*", *parse_payload_end("payload"))
 
 
 def decode_readings(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -24,11 +24,18 @@ def counted(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
     return observation.get["rows"]
 
 
+def skipping(rows: DataFrame, skip: Column) -> tuple[DataFrame, Callable[[], int]]:
+    """The rows that are not to be skipped, and a function that tells how many were, once those have been written."""
+    observation = Observation()
+    kept = rows.observe(observation, F.count_if(skip).alias("skipped")).where(~skip)
+    return kept, lambda: observation.get["skipped"]
+
+
 def write_unless(rows: DataFrame, skip: Column, write: Callable[[DataFrame], object]) -> int:
     """Call `write` on the rows that are not to be skipped, and return how many were, in the same pass."""
-    observation = Observation()
-    write(rows.observe(observation, F.count_if(skip).alias("skipped")).where(~skip))
-    return observation.get["skipped"]
+    kept, n_skipped = skipping(rows, skip)
+    write(kept)
+    return n_skipped()
 
 
 def write_csv(rows: DataFrame, path: str, headings: Mapping[str, str | Column]) -> int:

@@ -6,7 +6,7 @@ Both kinds deliver the columns of the `reading_messages` table, so every streami
 from dataclasses import dataclass
 from urllib.parse import parse_qsl
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.schemas import TABLES
@@ -32,6 +32,10 @@ def from_kafka_records(records: DataFrame, cluster_id: int) -> DataFrame:
     )
 
 
+def _as_published(messages: DataFrame, order: str | None) -> DataFrame:
+    return messages.select(*([order] if order else []), "msg_key", F.col("payload").cast("string"))
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a broker. Needs Spark's Kafka connector on the class path.
@@ -54,15 +58,15 @@ class KafkaTopic:
         }
         return from_kafka_records(spark.readStream.load(format="kafka", **options), self.cluster_id)
 
-    def publish(self, messages: DataFrame, order: str | None = None) -> None:
-        """Send each `payload` under its `msg_key`, those of one key by the column `order`.
+    def publish(self, messages: DataFrame, order: str | None = None) -> DataFrame:
+        """Send each `payload` under its `msg_key`, those of one key by the column `order`, and return those columns.
 
         Only a single producer can keep a key in order, so with `order` one task streams all of a key's messages.
         """
-        if order:
-            messages = messages.repartition("msg_key").sortWithinPartitions(order)
-        records = messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+        arranged = messages.repartition("msg_key").sortWithinPartitions(order) if order else messages
+        records = arranged.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
         records.write.save(format="kafka", **{"kafka.bootstrap.servers": self.servers, "topic": self.name})
+        return _as_published(messages, order)
 
 
 @dataclass(frozen=True)
@@ -80,24 +84,25 @@ class FolderTopic:
         """The messages published so far."""
         return spark.read.schema(TABLES["reading_messages"]).parquet(self.path)
 
-    def _offsets(self, messages: DataFrame, order: str | None) -> Column:
-        spark = messages.sparkSession
-        place = F.col(order) if order else F.monotonically_increasing_id()
-        last_seq = self.read(spark).agg(F.max("seq")).first()[0] if children(spark, self.path) else None
-        if last_seq is None:
-            return place
-        first_place = messages.agg(F.min(order)).first()[0] if order else 0
-        return place - first_place + last_seq + 1
+    def publish(self, messages: DataFrame, order: str | None = None) -> DataFrame:
+        """Append each `payload` under its `msg_key`, after all earlier ones and by the unique numbers in `order`.
 
-    def publish(self, messages: DataFrame, order: str | None = None) -> None:
-        """Append each `payload` under its `msg_key`, after all earlier ones and by the unique numbers in `order`."""
+        Returns those columns as read back from the folder, so that no message has to be made twice.
+        """
+        spark, shift, is_new = messages.sparkSession, 0, F.lit(True)
+        last_seq = self.read(spark).agg(F.max("seq")).first()[0] if children(spark, self.path) else None
+        if last_seq is not None:
+            first_place = messages.agg(F.zeroifnull(F.min(order))).first()[0] if order else 0
+            shift, is_new = last_seq + 1 - first_place, F.col("seq") > last_seq
+        place = F.col(order) if order else F.monotonically_increasing_id()
         messages.select(
-            self._offsets(messages, order).alias("seq"),
+            (place.cast("bigint") + shift).alias("seq"),
             F.lit(self.cluster_id).cast("bigint").alias("cluster_id"),
             "msg_key",
             F.col("payload").cast("binary"),
             F.current_timestamp().alias("received_at"),
         ).write.mode("append").parquet(self.path)
+        return _as_published(self.read(spark).where(is_new).withColumn(order or "seq", F.col("seq") - shift), order)
 
 
 def topic_at(location: str) -> KafkaTopic | FolderTopic:

@@ -42,6 +42,18 @@ def test_published_readings_decode_again_and_a_second_publication_adds_to_the_to
     assert decoded == sorted([("501", at(0), 80), ("", at(1), 81), ("eleven long", at(3.001), 83)] * 2)
 
 
+def test_each_publication_returns_its_own_messages_from_the_topic(spark, tmp_path):
+    readings = [(-7, '","heart_rate":1}', at(0), -1), (9, "501", at(0.0015), 80)]
+    data, topic = write_tables(tmp_path / "in", readings=readings), str(tmp_path / "topic")
+    for published in [ingest.publish_readings(spark, data, topic=topic) for _ in range(2)]:
+        assert all(topic in path for path in published.inputFiles())
+        assert rows_of(published, "seq", "time_text", "heart_rate") == [
+            (-7, "2025-06-05T12:00:00.000+00:00", -1),
+            (9, "2025-06-05T12:00:00.001+00:00", 80),
+        ]
+    assert ingest.publish_readings(spark, write_tables(tmp_path / "empty"), topic=topic).isEmpty()
+
+
 def test_corrections_still_win_after_a_trip_through_the_topic(spark, odd_dir, tmp_path):
     for _ in range(2):
         ingest.publish_readings(spark, odd_dir, topic=str(tmp_path))
