@@ -5,7 +5,8 @@ These jobs keep their sums in tables divided by day instead, and a batch reads o
 Each batch is first summed per bed and step of the clock, after which no bed has more rows than time allows.
 """
 
-from datetime import datetime, timedelta
+from collections.abc import Collection
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pulseward.concurrency import concurrently
 from pulseward.functions.levels import CRITICAL, ELEVATED, alert_level, verdict
-from pulseward.functions.times import DAY, EPOCH, MINUTE, floor_time, in_utc, instant, shifted
+from pulseward.functions.times import DAY, EPOCH, HOUR, MICROSECOND, MINUTE, floor_time, in_utc, instant, shifted
 from pulseward.operators.alerts import level_changes
 from pulseward.operators.frames import cached, stacked
 from pulseward.operators.lookups import lookup
@@ -23,6 +24,7 @@ from pulseward.operators.zones import with_zone
 from pulseward.rules import DASHBOARD_REFRESH, REAL_TIME_SPAN
 from pulseward.storage.days import days_in, first_day
 from pulseward.storage.keyed import DatedTable, KeyedTable
+from pulseward.storage.summed import SummedTable
 from pulseward.streaming.job import StreamJob
 
 _SUMS = ("n", "rate_sum")
@@ -33,6 +35,15 @@ def _bed_totals(readings: DataFrame, step: Column, *more: Column) -> DataFrame:
     return readings.where(is_complete()).groupBy("bed_number", step).agg(*totals, *more)
 
 
+def _added_up() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _SUMS]
+
+
+def _hour_end(tick: Column) -> Column:
+    """The first full hour at or after a tick."""
+    return floor_time(shifted(tick, HOUR - MICROSECOND), HOUR)
+
+
 def latest_tick(moment: datetime) -> datetime:
     """The dashboard's last refresh at or before a moment."""
     return in_utc(moment) - (in_utc(moment) - EPOCH) % DASHBOARD_REFRESH
@@ -42,7 +53,8 @@ class LiveAlerts(StreamJob):
     """Keeps every bed's alert level at each refresh of the dashboard that follows one of its readings.
 
     A window of 24 hours that slides by 5 seconds would copy each reading 17,280 times. A reading goes
-    into one 5-second pane instead, named by the tick that ends it, and windows are sums of panes.
+    into one 5-second pane instead, named by the tick that ends it, and windows are sums of panes. It also
+    goes into a pane of an hour, so a batch that comes on time needs the short ones only at the window's two edges.
     """
 
     def __init__(self, spark: SparkSession, root: str, span: timedelta = DAY) -> None:
@@ -50,7 +62,8 @@ class LiveAlerts(StreamJob):
         if not REAL_TIME_SPAN <= span <= DAY or span % DASHBOARD_REFRESH:
             raise ValueError("the range must be a whole number of refreshes between a minute and a day")
         key, columns = ["bed_number", "tick_ts"], "bed_number string, tick_ts timestamp, n bigint"
-        self.panes = DatedTable(spark, f"{root}/panes", f"{columns}, rate_sum bigint", key, "tick_ts")
+        panes = f"{columns}, rate_sum bigint, is_hour boolean"
+        self.panes = SummedTable(spark, f"{root}/pane_sums", panes, ["is_hour", "tick_ts", "bed_number"], "tick_ts")
         self.alerts = DatedTable(spark, f"{root}/alerts", f"{columns}, avg_hr double, level string", key, "tick_ts")
         self.beds = KeyedTable(spark, f"{root}/beds", "bed_number string, last_tick timestamp", ["bed_number"])
         self._span = span
@@ -58,41 +71,54 @@ class LiveAlerts(StreamJob):
     def condense(self, batch: DataFrame) -> DataFrame:
         return _bed_totals(batch, shifted(floor_time("ts", DASHBOARD_REFRESH), DASHBOARD_REFRESH).alias("tick_ts"))
 
-    def _panes_around(self, batch: DataFrame) -> DataFrame:
-        """The panes that a batch revises, marked `is_revised`, and those that count towards them.
+    def _read_panes(self, days: Collection[date] | None, after: Column, until: Column) -> DataFrame:
+        """The panes of some days, with one long pane for each whole hour in `(after, until]`. This reaches the scan."""
+        tick, is_hour = F.col("tick_ts"), F.col("is_hour")
+        in_whole_hour = (tick > _hour_end(after)) & (tick <= floor_time(until, HOUR))
+        return self.panes.read(days).where((is_hour & in_whole_hour) | (~is_hour & ~in_whole_hour))
 
-        Most of the latter count the same towards every revised tick. They are summed into one before the
-        shuffle, so a reading that comes on time moves about a minute of its bed's panes.
-        """
+    def _reach(self, batch: DataFrame) -> DataFrame:
+        """The days of each bed that a batch needs, with the bed's `first_change` and `last_tick`."""
         # A changed pane revises its bed's ticks up to the next day, and those look back to the day before.
-        tick, day = F.col("tick_ts"), floor_time("tick_ts", DAY)
-        reach = (
+        day = floor_time("tick_ts", DAY)
+        return (
             batch.withColumn("day", F.explode(F.array(shifted(day, -DAY), day, shifted(day, DAY))))
             .groupBy("bed_number", "day")
-            .agg(F.min(F.when(F.col("day") >= day, tick)).alias("revise_from"))
+            .agg(F.min(F.when(F.col("day") >= day, F.col("tick_ts"))).alias("revise_from"))
+            .withColumn("first_change", F.min("revise_from").over(Window.partitionBy("bed_number")))
+            .join(self.beds.read(), "bed_number")
         )
-        first_change = F.min("revise_from").over(Window.partitionBy("bed_number"))
-        bounds = reach.withColumn("first_change", first_change).join(self.beds.read(), "bed_number")
-        settled_at = shifted("first_change", -REAL_TIME_SPAN)
-        counts_alike = (tick <= settled_at) & (tick > shifted("last_tick", -self._span))
-        is_revised = F.bool_or(tick >= F.col("revise_from")).alias("is_revised")
-        nearby = self.panes.read(days_in(reach, "day")).withColumn("day", day)
+
+    def _panes_within(self, reach: DataFrame) -> DataFrame:
+        """The panes that a batch revises, marked `is_revised`, and those that count towards them.
+
+        Most of the latter count the same towards every revised tick. They are summed into one before the
+        shuffle, so a reading that comes on time moves about a minute of its bed's panes.
+        """
+        tick = F.col("tick_ts")
+        settled_after, settled_at = shifted("last_tick", -self._span), shifted("first_change", -REAL_TIME_SPAN)
+        for_all_beds = reach.agg(F.unix_micros(F.max(settled_after)), F.unix_micros(F.min(settled_at))).first()
+        nearby = self._read_panes(days_in(reach, "day"), *(F.timestamp_micros(F.lit(end)) for end in for_all_beds))
+        by_day = nearby.withColumn("day", floor_time(tick, DAY))
+        counts_alike = (tick > settled_after) & (tick <= settled_at)
         return (
-            lookup(nearby, bounds, ["bed_number", "day"], salt="tick_ts", reread=True)
+            lookup(by_day, reach, ["bed_number", "day"], salt="tick_ts", reread=True)
             .where(tick > shifted("first_change", -self._span))
             .groupBy("bed_number", F.when(counts_alike, settled_at).otherwise(tick).alias("tick_ts"))
-            .agg(is_revised, *(F.sum(name).alias(name) for name in _SUMS))
+            .agg(F.bool_or(tick >= F.col("revise_from")).alias("is_revised"), *_added_up())
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        hours = batch.groupBy("bed_number", _hour_end(F.col("tick_ts")).alias("tick_ts")).agg(*_added_up())
+        added = stacked([batch.withColumn("is_hour", F.lit(False)), hours.withColumn("is_hour", F.lit(True))])
         last_ticks = batch.groupBy("bed_number").agg(F.max("tick_ts").alias("last_tick"))
         concurrently(
             self.spark,
-            partial(self.panes.accumulate, batch, batch_id),
+            partial(self.panes.add, added, batch_id),
             partial(self.beds.accumulate, last_ticks, batch_id, last_tick=F.max),
         )
         sums, spans = {name: F.col(name) for name in _SUMS}, [self._span, REAL_TIME_SPAN]
-        with cached(self._panes_around(batch)) as (panes, _):
+        with cached(self._reach(batch)) as (reach, _), cached(self._panes_within(reach)) as (panes, _):
             ticks = with_trailing_sums(panes, ["bed_number"], "tick_ts", spans, sums, slice_width=DAY)
             self.alerts.upsert(ticks.where("is_revised").select(*self.alerts.keys, *verdict(*_SUMS)), batch_id)
 
@@ -101,9 +127,10 @@ class LiveAlerts(StreamJob):
         tick = in_utc(tick)
         if tick != latest_tick(tick):
             raise ValueError(f"{tick} is not a multiple of the refresh interval")
-        in_range, in_last_minute = (F.col("tick_ts") > instant(tick - span) for span in (self._span, REAL_TIME_SPAN))
-        weight = F.when(in_last_minute, 2).otherwise(1)
-        panes = self.panes.read([tick.date() - DAY, tick.date()]).where(in_range & (F.col("tick_ts") <= instant(tick)))
+        start, last_minute = (instant(tick - span) for span in (self._span, REAL_TIME_SPAN))
+        in_range = (F.col("tick_ts") > start) & (F.col("tick_ts") <= instant(tick))
+        weight = F.when(F.col("tick_ts") > last_minute, 2).otherwise(1)
+        panes = self._read_panes([tick.date() - DAY, tick.date()], start, last_minute).where(in_range)
         return (
             stacked([panes, self.beds.read()])
             .groupBy("bed_number")

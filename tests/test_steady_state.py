@@ -83,6 +83,26 @@ def test_an_on_time_row_opens_no_day_beyond_its_rules_range(days_opened, name):
     assert days_opened(name) == CASES[name].days
 
 
+def test_live_alerts_read_hourly_panes_between_the_edges_of_the_range(spark, tmp_path):
+    sizes = []
+
+    class Measured(LiveAlerts):
+        def _read_panes(self, *bounds) -> DataFrame:
+            panes = super()._read_panes(*bounds)
+            sizes.append(panes.count())
+            return panes
+
+    # Readings fall on each full hour and just before it, so both sides of every edge have one.
+    job, history = Measured(spark, str(tmp_path)), [step - lead for step in range(-86400, 601, 300) for lead in (0, 1)]
+    for batch_id, seconds in enumerate([history, [897]]):
+        job.handle(readings(spark, seconds), batch_id)
+    rates = [60 + second % 7 * 15 for second in [*history, 897, 897] if second >= 900 - 86400]
+    expected = (len(rates), pytest.approx(sum(rates) / len(rates)))
+    assert rows_of(job.alerts.read(), "tick_ts", "n", "avg_hr")[-1] == (at(900), *expected)
+    assert rows_of(job.board(at(900)), "n", "avg_hr") == [expected]
+    assert max(sizes[1:]) < len(history) / 10
+
+
 def test_the_names_listed_for_a_batch_do_not_grow_and_a_second_reader_keeps_up(spark, tmp_path, monkeypatch):
     listed = []
 

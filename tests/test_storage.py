@@ -14,6 +14,7 @@ from pulseward.storage.daily import DailyStore
 from pulseward.storage.keyed import DatedTable, KeyedTable
 from pulseward.storage.logs import BatchLog
 from pulseward.storage.points import PointStore
+from pulseward.storage.summed import SummedTable
 from tests.support import at, frame, reading_payload, rows_of, write_tables
 
 SCHEMA = "bed string, ts timestamp, n bigint"
@@ -56,6 +57,18 @@ def test_a_keyed_table_keeps_its_content_through_replays_and_compaction(spark, t
     assert not any(folder in path for folder in table.superseded() for path in table.read().inputFiles())
 
 
+def test_a_summed_table_takes_each_batch_once_and_adds_up_as_it_compacts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "COMPACT_AFTER_CHANGES", 2)
+    table = SummedTable(spark, str(tmp_path), SCHEMA, ["ts", "bed"], "ts")
+    batches = [[("a", at(0), 1), ("b", at(-DAY_S), 2)], [("a", at(0), 10)], [("a", at(0), 100)]]
+    for version, batch in enumerate(batches):
+        for _ in range(2):
+            table.add(frame(spark, SCHEMA, batch), version)
+    assert rows_of(table.read(), "bed", "n") == [("a", 11), ("a", 100), ("b", 2)]
+    assert rows_of(table.read([date(2025, 6, 4)]), "bed", "n") == [("b", 2)]
+    assert table.superseded() == [f"{tmp_path}/changes/from-0000000000"]
+
+
 def test_a_dated_table_reads_and_compacts_only_the_days_concerned(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path), SCHEMA, ["bed", "ts"], "ts")
     table.replace(frame(spark, SCHEMA, [("a", at(-days * DAY_S), days) for days in range(3)]))
