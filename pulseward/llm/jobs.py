@@ -7,7 +7,7 @@ from pulseward.llm.decontamination import find_contamination
 from pulseward.llm.documents import in_fold, read_benchmark, read_documents, with_unique_ids
 from pulseward.llm.exact_dedup import exact_duplicates
 from pulseward.llm.language_id import predict_languages, train_classifier
-from pulseward.llm.licenses import find_licenses
+from pulseward.llm.licenses import find_licenses, read_catalog
 from pulseward.llm.line_dedup import remove_repeated_units
 from pulseward.llm.lm_scoring import score_documents, train_language_model
 from pulseward.llm.packing import pack
@@ -22,9 +22,12 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 
 
-def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the documents that are, or hold as a paragraph or line, a known licence text or notice."""
-    return find_licenses(read_documents(spark, data_dir))
+def scan_licenses(spark: SparkSession, data_dir: str, *, catalog_dir: str | None = None) -> DataFrame:
+    """Find the documents that are, or hold as a paragraph or line, a known licence text or notice.
+
+    `catalog_dir` is a folder of further licences, each in a file such as `EUPL-1.2.txt`.
+    """
+    return find_licenses(read_documents(spark, data_dir), read_catalog(spark, catalog_dir) if catalog_dir else None)
 
 
 def flag_contamination(spark: SparkSession, data_dir: str, *, threshold: float = 0.8) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The licence texts and notices that a scan knows unless it is given a catalogue of its own."""
+"""The licence texts and notices that every scan knows. The long licences are in `license_digests`."""
 
 CATALOG_SCHEMA = "license string, text string"
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pulseward.llm.documents import corpus
 from pulseward.llm.license_catalog import CATALOG_SCHEMA, known_licenses
-from pulseward.operators.frames import computed_once
+from pulseward.llm.license_digests import DIGEST_SCHEMA, LONG_LICENSES
+from pulseward.operators.frames import computed_once, literal_rows, stacked
 from pulseward.operators.lookups import lookup
 
 # In lower-case text: a line that opens with a copyright statement, and a number or letter that opens a list item.
@@ -62,7 +63,15 @@ def default_catalog(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table({"license": identifiers, "text": texts}), CATALOG_SCHEMA)
 
 
-def _known_digests(catalog: DataFrame) -> DataFrame:
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below a folder as `license` and `text`. A licence is named after its file, without `.txt` or `.md`."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return files.select(F.regexp_replace(name, r"\.(?:txt|md)\z", "").alias("license"), F.col("value").alias("text"))
+
+
+def catalog_digests(catalog: DataFrame) -> DataFrame:
+    """The `license`, `digest` and length `n_chars` of the canonical form of each text in a catalogue."""
     known = catalog.select("license", _canonical_lines(F.col("text")).alias("lines")).dropna()
     n_chars = F.length(F.replace("lines", F.lit("\n")))
     return known.where(n_chars > 0).groupBy("license", _digest(F.col("lines")).alias("digest")).agg(
@@ -89,7 +98,9 @@ def _parts(texts: DataFrame) -> DataFrame:
 def find_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Match each entire text, and each of its entire paragraphs and lines, against known licences.
 
-    `catalog` holds `license` and `text`; rows with a null or without a letter or digit are ignored.
+    `catalog` adds to the built-in licences. It holds `license` and `text`, and its rows with a null or without
+    a letter or digit are ignored.
+
     Returns for every document `doc_id`, all `licenses` found, and for the longest match its `license`,
     its `scope` (`text`, `paragraph` or `line`) and its canonical `digest`. Ties go to the licence that
     sorts first, then to the widest scope.
@@ -97,8 +108,9 @@ def find_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     A null or empty text, like any without a match, has no `licenses` and nulls in the other columns.
     Repeated rows, missing ids, extra columns and empty tables follow the rules of `pulseward.llm.documents`.
     """
-    texts = corpus(docs)
-    known = _known_digests(default_catalog(docs.sparkSession) if catalog is None else catalog)
+    texts, spark = corpus(docs), docs.sparkSession
+    worded = default_catalog(spark) if catalog is None else stacked([default_catalog(spark), catalog])
+    known = stacked([catalog_digests(worded), literal_rows(spark, DIGEST_SCHEMA, LONG_LICENSES)])
     digests = computed_once(_parts(texts), digest=_digest(F.col("lines"))).drop("lines")
     preference = F.struct(-F.col("n_chars"), "license", F.col("scope") != "text", F.col("scope") == "line")
     found = (

@@ -12,12 +12,15 @@ from pulseward.llm import decontamination
 from pulseward.llm.bits import mask_of
 from pulseward.llm.char_ngrams import ngram_counts
 from pulseward.llm.documents import BENCHMARK
+from pulseward.llm.jobs import scan_licenses
 from pulseward.llm.language_id import Ftrl, predict_languages, train_classifier
 from pulseward.llm.license_catalog import ALL_RIGHTS_RESERVED, CATALOG_SCHEMA, FULL_TEXTS, known_licenses
-from pulseward.llm.licenses import find_licenses
+from pulseward.llm.license_digests import LONG_LICENSES
+from pulseward.llm.licenses import catalog_digests, find_licenses
 from pulseward.llm.window_simhash import window_fingerprints
+from tests.llm import published_licenses
 from tests.llm.brute_force import simhash
-from tests.llm.corpora import ITEM, LONG_TEXT, SYLLABLES, docs_of, prose
+from tests.llm.corpora import ITEM, LONG_TEXT, SYLLABLES, docs_of, prose, write_corpus
 from tests.support import frame, plan_of, rows_of
 
 PYTHON_NODES = re.compile("Python|Pandas|InArrow")
@@ -50,6 +53,28 @@ def test_every_known_text_is_taken_for_its_own_licence(spark):
     assert rows_of(find_licenses(docs_of(spark, texts)), "doc_id", "license") == list(enumerate(identifiers))
 
 
+@pytest.mark.skipif(not published_licenses.FOLDER.is_dir(), reason="this system has no copies of the licences")
+def test_a_long_licence_is_known_by_the_digest_of_its_published_text(spark):
+    forms = published_licenses.published_forms()
+    assert rows_of(catalog_digests(frame(spark, CATALOG_SCHEMA, forms))) == sorted(LONG_LICENSES)
+    apache = (published_licenses.FOLDER / "Apache-2.0").read_text("utf-8")
+    filled_in = apache.replace("[yyyy] [name of copyright owner]", "2031 Nobody").replace("http:", "https:")
+    cases = [*forms, ("Apache-2.0", filled_in), (None, apache.replace("irrevocable", "revocable"))]
+    found = find_licenses(docs_of(spark, [text for _, text in cases])).where("scope = 'text'")
+    assert rows_of(found, "doc_id", "license") == [(number, name) for number, (name, _) in enumerate(cases) if name]
+
+
+def test_a_folder_of_licence_files_adds_to_the_catalogue(spark, tmp_path):
+    # Both licences are made up for this test.
+    (folder := tmp_path / "licences/more").mkdir(parents=True)
+    (folder / "Made Up-1.0+.txt").write_text("Copyright 2031 Nobody\nTake it,\n\nand keep it.\n")
+    (folder.parent / "Loan-2.0").write_text("Bring it back.")
+    texts = ["TAKE IT AND KEEP IT", "x\nbring it back", FULL_TEXTS["ISC"], "Take it,"]
+    data = write_corpus(tmp_path, [(number, text, None, None, None) for number, text in enumerate(texts)])
+    found = scan_licenses(spark, data, catalog_dir=str(folder.parent))
+    assert rows_of(found, "doc_id", "license") == list(enumerate(["Made Up-1.0+", "Loan-2.0", "ISC", None]))
+
+
 def test_a_catalogue_may_hold_ties_nulls_and_empty_texts(spark):
     catalog = frame(spark, CATALOG_SCHEMA, [("B", "Take it."), ("A", "take it"), ("C", "--"), (None, "x"), ("D", None)])
     found = find_licenses(docs_of(spark, ["TAKE IT!", "", "x", None]), catalog)
@@ -102,6 +127,23 @@ def test_items_of_any_length_are_found_at_any_offset_and_mere_shared_words_are_n
     assert not PYTHON_NODES.search(plan_of(found))
 
 
+def test_nine_in_ten_copies_with_one_edited_word_are_found(spark):
+    random, items = Random(0), {number: prose(("edited", number), 40 + number % 25) for number in range(450)}
+    edits = [lambda _: ["changed"], lambda word: [word, "added"], lambda _: []]
+
+    def planted(number: int) -> str:
+        words = items[number].split()
+        at = random.randrange(len(words))
+        words[at : at + 1] = edits[number % len(edits)](words[at])
+        return " ".join([prose(("before", number), number % 7), *words, prose(("after", number), 9)])
+
+    docs, benchmark = docs_of(spark, map(planted, items)), frame(spark, BENCHMARK, items.items())
+    found = rows_of(decontamination.find_contamination(docs, benchmark), "doc_id", "item_id")
+    assert all(item_id in (doc_id, None) for doc_id, item_id in found)
+    recalls = [np.mean([item_id is not None for _, item_id in found[kind :: len(edits)]]) for kind in range(len(edits))]
+    assert min(recalls) >= 0.9, recalls
+
+
 def test_the_ngrams_of_a_text_do_not_depend_on_its_neighbours():
     texts = ["", "Ab, c", "12", "İ漢", "abab"]
     together = ngram_counts(pa.array(texts))
