@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pulseward.llm.batches import Batches, text_chunks
 from pulseward.llm.char_ngrams import CHUNK_BYTES, N_FEATURES, inverse_document_frequencies, tf_idf
 from pulseward.llm.documents import corpus
+from pulseward.llm.shuffles import settle, small_batches
 from pulseward.operators.frames import collect_settings
 from pulseward.storage.folders import materialize
 
@@ -162,13 +163,14 @@ def train_classifier(
     """
     labelled = corpus(docs, "lang").where("lang IS NOT NULL")
     sizes = dict(sorted(collect_settings(labelled.groupBy("lang").count(), MAX_LANGUAGES)))
-    idf = inverse_document_frequencies(labelled, sum(sizes.values()))
-    if not sizes:
-        return LanguageClassifier((), idf, np.zeros((0, N_FEATURES), np.float32))
-    examples = materialize(_examples(labelled, sizes, max_per_language))
-    calibrates = F.col("calibrate")
-    weights = _fit_weights(examples.where(~calibrates), idf, len(sizes), rule or Ftrl(), epochs)
-    return _calibrated(LanguageClassifier(tuple(sizes), idf, weights), examples.where(calibrates))
+    with small_batches(docs.sparkSession):
+        idf = inverse_document_frequencies(labelled, sum(sizes.values()))
+        if not sizes:
+            return LanguageClassifier((), idf, np.zeros((0, N_FEATURES), np.float32))
+        examples = materialize(_examples(labelled, sizes, max_per_language))
+        calibrates = F.col("calibrate")
+        weights = _fit_weights(examples.where(~calibrates), idf, len(sizes), rule or Ftrl(), epochs)
+        return _calibrated(LanguageClassifier(tuple(sizes), idf, weights), examples.where(calibrates))
 
 
 def _predictions(batches: Batches, fields: Broadcast) -> Batches:
@@ -197,4 +199,4 @@ def predict_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     if not model.languages:
         return texts.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     predict = partial(_predictions, fields=docs.sparkSession.sparkContext.broadcast(vars(model)))
-    return texts.mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
+    return settle(texts.mapInArrow(predict, "doc_id bigint, lang_pred string, score double"))

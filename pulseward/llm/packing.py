@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pulseward.llm.packing_island import Island
+from pulseward.llm.shuffles import settle
 from pulseward.operators.lookups import measured
 from pulseward.storage.folders import materialize
 
@@ -103,7 +104,7 @@ def pack(pieces: DataFrame, *, max_tokens: int = 2048, search: Search | None = N
     or partitioning, and no shard takes more sequences than best-fit decreasing would give it.
     """
     search = search or Search()
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    pieces = settle(pieces.drop("sequence_id", "offset"))
     items = pieces.select("doc_id", "piece", "length")
     valid = F.col("length").between(1, max_tokens) & F.isnotnull("doc_id") & F.isnotnull("piece")
     n_items, n_valid = items.agg(F.count("*"), F.count_if(valid)).first()

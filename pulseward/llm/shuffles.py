@@ -1,8 +1,9 @@
-"""Large shuffles: their files are released early, and their hot keys are spread."""
+"""Large steps: their batches are kept small, their shuffle files released early, and their hot keys spread."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.session import default_settings
@@ -11,17 +12,20 @@ from pulseward.storage.folders import materialize
 HOT_KEYS = 1000
 HOT_LANES = 64
 
-_WHILE_SETTLING = {
-    # Spark otherwise keeps shuffle files until a garbage collection, so a job's steps would add up on disk.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch is copied several times on its way to Python, all outside the heap that the shuffle fills.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+# Spark otherwise keeps shuffle files until a garbage collection, so a job's steps would add up on disk.
+_EARLY_RELEASE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch is copied several times on its way to Python, all outside the heap that the shuffle fills.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, send Python small batches unless the session has a size of its own."""
+    return default_settings(spark, _SMALL_BATCHES)
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write the rows of a large step to the shared folder and read them back, releasing its shuffle files."""
-    with default_settings(rows.sparkSession, _WHILE_SETTLING):
+    with default_settings(rows.sparkSession, _EARLY_RELEASE | _SMALL_BATCHES):
         return materialize(rows)
 
 

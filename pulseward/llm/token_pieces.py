@@ -1,7 +1,7 @@
 """Documents as token ids, cut into pieces that fit a training sequence.
 
 A byte-level tokenizer always starts a new token where white space follows other text. Cutting there gives
-fragments that mostly repeat, so each distinct fragment of a batch is tokenised once.
+fragments that mostly repeat, so a task tokenises only those that it has not met recently.
 """
 
 import json
@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -31,12 +32,13 @@ from pulseward.llm.tokenizer_files import load_tokenizer
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _ID = np.dtype("<u4")
-_DISTINCT_WITHIN_BYTES = 32 << 20
+_DISTINCT_WITHIN_BYTES = 8 << 20
+_REMEMBERED_BYTES = 8 << 20
 _WORK_BYTES = 1 << 20
 _FRAGMENTS_PER_CALL = 64
 
 
-def _token_bytes(definition: str) -> np.ndarray:
+def bytes_per_token(definition: str) -> np.ndarray:
     """How many bytes of text each id stands for. Refuses a tokenizer that fragments would mislead."""
     spec = json.loads(definition)
     splitter, added = spec["pre_tokenizer"] or {}, spec["added_tokens"]
@@ -82,6 +84,31 @@ def _encode_fragments(fragments: pa.Array, tokenizer: Tokenizer, token_bytes: np
     return binary_array(ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets) * _ID.itemsize)
 
 
+class FragmentEncoder:
+    """Gives the ids of fragments, and remembers them for later calls.
+
+    Once it holds more than `max_bytes`, it keeps only those of the latest call, which include the frequent ones.
+    """
+
+    def __init__(self, definition: str, token_bytes: np.ndarray, max_bytes: int = _REMEMBERED_BYTES) -> None:
+        self._tokenizer, self._token_bytes, self._max_bytes = load_tokenizer(definition), token_bytes, max_bytes
+        self.known = pa.record_batch({"fragment": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
+
+    def encode(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of some distinct fragments, as bytes."""
+        rows = pc.index_in(distinct, self.known["fragment"]).fill_null(-1).to_numpy()
+        is_new = rows < 0
+        if is_new.any():
+            new = distinct.filter(is_new)
+            rows = np.where(is_new, len(self.known) + np.cumsum(is_new) - 1, rows)
+            ids = _encode_fragments(new, self._tokenizer, self._token_bytes)
+            self.known = pa.concat_batches([self.known, pa.record_batch({"fragment": new, "ids": ids})])
+        asked = self.known.take(rows)
+        if self.known.nbytes > self._max_bytes:
+            self.known = asked
+        return asked["ids"]
+
+
 def _cut(doc_ids: pa.Array, ids: np.ndarray, n_tokens: np.ndarray, max_tokens: int) -> pa.RecordBatch:
     n_pieces = -(-n_tokens // max_tokens)
     doc, piece = owners(n_pieces), ranges(0, n_pieces)
@@ -99,14 +126,13 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, n_tokens: np.ndarray, max_tokens: i
 
 
 def _pieces(batches: Batches, shared: Broadcast, max_tokens: int, end_id: int) -> Batches:
-    definition, token_bytes = shared.value
-    tokenizer = None
+    encoder = None
     for batch in text_chunks(batches, _DISTINCT_WITHIN_BYTES):
-        tokenizer = tokenizer or load_tokenizer(definition)
+        encoder = encoder or FragmentEncoder(*shared.value)
         chunks = list(text_chunks([batch], _WORK_BYTES))
         fragments, firsts = zip(*(_fragments(chunk["text"]) for chunk in chunks), strict=True)
         coded = pa.chunked_array(fragments).dictionary_encode().combine_chunks()
-        encoded, done = _encode_fragments(coded.dictionary, tokenizer, token_bytes), 0
+        encoded, done = encoder.encode(coded.dictionary), 0
         for chunk, first in zip(chunks, firsts, strict=True):
             data, offsets = flat_bytes(encoded.take(coded.indices.slice(done, first[-1])))
             bounds, done = offsets[first] // _ID.itemsize, done + first[-1]
@@ -124,5 +150,5 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, max_tokens: int = 2048
     empty tables follow the rules of `pulseward.llm.documents`.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast((definition, _token_bytes(definition)))
+    shared = docs.sparkSession.sparkContext.broadcast((definition, bytes_per_token(definition)))
     return corpus(docs).mapInArrow(partial(_pieces, shared=shared, max_tokens=max_tokens, end_id=end_id), PIECES)

@@ -1,8 +1,10 @@
 """Token counts, pieces and packing."""
 
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pulseward.llm import vocabulary
@@ -10,7 +12,7 @@ from pulseward.llm.jobs import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from pulseward.llm.packing import Search, assemble_sequences, pack
 from pulseward.llm.packing_island import Island
 from pulseward.llm.token_counts import token_counts
-from pulseward.llm.token_pieces import token_pieces
+from pulseward.llm.token_pieces import FragmentEncoder, bytes_per_token, token_pieces
 from pulseward.llm.tokenizer_files import tokenizer_path
 from tests.llm import brute_force
 from tests.llm.corpora import docs_of
@@ -47,6 +49,27 @@ def test_a_tokenizer_that_the_method_would_mislead_is_refused(spark):
         token_pieces(docs_of(spark, []), tokenizer_path(COUNTING_TOKENIZER))
 
 
+@pytest.mark.parametrize("max_bytes", [0, 20_000, 1 << 30])
+def test_remembered_fragments_change_no_id_and_stay_within_their_bound(max_bytes):
+    definition, texts, random = Path(tokenizer_path(PACKING_TOKENIZER)).read_text("utf-8"), noise(300), Random(0)
+    expected = brute_force.token_ids(dict(zip(texts, texts, strict=True)), PACKING_TOKENIZER)
+    encoder = FragmentEncoder(definition, bytes_per_token(definition), max_bytes)
+    for count in [0, 60, 60, 0, len(expected), 60, 1]:
+        asked = random.sample(list(expected), count)
+        encoded = encoder.encode(pa.array(asked, pa.binary())).to_pylist()
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [expected[text] for text in asked]
+        assert encoder.known.nbytes <= max_bytes or len(encoder.known) == count
+    assert len(encoder.known) <= len(expected)
+
+
+def test_pieces_are_exact_when_a_task_gets_many_batches(spark):
+    session, texts = spark.newSession(), [*[""] * 30, *noise(900)]
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 25)
+    pieces = token_pieces(docs_of(session, texts).coalesce(1), tokenizer_path(PACKING_TOKENIZER))
+    checksums = pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids)")
+    assert rows_of(checksums) == brute_force.pieces(dict(enumerate(texts)))
+
+
 def test_every_document_can_be_read_back_from_the_sequences(spark):
     texts = noise(2000)
     pieces = token_pieces(docs_of(spark, texts), tokenizer_path(PACKING_TOKENIZER), max_tokens=16, end_id=7)
