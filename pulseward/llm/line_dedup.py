@@ -7,7 +7,10 @@ sentences within the lines are treated in the same way.
 
 import re
 import string
+from collections import deque
+from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -33,6 +36,7 @@ _UNITS = pa.schema(
     {
         "doc_id": pa.int64(),
         "in_line": pa.bool_(),
+        "place": pa.int32(),
         "start": pa.int32(),
         "end": pa.int32(),
         "n_words": pa.int32(),
@@ -41,14 +45,56 @@ _UNITS = pa.schema(
 )
 
 
-def _hashed_units(batches: Batches, patterns: list[re.Pattern]) -> Batches:
+class _Unit(NamedTuple):
+    in_line: bool
+    place: int
+    start: int
+    end: int
+    n_words: int
+    digest: bytes
+
+
+def _placed_units(text: str, pattern: re.Pattern, *, in_line: bool) -> Iterator[_Unit]:
+    """The units that have a word. Neighbours get consecutive places, but for sentences on different lines."""
+    place = reached = 0
+    for unit in pattern.finditer(text):
+        if words := unit[0].casefold().encode().translate(_PUNCTUATION_TO_SPACE).split():
+            start, end = unit.span()
+            place += 2 if in_line and "\n" in text[reached:start] else 1
+            reached = end
+            yield _Unit(in_line, place, start, end, len(words), xxhash.xxh3_128_digest(b" ".join(words), in_line))
+
+
+def _with_passages(sentences: Iterable[_Unit], min_words: int, min_passage_words: int) -> Iterator[_Unit]:
+    """Each sentence and, at the same place, the shortest passage that it ends, if that needs short sentences.
+
+    Short sentences that each occur somewhere earlier can make up new text, so they must repeat together.
+    """
+    window, n_words = deque(), 0
+    for sentence in sentences:
+        yield sentence
+        if window and sentence.place > window[-1].place + 1:
+            window, n_words = deque(), 0
+        window.append(sentence)
+        n_words += sentence.n_words
+        while n_words - window[0].n_words >= min_passage_words:
+            n_words -= window.popleft().n_words
+        if n_words >= min_passage_words > sum(part.n_words for part in window if part.n_words >= min_words):
+            digest = xxhash.xxh3_128_digest(b"".join(part.digest for part in window))
+            yield sentence._replace(n_words=n_words, digest=digest)
+
+
+def _hashed_units(batches: Batches, pattern: re.Pattern, min_words: int, min_passage_words: int | None) -> Batches:
+    def units_of(text: str) -> Iterator[_Unit]:
+        yield from _placed_units(text, pattern, in_line=False)
+        if min_passage_words:
+            yield from _with_passages(_placed_units(text, _SENTENCE, in_line=True), min_words, min_passage_words)
+
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         units = [
-            (doc_id, level > 0, *unit.span(), len(words), xxhash.xxh3_128_digest(b" ".join(words), level))
+            (doc_id, *unit)
             for doc_id, text in zip(chunk["doc_id"].to_pylist(), chunk["text"].to_pylist(), strict=True)
-            for level, pattern in enumerate(patterns)
-            for unit in pattern.finditer(text)
-            if (words := unit[0].casefold().encode().translate(_PUNCTUATION_TO_SPACE).split())
+            for unit in units_of(text)
         ]
         yield pa.RecordBatch.from_struct_array(pa.array(units, pa.struct(_UNITS)))
 
@@ -62,6 +108,22 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     return repeated.repartition("doc_id").withColumn("is_later", is_later).where("is_later")
 
 
+def _beyond_chance(repeats: DataFrame, min_words: int, min_passage_words: int | None) -> DataFrame:
+    """The repeats whose run of neighbours has enough words. Those of a line count once for each later copy of it."""
+    in_line, n_words = F.col("in_line"), F.col("n_words")
+    run = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id", "in_line").orderBy("place"))
+    enough = F.when(in_line, min_passage_words).otherwise(min_words)
+    # The words of a short sentence are counted by the passages that hold it.
+    counts_alone = n_words >= F.least(F.lit(min_words), enough)
+    counted = F.when(~in_line, n_words * (F.col("count") - 1)).when(counts_alone, n_words).otherwise(0)
+    return (
+        repeats.withColumn("run", run)
+        .withColumn("run_words", F.sum(counted).over(Window.partitionBy("doc_id", "in_line", "run")))
+        .where(F.col("run_words") >= enough)
+        .select("doc_id", "start", "end", "source_id")
+    )
+
+
 def _joined_up(spans: DataFrame, *keys: str) -> DataFrame:
     """One span for each run of spans that touch or overlap."""
     in_order = Window.partitionBy(*keys).orderBy("start", "end")
@@ -73,7 +135,6 @@ def _joined_up(spans: DataFrame, *keys: str) -> DataFrame:
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.sum("n_words").alias("n_words"),
             F.min("source_id").alias("source_id"),
         )
     )
@@ -84,10 +145,12 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Remove each `line` or `paragraph` that occurs earlier: in a smaller `doc_id`, or earlier in the same text.
 
-    Units are compared without case, ASCII punctuation and spacing. One with fewer than `min_words` words
-    may repeat by chance, so it goes only as part of a run of repeats that holds a longer one. Within a line,
-    a run of repeated sentences goes if those of `min_words` or more have `min_passage_words` in all; `None`
-    leaves lines whole. Units without a word always stay.
+    Units are compared without case, ASCII punctuation and spacing. A few words may repeat by chance, so a run
+    of one or more repeated units goes if it has `min_words` in all, however short each unit is. A unit's words
+    count once for each later copy of it in the corpus, so a short one that is frequent goes even alone. Within
+    a line, a run of repeated sentences goes if it has `min_passage_words`, either in sentences of `min_words` or
+    more, or in sentences of any length that occur earlier in the same order; `None` leaves lines whole. Units
+    without a word always stay, and do not end a run.
 
     Returns for every document `doc_id`, the remaining `text`, `n_removed` characters, and the `spans` that
     went. Each has `start` and `end` as character offsets into the original text, from 0 and without the
@@ -99,13 +162,12 @@ def remove_repeated_units(
     if unit not in UNIT_PATTERNS:
         raise ValueError(f"unit must be one of {sorted(UNIT_PATTERNS)}")
     texts = corpus(docs)
-    patterns = [UNIT_PATTERNS[unit], _SENTENCE] if min_passage_words else [UNIT_PATTERNS[unit]]
-    units = settle(texts.mapInArrow(partial(_hashed_units, patterns=patterns), from_arrow_schema(_UNITS)))
+    hashed = partial(
+        _hashed_units, pattern=UNIT_PATTERNS[unit], min_words=min_words, min_passage_words=min_passage_words
+    )
+    units = settle(texts.mapInArrow(hashed, from_arrow_schema(_UNITS)))
 
-    n_words = F.col("n_words")
-    repeats = _later_occurrences(units).withColumn("n_words", F.when(n_words >= min_words, n_words))
-    enough = F.when(F.col("in_line"), min_passage_words).otherwise(min_words)
-    removed = _joined_up(_joined_up(repeats, "doc_id", "in_line").where(n_words >= enough), "doc_id")
+    removed = _joined_up(_beyond_chance(_later_occurrences(units), min_words, min_passage_words), "doc_id")
     span_lists = removed.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "source_id"))).alias("spans")
     )

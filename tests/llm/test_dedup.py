@@ -69,6 +69,34 @@ def test_a_passage_inside_a_line_goes_unless_units_are_to_stay_whole(spark):
     assert rows_of(whole_units, "doc_id", "n_removed") == [(0, 0), (1, len(paragraph) + 3)]
 
 
+@pytest.mark.parametrize("rule", ["", "+---+\n"])
+def test_a_passage_of_short_lines_goes_even_with_rules_between_them(spark, rule):
+    passage = "".join(f"item number {number}\n{rule}" for number in range(20))
+    texts = [f"First\n{passage}Own", f"Second\n{passage}Mine", passage, "item number 20\nnew\nitem number 20"]
+    kept = [texts[0], f"Second\n{rule * 20}Mine", rule * 20, texts[3]]
+    assert rows_of(remove_repeated_units(docs_of(spark, texts)), "doc_id", "text") == list(enumerate(kept))
+    copies = remove_repeated_units(docs_of(spark, [passage] * 2))
+    assert rows_of(copies, "doc_id", "text") == [(0, passage), (1, rule * 20)]
+
+
+def test_short_sentences_go_where_they_repeat_in_order_within_a_line(spark):
+    steps = [f"Step number {number}. " for number in range(20)]
+    passage, reordered = "".join(steps), "".join(reversed(steps))
+    apart = "Third. Step number 0. Step number 1.\nStep number 2. Step number 3. Last."
+    texts = [f"First. {passage}Own.", f"Second. {passage}Mine.", apart, reordered]
+    kept = [texts[0], "Second. Mine.", apart, reordered]
+    assert rows_of(remove_repeated_units(docs_of(spark, texts)), "doc_id", "text") == list(enumerate(kept))
+
+
+@pytest.mark.parametrize(("n_words", "count"), [(1, 6), (2, 4), (3, 3), (4, 3)])
+def test_a_lone_short_line_goes_once_it_is_frequent(spark, n_words, count):
+    frequent, rare = "menu " * n_words + "\n", "note " * n_words + "\n"
+    lines = [frequent] * count + [rare] * (count - 1)
+    texts = [f"before {number}\n{line}after {number}" for number, line in enumerate(lines)]
+    kept = [texts[0], *(text.replace(frequent, "") for text in texts[1:])]
+    assert rows_of(remove_repeated_units(docs_of(spark, texts)), "doc_id", "text") == list(enumerate(kept))
+
+
 @given(st.lists(st.text("ab", max_size=30), min_size=1), st.integers(1, 9), st.integers(1, 9))
 def test_runs_hold_every_window_once_and_equal_windows_share_a_minimizer(texts, gram, slack):
     window, minimizers, places = gram + slack - 1, {}, []
