@@ -71,3 +71,12 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     changes = np.ones(len(keys[0]), bool)
     changes[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
     return np.flatnonzero(changes)
+
+
+def mixed(*keys: np.ndarray) -> np.ndarray:
+    """A hash, never negative, of each row of some integer columns."""
+    hashes = np.zeros(len(keys[0]), np.uint64)
+    for key in keys:
+        hashes = (hashes ^ key.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+    return (hashes >> np.uint64(1)).view(np.int64)

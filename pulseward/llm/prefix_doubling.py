@@ -1,8 +1,8 @@
 """Ranks suffixes by their first bytes, through distributed prefix doubling (Manber and Myers, 1993).
 
 At a given depth, a position's rank is the earliest position whose suffix begins with the same bytes. Each
-round pairs the rank of every position with that of the position `offset` bytes on, has Spark sort the pairs,
-and reranks, which adds `offset` to the depth. A position whose rank has become unique is dropped.
+round pairs the rank of every position with that of the position `offset` bytes on, has Spark bring equal pairs
+together, and reranks, which adds `offset` to the depth. A position whose rank has become unique is dropped.
 
 Inside a repeated passage, consecutive positions have consecutive ranks. A row therefore stands for a run of
 `n` positions from (`doc_id`, `start`), whose ranks count up from the one in the row. Only the rows' number
@@ -23,16 +23,19 @@ from pulseward.llm.batches import (
     Batches,
     binary_array,
     flat_bytes,
+    mixed,
     offsets_of,
     owners,
     ranges,
     run_starts,
+    slices_of,
     text_chunks,
     whole_groups,
 )
+from pulseward.llm.bundles import Shards, Step, bundle_schema, bundled, unbundled, whole_shards
 from pulseward.llm.minimizers import doubling_steps, window_runs
-from pulseward.llm.shuffles import settle
-from pulseward.operators.lookups import lookup, measured
+from pulseward.llm.shuffles import settle, small_batches
+from pulseward.operators.lookups import lookup
 
 # A bucket with more positions than this is ranked by aggregation instead of in one task.
 MAX_BUCKET_POSITIONS = 2_000_000
@@ -40,6 +43,7 @@ MAX_BUCKET_POSITIONS = 2_000_000
 # Runs of rank pairs are cut where the first rank passes a multiple of this, so equal pairs share a bucket.
 _CELL = 128
 _CHUNK_BYTES = 1 << 18
+_CHUNK_RUNS = 1 << 12
 _RANKS = "doc_id bigint, start int, n int, rank_doc bigint, rank_start int"
 _PAIR = "struct<left_doc: bigint, left_start: bigint, right_doc: bigint, right_start: bigint>"
 
@@ -48,6 +52,7 @@ _PAIR = "struct<left_doc: bigint, left_start: bigint, right_doc: bigint, right_s
 class _Keys:
     """How to get a key for each position of a run from its `content`: in a task, and as a column of `step`."""
 
+    content_type: str
     numbered: Callable[[pa.Array, np.ndarray], np.ndarray]
     at_step: Column
 
@@ -76,8 +81,28 @@ def _local_places(runs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return doc_ids, index << 32 | runs["start"].to_numpy()
 
 
+def joined_runs(batches: Batches) -> Batches:
+    """From runs gathered by `doc_id`, each document's in order, and those that continue one another as one."""
+    for shard in whole_shards(batches):
+        runs = shard.take(np.argsort(_local_places(shard)[1]))
+        columns = {name: runs[name].to_numpy() for name in runs.column_names}
+        n = columns.pop("n")
+        before = offsets_of(n)[:-1]
+        heads = run_starts(*(values - before if name.endswith("start") else values for name, values in columns.items()))
+        lengths = pa.array(np.add.reduceat(n, heads), pa.int32())
+        yield runs.take(heads).set_column(runs.column_names.index("n"), "n", lengths)
+
+
+def _whole_buckets(batches: Batches) -> Batches:
+    """Runs gathered by `bucket`, a few buckets at a time, so that their positions fit the processor's cache."""
+    for shard in whole_shards(batches):
+        order = np.argsort(shard["bucket"].to_numpy())
+        chunks = (shard.take(order[at : at + _CHUNK_RUNS]) for at in range(0, len(order), _CHUNK_RUNS))
+        yield from whole_groups(chunks, "bucket")
+
+
 def _rerank_buckets(batches: Batches, numbered: Callable[[pa.Array, np.ndarray], np.ndarray]) -> Batches:
-    for runs in whole_groups(batches, "bucket"):
+    for runs in _whole_buckets(batches):
         (doc_ids, starts), n = _local_places(runs), runs["n"].to_numpy()
         places, keys = ranges(starts, n), numbered(runs["content"], n)
         counts = np.bincount(keys)
@@ -103,7 +128,9 @@ def _rerank_crowded(runs: DataFrame, key: Column) -> DataFrame:
     distinct = settle(
         runs.groupBy(*content).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies"))
     )
-    positions = distinct.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).withColumn("key", key)
+    # The runs are so small on disk that a single task would read them, and then expand them all.
+    spread = distinct.repartition(runs.sparkSession.sparkContext.defaultParallelism, *content)
+    positions = spread.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).withColumn("key", key)
     place = F.struct(F.col("first.doc_id").alias("rank_doc"), (F.col("first.start") + step).alias("rank_start"))
     ranks = positions.groupBy("key").agg(F.min(place).alias("rank"), F.sum("copies").alias("total")).where("total > 1")
     ranked = lookup(positions, ranks.select("key", "rank.*"), ["key"], salt="content")
@@ -120,25 +147,53 @@ def _rerank_crowded(runs: DataFrame, key: Column) -> DataFrame:
     )
 
 
-def _rerank(runs: DataFrame, keys: _Keys) -> DataFrame:
+def _crowded_buckets(source: DataFrame, runs_of: Step) -> np.ndarray:
+    """The buckets that a sample shows to be too large for a task: at most one per `MAX_BUCKET_POSITIONS`."""
+    every = MAX_BUCKET_POSITIONS // 20_000 + 1
+
+    def sample(batches: Batches) -> Batches:
+        for runs in runs_of(batches):
+            chosen = mixed(runs["doc_id"].to_numpy(), runs["start"].to_numpy()) % every == 0
+            yield runs.select(["bucket", "n"]).filter(chosen)
+
+    sizes = source.mapInArrow(sample, "bucket bigint, n int").groupBy("bucket").agg(F.sum("n").alias("n"))
+    with small_batches(source.sparkSession):
+        return sizes.where(F.col("n") * every > MAX_BUCKET_POSITIONS).toArrow()["bucket"].to_numpy()
+
+
+def _rerank(source: DataFrame, runs_of: Step, keys: _Keys, shards: Shards) -> DataFrame:
     """Give each position the earliest one with its key, and drop those whose key is unique.
 
-    Positions with equal keys must be in runs with the same `bucket`. The buckets' sizes are estimated from a
-    sample, which decides only where a bucket is ranked and has no bearing on its ranks.
+    `runs_of` makes runs from the stored `source`. Positions with equal keys must be in runs with the same
+    `bucket`. Whether a bucket counts as crowded decides only where it is ranked and has no bearing on its
+    ranks. Returns each document's ranks in order, as one bundle.
     """
-    every = MAX_BUCKET_POSITIONS // 20_000 + 1
-    sample = runs.where(F.pmod(F.xxhash64("doc_id", "start"), F.lit(every)) == 0)
-    sizes = sample.groupBy("bucket").agg((F.sum("n") * every).alias("positions"))
-    crowded = measured(sizes.where(F.col("positions") > MAX_BUCKET_POSITIONS).select("bucket"))
-    ranks = (
-        runs.join(crowded, "bucket", "left_anti")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_rerank_buckets, numbered=keys.numbered), _RANKS)
-    )
-    if not crowded.isEmpty():
-        ranks = ranks.unionByName(_rerank_crowded(settle(runs.join(crowded, "bucket", "left_semi")), keys.at_step))
-    return ranks
+    schema = f"bucket bigint, doc_id bigint, start int, n int, content {keys.content_type}"
+    crowded = np.sort(_crowded_buckets(source, runs_of))
+
+    def chosen_runs(batches: Batches, is_crowded: bool) -> Batches:
+        for runs in runs_of(batches):
+            first, beyond = (np.searchsorted(crowded, runs["bucket"].to_numpy(), side) for side in ("left", "right"))
+            yield runs.filter((first < beyond) == is_crowded)
+
+    buckets = shards.gather(shards.deal(source, partial(chosen_runs, is_crowded=False), schema, ["bucket"]))
+    ranks = shards.deal(buckets, partial(_rerank_buckets, numbered=keys.numbered), _RANKS, ["doc_id"])
+    if len(crowded):
+        rest = settle(source.mapInArrow(partial(chosen_runs, is_crowded=True), schema))
+        ranks = ranks.unionByName(shards.deal(_rerank_crowded(rest, keys.at_step), iter, _RANKS, ["doc_id"]))
+    return settle(shards.gather(ranks).mapInArrow(_ranks_by_document, bundle_schema(_RANKS)))
+
+
+def _ranks_by_document(batches: Batches) -> Batches:
+    return (bundled(ranks, ranks["doc_id"].to_numpy()) for ranks in joined_runs(batches))
+
+
+def _whole_documents(batches: Batches) -> Batches:
+    """The ranks in the documents' bundles, a few documents at a time and sorted."""
+    for batch in batches:
+        documents = batch.sort_by("shard")
+        for some in slices_of(documents["n"].value_lengths().to_numpy(), 4 * _CHUNK_RUNS):
+            yield unbundled(documents[some])
 
 
 def _prefix_runs(batches: Batches, depth: int) -> Batches:
@@ -149,7 +204,7 @@ def _prefix_runs(batches: Batches, depth: int) -> Batches:
         sizes = runs.n + depth - 1
         yield pa.record_batch(
             {
-                "bucket": (runs.minimizer >> 16).astype(np.int32),
+                "bucket": runs.minimizer,
                 "doc_id": chunk["doc_id"].take(runs.text),
                 "start": (chunk["start"].to_numpy()[runs.text] + runs.start).astype(np.int32),
                 "n": runs.n.astype(np.int32),
@@ -160,12 +215,10 @@ def _prefix_runs(batches: Batches, depth: int) -> Batches:
 
 def _pair_up(batches: Batches, offset: int) -> Batches:
     """From each document's sorted ranks, the runs of positions that are tied both here and `offset` bytes on."""
-    for ranks in whole_groups(batches, "doc_id"):
+    for ranks in _whole_documents(batches):
         (doc_ids, starts), n = _local_places(ranks), ranks["n"].to_numpy()
         rank_doc, to_rank = ranks["rank_doc"].to_numpy(), ranks["rank_start"].to_numpy() - starts
-        heads = run_starts(starts - offsets_of(n)[:-1], rank_doc, to_rank)
-        starts, rank_doc, to_rank = starts[heads], rank_doc[heads], to_rank[heads]
-        ends = starts + np.add.reduceat(n, heads)
+        ends = starts + n
 
         first = np.searchsorted(ends - offset, starts, side="right")
         n_partners = np.searchsorted(starts - offset, ends) - first
@@ -186,6 +239,7 @@ def _pair_up(batches: Batches, offset: int) -> Batches:
         }
         yield pa.record_batch(
             {
+                "bucket": mixed(content["left_doc"], cell, content["right_doc"], content["right_start"] - low),
                 "doc_id": doc_ids[places >> 32],
                 "start": places.astype(np.int32),
                 "n": (high - low).astype(np.int32),
@@ -194,33 +248,19 @@ def _pair_up(batches: Batches, offset: int) -> Batches:
         )
 
 
-def _rank_pairs(ranks: DataFrame, offset: int) -> DataFrame:
-    pairs = (
-        ranks.repartition("doc_id")
-        .sortWithinPartitions("doc_id", "start")
-        .mapInArrow(partial(_pair_up, offset=offset), f"doc_id bigint, start int, n int, content {_PAIR}")
-    )
-    left, right = F.col("content.left_start"), F.col("content.right_start")
-    cell = F.xxhash64("content.left_doc", F.floor(left / _CELL), "content.right_doc", right - left)
-    return settle(pairs).withColumn("bucket", cell)
-
-
-def tied_suffixes(passages: DataFrame, depth: int, seed_depth: int) -> DataFrame:
+def tied_suffixes(passages: DataFrame, depth: int, seed_depth: int, shards: Shards) -> DataFrame:
     """The positions whose next `depth` bytes also start elsewhere, as runs with their ranks.
 
     `passages` has `doc_id`, `start` and the bytes `text`, and no two may overlap or touch. The first ranking
     compares `seed_depth` bytes. Returns `doc_id`, `start`, `n`, and as `rank_doc` and `rank_start` the earliest
     position that begins like the run's first.
     """
-    seeds = passages.mapInArrow(
-        partial(_prefix_runs, depth=seed_depth), "bucket int, doc_id bigint, start int, n int, content binary"
-    )
     prefix = F.expr(f"substring(content, step + 1, {seed_depth})")
-    ranks = _rerank(seeds, _Keys(partial(_number_prefixes, depth=seed_depth), prefix))
+    prefixes = _Keys("binary", partial(_number_prefixes, depth=seed_depth), prefix)
+    ranks = _rerank(passages, partial(_prefix_runs, depth=seed_depth), prefixes, shards)
     pair = F.expr("array(content.left_doc, content.left_start + step, content.right_doc, content.right_start + step)")
     for offset in doubling_steps(seed_depth, depth):
-        pairs = _rank_pairs(ranks, offset)
-        if pairs.isEmpty():
-            return ranks.limit(0)
-        ranks = _rerank(pairs, _Keys(_number_pairs, pair))
-    return ranks
+        if ranks.isEmpty():
+            break
+        ranks = _rerank(ranks, partial(_pair_up, offset=offset), _Keys(_PAIR, _number_pairs, pair), shards)
+    return ranks.select(F.inline(F.arrays_zip(*ranks.drop("shard").columns)))

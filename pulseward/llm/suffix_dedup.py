@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.llm.batches import Batches, flat_bytes, text_chunks
+from pulseward.llm.bundles import Shards, whole_shards
 from pulseward.llm.documents import corpus, without
 from pulseward.llm.minimizers import window_runs
-from pulseward.llm.prefix_doubling import tied_suffixes
+from pulseward.llm.prefix_doubling import joined_runs, tied_suffixes
 from pulseward.llm.shuffles import join_groups, settle
 from pulseward.operators.frames import computed_once
 from pulseward.operators.lookups import measured
@@ -24,11 +25,15 @@ from pulseward.operators.lookups import measured
 _CHUNK_BYTES = 8 << 20
 
 
-def _later_copies(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """All positions, as one run, of each text that a document with a smaller id also has."""
+def _digests(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Each text that is long enough to lose bytes, as its digest `key` and its number `n` of positions."""
     n_positions = F.octet_length("text") - min_bytes + 1
     key = F.sha2("text", 256).alias("key")
-    keyed = settle(texts.where(n_positions > 0).select("doc_id", n_positions.alias("n"), key))
+    return settle(texts.where(n_positions > 0).select("doc_id", n_positions.alias("n"), key))
+
+
+def _later_copies(keyed: DataFrame) -> DataFrame:
+    """All positions, as one run, of each text that a document with a smaller id also has."""
     sizes = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
     groups = settle(sizes.where("count > 1"))
     members = join_groups(keyed, groups, ["key"], salt="doc_id")
@@ -55,27 +60,22 @@ def _anchored_runs(batches: Batches, min_bytes: int) -> Batches:
 
 
 def _runs_with_company(batches: Batches) -> Batches:
-    """From runs sorted by minimizer, those that share theirs. A batch's ends are kept, as they might."""
-    for runs in batches:
-        minimizers = runs["minimizer"].to_numpy()
-        same = np.ones(len(runs) + 1, bool)
-        same[1:-1] = minimizers[1:] == minimizers[:-1]
-        shared = same[:-1] | same[1:] | runs["repeats_nearby"].to_numpy(zero_copy_only=False)
+    """From runs gathered by minimizer, those that share theirs."""
+    for runs in whole_shards(batches):
+        codes = runs["minimizer"].dictionary_encode().indices.to_numpy()
+        shared = (np.bincount(codes)[codes] > 1) | runs["repeats_nearby"].to_numpy(zero_copy_only=False)
         yield runs.select(["doc_id", "start", "n"]).filter(shared)
 
 
-def _may_repeat(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _may_repeat(texts: DataFrame, min_bytes: int, shards: Shards) -> DataFrame:
     """Runs that hold every position whose next `min_bytes` also start elsewhere, and some others."""
     runs = "doc_id bigint, start int, n int"
     anchored = f"minimizer bigint, lane int, repeats_nearby boolean, {runs}"
-    # The first sort makes a repeated task give every run the same lane again.
-    return (
-        texts.sortWithinPartitions("doc_id")
-        .mapInArrow(partial(_anchored_runs, min_bytes=min_bytes), anchored)
-        .repartition("minimizer", "lane")
-        .sortWithinPartitions("minimizer")
-        .mapInArrow(_runs_with_company, runs)
-    )
+    # The sort makes a repeated task give every run the same lane again.
+    in_order = texts.sortWithinPartitions("doc_id")
+    by_minimizer = shards.deal(in_order, partial(_anchored_runs, min_bytes=min_bytes), anchored, ["minimizer", "lane"])
+    by_document = shards.deal(shards.gather(by_minimizer), _runs_with_company, runs, ["doc_id"])
+    return shards.gather(by_document).mapInArrow(joined_runs, runs)
 
 
 def _covered_spans(runs: DataFrame, min_bytes: int) -> DataFrame:
@@ -113,12 +113,14 @@ def remove_repeated_strings(docs: DataFrame, *, min_bytes: int = 100, seed_bytes
     data = computed_once(texts, data=F.col("text").cast("binary")).drop("text")
     spans = F.arrays_zip("starts", "ends").cast("array<struct<start: int, end: int>>")
 
-    copies = _later_copies(texts, min_bytes)
-    suspects = data.join(_covered_spans(_may_repeat(without(texts, copies), min_bytes), min_bytes), "doc_id")
+    digests = _digests(texts, min_bytes)
+    (n_bytes,) = digests.agg(F.zeroifnull(F.sum(F.col("n") + min_bytes - 1))).first()
+    copies, shards = _later_copies(digests), Shards.for_text(docs.sparkSession, n_bytes)
+    suspects = data.join(_covered_spans(_may_repeat(without(texts, copies), min_bytes, shards), min_bytes), "doc_id")
     passages = suspects.select("doc_id", "data", F.inline(spans)).select(
         "doc_id", "start", _bytes_between(F.col("start"), F.col("end")).alias("text")
     )
-    ranks = tied_suffixes(settle(passages), min_bytes, min(seed_bytes, min_bytes))
+    ranks = tied_suffixes(settle(passages), min_bytes, min(seed_bytes, min_bytes), shards)
     later = ranks.where("doc_id != rank_doc OR start != rank_start").select("doc_id", "start", "n")
 
     gaps = F.zip_with(F.array_prepend("ends", 0), F.array_append("starts", F.length("data")), _bytes_between)

@@ -19,7 +19,7 @@ from pulseward.llm.suffix_dedup import remove_repeated_strings
 from pulseward.operators import lookups
 from tests.llm import brute_force
 from tests.llm.corpora import docs_of, prose
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, stage_figures
 
 
 @pytest.mark.parametrize(("ways", "run_length"), [(2, 7), (5, 1000)])
@@ -133,3 +133,12 @@ def test_crowded_buckets_and_unbroadcast_joins_change_no_byte(spark, monkeypatch
     texts = patchwork(0)
     found = remove_repeated_strings(docs_of(spark, texts), min_bytes=30, seed_bytes=16)
     assert rows_of(found, "doc_id", "kept", "spans") == brute_force.without_repeats(dict(enumerate(texts)), 30)
+
+
+def test_runs_of_suffixes_are_not_shuffled_one_by_one(spark):
+    passage = prose("shared", 30_000)
+    texts = [f"{passage} one", f"two {passage}"]
+    with stage_figures(spark) as stages:
+        found = rows_of(remove_repeated_strings(docs_of(spark, texts)), "doc_id", "kept")
+    assert found == [(0, texts[0].encode()), (1, b"two ")]
+    assert 0 < sum(stage["rows"] for stage in stages) < len(passage) / 100

@@ -1,6 +1,7 @@
 """Builds small tables for the tests and reads results back as plain Python values."""
 
 import json
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -115,3 +116,24 @@ def series_by_bed(data_dir: str) -> dict[str, list[tuple[datetime, int]]]:
     for row in pq.read_table(f"{data_dir}/readings.parquet").drop_null().sort_by("seq").to_pylist():
         beds[row["bed_number"]][row["ts"]] = row["heart_rate"]
     return {bed: sorted(points.items()) for bed, points in beds.items()}
+
+
+@contextmanager
+def stage_figures(spark: SparkSession) -> Iterator[list[dict[str, int]]]:
+    """A list that, after the block, has the rows and bytes that each of its stages shuffled, and its tasks."""
+    context, tracker, stages = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), []
+
+    def next_stage() -> int:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+        spark.range(0, 1, numPartitions=1).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        context.listenerBus().waitUntilEmpty()
+        return tracker.getJobInfo(tracker.getJobIdsForGroup(group)[0]).stageIds[0]
+
+    first = next_stage() + 1
+    yield stages
+    for number in range(first, next_stage()):
+        if tracker.getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            shuffled = {"rows": stage.shuffleWriteRecords(), "bytes": stage.shuffleWriteBytes()}
+            stages.append({**shuffled, "tasks": stage.numCompleteTasks()})
