@@ -1,17 +1,80 @@
 """Writes numbered lines back into folders, which `sources.text_files.read_lines` reads."""
 
+import os
+import re
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pulseward.storage.folders import children, make_folder, mounted_path, move, write_once
+
+# Folders have the names that Spark's writer gives to partitions, on any file system.
+_ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_NO_PATH = "__HIVE_DEFAULT_PARTITION__"
+_PLAIN_PATH = re.compile(r"[^\W_][^/\x00]*(?:/[^\W_][^/\x00]*)*")
+
+
+def _write_mounted(arranged: DataFrame, root: str, own_paths: bool) -> None:
+    """Have the tasks put their parts straight into place.
+
+    On a mounted file system Hadoop may start a process for each file's permissions, and its commit then moves
+    every folder on the driver. With many small files, both cost far more than the writing.
+    """
 
-from pulseward.storage.folders import write_once
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+        for lines in batches:
+            files, texts = pc.run_end_encode(lines["file_path"]), lines["line"].cast(pa.large_binary())
+            offsets = pa.Array.from_buffers(pa.int64(), len(texts) + 1, [None, texts.buffers()[1]], offset=texts.offset)
+            bounds = offsets.take([0, *files.run_ends.to_pylist()]).to_pylist()
+            for path, (start, end) in zip(files.values.to_pylist(), pairwise(bounds), strict=True):
+                yield path, texts.buffers()[2][start:end]
 
+    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"part-{TaskContext.get().partitionId():05d}.txt"
+        for path, of_file in groupby(pieces(batches), itemgetter(0)):
+            if not (own_paths and _PLAIN_PATH.fullmatch(path)):
+                path = "file_path=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", path or _NO_PATH)
+            os.makedirs(f"{root}/{path}", exist_ok=True)
+            # Every attempt of a task writes the same bytes, so without truncation none can harm another's.
+            with open(os.open(f"{root}/{path}/{name}", os.O_WRONLY | os.O_CREAT, 0o666), "wb") as part:
+                part.writelines(text for _, text in of_file)
+        yield from ()
 
-def write_line_tree(lines: DataFrame, root: str) -> None:
+    path, text = (F.coalesce(name, F.lit("")) for name in ("file_path", "line_text"))
+    lines = arranged.select(path.alias("file_path"), F.concat(text, F.lit("\n")).alias("line"))
+    lines.mapInArrow(write_parts, "file_path string").collect()
+
+
+def _write_through_hadoop(arranged: DataFrame, root: str, own_paths: bool) -> None:
+    arranged.write.partitionBy("file_path").text(root)
+    for name in children(arranged.sparkSession, root) if own_paths else ():
+        if _PLAIN_PATH.fullmatch(path := unquote(name.partition("=")[2])):
+            move(arranged.sparkSession, f"{root}/{name}", f"{root}/{path}")
+
+
+def write_line_tree(lines: DataFrame, root: str, *, own_paths: bool = False) -> None:
     """Write each `file_path` below a new `root`, as a folder `file_path=<escaped path>` of UTF-8 parts.
 
     The parts, in name order, hold the lines by `line_no`, and a large file spreads over many. As the whole path
-    is escaped into one name, no path in the data can point outside the root.
+    is escaped into one name, no path in the data can point outside the root. With `own_paths`, the folder has
+    the file's own path instead, provided that each name in that starts with a letter or a digit.
     """
-    order = ("file_path", "line_no")
+    spark, order = lines.sparkSession, ("file_path", "line_no")
     arranged = lines.repartitionByRange(*order).sortWithinPartitions(*order).select("file_path", "line_text")
-    if not write_once(lines.sparkSession, root, arranged.write.partitionBy("file_path").text):
+
+    def fill(draft: str) -> None:
+        if mounted := mounted_path(spark, draft):
+            make_folder(spark, draft)
+            _write_mounted(arranged, mounted, own_paths)
+        else:
+            _write_through_hadoop(arranged, draft, own_paths)
+
+    if not write_once(spark, root, fill):
         raise FileExistsError(root)

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.operators.run_logs import FAMILIES, Family, inventory
+from pulseward.session import default_settings
 from pulseward.sources.text_files import read_lines
+from pulseward.storage.folders import materialize
 
 
 def scan_run_files(spark: SparkSession, root: str, families: Sequence[Family] = FAMILIES) -> DataFrame:
@@ -13,4 +15,10 @@ def scan_run_files(spark: SparkSession, root: str, families: Sequence[Family] =
 
     For logs that go by other names, pass families with another prefix or ending.
     """
-    return inventory(read_lines(spark, root, [family.prefix for family in families]), families)
+    # Logs are small and many. By its defaults, Spark would start a task for each folder and for every few files.
+    many_small_files = {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+    }
+    with default_settings(spark, many_small_files):
+        return materialize(inventory(read_lines(spark, root, [family.prefix for family in families]), families))

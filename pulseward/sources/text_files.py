@@ -34,7 +34,8 @@ def _owning_file(path: Column) -> Column:
     folder = F.left(path, F.length(path) - F.length(name) - 1)
     unbatched = F.when(path.contains("/batch-"), F.regexp_replace(folder, _BATCH_FOLDER, "")).otherwise(folder)
     above, escaped = (F.regexp_extract(folder, _WRITTEN_FOLDER, group) for group in (1, 2))
-    owner = F.when(folder.rlike(_WRITTEN_FOLDER), F.concat(above, _url_decoded(escaped))).otherwise(unbatched)
+    is_written = path.contains("file_path=") & folder.rlike(_WRITTEN_FOLDER)
+    owner = F.when(is_written, F.concat(above, _url_decoded(escaped))).otherwise(unbatched)
     return F.when(name.rlike(r"\Apart-[0-9]{5}") & path.contains("/"), owner).otherwise(path)
 
 

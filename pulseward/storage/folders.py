@@ -4,14 +4,16 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseward.concurrency import MAX_CONCURRENT_ACTIONS, concurrently
 from pulseward.operators.frames import empty
 
 # The names that Spark's writers and `write_once` give to what is not data, or not yet.
 _BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_draft-[0-9a-f]{32}|\.spark-staging-.*|\..*\.crc")
+_PATHS_PER_LISTING = 2048
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -41,6 +43,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another path, unless that is taken."""
+    file_system, location = _locate(spark, target)
+    if not file_system.exists(location):
+        file_system.mkdirs(location.getParent())
+        file_system.rename(_hadoop_path(spark, path), location)
+
+
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """A path as the operating system names it, or None if it is in a store that only Hadoop can open."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden."""
     file_system, location = _locate(spark, path)
@@ -53,18 +70,37 @@ def children(spark: SparkSession, path: str) -> list[str]:
 def hidden_below(spark: SparkSession, root: str) -> Iterator[tuple[str, bool]]:
     """The paths below `root` that Spark skips for their names, each with whether it is a folder.
 
-    Commit markers, checksums and drafts are left out, with all that they hold.
+    Commit markers, checksums and drafts are left out, with all that they hold. Many paths are listed in one call,
+    and the listings stay in the JVM, so only a hidden entry costs calls of its own.
     """
     file_system, location = _locate(spark, root)
-    hidden_names = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("[_.]*")
+    java, hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop.fs
+    hidden_names, other_names = hadoop.GlobFilter("[_.]*"), hadoop.GlobFilter("[!_.]*")
+
+    def part_of(paths: Sequence, start: int) -> Sequence:
+        part = spark.sparkContext._gateway.new_array(hadoop.Path, min(_PATHS_PER_LISTING, len(paths) - start))
+        java.lang.System.arraycopy(paths, start, part, 0, len(part))
+        return part
+
+    def listed(paths) -> tuple[Sequence, list]:
+        """The hidden entries of one path or an array of them, and the other entries' paths in arrays."""
+        inner = hadoop.FileUtil.stat2Paths(file_system.listStatus(paths, other_names))
+        # A file is listed as itself, so an unchanged array holds no folder.
+        if isinstance(paths, Sequence) and java.util.Objects.deepEquals(paths, inner):
+            return [], []
+        parts = [part_of(inner, start) for start in range(0, len(inner), _PATHS_PER_LISTING)]
+        return file_system.listStatus(paths, hidden_names), parts
+
     waiting = [location] if file_system.isDirectory(location) else []
     while waiting:
-        folder = waiting.pop()
-        for entry in file_system.listStatus(folder, hidden_names):
-            if not _BOOKKEEPING.fullmatch(entry.getPath().getName()):
-                yield entry.getPath().toString(), entry.isDirectory()
-        inner = (entry.getPath() for entry in file_system.listStatus(folder) if entry.isDirectory())
-        waiting += [path for path in inner if not _BOOKKEEPING.fullmatch(path.getName())]
+        waiting, taken = waiting[:-MAX_CONCURRENT_ACTIONS], waiting[-MAX_CONCURRENT_ACTIONS:]
+        for hidden, inner in concurrently(spark, *(partial(listed, paths) for paths in taken)):
+            waiting += inner
+            for entry in hidden:
+                if not _BOOKKEEPING.fullmatch((path := entry.getPath()).getName()):
+                    yield path.toString(), entry.isDirectory()
+                    if entry.isDirectory():
+                        waiting.append(path)
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:

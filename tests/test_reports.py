@@ -14,7 +14,7 @@ from pulseward.sources.run_folders import scan_run_files
 from pulseward.sources.tables import read_table
 from pulseward.sources.text_files import read_lines
 from pulseward.sources.topics import FolderTopic
-from tests.support import at, frame, rows_of, text_below
+from tests.support import at, frame, numbered_lines, rows_of, text_below
 
 
 @pytest.fixture
@@ -149,6 +149,37 @@ def test_a_path_in_the_data_cannot_leave_the_tree(spark, out):
     assert rows_of(read_lines(spark, str(out / "tree"))) == rows_of(lines)
 
 
+def test_more_files_take_no_more_calls_to_the_jvm_to_be_written_and_found(spark, out, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counting(command: str, *more, **options) -> str:
+        calls[-1] += command.startswith("c\n")
+        return send(command, *more, **options)
+
+    for n_files in (3, 300):
+        calls.append(0)
+        monkeypatch.setattr(client, "send_command", counting)
+        rows = [(f"s{number}/write_times_10mpm_a.log", 1, writes(1).strip()) for number in range(n_files)]
+        write_line_tree(frame(spark, "run_log_lines", rows), root := str(out / str(n_files)))
+        assert rows_of(scan_run_files(spark, root), "file_path", "n_records") == sorted(row[:2] for row in rows)
+    assert calls[1] < calls[0] + 100
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_plain_paths_become_real_folders_on_any_file_system(spark, out, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr("pulseward.sinks.line_tree.mounted_path", lambda *_: None)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    paths, texts = ["s/a.log", "s/a.log/é b%.log", "../up: é.log"], ["one\r", "", "drei ü"]
+    lines = frame(session, "run_log_lines", numbered_lines(dict.fromkeys(paths, texts))[::-1])
+    write_line_tree(lines, str(out), own_paths=True)
+    assert {folder.name for folder in out.iterdir() if folder.is_dir()} == {"s", "file_path=..%2Fup%3A é.log"}
+    assert text_below(out / paths[1]) == texts
+    assert rows_of(read_lines(session, str(out))) == rows_of(lines)
+
+
 def test_folders_with_hidden_names_are_read_but_drafts_are_not(spark, files):
     folders = [".bak", "_old", "s", "s/_a[1]/b/.c", "_temporary", f"_draft-{'0' * 32}/_old"]
     root = files({f"{folder}/write_times_10mpm_a.log": writes(1) for folder in folders})
