@@ -26,10 +26,14 @@ MAX_ROWS_PER_SLICE = 1 << 20
 Fold = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
 
+def refined_width(rows: DataFrame, width: timedelta) -> timedelta:
+    """A slice's `width`, divided by the session's `SLICE_FACTOR` if it sets one."""
+    return max(width // int(rows.sparkSession.conf.get(SLICE_FACTOR, "1")), MICROSECOND)
+
+
 def time_slice(rows: DataFrame, time: ColumnOrName, width: timedelta) -> Column:
-    """The slice that a time falls in: `width`, divided by the session's `SLICE_FACTOR` if it sets one."""
-    factor = int(rows.sparkSession.conf.get(SLICE_FACTOR, "1"))
-    return floor_time(time, max(width // factor, MICROSECOND))
+    """The slice of the `refined_width` that a time falls in."""
+    return floor_time(time, refined_width(rows, width))
 
 
 def number_slice(rows: DataFrame, number: str) -> Column:

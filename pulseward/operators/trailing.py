@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pulseward.functions.times import shifted
+from pulseward.functions.times import floor_time, shifted, span_micros
 from pulseward.operators import ordered
 
 
@@ -29,6 +29,33 @@ def with_neighbours(
     )
 
 
+def _sums_within_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    spans: Sequence[timedelta],
+    sums: Mapping[str, Column],
+    width: timedelta,
+) -> DataFrame:
+    """Trailing sums in one sort, as differences of running totals. A slice borrows the end of the one before."""
+    own, reached = floor_time(time, width), floor_time(shifted(time, max(spans)), width)
+    slices = F.when(own != reached, F.array(own, reached)).otherwise(F.array(own))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_at")
+
+    def total(amount: Column, ago: timedelta) -> Column:
+        return F.sum(amount).over(in_slice.rangeBetween(Window.unboundedPreceding, -span_micros(ago)))
+
+    def trailing(amount: Column) -> Column:
+        return total(amount, timedelta(0)) * len(spans) - sum(F.zeroifnull(total(amount, span)) for span in spans)
+
+    return (
+        rows.select("*", F.unix_micros(time).alias("_at"), F.explode(slices).alias("_slice"))
+        .withColumns({name: trailing(amount) for name, amount in sums.items()})
+        .where(own.eqNullSafe(F.col("_slice")))
+        .drop("_at", "_slice")
+    )
+
+
 def with_trailing_sums(
     rows: DataFrame,
     keys: Sequence[str],
@@ -41,7 +68,10 @@ def with_trailing_sums(
 
     Each amount enters a running total at its time and leaves it one span later, so no task has to see a whole
     span. Slices are sized by rows. Where time alone bounds a key's rows, a `slice_width` saves writing them.
+    One that is wider than every span also saves the entries, so that nearly every row is shuffled only once.
     """
+    if slice_width and (width := ordered.refined_width(rows, slice_width)) > max(spans):
+        return _sums_within_slices(rows, keys, time, spans, sums, width)
 
     def entry(delay: timedelta, weight: int) -> Column:
         return F.struct(shifted(time, delay).alias("_at"), F.lit(weight).cast("bigint").alias("_weight"))

@@ -28,6 +28,8 @@ from pulseward.storage.summed import SummedTable
 from pulseward.streaming.job import StreamJob
 
 _SUMS = ("n", "rate_sum")
+# A bed has at most 17,280 panes a day, so a slice and the day that it borrows hold under 300,000.
+_PANE_SLICE = 16 * DAY
 
 
 def _bed_totals(readings: DataFrame, step: Column, *more: Column) -> DataFrame:
@@ -118,8 +120,8 @@ class LiveAlerts(StreamJob):
             partial(self.beds.accumulate, last_ticks, batch_id, last_tick=F.max),
         )
         sums, spans = {name: F.col(name) for name in _SUMS}, [self._span, REAL_TIME_SPAN]
-        with cached(self._reach(batch)) as (reach, _), cached(self._panes_within(reach)) as (panes, _):
-            ticks = with_trailing_sums(panes, ["bed_number"], "tick_ts", spans, sums, slice_width=DAY)
+        with cached(self._reach(batch)) as (reach, _):
+            ticks = with_trailing_sums(self._panes_within(reach), ["bed_number"], "tick_ts", spans, sums, _PANE_SLICE)
             self.alerts.upsert(ticks.where("is_revised").select(*self.alerts.keys, *verdict(*_SUMS)), batch_id)
 
     def board(self, tick: datetime) -> DataFrame:

@@ -111,7 +111,7 @@ def test_no_slice_outgrows_its_bound_when_a_key_crowds_into_one_second(spark, mo
     assert max(rows_of(found, "n")) == (20,)
 
 
-@pytest.mark.parametrize("width", [17 * SECOND, None])
+@pytest.mark.parametrize("width", [17 * SECOND, None, 21 * SECOND, 100 * SECOND])
 def test_trailing_sums_exclude_their_start_and_include_their_end(spark, monkeypatch, width):
     monkeypatch.setattr(ordered, "MAX_ROWS_PER_SLICE", 16)
     rows, spans = events(6), [20 * SECOND, 3 * SECOND]
