@@ -2,7 +2,7 @@
 
 A reading may be days late and must still count, so no watermark could ever clear Spark's own state.
 These jobs keep their sums in tables divided by day instead, and a batch reads only the days it needs.
-Each batch is first summed per bed and step of the clock, after which no bed has more rows than time allows.
+Each batch is first summed per bed or zone and step of the clock, after which none has more rows than time allows.
 """
 
 from collections.abc import Collection
@@ -32,9 +32,12 @@ _SUMS = ("n", "rate_sum")
 _PANE_SLICE = 16 * DAY
 
 
-def _bed_totals(readings: DataFrame, step: Column, *more: Column) -> DataFrame:
-    totals = F.count("*").alias("n"), F.sum("heart_rate").alias("rate_sum")
-    return readings.where(is_complete()).groupBy("bed_number", step).agg(*totals, *more)
+def _totals() -> list[Column]:
+    return [F.count("*").alias("n"), F.sum("heart_rate").alias("rate_sum")]
+
+
+def _bed_totals(readings: DataFrame, step: Column) -> DataFrame:
+    return readings.where(is_complete()).groupBy("bed_number", step).agg(*_totals())
 
 
 def _added_up() -> list[Column]:
@@ -190,16 +193,13 @@ class ZoneMinutes(StreamJob):
         self._zones = zones
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        # Summing per bed first leaves a hot bed one row a minute for the zone lookup.
-        beds = _bed_totals(
-            batch,
-            floor_time("ts", MINUTE).alias("minute_start"),
+        # Most beds have about one reading a minute, so sums per bed would fill memory and save nothing.
+        zoned = with_zone(batch.where(is_complete()), self._zones, salt="ts")
+        return zoned.groupBy("zone_name", floor_time("ts", MINUTE).alias("minute_start")).agg(
+            *_totals(),
             F.max("heart_rate").alias("max_hr"),
             *(F.count_if(alert_level("heart_rate") == level).alias(f"n_{level}") for level in (CRITICAL, ELEVATED)),
         )
-        sums = (F.sum(name).alias(name) for name in self.table.values if name != "max_hr")
-        zoned = with_zone(beds, self._zones, salt="minute_start")
-        return zoned.groupBy(*self.table.keys).agg(F.max("max_hr").alias("max_hr"), *sums)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.table.accumulate(batch, batch_id, max_hr=F.max)

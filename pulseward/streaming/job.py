@@ -23,6 +23,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A task sums its split in memory, and a reading takes ten times the room there that it takes in a file.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 _STARTING = threading.Lock()
 
 
@@ -67,7 +69,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": f"{every // MILLISECOND} milliseconds"} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self.handle).trigger(**trigger)
         # A query copies the session's settings as it starts, so they are needed only for that moment.
-        with _STARTING, default_settings(self.spark, _STATE_ON_DISK):
+        with _STARTING, default_settings(self.spark, _STATE_ON_DISK | _SMALL_SPLITS):
             return writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.root}/progress")
 
     def run(self, stream: DataFrame, follow_every_s: float | None = None) -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseward.streaming.alerts import LiveAlerts
+from pulseward.streaming.alerts import LiveAlerts, ZoneMinutes
 from tests.support import at, frame, rows_of, stage_figures
 
 N_BEDS, N_MINUTES = 20, 300
@@ -25,3 +25,11 @@ def test_live_alerts_do_not_multiply_the_panes_to_sum_them(spark, tmp_path):
         job.handle(readings(spark), 0)
     assert rows_of(job.alerts.read().where("bed_number = '7'"), "n") == [(n + 2,) for n in range(N_MINUTES)]
     assert N_READINGS <= max(stage["rows"] for stage in stages) <= 2 * N_READINGS
+
+
+def test_zone_figures_keep_no_row_per_bed_and_minute(spark, tmp_path):
+    job = ZoneMinutes(spark, str(tmp_path), frame(spark, "zones", [("A", 0, N_BEDS)]))
+    with stage_figures(spark) as stages:
+        job.handle(readings(spark), 0)
+    assert rows_of(job.read(), "zone_name", "n", "avg_hr") == [("A", N_BEDS, 80)] * N_MINUTES
+    assert N_MINUTES <= shuffled(stages) < N_READINGS / 4
