@@ -33,6 +33,10 @@ class SummedTable:
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], time: str) -> None:
         self._ledger = _Ledger(spark, root, schema, keys, time)
 
+    def is_new(self) -> bool:
+        """Whether nothing has been added yet."""
+        return self._ledger.is_new()
+
     def add(self, amounts: DataFrame, version: int) -> None:
         """Add a batch's amounts, unless that version has been added before."""
         self._ledger.upsert(amounts, version)

@@ -16,8 +16,8 @@ from pulseward.concurrency import concurrently
 from pulseward.functions.levels import CRITICAL, ELEVATED, alert_level, verdict
 from pulseward.functions.times import DAY, EPOCH, HOUR, MICROSECOND, MINUTE, floor_time, in_utc, instant, shifted
 from pulseward.operators.alerts import level_changes
-from pulseward.operators.frames import cached, stacked
-from pulseward.operators.lookups import lookup
+from pulseward.operators.frames import stacked
+from pulseward.operators.lookups import lookup, measured
 from pulseward.operators.points import is_complete
 from pulseward.operators.trailing import with_trailing_sums
 from pulseward.operators.zones import with_zone
@@ -74,7 +74,10 @@ class LiveAlerts(StreamJob):
         self._span = span
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return _bed_totals(batch, shifted(floor_time("ts", DASHBOARD_REFRESH), DASHBOARD_REFRESH).alias("tick_ts"))
+        panes = _bed_totals(batch, shifted(floor_time("ts", DASHBOARD_REFRESH), DASHBOARD_REFRESH).alias("tick_ts"))
+        # With a bed's day together and in order, its hours add up before they are shuffled, and its files are small.
+        day = floor_time("tick_ts", DAY)
+        return panes.repartition("bed_number", day).sortWithinPartitions(day, "bed_number", "tick_ts")
 
     def _read_panes(self, days: Collection[date] | None, after: Column, until: Column) -> DataFrame:
         """The panes of some days, with one long pane for each whole hour in `(after, until]`. This reaches the scan."""
@@ -86,8 +89,9 @@ class LiveAlerts(StreamJob):
         """The days of each bed that a batch needs, with the bed's `first_change` and `last_tick`."""
         # A changed pane revises its bed's ticks up to the next day, and those look back to the day before.
         day = floor_time("tick_ts", DAY)
+        firsts = batch.groupBy("bed_number", day.alias("day")).agg(F.min("tick_ts").alias("tick_ts"))
         return (
-            batch.withColumn("day", F.explode(F.array(shifted(day, -DAY), day, shifted(day, DAY))))
+            firsts.withColumn("day", F.explode(F.array(shifted(day, -DAY), day, shifted(day, DAY))))
             .groupBy("bed_number", "day")
             .agg(F.min(F.when(F.col("day") >= day, F.col("tick_ts"))).alias("revise_from"))
             .withColumn("first_change", F.min("revise_from").over(Window.partitionBy("bed_number")))
@@ -106,8 +110,9 @@ class LiveAlerts(StreamJob):
         nearby = self._read_panes(days_in(reach, "day"), *(F.timestamp_micros(F.lit(end)) for end in for_all_beds))
         by_day = nearby.withColumn("day", floor_time(tick, DAY))
         counts_alike = (tick > settled_after) & (tick <= settled_at)
+        # The clock bounds the panes of a bed's day, so no key of this join is hot.
         return (
-            lookup(by_day, reach, ["bed_number", "day"], salt="tick_ts", reread=True)
+            by_day.join(reach, ["bed_number", "day"])
             .where(tick > shifted("first_change", -self._span))
             .groupBy("bed_number", F.when(counts_alike, settled_at).otherwise(tick).alias("tick_ts"))
             .agg(F.bool_or(tick >= F.col("revise_from")).alias("is_revised"), *_added_up())
@@ -117,15 +122,20 @@ class LiveAlerts(StreamJob):
         hours = batch.groupBy("bed_number", _hour_end(F.col("tick_ts")).alias("tick_ts")).agg(*_added_up())
         added = stacked([batch.withColumn("is_hour", F.lit(False)), hours.withColumn("is_hour", F.lit(True))])
         last_ticks = batch.groupBy("bed_number").agg(F.max("tick_ts").alias("last_tick"))
+        is_first = self.panes.is_new()
         concurrently(
             self.spark,
             partial(self.panes.add, added, batch_id),
             partial(self.beds.accumulate, last_ticks, batch_id, last_tick=F.max),
         )
         sums, spans = {name: F.col(name) for name in _SUMS}, [self._span, REAL_TIME_SPAN]
-        with cached(self._reach(batch)) as (reach, _):
-            ticks = with_trailing_sums(self._panes_within(reach), ["bed_number"], "tick_ts", spans, sums, _PANE_SLICE)
-            self.alerts.upsert(ticks.where("is_revised").select(*self.alerts.keys, *verdict(*_SUMS)), batch_id)
+        # Without earlier panes, those of the batch are all that count, and every one is revised.
+        if is_first:
+            panes = batch.withColumn("is_revised", F.lit(True))
+        else:
+            panes = self._panes_within(measured(self._reach(batch)))
+        ticks = with_trailing_sums(panes, ["bed_number"], "tick_ts", spans, sums, _PANE_SLICE)
+        self.alerts.upsert(ticks.where("is_revised").select(*self.alerts.keys, *verdict(*_SUMS)), batch_id)
 
     def board(self, tick: datetime) -> DataFrame:
         """The verdict at any tick of every bed that ever reported. Only reads, so the stream may be in any state."""

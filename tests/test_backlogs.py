@@ -1,7 +1,9 @@
 """What a large batch costs, counted in the rows that it shuffles."""
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseward.operators import lookups
 from pulseward.streaming.alerts import LiveAlerts, ZoneMinutes
 from tests.support import at, frame, rows_of, stage_figures
 
@@ -33,3 +35,16 @@ def test_zone_figures_keep_no_row_per_bed_and_minute(spark, tmp_path):
         job.handle(readings(spark), 0)
     assert rows_of(job.read(), "zone_name", "n", "avg_hr") == [("A", N_BEDS, 80)] * N_MINUTES
     assert N_MINUTES <= shuffled(stages) < N_READINGS / 4
+
+
+def test_a_first_batch_of_live_alerts_does_not_read_its_own_panes_back(spark, tmp_path, monkeypatch):
+    job, batch = LiveAlerts(spark, str(tmp_path)), readings(spark)
+    monkeypatch.setattr(job.panes, "read", lambda *_: pytest.fail("the panes were read back"))
+    job.handle(batch, 0)
+
+    restarted = LiveAlerts(spark, str(tmp_path))
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", -1)
+    for batch_id, rows in enumerate([batch, readings(spark, -N_MINUTES)]):
+        restarted.handle(rows, batch_id)
+    assert rows_of(restarted.board(at(60 * N_MINUTES)), "n") == [(2 * N_MINUTES + 1,)] * N_BEDS
+    assert rows_of(restarted.alerts.read().where("bed_number = '7'"), "n") == [(n + 2,) for n in range(2 * N_MINUTES)]

@@ -101,6 +101,8 @@ def test_live_alerts_read_hourly_panes_between_the_edges_of_the_range(spark, tmp
     assert rows_of(job.alerts.read(), "tick_ts", "n", "avg_hr")[-1] == (at(900), *expected)
     assert rows_of(job.board(at(900)), "n", "avg_hr") == [expected]
     assert max(sizes[1:]) < len(history) / 10
+    on_time_batch, board = sizes[-2:]
+    assert max(on_time_batch, board) < len(history) / 10
 
 
 def test_the_names_listed_for_a_batch_do_not_grow_and_a_second_reader_keeps_up(spark, tmp_path, monkeypatch):
