@@ -112,12 +112,15 @@ class TopicJob(StreamJob):
             self.spark, partial(self.consume, messages, batch_id), partial(self._seen.upsert, offsets, batch_id)
         )
 
+    def _seen_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        in_range = F.col("seq").between(*batch.agg(F.min("seq"), F.max("seq")).first())
+        return self._seen.read_near(batch).where(in_range & (F.col("batch_id") < batch_id))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._seen.is_new():
+        # Offsets rise, so as a rule none in the batch's range is known, and it need not be shuffled and cached again.
+        if self._seen.is_new() or (earlier := self._seen_before(batch, batch_id)).isEmpty():
             self._consume_and_remember(batch, batch_id)
             return
-        in_range = F.col("seq").between(*batch.agg(F.min("seq"), F.max("seq")).first())
-        earlier = self._seen.read_near(batch).where(in_range & (F.col("batch_id") < batch_id))
         with cached(batch.join(earlier, "seq", "left_anti")) as (fresh, count):
             if count:
                 self._consume_and_remember(fresh, batch_id)

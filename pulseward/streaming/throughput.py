@@ -13,6 +13,9 @@ from pulseward.operators.routing import Target
 from pulseward.sinks.stores import Store, native_folders, read_all
 from pulseward.streaming.ingest import Ingest
 
+# The JVM compiles code after so many calls, however long the topic is.
+WARM_UP_OFFSETS = 250_000
+
 _TIMINGS = (
     "n_batches int, target_name string, target_kind string, offered bigint, ingest_s double, "
     "slowest_batch_s double, write_s double"
@@ -54,7 +57,7 @@ def sweep(messages: DataFrame, targets: Sequence[Target], root: str, steps: Sequ
     first_seq, last_seq = (seq or 0 for seq in messages.agg(F.min("seq"), F.max("seq")).first())
     offsets, kinds = range(first_seq, last_seq + 1), {target.target_name: target.target_kind for target in targets}
     warm_up = Ingest(spark, f"{root}/warm_up", native_folders(spark, f"{root}/warm_up/stores", targets))
-    next(_batch_seconds(warm_up, messages, offsets, max(steps)))
+    next(_batch_seconds(warm_up, messages, offsets[: WARM_UP_OFFSETS * max(steps)], max(steps)))
 
     timings, contents = [], []
     for n_batches in steps:

@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.operators import lookups
+from pulseward.operators.routing import load_targets
+from pulseward.streaming import throughput
 from pulseward.streaming.alerts import LiveAlerts, ZoneMinutes
-from tests.support import at, frame, rows_of, stage_figures
+from pulseward.streaming.ingest import Ingest
+from tests.support import TARGETS, at, frame, reading_payload, rows_of, stage_figures
 
 N_BEDS, N_MINUTES = 20, 300
 N_READINGS = N_BEDS * N_MINUTES
@@ -48,3 +51,29 @@ def test_a_first_batch_of_live_alerts_does_not_read_its_own_panes_back(spark, tm
         restarted.handle(rows, batch_id)
     assert rows_of(restarted.board(at(60 * N_MINUTES)), "n") == [(2 * N_MINUTES + 1,)] * N_BEDS
     assert rows_of(restarted.alerts.read().where("bed_number = '7'"), "n") == [(n + 2,) for n in range(2 * N_MINUTES)]
+
+
+def messages(spark: SparkSession, offsets: range) -> DataFrame:
+    rows = [(seq, 1, "501", reading_payload("501", at(seq), 80), at(seq)) for seq in offsets]
+    return frame(spark, "reading_messages", rows)
+
+
+def test_only_a_batch_that_overlaps_known_offsets_is_joined_to_them(spark, tmp_path):
+    consumed = []
+
+    class Recording(Ingest):
+        def consume(self, fresh: DataFrame, batch_id: int) -> None:
+            consumed.append((fresh.count(), "LeftAnti" in fresh._jdf.queryExecution().analyzed().toString()))
+
+    job = Recording(spark, str(tmp_path), {})
+    for batch_id, offsets in enumerate([range(10), range(10, 20), range(17, 22)]):
+        job.handle(job.prepare(messages(spark, offsets)), batch_id)
+    assert consumed == [(10, False), (10, False), (2, True)]
+
+
+def test_the_sweeps_warm_up_does_not_grow_with_the_topic_but_its_steps_do(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(throughput, "WARM_UP_OFFSETS", 5)
+    targets = load_targets(frame(spark, "write_targets", TARGETS[:1]), "live")
+    figures = throughput.sweep(messages(spark, range(40)), targets, str(tmp_path), steps=(1,))
+    assert rows_of(figures, "offered", "delivered") == [(40, 40)]
+    assert Ingest(spark, str(tmp_path / "warm_up"), {}).counters().received == 5
