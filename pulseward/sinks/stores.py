@@ -142,9 +142,12 @@ def native_folders(spark: SparkSession, root: str, targets: Sequence[Target]) ->
     return {target.target_name: kinds[target.target_kind](spark, _folder(root, target)) for target in known}
 
 
-def read_all(spark: SparkSession, folders: Mapping[str, BatchLog | LineFolder | TableFolder]) -> DataFrame:
-    """The readings of all folders, each with its `target_name`. `seq` is null where a format has none."""
-    contents = (folder.read().withColumn("target_name", F.lit(name)) for name, folder in folders.items())
+def read_all(spark: SparkSession, folders: Mapping[str, BatchLog | LineFolder | TableFolder], **options) -> DataFrame:
+    """The readings of all folders, each with its `target_name`. `seq` is null where a format has none.
+
+    Any `options` are passed on to each folder's `read`.
+    """
+    contents = (folder.read(**options).withColumn("target_name", F.lit(name)) for name, folder in folders.items())
     return stacked([empty(spark, f"target_name string, {READINGS}"), *contents])
 
 

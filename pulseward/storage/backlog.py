@@ -36,25 +36,30 @@ class Backlog:
         missed = self.failed.read().where(F.col("target_name") == target).select(*READING_COLUMNS)
         return missed.join(self._delivered(target).read(), "seq", "left_anti")
 
-    def _redeliver_to(self, target: str, store: Store) -> None:
+    def _redeliver_to(self, target: str, store: Store) -> bool:
         """Each parcel is written down before it is sent, so a new attempt sends the same rows under the same id."""
         delivered = self._delivered(target)
         while not (owed := self.owed_to(target)).isEmpty():
             number = delivered.version() + 1
             folder = f"{self._folder(target)}/parcels/{number:010d}"
-            write_once(self.spark, folder, owed.write.parquet)
+            is_new = write_once(self.spark, folder, owed.write.parquet)
             parcel = read_folders(self.spark, [folder], READINGS)
             outcome = fan_out(parcel, {target: store}, batch_id=-1 - number)
             if outcome.errors:
-                return
+                return False
             delivered.upsert(parcel.join(outcome.failed, "seq", "left_anti"), number)
             if not outcome.failed.isEmpty():
                 log.warning("%s refused some readings again, which stay in its backlog", target)
-                return
+                return False
+            # Only a parcel that an earlier attempt left behind can lack some of what is owed.
+            if is_new:
+                break
+        return True
 
-    def redeliver(self, stores: Mapping[str, Store]) -> None:
+    def redeliver(self, stores: Mapping[str, Store]) -> bool:
         """Send each store what it still lacks. One that fails keeps its backlog and holds up no other.
 
         A folder store takes every reading exactly once, however often this is interrupted or repeated.
+        Returns whether every store took all that it was owed.
         """
-        concurrently(self.spark, *(partial(self._redeliver_to, *named) for named in stores.items()))
+        return all(concurrently(self.spark, *(partial(self._redeliver_to, *named) for named in stores.items())))

@@ -1,7 +1,7 @@
 """Append-only logs that take each numbered batch exactly once: a batch delivered again adds nothing."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Container
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,12 +55,21 @@ class _Log(ABC):
                 write_once(self.spark, f"{finished}/{_MERGED}", self._writer(self._read(self._batches(finished))))
         return write_once(self.spark, f"{segment}/batch-{batch_id:010d}", self._writer(rows))
 
-    def read(self) -> DataFrame:
-        """All rows of all complete batches."""
+    def folders(self) -> list[str]:
+        """The folders that hold the complete batches. None of them ever changes."""
         folders = []
         for segment in self._segments():
             folders += [f"{segment}/{_MERGED}"] if self._is_merged(segment) else self._batches(segment)
-        return self._read(folders)
+        return folders
+
+    def outside_folders(self) -> list[str]:
+        """Those `folders` whose batches came from outside the stream."""
+        outside = (segment for segment in self._segments() if segment < self._segment_of(0))
+        return [batch for segment in outside for batch in self._batches(segment)]
+
+    def read(self, only: Container[str] | None = None) -> DataFrame:
+        """All rows of all complete batches, or `only` of some of the `folders`."""
+        return self._read([folder for folder in self.folders() if only is None or folder in only])
 
     def superseded(self) -> list[str]:
         """The folders that no new read needs. Their owner may purge them once running reads have ended."""

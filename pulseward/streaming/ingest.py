@@ -227,16 +227,35 @@ class StandbyIngest(Ingest):
         return outcome
 
 
-def redeliver_to_mirrors(backlog: Backlog, mirrors: Mapping[str, BatchLog]) -> DataFrame:
-    """Work off a backlog, and return what the mirrors then hold, with whether each write was `redelivered`."""
+def _folders(mirrors: Mapping[str, BatchLog]) -> set[str]:
+    return {folder for mirror in mirrors.values() for folder in mirror.folders()}
+
+
+def _read_flagged(spark: SparkSession, mirrors: Mapping[str, BatchLog], flag: str, folders: set[str]) -> DataFrame:
+    """All that the mirrors hold, with a `flag` that is true for the rows of the given folders."""
+    inside, others = (read_all(spark, mirrors, only=part) for part in (folders, _folders(mirrors) - folders))
+    return stacked([inside.withColumn(flag, F.lit(True)), others.withColumn(flag, F.lit(False))])
 
-    def n_differing() -> int:
-        return read_all(backlog.spark, mirrors).groupBy("seq").count().where(F.col("count") != len(mirrors)).count()
 
-    before = n_differing()
-    backlog.redeliver(mirrors)
-    log.info("the stores differed in %d readings before the redelivery, and differ in %d now", before, n_differing())
-    held = read_all(backlog.spark, mirrors)
+def redeliver_to_mirrors(backlog: Backlog, mirrors: Mapping[str, BatchLog]) -> DataFrame:
+    """Work off a backlog, and return what the mirrors then hold, with whether each write was `redelivered`."""
+    spark, earlier = backlog.spark, _folders(mirrors)
+    is_cleared = backlog.redeliver(mirrors)
+
+    # A redelivery only adds folders, so one pass compares the stores both as they were and as they are.
+    copies = (
+        _read_flagged(spark, mirrors, "was_held", earlier)
+        .groupBy("seq")
+        .agg(F.count_if("was_held").alias("before"), F.count("*").alias("now"))
+    )
+    before, now = copies.agg(*(F.count_if(~F.col(name).isin(0, len(mirrors))) for name in ("before", "now"))).first()
+    log.info("the stores differed in %d readings before the redelivery, and differ in %d now", before, now)
+
+    # Where each store holds each offset once, the writes that failed are those that came from outside the stream.
+    if is_cleared and not now:
+        resent = {folder for mirror in mirrors.values() for folder in mirror.outside_folders()}
+        return _read_flagged(spark, mirrors, "redelivered", resent)
+    held = read_all(spark, mirrors)
     missed = backlog.failed.read().select("target_name", "seq", "reason")
     redelivered = F.isnotnull("reason").alias("redelivered")
     return held.join(missed, ["target_name", "seq"], "left").select(*held.columns, redelivered)

@@ -120,7 +120,7 @@ def series_by_bed(data_dir: str) -> dict[str, list[tuple[datetime, int]]]:
 
 @contextmanager
 def stage_figures(spark: SparkSession) -> Iterator[list[dict[str, int]]]:
-    """A list that, after the block, has the rows and bytes that each of its stages shuffled, and its tasks."""
+    """A list that, after the block, has for each stage the rows and bytes shuffled, the rows read and the tasks."""
     context, tracker, stages = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), []
 
     def next_stage() -> int:
@@ -136,4 +136,4 @@ def stage_figures(spark: SparkSession) -> Iterator[list[dict[str, int]]]:
         if tracker.getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             shuffled = {"rows": stage.shuffleWriteRecords(), "bytes": stage.shuffleWriteBytes()}
-            stages.append({**shuffled, "tasks": stage.numCompleteTasks()})
+            stages.append({**shuffled, "read": stage.inputRecords(), "tasks": stage.numCompleteTasks()})
