alert_changes_stream: go over the revised minutes once

Symptom: A batch read the minutes that it had just stored three times, and worked out its beds six times.
Evidence: On 5 million readings, 9.8 of 15.0 million rows read were those minutes, and ordering all of them for the notices shuffled 104 MB.
Fix: One pass keeps only the minutes in which a bed's level turns or its day begins or ends, and notices and levels come from those. A first batch is not read back at all.
Effect: at 1 GB of input CPU 1233 -> 746 s, shuffle 3.20 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 3.47 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 377 -> 369 MB; at 6 GB of input CPU 4412 -> 2202 s, shuffle 19.57 -> 9.03 GB, spill 1.14 -> 0.00 GB, read 38.30 -> 21.00 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 654 -> 503 MB; with hot keys, at 1 GB of input CPU 1107 -> 688 s, shuffle 2.91 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 3.09 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 377 -> 336 MB.

@@ -6,7 +6,7 @@ That series is the trailing range plus the trailing minute, so the last minute c
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseward.functions.levels import CRITICAL, ELEVATED, NORMAL, alert_level, verdict
@@ -125,6 +125,19 @@ def backtest(points: DataFrame, span: timedelta) -> DataFrame:
     return totals.select("bed_number", "ts", *verdict("n", "rate_sum"))
 
 
+def turning_minutes(minutes: DataFrame) -> DataFrame:
+    """Add the `level` of each `avg_hr`, and drop the minutes that only repeat the one before.
+
+    The first and last `minute_start` of a bed's day always stay, so the `level_changes` are those of all minutes.
+    The clock bounds the minutes of a day, so no bed is a hot key.
+    """
+    day = Window.partitionBy("bed_number", "_day").orderBy("minute_start")
+    earlier, later = F.lag("avg_hr").over(day), F.lead("avg_hr").over(day)
+    stays = F.isnull(earlier) | F.isnull(later) | (alert_level(earlier) != alert_level("avg_hr"))
+    marked = minutes.withColumn("_day", floor_time("minute_start", DAY)).withColumn("_stays", stays)
+    return marked.where("_stays").select(*minutes.columns, alert_level("avg_hr").alias("level"))
+
+
 def level_changes(minutes: DataFrame) -> DataFrame:
     """The rows per bed and `minute_start` whose `level` is not the `previous_level`, which at first is normal."""
     in_order = with_preceding(

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pulseward.concurrency import concurrently
 from pulseward.functions.levels import CRITICAL, ELEVATED, alert_level, verdict
 from pulseward.functions.times import DAY, EPOCH, HOUR, MICROSECOND, MINUTE, floor_time, in_utc, instant, shifted
-from pulseward.operators.alerts import level_changes
-from pulseward.operators.frames import stacked
+from pulseward.operators.alerts import level_changes, turning_minutes
+from pulseward.operators.frames import cached, stacked
 from pulseward.operators.lookups import lookup, measured
 from pulseward.operators.points import is_complete
 from pulseward.operators.trailing import with_trailing_sums
@@ -49,6 +49,15 @@ def _hour_end(tick: Column) -> Column:
     return floor_time(shifted(tick, HOUR - MICROSECOND), HOUR)
 
 
+def _touched_beds(minutes: DataFrame) -> DataFrame:
+    """Each bed with its earliest minute, from which on it is revised."""
+    return minutes.groupBy("bed_number").agg(F.min("minute_start").alias("revise_from"))
+
+
+def _is_revised() -> Column:
+    return F.col("minute_start") >= F.col("revise_from")
+
+
 def latest_tick(moment: datetime) -> datetime:
     """The dashboard's last refresh at or before a moment."""
     return in_utc(moment) - (in_utc(moment) - EPOCH) % DASHBOARD_REFRESH
@@ -168,24 +177,29 @@ class AlertChanges(StreamJob):
         return _bed_totals(batch, floor_time("ts", MINUTE).alias("minute_start"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        is_first = self.minutes.is_new()
         self.minutes.accumulate(batch, batch_id)
-        # Each bed is revised from its earliest minute in the batch on.
-        touched = batch.groupBy("bed_number").agg(F.min("minute_start").alias("revise_from"))
-        is_revised = F.col("minute_start") >= F.col("revise_from")
         since = first_day(batch, "minute_start")
-        recent = lookup(self.minutes.read(since=since), touched, ["bed_number"], salt="minute_start", reread=True)
-        mean = F.expr("rate_sum / n")
-        minutes = recent.where(is_revised).withColumns({"avg_hr": mean, "level": alert_level(mean)})
-        notices = self.changes.read(since=since).join(touched, "bed_number").where(is_revised)
+        # A table that was new holds just this batch, and need not be read back.
+        stored = batch if is_first else self.minutes.read(since=since)
+        recent = lookup(stored, _touched_beds(batch), ["bed_number"], salt="minute_start")
+        means = recent.where(_is_revised()).select(*self.minutes.keys, F.expr("rate_sum / n AS avg_hr"))
+        with cached(turning_minutes(means)) as (minutes, _):
+            self._revise(minutes, since, batch_id)
+
+    def _revise(self, minutes: DataFrame, since: date, batch_id: int) -> None:
+        """Bring notices and levels in line with the `turning_minutes` of each bed's revised stretch."""
+        touched = _touched_beds(minutes)
+        notices = self.changes.read(since=since).join(touched, "bed_number").where(_is_revised())
 
         # The level before is the one that the first revised notice left or, without a notice, the one that still holds.
         first_left = notices.groupBy("bed_number").agg(F.min_by("previous_level", "minute_start").alias("left"))
         before = (
-            touched.join(first_left, "bed_number", "left")
-            .join(self.levels.read(), "bed_number", "left")
+            first_left.join(self.levels.read(), "bed_number", "full")
+            .join(touched, "bed_number")
             .withColumns({"minute_start": shifted("revise_from", -MINUTE), "level": F.coalesce("left", "level")})
         )
-        self.changes.revise(notices, level_changes(stacked([before, minutes])).where(is_revised), batch_id)
+        self.changes.revise(notices, level_changes(stacked([before, minutes])).where(F.isnotnull("avg_hr")), batch_id)
         latest = minutes.groupBy("bed_number").agg(F.max_by("level", "minute_start").alias("level"))
         self.levels.upsert(latest, batch_id)
 

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseward.operators import lookups
 from pulseward.plans.ingest import jobs
 from pulseward.schemas import READINGS
 from pulseward.storage import logs
 from pulseward.storage.backlog import Backlog
+from pulseward.streaming.alerts import AlertChanges
 from pulseward.streaming.ingest import redeliver_to_mirrors
 from tests.support import TARGETS, at, frame, plan_of, reading_payload, rows_of, stage_figures, write_tables
 
@@ -26,6 +28,10 @@ def rows_read(stages: list[dict[str, int]]) -> int:
     return sum(stage["read"] for stage in stages)
 
 
+def power_cut(*_arguments):
+    raise OSError("power cut")
+
+
 class Mirrors:
     """Two stores, of which `b` misses some readings, and their backlog."""
 
@@ -59,9 +65,6 @@ def test_a_redelivery_compares_the_stores_in_one_pass_and_returns_them_unshuffle
 
 
 def test_later_redeliveries_count_earlier_ones_as_held_and_still_flag_them(mirrors, monkeypatch, caplog):
-    def power_cut(*_arguments):
-        raise OSError("power cut")
-
     caplog.set_level(logging.INFO, "pulseward")
     monkeypatch.setattr(logs, "BATCHES_PER_SEGMENT", 1)
     mirrors.ingest(0, range(5), n_missed=1)
@@ -89,3 +92,36 @@ def test_messages_that_share_an_offset_share_its_redelivered_flag(spark, tmp_pat
         *(("influxdb-master", seq, bed, seq < 3) for seq, bed in stored),
         *(("influxdb-standby1", seq, bed, False) for seq, bed in stored),
     ]
+
+
+def test_alert_changes_read_the_stored_minutes_once_and_not_at_all_for_a_first_batch(spark, tmp_path):
+    job, n_minutes = AlertChanges(spark, str(tmp_path)), 2000
+    with stage_figures(spark) as first:
+        job.handle(readings(spark, range(0, 60 * n_minutes, 60)), 0)
+    with stage_figures(spark) as late:
+        job.handle(frame(spark, "readings", [(-1, "501", at(1), 200)]), 1)
+    assert rows_of(job.changes.read(), "minute_start", "level") == [(at(0), "critical"), (at(60), "normal")]
+    assert (rows_read(first) // n_minutes, rows_read(late) // n_minutes) == (0, 1)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [lookups.MAX_BROADCAST_BYTES, -1])
+def test_alert_changes_span_days_and_survive_odd_rows_and_a_stop(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    job, day = AlertChanges(spark, str(tmp_path)), 86400
+
+    def notices_after(rows: list[tuple], batch_id: int) -> list[tuple]:
+        batch = frame(spark, "readings", [(0, *row) for row in rows])
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+            patch.setattr(job.levels, "upsert", power_cut)
+            job.handle(batch, batch_id)
+        job.handle(batch, batch_id)
+        return rows_of(job.changes.read(), "minute_start", "avg_hr", "previous_level", "level")
+
+    incomplete = [(None, at(0), 130), ("", None, 130), ("", at(0), None)]
+    job.handle(frame(spark, "readings", [(0, *row) for row in incomplete]), 0)
+    rates = [(0, 80), (60, 80), (day, 70), (day, 130), (day, 130), (3 * day, 110)]
+    assert notices_after([*incomplete, *(("", at(second), rate) for second, rate in rates)], 1) == [
+        (at(day), 110, "normal", "elevated")
+    ]
+    assert notices_after([("", at(day), 70), ("", at(3 * day), 90)], 2) == []
+    assert rows_of(job.levels.read()) == [("", "normal")]
