@@ -1,6 +1,7 @@
 """The consumers of the readings topic: validate each message and deliver it to every store."""
 
 import logging
+import uuid
 from collections import defaultdict
 from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
@@ -25,7 +26,7 @@ from pulseward.sinks.files import counted
 from pulseward.sinks.remote import REMOTE_KINDS, Connector
 from pulseward.sinks.stores import Outcome, Probed, Selective, Store, fan_out, read_all
 from pulseward.storage.backlog import Backlog
-from pulseward.storage.folders import children
+from pulseward.storage.folders import children, materialize
 from pulseward.storage.keyed import DatedTable, KeyedTable
 from pulseward.storage.logs import BatchLog, TextLog
 from pulseward.streaming.job import TopicJob
@@ -176,7 +177,8 @@ class RoutedIngest(Ingest):
             for (name, kind), names in profiles.items()
         }
         super().__init__(spark, root, stores)
-        self._routes = routing.cluster_routes(clusters, write_targets)
+        # Every write of every batch needs the routes. They lie with the job, which may outlive a scratch folder.
+        self._routes = materialize(routing.cluster_routes(clusters, write_targets), f"{root}/routes/{uuid.uuid4().hex}")
         schema = "cluster_id bigint, profile_name string, active_db string, error string"
         self.errors = KeyedTable(spark, f"{root}/errors", schema, ["cluster_id"])
 

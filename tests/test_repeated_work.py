@@ -1,6 +1,8 @@
 """Jobs read and compute a result once, also among awkward rows. Messages are made up, broken ones included."""
 
 import logging
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +11,12 @@ from pyspark.sql import functions as F
 from pulseward.operators import lookups
 from pulseward.plans.ingest import jobs
 from pulseward.schemas import READINGS
+from pulseward.sinks.remote import Connector, StoreSettings
+from pulseward.sources.tables import read_table
 from pulseward.storage import logs
 from pulseward.storage.backlog import Backlog
 from pulseward.streaming.alerts import AlertChanges
-from pulseward.streaming.ingest import redeliver_to_mirrors
+from pulseward.streaming.ingest import RoutedIngest, redeliver_to_mirrors
 from tests.support import TARGETS, at, frame, plan_of, reading_payload, rows_of, stage_figures, write_tables
 
 
@@ -125,3 +129,39 @@ def test_alert_changes_span_days_and_survive_odd_rows_and_a_stop(spark, tmp_path
     ]
     assert notices_after([("", at(day), 70), ("", at(3 * day), 90)], 2) == []
     assert rows_of(job.levels.read()) == [("", "normal")]
+
+
+def routed_ingest(spark: SparkSession, folder: Path, clusters: list[tuple]) -> RoutedIngest:
+    """An ingest whose point store refuses everything, and whose SQL store takes all that fits."""
+    targets = [("live", "points", "influxdb", 1), ("live", "rows", "baseline", 2)]
+    data = write_tables(folder / "in", write_targets=targets, consumer_clusters=clusters)
+    settings = dict.fromkeys(["points", "rows"], StoreSettings("http://store.invalid"))
+    connector = Connector(settings, lambda *_: lambda _body: 503, lambda *_: SimpleNamespace(append=rows_of))
+    tables = (read_table(spark, data, name) for name in ("consumer_clusters", "write_targets"))
+    return RoutedIngest(spark, str(folder / "out"), connector, *tables)
+
+
+def deliver(job: RoutedIngest, messages: list[tuple], batch_id: int) -> None:
+    job.handle(job.prepare(frame(job.spark, "reading_messages", messages)), batch_id)
+
+
+def test_a_routed_batch_reads_no_configuration_table(spark, tmp_path):
+    job, n_messages = routed_ingest(spark, tmp_path, [(1, at(0), None, None)]), 1000
+    # With the tables emptied, only routes that were worked out beforehand can send anything.
+    write_tables(tmp_path / "in")
+    deliver(job, [message(seq, "501") for seq in range(n_messages)], 0)
+    assert job.counters().failed_writes == job.backlog.failed.read().count() == n_messages
+
+
+def test_a_cluster_that_is_listed_twice_sends_twice_but_counts_each_message_once(spark, tmp_path):
+    clusters = [(1, at(0), None, None), (1, at(0), "live", "BASELINE"), (None, at(0), None, None)]
+    strays = [message(3, "501", cluster=None), message(4, "501", cluster=9), (5, 1, None, None, at(0))]
+    for batch_id, messages in enumerate([strays, [message(1, ""), message(1, ""), message(2, "eleven long")]]):
+        restarted = routed_ingest(spark, tmp_path, clusters)
+        deliver(restarted, messages, batch_id)
+    assert rows_of(restarted.backlog.failed.read(), "seq", "reason") == sorted(
+        [(1, "HTTP 503"), (2, "HTTP 503"), (2, "bed id too long")] * 2
+    )
+    assert rows_of(restarted.totals(), "cluster_id", "received", "invalid", "failed_writes") == [
+        (None, 1, 0, 0), (1, 2, 1, 6), (9, 1, 0, 0)
+    ]
